@@ -39,12 +39,16 @@ def segment_symbols(traits: DataFrame, segments: int = 4, restarts: int = 3) ->
 
     standardised = [(F.col(name) - mean) / spread for name, (mean, spread) in varying.items()]
     # Starting centres are sampled per partition, so the layout must follow from the data alone.
-    points = pin(
+    points = (
         traits.repartition(1 + symbols // POINTS_PER_TASK, "symbol")
         .sortWithinPartitions("symbol")
         .withColumn("features", array_to_vector(F.array(*standardised)))
+        .persist()
     )
     k_means = KMeans(k=segments, initSteps=segments, maxIter=200, predictionCol="segment")
-    models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts)]
+    try:
+        models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts)]
+    finally:
+        points.unpersist()
     best = min(models, key=lambda model: round(model.summary.trainingCost / symbols, 9))
     return best.transform(points).drop("features")

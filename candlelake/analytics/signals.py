@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from candlelake.analytics.market import NOISE
 from candlelake.functions.labels import all_labels, first_label
 from candlelake.functions.windows import by_date, so_far
-from candlelake.operators.indicators import with_rsi
+from candlelake.operators.indicators import with_bollinger_bands, with_rsi, with_volume_indicators
 from candlelake.operators.ranking import middle_of, with_position
+from candlelake.workspace import pin
 
 OVERBOUGHT, OVERSOLD = 70, 30
 VOLUME_SURGE = 2
@@ -25,6 +26,7 @@ def _exceeds(x: str | int, y: str | int) -> str:
     return f"{x} - {y} > {NOISE} * greatest(abs({x}), abs({y}))"
 
 
+SCREENED = "close rsi bb_upper bb_lower ma_50 ma_200 ema_12 ema_26 volume_ratio".split()
 SCREENS = {
     "overbought": _exceeds("rsi", OVERBOUGHT),
     "oversold": _exceeds(OVERSOLD, "rsi"),
@@ -39,7 +41,9 @@ SCREENS = {
 
 def screen_latest_day(enriched: DataFrame) -> DataFrame:
     """One row per symbol and screen that it passes on the market's latest date."""
-    latest = enriched.where(F.col("date") == enriched.agg(F.max("date")).scalar())
+    values = [F.expr(f"max_by({name}, date) AS {name}") for name in SCREENED]
+    last_bars = pin(enriched.groupBy("symbol").agg(F.max("date").alias("date"), *values))
+    latest = last_bars.where(F.col("date") == last_bars.agg(F.max("date")).scalar())
     screen = F.explode(all_labels(SCREENS)).alias("screen")
     return latest.select("symbol", screen, "date", "close", "rsi", "volume_ratio")
 
@@ -119,7 +123,7 @@ def rsi_episodes(series: DataFrame) -> DataFrame:
     )
 
 
-def band_breakouts(enriched: DataFrame) -> DataFrame:
+def band_breakouts(series: DataFrame) -> DataFrame:
     """The bars on which a close leaves its Bollinger bands; a long stay outside counts once."""
     sides = {
         "above": f"close - bb_upper > {MARGIN} * close",
@@ -128,7 +132,8 @@ def band_breakouts(enriched: DataFrame) -> DataFrame:
     }
     band = "if(side = 'above', bb_upper, bb_lower) AS band"
     return (
-        enriched.withColumn("side", first_label(sides))
+        with_volume_indicators(with_bollinger_bands(series))
+        .withColumn("side", first_label(sides))
         .withColumn("before", F.lag("side").over(by_date()))
         .where("side != 'inside' AND side != before")
         .selectExpr("symbol", "date", "side", "close", band, "volume_ratio")

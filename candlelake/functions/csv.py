@@ -39,9 +39,10 @@ def has_open_quote(line: Column) -> Column:
 def join_csv(*fields: str) -> Column:
     """One line from the named text columns. A record never spans lines, so breaks become tabs."""
     texts = [F.coalesce(name, F.lit("")) for name in fields]
-    escaped = [F.translate(F.replace(t, F.lit('"'), F.lit('""')), "\r\n", "\t\t") for t in texts]
-    quoted = F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"'))
-    return F.when(F.concat(*texts).rlike('[",\r\n]'), quoted).otherwise(F.concat_ws(",", *texts))
+    escaped = F.concat_ws('","', *(F.replace(text, F.lit('"'), F.lit('""')) for text in texts))
+    quoted = F.translate(F.format_string('"%s"', escaped), "\r\n", "\t\t")
+    plain = F.concat(*texts).rlike(r'\A[^",\r\n]*+\z')
+    return F.when(plain, F.concat_ws(",", *texts)).otherwise(quoted)
 
 
 def normalize_header(name: Column) -> Column:

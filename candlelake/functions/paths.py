@@ -9,6 +9,9 @@ from candlelake.functions.dates import parse_day_first_date
 HISTORY_MARKERS = ("Upto", "Historical", "historical")
 HISTORY_GLOB = "*{" + ",".join(HISTORY_MARKERS) + "}*.csv"
 
+# Names that end in ".parquet" in any case.
+PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
+
 # Exchange codes in file names, in the order in which they are tried.
 FILE_EXCHANGES = ("HSX", "HNX", "UPCOM")
 UNKNOWN_EXCHANGE = "UNKNOWN"

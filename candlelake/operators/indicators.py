@@ -1,7 +1,8 @@
 """Technical indicators as native window expressions.
 
 Every ``with_`` function takes the result of ``series.as_series``. All of them share its shuffle
-by symbol, and Spark computes only the indicators that a caller goes on to use.
+by symbol, and Spark computes only the indicators that a caller goes on to use. To store all
+of them at once, see ``operators.enrichment``.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.numbers import nullify_infinite
 from candlelake.functions.windows import PER_SYMBOL, once_full, tiles, trailing
-from candlelake.operators.series import MIN_HISTORY, as_series, filter_min_history, with_year
 from candlelake.operators.smoothing import Smoothing, with_exponential_means
-from candlelake.schemas import ENRICHED_BARS, INDICATORS
 
 # Lengths in bars of the stored indicators.
 SHORT_MEANS = (5, 10, 20)
 LONG_MEANS = (50, 200)
+MEAN_BARS = SHORT_MEANS + LONG_MEANS
 EMA_SPANS = (12, 26)
 SIGNAL_SPAN = 9
 RSI_BARS = 14
@@ -111,21 +110,3 @@ def with_query_indicators(series: DataFrame, keys: Sequence[str] = PER_SYMBOL) -
         .withColumn("rsi14", F.expr("100 * try_divide(_mean_gain, _mean_move)"))
         .drop("_gain", "_move", *means)
     )
-
-
-def enrich(bars: DataFrame, min_bars: int = MIN_HISTORY) -> DataFrame:
-    """Give unique bars their year and all 19 stored indicators, leaving out short series.
-
-    Undefined values are null, never NaN or infinite. Further input columns follow at the end.
-    """
-    enriched = (
-        filter_min_history(as_series(with_year(bars)), min_bars)
-        .transform(with_moving_averages)
-        .transform(with_bollinger_bands)
-        .transform(with_volume_indicators)
-        .transform(with_rsi)
-        .transform(with_macd)
-        .transform(with_price_change)
-    )
-    further = [name for name in bars.columns if name not in ENRICHED_BARS]
-    return nullify_infinite(enriched, INDICATORS).select(*ENRICHED_BARS, *further)

@@ -13,6 +13,7 @@ from candlelake.functions.numbers import zero_fill
 from candlelake.functions.text import wildcard_regex
 from candlelake.operators.history import QUERY_INDICATORS
 from candlelake.operators.indicators import with_query_indicators
+from candlelake.operators.ranking import top_rows
 from candlelake.operators.requests import DEFAULT_LIMIT, public_entries
 from candlelake.operators.search import SEARCH_RESULTS
 from candlelake.operators.series import as_series, filter_date_range
@@ -29,20 +30,31 @@ def list_symbols(index: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     return _limited(pairs.orderBy("symbol", "exchange"), limit)
 
 
-def search_symbols(index: DataFrame, text: str, limit: int = SEARCH_RESULTS) -> DataFrame:
+def _first_entries(entries: DataFrame, limit: int, distinct_symbols: bool) -> DataFrame:
+    """A symbol has one entry per year; ``distinct_symbols`` keeps only its first."""
+    if distinct_symbols:
+        entries = top_rows(entries, ["symbol"], ["file_path"], 1)
+    return _limited(public_entries(entries).orderBy(*INDEX_KEY), limit)
+
+
+def search_symbols(
+    index: DataFrame, text: str, limit: int = SEARCH_RESULTS, distinct_symbols: bool = False
+) -> DataFrame:
     """The first entries whose symbol contains ``text``, with ``%`` and ``_`` as wildcards."""
     if not text.strip():
         raise ValueError("The search text is blank.")
     matches = F.regexp_like(F.upper("symbol"), wildcard_regex(F.lit(text.strip().upper())))
-    return _limited(public_entries(index).where(matches).orderBy(*INDEX_KEY), limit)
+    return _first_entries(index.where(matches), limit, distinct_symbols)
 
 
-def symbols_by_exchange(index: DataFrame, exchange: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def symbols_by_exchange(
+    index: DataFrame, exchange: str, limit: int = DEFAULT_LIMIT, distinct_symbols: bool = False
+) -> DataFrame:
     """The first entries of one exchange, named in any case. A negative limit means all."""
-    entries = public_entries(index).where(F.upper("exchange") == exchange.upper())
+    entries = index.where(F.upper("exchange") == exchange.upper())
     if entries.isEmpty():
         raise LookupError(f"The catalog has no exchange {exchange!r}.")
-    return _limited(entries.orderBy(*INDEX_KEY), limit)
+    return _first_entries(entries, limit, distinct_symbols)
 
 
 def price_history(

@@ -1,24 +1,22 @@
-"""A clean-up as a dry run: what could go, and what that would free."""
+"""A clean-up as a dry run: what is in use, and what could go."""
 
 import datetime as dt
-from typing import NamedTuple
+import logging
 
 from pyspark.sql import DataFrame
 
-from candlelake.operators.housekeeping import LOG_DAYS, cleanup_plan, storage_usage
+from candlelake.operators.housekeeping import AREAS, LOG_DAYS, cleanup_plan, storage_usage
 
-
-class Cleanup(NamedTuple):
-    """The files that could be removed, and per area the storage in use and ``removable_bytes``."""
-
-    removable: DataFrame
-    usage: DataFrame
+log = logging.getLogger(__name__)
 
 
 def plan_cleanup(
     inventory: DataFrame, as_of: dt.datetime, log_days: int = LOG_DAYS, deep: bool = False
-) -> Cleanup:
-    """Plan a clean-up at the time ``as_of``. Carrying it out is left to the storage's owner."""
-    removable = cleanup_plan(inventory, as_of, log_days, deep)
-    freed = storage_usage(removable).selectExpr("area", "bytes AS removable_bytes")
-    return Cleanup(removable, storage_usage(inventory).join(freed, "area", "left").fillna(0))
+) -> DataFrame:
+    """Log the storage per area and return the files that could be removed at ``as_of``.
+
+    Removing them is left to the owner of the storage.
+    """
+    for area in sorted(storage_usage(inventory).take(len(AREAS))):
+        log.info("%s holds %.1f MiB in %d files.", area.area, area.mib, area.files)
+    return cleanup_plan(inventory, as_of, log_days, deep)

@@ -1,16 +1,20 @@
 """Indexing a lake into the stored symbol catalog."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlelake.functions.paths import PARQUET_GLOB
 from candlelake.operators.catalog import build_index, index_summary
+from candlelake.operators.exchanges import symbol_exchange_map
 from candlelake.plans.lake import bar_table
 from candlelake.schemas import INDEX_KEY, PLAIN_BARS, SYMBOL_INDEX
+from candlelake.sources.snapshots import parsed_snapshots, scan_lines
 from candlelake.sources.table import ParquetTable
+from candlelake.workspace import SharedPath, pin
 
-# Names that end in ".parquet" in any case. Spark itself leaves out hidden and empty files.
-PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
+log = logging.getLogger(__name__)
 
 
 def index_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -29,6 +33,16 @@ def readable_bars(spark: SparkSession, folder: str) -> DataFrame:
     return bars.selectExpr(*table.columns, "_metadata.file_path AS file").dropna(subset="symbol")
 
 
+def folder_exchange_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Each symbol's exchange by the CSV files under ``folder``, or None if it does not exist."""
+    if not SharedPath(spark, folder).exists():
+        log.warning("There is no folder %s, so all exchanges will be unknown.", folder)
+        return None
+    with parsed_snapshots(spark, scan_lines(spark.read, folder), folder) as (files, records):
+        tickers = records.selectExpr("path AS file_id", "symbol AS ticker")
+        return pin(symbol_exchange_map(tickers, files.selectExpr("path AS file_id", "path")))
+
+
 def refresh_index(
     folder: str, index: ParquetTable, exchange_map: DataFrame | None, as_of: dt.datetime
 ) -> DataFrame:

@@ -34,8 +34,8 @@ ARCHIVE_PROBLEMS: Columns = {
 }
 
 
-class NothingLoaded(RuntimeError):
-    """A load found no input, or no valid bar in it."""
+class LoadFailed(RuntimeError):
+    """A load was refused and has left the lake as it was."""
 
 
 def file_report(lake: Lake) -> ParquetTable:
@@ -57,18 +57,20 @@ def load_snapshots(snapshots: Snapshots, lake: Lake) -> None:
     file_report(lake).upsert(report.withColumn("ok", F.expr("ok AND usable")))
 
 
-def ingest_folder(folder: str, lake: Lake) -> DataFrame:
+def ingest_folder(folder: str, lake: Lake, fail_on_bad_dates: bool = False) -> DataFrame:
     """Load every history CSV file under ``folder`` into the lake and return the file report.
 
     Bad records and bad files are counted and passed over. The job fails only if there is no
-    history file, or none with a valid bar.
+    history file or none with a valid bar, or, on request, if any date cannot be read.
     """
     lines = scan_lines(lake.spark.read, folder)
     if lines.isEmpty():
-        raise NothingLoaded(f"There is no history file under {folder}.")
+        raise LoadFailed(f"There is no history file under {folder}.")
     with parsed_snapshots(lake.spark, lines, folder) as snapshots:
         if accepted(snapshots.records).isEmpty():
-            raise NothingLoaded(f"No history file under {folder} holds a valid bar.")
+            raise LoadFailed(f"No history file under {folder} holds a valid bar.")
+        if fail_on_bad_dates and (bad := snapshots.records.where("bad_date").first()):
+            raise LoadFailed(f"Line {bad.line_no} of {bad.path} has an unreadable date.")
         load_snapshots(snapshots, lake)
     return file_report(lake).read()
 

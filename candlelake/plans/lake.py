@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.operators.indicators import enrich
+from candlelake.operators.enrichment import enrich
 from candlelake.operators.series import MIN_HISTORY, with_year
 from candlelake.operators.snapshots import reconcile
 from candlelake.schemas import BAR_KEY, BARS, ENRICHED_BARS, ORIGIN, Columns

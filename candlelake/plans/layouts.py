@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.functions.paths import PARQUET_GLOB
 from candlelake.operators.series import latest_writes, with_year
-from candlelake.plans.indexing import PARQUET_GLOB
 from candlelake.plans.lake import bar_table
 from candlelake.schemas import STORED_BARS
 from candlelake.sources.table import ParquetTable
@@ -46,7 +46,9 @@ def compact(spark: SparkSession, source: str, target: str) -> ParquetTable:
     if str(SharedPath(spark, source)) == str(SharedPath(spark, target)):
         raise ValueError("Compaction leaves its source intact and needs another target.")
     stored = bar_table(spark, source, STORED_BARS).read(pathGlobFilter=PARQUET_GLOB)
-    bars = with_year(latest_writes(stored.withColumn("symbol", F.expr(_SYMBOL))))
+    row_id = F.coalesce("row_id", F.raise_error("A stored row has no row_id."))
+    checked = stored.withColumns({"symbol": F.expr(_SYMBOL), "row_id": row_id})
+    bars = with_year(latest_writes(checked))
     compacted = bar_table(spark, target, STORED_BARS)
     compacted.write(bars.repartitionByRange("year", "symbol"), shuffle=False)
     return compacted

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlelake.operators.enrichment import enrich
 from candlelake.operators.exchanges import symbol_exchange_map
-from candlelake.operators.indicators import enrich
 from candlelake.operators.series import as_series, current_bars
 from candlelake.operators.snapshots import bar_versions, newest_bars
 from candlelake.sources.inputs import read_input, read_inputs

@@ -59,7 +59,7 @@ def rsi_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def band_breakouts(spark: SparkSession, folder: str) -> DataFrame:
     """The bars on which a close leaves its Bollinger bands, with the volume behind the move."""
-    return signals.band_breakouts(enriched_bars(spark, folder))
+    return signals.band_breakouts(stored_series(spark, folder))
 
 
 def common_stock_filter(spark: SparkSession, folder: str) -> DataFrame:

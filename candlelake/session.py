@@ -1,23 +1,32 @@
-"""A Spark session with settings that suit these jobs. No result depends on them."""
+"""Spark settings that suit these jobs. They affect speed only; no result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that must be known when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Bars compress well and are costly to parse, so even a small file is worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.checkpoint.compress": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in a few SQL settings where the cluster and the caller have left them unset."""
+    defaults = {
+        # Split a skewed join even where that costs another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Bars take long to parse per byte, so tasks are balanced by bytes rather than by files.
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -25,4 +34,4 @@ def build_session(
     builder = SparkSession.builder.appName("candlelake")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())

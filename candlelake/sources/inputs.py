@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake import schemas
+from candlelake.session import tune
 
 INPUT_TABLES = {
     "snapshot_files": schemas.SNAPSHOT_FILES,
@@ -20,9 +21,9 @@ INPUT_TABLES = {
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema, in a session tuned for such tables."""
     schema = schemas.ddl(INPUT_TABLES[table])
-    return spark.read.schema(schema).parquet(f"{folder}/{table}.parquet")
+    return tune(spark).read.schema(schema).parquet(f"{folder}/{table}.parquet")
 
 
 def read_inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

@@ -16,6 +16,7 @@ from candlelake.operators.keyed import union_all
 from candlelake.operators.ranking import with_position
 from candlelake.schemas import RAW_FIELDS
 from candlelake.sources.files import write_files
+from candlelake.workspace import pin
 
 # The header line of the feeds' snapshot files.
 SNAPSHOT_HEADER = "<Ticker>,<DTYYYYMMDD>,<Open>,<High>,<Low>,<Close>,<Volume>"
@@ -29,7 +30,7 @@ def _serial_names(files: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     subfolder = F.floor(F.col("position") / FILES_PER_FOLDER)
     name = F.format_string("%09d/%012d-%s", subfolder, "position", harmless)
     numbered = with_position(files.select(*dict.fromkeys([key, "path", *order])), [], order)
-    return numbered.select(key, name.alias("name"))
+    return pin(numbered.select(key, name.alias("name")))
 
 
 def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) -> None:

@@ -33,24 +33,28 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def _bind(lines: DataFrame) -> DataFrame:
-    """Bind every line by its file's header, which is the first line to name a close column."""
-    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
+def _layouts(lines: DataFrame) -> DataFrame:
+    """The layout of each usable file. Its header is the first line to name a close column."""
     headers = (
-        numbered.where("split = 0 AND line ILIKE '%close%'")
+        lines.where("split = 0 AND line ILIKE '%close%'")
+        .withColumn("row_id", F.monotonically_increasing_id())
         .groupBy("uri")
         .agg(F.min_by("line", "row_id").alias("header"))
     )
-    layouts = describe_headers(headers).where("usable").select("uri", "header", "layout")
-    return bind_fields(
-        numbered.join(layouts, "uri", "left").selectExpr(
-            *numbered.columns,
-            "layout",
-            "layout IS NOT NULL AS usable",
-            "line <=> header AS is_header",
-            "line = '' AS is_blank",
-        )
-    ).drop("extras")
+    return describe_headers(headers).where("usable").select("uri", "header", "layout")
+
+
+def _parse(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every line as a typed record, with a ``row_id`` that counts up within its split."""
+    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
+    described = numbered.join(layouts, "uri", "left").selectExpr(
+        *numbered.columns,
+        "layout",
+        "layout IS NOT NULL AS usable",
+        "line <=> header AS is_header",
+        "line = '' AS is_blank",
+    )
+    return parse_records(bind_fields(described).drop("extras", "malformed"))
 
 
 def _splits(rows: DataFrame, root: str) -> DataFrame:
@@ -72,7 +76,8 @@ def parsed_snapshots(spark: SparkSession, lines: DataFrame, folder: str) -> Iter
     whose header lacks a required column is not ``usable``, and none of its records is valid.
     """
     with (
-        spilled(spark, parse_records(_bind(lines))) as rows,
+        spilled(spark, _layouts(lines)) as layouts,
+        spilled(spark, _parse(lines, layouts)) as rows,
         spilled(spark, _splits(rows, str(SharedPath(spark, folder)))) as splits,
     ):
         records = (

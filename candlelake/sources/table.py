@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators.keyed import upsert
-from candlelake.schemas import Columns, ddl
+from candlelake.schemas import INDICATORS, Columns, ddl
 from candlelake.workspace import SharedPath, spilled
 
 # A partition column that the table derives itself, from a hash of its first key column.
 BUCKET = "bucket"
 
+# Indicators hardly ever repeat a value, so building dictionaries for them only costs time.
+_PLAIN_ENCODING = {f"parquet.enable.dictionary#{name}": "false" for name in INDICATORS}
+
 _PENDING, _READY, _PUBLISHED = "_pending", "_READY", "_PUBLISHED"
 
 
@@ -75,15 +78,19 @@ class ParquetTable:
         """
         rows = self._with_bucket(rows.select(*self.columns))
         if set(self.partition_by) & set(self.keys):
-            # Such partitions are tiny, and their readers expect exactly one file in each.
-            rows = rows.repartition(*self.partition_by)
+            # Each of these tiny partitions gets exactly one file. The work is in opening files,
+            # so the task count is fixed, lest Spark merge tasks for having few bytes.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(tasks, *self.partition_by)
         elif shuffle:
             rows = rows.hint("rebalance", *self.partition_by)
+        # With nothing to replace, an append spares Spark moving the partitions in one by one.
+        mode = "append" if SharedPath(self.spark, self.path).is_empty() else "overwrite"
         (
             rows.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.keys))
             .write.partitionBy(*self.partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
+            .options(partitionOverwriteMode="dynamic", **_PLAIN_ENCODING)
+            .parquet(self.path, mode=mode)
         )
 
     def append(self, rows: DataFrame) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from candlelake.functions.arrays import discounted_sums, frames, span_decay, total_weights
 from candlelake.operators.indicators import EMA_SPANS, RSI_BARS, SIGNAL_SPAN
 from candlelake.operators.series import valid_bars
 from candlelake.schemas import Columns, ddl
@@ -62,30 +63,30 @@ def _extend_series(
         return
 
     days, closes = bars["day"].to_numpy(), bars["close"].to_numpy()
-    bar_no = seen + np.arange(1, len(closes) + 1)
+    in_batch = np.arange(1, len(closes) + 1)
+    bar_no = seen + in_batch
 
-    def discounted_sum(name: str, values: np.ndarray, decay: float) -> np.ndarray:
-        running = np.empty(len(values))
-        for at, value in enumerate(values.tolist()):
-            running[at] = sums[name] = value + decay * sums[name]
+    def continued_sum(name: str, values: np.ndarray, decay: float) -> np.ndarray:
+        running = discounted_sums(values, in_batch, decay) + sums[name] * decay**in_batch
+        sums[name] = float(running[-1])
         return running
 
     def exponential_mean(name: str, values: np.ndarray, span: int) -> np.ndarray:
-        decay = 1 - 2 / (span + 1)
-        return discounted_sum(name, values, decay) / ((1 - decay**bar_no) / (1 - decay))
+        decay = span_decay(span)
+        return continued_sum(name, values, decay) / total_weights(bar_no, decay)
 
     fast = exponential_mean("fast", closes, EMA_SPANS[0])
     slow = exponential_mean("slow", closes, EMA_SPANS[1])
     signal = exponential_mean("signal", fast - slow, SIGNAL_SPAN)
     changes = np.diff(closes, prepend=recent[-1] if recent else closes[0])
-    gains = discounted_sum("gain", np.maximum(changes, 0), 1 - 1 / RSI_BARS)
-    moves = discounted_sum("move", np.abs(changes), 1 - 1 / RSI_BARS)
+    gains = continued_sum("gain", np.maximum(changes, 0), 1 - 1 / RSI_BARS)
+    moves = continued_sum("move", np.abs(changes), 1 - 1 / RSI_BARS)
     # NaN stands for null here: it pads frames that are not yet full and marks a flat series.
-    padded = np.concatenate([np.full(MEAN_BARS - 1 - len(recent), np.nan), recent, closes])
-    means = np.lib.stride_tricks.sliding_window_view(padded, MEAN_BARS).mean(axis=1)
+    known = np.concatenate([recent, closes])
+    means = frames(known, MEAN_BARS)[len(recent) :].mean(axis=1)
     rsi = 100 * (gains / np.where(moves > 0, moves, np.nan))
 
-    recent = [*recent, *closes.tolist()][1 - MEAN_BARS :]
+    recent = known[1 - MEAN_BARS :].tolist()
     state.update((int(days[-1]), int(bar_no[-1]), recent, list(sums.values())))
     values = (closes, means, fast, slow, fast - slow, signal, rsi)
     yield pd.DataFrame({"symbol": key[0], "day": days, **dict(zip(_VALUES, values))})

@@ -13,7 +13,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
@@ -26,6 +26,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_empty(self) -> bool:
+        return not self.exists() or not self._files.listStatusIterator(self._path).hasNext()
+
     def touch(self) -> None:
         self._files.create(self._path).close()
 
@@ -69,7 +72,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="candlelake-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -79,19 +81,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(SharedPath(spark, shared_folder(spark)).session_folder(f"candlelake-{purpose}"))
 
 
+def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for results that are read repeatedly."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a shared table that lasts as long as the application.
+
+    This cuts the lineage like a checkpoint does. In addition Spark can prune the table's columns
+    and knows its true size, so it broadcasts a small one instead of shuffling its join partner.
+    """
+    return _copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "pin"))
 
 
 @contextmanager
 def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` as a written table for the length of a block.
-
-    Unlike a checkpoint, the copy is columnar, has a known size for join planning and is removed
-    at once, which matters in a stream that runs for months.
-    """
+    """Pin ``rows`` for the length of a block only, as a stream that runs for months must."""
     with SharedPath(spark, shared_folder(spark)).work_folder("candlelake-spill") as folder:
-        rows.write.mode("append").parquet(str(folder))
-        yield spark.read.schema(rows.schema).parquet(str(folder))
+        yield _copy(spark, rows, str(folder))
