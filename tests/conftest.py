@@ -51,3 +51,29 @@ def tables(request, data_folder, tmp_path_factory):
 def market(request, data_folder):
     """Input tables with enough symbols for statistics and models."""
     return Tables(data_folder / (request.config.getoption("--tables") or "sf0.01"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(configure):
+    """Plan as for large data: nothing is broadcast unasked and no tasks are merged."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )

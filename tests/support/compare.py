@@ -42,9 +42,3 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{name} differs in {len(wrong)} rows, such as\n"
             f"{actual.take(wrong[:1]).to_pylist()}\n{expected.take(wrong[:1]).to_pylist()}"
         )
-
-
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The chosen columns, by default all, as sorted tuples."""
-    chosen = columns or rows.columns
-    return [tuple(row) for row in rows.select(*chosen).orderBy(*chosen).collect()]
