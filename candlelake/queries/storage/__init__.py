@@ -37,4 +37,4 @@ def storage_cleanup_plan(
     deep: bool = True,
 ) -> DataFrame:
     """As a dry run, the files that a clean-up would remove and why."""
-    return plan_cleanup(_inventory(spark, folder), as_of, log_days, deep).removable
+    return plan_cleanup(_inventory(spark, folder), as_of, log_days, deep)
