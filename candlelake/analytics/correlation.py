@@ -22,6 +22,7 @@ from candlelake.analytics.vectors import (
     reduce_tiles,
 )
 from candlelake.operators.components import connected_components
+from candlelake.operators.joins import look_up
 from candlelake.operators.ranking import top_rows
 from candlelake.workspace import pin
 
@@ -90,7 +91,7 @@ def correlation_clusters(
         .selectExpr("symbol", "coalesce(least, symbol) AS cluster", "coalesce(links, 0) AS links")
     )
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "cluster").select("symbol", "cluster", "cluster_size", "links")
+    return look_up(members, sizes, "cluster").select("symbol", "cluster", "cluster_size", "links")
 
 
 def hash_shape(symbols: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -138,7 +139,7 @@ def correlated_pairs(
     bucket = ["band", "bucket"]
     members = hashed.select("symbol", F.posexplode("buckets").alias(*bucket))
     sizes = members.groupBy(*bucket).agg(F.count("*").alias("group_size")).where("group_size > 1")
-    assigned = assign_tiles(members.join(sizes, bucket), block_vectors).join(hashed, "symbol")
+    assigned = assign_tiles(look_up(members, sizes, *bucket), block_vectors).join(hashed, "symbol")
     schema = "symbol_a string, symbol_b string, correlation double"
     return reduce_tiles(assigned, pairs_in_tile, schema, bucket)
 

@@ -48,6 +48,9 @@ VOLUME_FEATURES = {
 
 RIDGE = 1e-4
 
+# Each iteration is a pass over the data, and held-out accuracy stops improving after these.
+ITERATIONS = 10
+
 # Tasks finish in any order, which moves the last digits of a fit. Coefficients are cut to this
 # many decimals so that the same input gives the same scores.
 COEFFICIENT_DECIMALS = 6
@@ -83,7 +86,7 @@ def next_day_direction(enriched: DataFrame, cutoff: dt.date) -> DataFrame:
     # That a series will become long enough to be published is itself knowledge of later bars.
     known = (F.col("next_date") < cutoff) & (F.col("bars_before") >= MIN_HISTORY)
     training = examples.where(known).withColumn("label", F.expr("double(went_up)"))
-    log_odds = _fit(LogisticRegression(regParam=RIDGE), training)
+    log_odds = _fit(LogisticRegression(regParam=RIDGE, maxIter=ITERATIONS), training)
     probability = ((1 + F.tanh(log_odds / 2)) / 2).alias("probability")
     return examples.where(date >= cutoff).select("symbol", "date", "went_up", probability)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlelake.analytics.market import NOISE, TRADING_DAYS_PER_YEAR
 from candlelake.functions.windows import by_date, so_far, trailing, whole_series
 from candlelake.operators.indicators import with_moving_averages
+from candlelake.operators.joins import look_up
 from candlelake.operators.ranking import with_position
 from candlelake.operators.series import as_series, with_year
 
@@ -55,7 +56,7 @@ def yearly_performance(series: DataFrame) -> DataFrame:
     ranked = with_position(yearly, ["year"], [F.desc("total_return"), "symbol"])
     tie = ["year", "total_return"]
     ranks = ranked.groupBy(*tie).agg(F.expr("int(min(position)) AS return_rank"))
-    return ranked.join(ranks, tie).select(*yearly.columns, "return_rank")
+    return look_up(ranked, ranks, *tie).select(*yearly.columns, "return_rank")
 
 
 def max_drawdown(series: DataFrame) -> DataFrame:

@@ -16,11 +16,14 @@ from candlelake.operators.housekeeping import LOG_DAYS
 from candlelake.operators.requests import DEFAULT_LIMIT
 from candlelake.plans import downloads, indexing, ingest, layouts
 from candlelake.plans.cleanup import plan_cleanup
+from candlelake.plans.histories import export_histories
 from candlelake.plans.lake import LAYOUTS, Lake
 from candlelake.queries.registry import QUERIES
 from candlelake.session import build_session
 from candlelake.sources.files import list_files
 from candlelake.sources.foreign import read_pandas_lake
+from candlelake.sources.inputs import read_input
+from candlelake.sources.table import DEFAULT_BUCKETS
 from candlelake.streaming.ingest import watch_folder
 
 _FLAG = {"action": "store_true"}
@@ -38,6 +41,7 @@ ARGUMENTS = {
     "text": {"help": "part of a symbol; %% stands for any characters and _ for one"},
     "name": {"help": "the query; see the command 'queries'", "choices": QUERIES, "metavar": "name"},
     "--layout": {"help": "how a new lake is partitioned", "choices": LAYOUTS},
+    "--buckets": {"help": "buckets per year, if any", "type": int, "default": DEFAULT_BUCKETS},
     "--fail-on-bad-dates": {"help": "load nothing if any date cannot be read", **_FLAG},
     "--ignore-file-times": {"help": "order archives by path instead of by time", **_FLAG},
     "--every": {"help": "keep running and look for files at this interval, such as '1 hour'"},
@@ -54,26 +58,30 @@ ARGUMENTS = {
 }
 
 
+def _new_or_stored_lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.lake, args.layout, args.buckets)
+
+
 def ingest_folder(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load snapshot CSV files into the lake and report on each file."""
-    lake = Lake(spark, args.lake, args.layout)
+    lake = _new_or_stored_lake(spark, args)
     return ingest.ingest_folder(args.folder, lake, args.fail_on_bad_dates)
 
 
 def ingest_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load ZIP archives into the lake and report those that could not be used."""
-    lake = Lake(spark, args.lake, args.layout)
+    lake = _new_or_stored_lake(spark, args)
     return ingest.ingest_archives(args.folder, lake, not args.ignore_file_times)
 
 
 def import_lake(spark: SparkSession, args: Namespace) -> None:
     """Take over the bars of symbol=<symbol>/year=<year> folders that pandas wrote."""
-    Lake(spark, args.lake, args.layout).merge(read_pandas_lake(spark, args.folder))
+    _new_or_stored_lake(spark, args).merge(read_pandas_lake(spark, args.folder))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load the snapshot CSV files that have landed since the last time."""
-    lake = Lake(spark, args.lake, args.layout)
+    lake = _new_or_stored_lake(spark, args)
     watch_folder(args.folder, args.checkpoint, lake, args.every).awaitTermination()
 
 
@@ -149,6 +157,12 @@ def history(spark: SparkSession, args: Namespace) -> DataFrame:
     return lookup.price_history(bars, entries, args.symbol, args.start, args.end, indicators)
 
 
+def histories(spark: SparkSession, args: Namespace) -> None:
+    """Answer all history requests in the input tables and save the answers as JSON."""
+    requests = read_input(spark, args.tables, "api_requests")
+    export_histories(requests, _catalog(spark, args), Lake(spark, args.lake).enriched, args.target)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return QUERIES[args.name](spark, args.tables)
@@ -161,10 +175,10 @@ def queries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
-    ingest_folder: "folder lake --layout --fail-on-bad-dates --output",
-    ingest_archives: "folder lake --layout --ignore-file-times --output",
-    import_lake: "folder lake --layout",
-    watch: "folder lake checkpoint --layout --every",
+    ingest_folder: "folder lake --layout --buckets --fail-on-bad-dates --output",
+    ingest_archives: "folder lake --layout --buckets --ignore-file-times --output",
+    import_lake: "folder lake --layout --buckets",
+    watch: "folder lake checkpoint --layout --buckets --every",
     sync_ledger: "tables records --strict",
     daily_refresh: "tables records lake --strict",
     index: "lake index --snapshots",
@@ -176,6 +190,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     exchanges: "index",
     exchange: "index exchange --limit --distinct",
     history: "lake index symbol --start --end --no-indicators",
+    histories: "tables lake index target",
     query: "name tables --output",
     queries: "",
 }

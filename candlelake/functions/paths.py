@@ -8,6 +8,7 @@ from candlelake.functions.dates import parse_day_first_date
 # Words that mark a CSV file as holding price history rather than a single day.
 HISTORY_MARKERS = ("Upto", "Historical", "historical")
 HISTORY_GLOB = "*{" + ",".join(HISTORY_MARKERS) + "}*.csv"
+SNAPSHOT_DATE = r"Upto([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
 
 # Names that end in ".parquet" in any case.
 PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
@@ -37,7 +38,7 @@ def exchange_from_filename(path: Column | str) -> Column:
 
 def snapshot_date(path: Column | str) -> Column:
     """The date in the name's first ``UptoDD.MM.YYYY``; null if absent or impossible."""
-    dotted = F.regexp_extract(file_name(path), r"Upto([0-9]{2}\.[0-9]{2}\.[0-9]{4})", 1)
+    dotted = F.regexp_extract(file_name(path), SNAPSHOT_DATE, 1)
     return parse_day_first_date(F.replace(dotted, F.lit(".")))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from candlelake.functions.paths import is_history_file, snapshot_date
 from candlelake.operators.headers import bind_fields, describe_headers
+from candlelake.operators.joins import look_up
 from candlelake.workspace import pin
 
 BLOCK_BYTES = 256 * 1024
@@ -164,6 +165,6 @@ def find_copies(archives: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.expr("min(struct(landed_at, archive_id)).archive_id AS first_archive_id"),
     )
-    return digests.join(copies, "sha256").select(
+    return look_up(digests, copies, "sha256").select(
         "archive_id", "path", "sha256", "size", "copies", "first_archive_id"
     )

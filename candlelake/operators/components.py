@@ -7,6 +7,7 @@ passes grows with the logarithm of a chain's length, and no step gathers a node'
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.operators.joins import look_up
 from candlelake.workspace import pin
 
 
@@ -17,13 +18,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    relinked = edges.join(lowest, "low", "left")
+    relinked = look_up(edges, lowest, "low", how="left")
     return relinked.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    relinked = edges.join(_lowest_neighbours(edges), "high")
+    relinked = look_up(edges, _lowest_neighbours(edges), "high")
     return relinked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -7,6 +7,30 @@ from pyspark.sql import functions as F
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
+# The most values that are fetched to become a filter on a scan.
+PUSHDOWN_VALUES = 200
+
+
+def look_up(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to ``details`` that are few per key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
+    details that were just grouped by the key do not. Passing them through a generator makes Spark
+    forget that grouping. Small details are still broadcast.
+    """
+    return rows.join(details.select(F.inline(F.array(F.struct("*")))), list(keys), how)
+
+
+def prefilter(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join, narrow a scan to the values of ``column`` in ``wanted``, if they are few.
+
+    A join reads all stored rows to find a handful. A filter lets Parquet skip the rest.
+    """
+    values = wanted.select(column).distinct().take(PUSHDOWN_VALUES + 1)
+    if len(values) > PUSHDOWN_VALUES:
+        return stored
+    return stored.where(F.col(column).isin([value for (value,) in values]))
+
 
 def fan_out_join(
     requests: DataFrame, answers: DataFrame, keys: Sequence[str], requests_per_salt: int = 64
@@ -20,7 +44,7 @@ def fan_out_join(
     """
     keys = list(keys)
     salts = requests.groupBy(*keys).agg(F.ceil(F.count("*") / requests_per_salt).alias("_salts"))
-    salted = requests.join(salts, keys).select(
+    salted = look_up(requests, salts, *keys).select(
         *requests.columns, F.expr("pmod(xxhash64(request_id), _salts) AS salt")
     )
     copies = answers.join(salts, keys).select(
@@ -61,4 +85,4 @@ def as_of_join(
         F.col("_time").alias(event_time),
         F.coalesce(latest.over(this_hour), "_carried").alias(value),
     )
-    return events.join(resolved, [key, event_time], "left")
+    return look_up(events, resolved, key, event_time, how="left")

@@ -14,7 +14,7 @@ from candlelake.functions.labels import first_label
 from candlelake.functions.numbers import parse_count
 from candlelake.functions.paths import url_file_name
 from candlelake.operators.archives import inspect_archives, with_checksum
-from candlelake.operators.joins import as_of_join
+from candlelake.operators.joins import as_of_join, look_up
 from candlelake.operators.keyed import keep_last, union_all
 from candlelake.operators.links import DATASET_TOKEN, archive_links
 from candlelake.schemas import LEDGER_ENTRY, LEDGER_KEY
@@ -74,7 +74,7 @@ def resolve_sources(dated: DataFrame, pages: DataFrame, template: str = URL_TEMP
     links = archive_links(pages.join(paged.select("page_id").distinct(), "page_id", "left_semi"))
     templated = F.format_string(template, "feed", "date_str", day_first("date_str"))
     return (
-        paged.join(links, ["page_id", "date_str"], "left")
+        look_up(paged, links, "page_id", "date_str", how="left")
         .select(
             *dated.columns,
             F.coalesce("link", templated).alias("url"),
@@ -84,14 +84,14 @@ def resolve_sources(dated: DataFrame, pages: DataFrame, template: str = URL_TEMP
     )
 
 
-def _look_up(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+def _join_if_keyed(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """A left join that rows with a null key bypass, since they would all meet in one task."""
     keyed = rows.where(F.isnotnull(key)).join(details, key, "left")
     return union_all(keyed, rows.where(F.isnull(key)))
 
 
 def _with_file_length(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
-    return _look_up(ledger, inventory.select("path", "length"), "path")
+    return _join_if_keyed(ledger, inventory.select("path", "length"), "path")
 
 
 def recorded_entries(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def with_fetch_results(resolved: DataFrame, archives: DataFrame) -> DataFrame:
         F.expr("if(NOT ok, 'extract_failed', fetch_error) AS note"),
         arrived.alias("file_exists"),
     )
-    return _look_up(runs, facts, "archive_id").select(*runs.columns, entry.alias("fetched"))
+    return _join_if_keyed(runs, facts, "archive_id").select(*runs.columns, entry.alias("fetched"))
 
 
 def entry_after(reason: Column, recorded: Column, fetched: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.labels import all_labels
 from candlelake.functions.windows import by_date
+from candlelake.operators.joins import look_up
 from candlelake.operators.keyed import union_all
 from candlelake.operators.series import MIN_HISTORY, as_series, latest_writes, valid_bars
 from candlelake.schemas import BAR_KEY, BAR_VALUES
@@ -30,7 +31,7 @@ def audit_bars(stored: DataFrame, jump_factor: float = 2.0) -> DataFrame:
         .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("writes"))
         .where("writes > 1")
     )
-    repeated = stored.join(rewritten, list(BAR_KEY)).where("row_id < last_row_id")
+    repeated = look_up(stored, rewritten, *BAR_KEY).where("row_id < last_row_id")
     close, previous = F.col("close"), F.col("previous_close")
     jumps = as_series(latest_writes(valid_bars(stored))).where(
         (close > previous * jump_factor) | (close < previous / jump_factor)

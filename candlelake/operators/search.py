@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.text import normalize_symbol, wildcard_regex
+from candlelake.operators.joins import look_up
 from candlelake.operators.ranking import top_rows
 from candlelake.operators.requests import ENTRY_COLUMNS, distinct_requests, public_entries
 from candlelake.schemas import INDEX_KEY
@@ -41,9 +42,9 @@ def _term_grams(terms: DataFrame) -> DataFrame:
 def matching_symbols(terms: DataFrame, index: DataFrame) -> DataFrame:
     """Every ``(term, symbol)`` in which the symbol contains the distinct, upper-case term."""
     grams = _symbol_grams(index)
+    frequencies = grams.groupBy("gram").agg(F.count("*").alias("symbols"))
     rarest = (
-        _term_grams(terms)
-        .join(grams.groupBy("gram").agg(F.count("*").alias("symbols")), "gram", "left")
+        look_up(_term_grams(terms), frequencies, "gram", how="left")
         .groupBy("term")
         .agg(F.expr("min(struct(coalesce(symbols, 0), gram)).gram AS gram"))
         .withColumn("regex", wildcard_regex("term"))
@@ -70,4 +71,4 @@ def answer_searches(
     symbols = top_rows(matches, ["term"], ["symbol"], results).drop("position")
     entries = top_rows(public_entries(index), ["symbol"], ["file_path"], results).drop("position")
     found = top_rows(symbols.join(entries, "symbol"), ["term"], INDEX_KEY, results)
-    return searches.join(found, "term").select("request_id", "position", *ENTRY_COLUMNS)
+    return look_up(searches, found, "term").select("request_id", "position", *ENTRY_COLUMNS)

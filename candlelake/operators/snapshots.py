@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candlelake.functions import paths
 from candlelake.functions.labels import differing_fields, first_label
 from candlelake.operators.cleaning import accepted, parse_records
+from candlelake.operators.joins import look_up
 from candlelake.operators.keyed import keep_last
 from candlelake.operators.ranking import with_position
 from candlelake.operators.series import filter_min_history
@@ -107,7 +108,7 @@ def bar_revisions(versions: DataFrame) -> DataFrame:
     prices = F.struct(*BAR_VALUES).alias("new")
     versions = pin(versions.select(*BAR_KEY, *VERSION_ORDER, "file_id", prices))
     contested = versions.groupBy(*BAR_KEY).agg(F.expr("min(new) != max(new) AS contested"))
-    candidates = versions.join(contested.where("contested"), list(BAR_KEY), "left_semi")
+    candidates = look_up(versions, contested.where("contested"), *BAR_KEY, how="left_semi")
     numbered = with_position(candidates, BAR_KEY, VERSION_ORDER).drop("group_size")
     previous = numbered.selectExpr(*BAR_KEY, "position + 1 AS position", "new AS old")
     changes = numbered.join(previous, [*BAR_KEY, "position"]).where("old != new").drop("position")

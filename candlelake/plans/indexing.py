@@ -16,6 +16,9 @@ from candlelake.workspace import SharedPath, pin
 
 log = logging.getLogger(__name__)
 
+# How many of the largest exchanges are logged. The returned summary has them all.
+LOGGED_EXCHANGES = 20
+
 
 def index_table(spark: SparkSession, path: str) -> ParquetTable:
     """The stored symbol catalog."""
@@ -51,4 +54,9 @@ def refresh_index(
     Entries whose bars have vanished stay. Without a map, every exchange is ``UNKNOWN``.
     """
     index.upsert(build_index(readable_bars(index.spark, folder), exchange_map, as_of))
-    return index_summary(index.read())
+    summary = index_summary(index.read()).orderBy("position")
+    for row in summary.take(LOGGED_EXCHANGES + 1):
+        scope = f"Exchange {row.exchange!r}" if row.position else "The catalog"
+        figures = (row.symbols, row.entries, row.first_date, row.last_date)
+        log.info("%s has %d symbols in %d entries, from %s to %s.", scope, *figures)
+    return summary

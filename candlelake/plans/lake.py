@@ -1,5 +1,6 @@
 """The lake: plain bars as the record of truth, and enriched bars derived from them."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -7,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators.enrichment import enrich
+from candlelake.operators.joins import prefilter
 from candlelake.operators.series import MIN_HISTORY, with_year
 from candlelake.operators.snapshots import reconcile
 from candlelake.schemas import BAR_KEY, BARS, ENRICHED_BARS, ORIGIN, Columns
-from candlelake.sources.table import BUCKET, ParquetTable
+from candlelake.sources.table import BUCKET, DEFAULT_BUCKETS, ParquetTable
 from candlelake.workspace import SharedPath, spilled
 
 LAYOUTS = {
@@ -25,10 +27,14 @@ DEFAULT_LAYOUT = "year"
 
 
 def bar_table(
-    spark: SparkSession, path: str, columns: Columns = BARS | ORIGIN, layout: str = DEFAULT_LAYOUT
+    spark: SparkSession,
+    path: str,
+    columns: Columns = BARS | ORIGIN,
+    layout: str = DEFAULT_LAYOUT,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> ParquetTable:
     """A table of bars, by default plain ones with their origin."""
-    return ParquetTable(spark, path, columns | {"year": "int"}, BAR_KEY, LAYOUTS[layout])
+    return ParquetTable(spark, path, columns | {"year": "int"}, BAR_KEY, LAYOUTS[layout], buckets)
 
 
 def with_origin(bars: DataFrame) -> DataFrame:
@@ -59,19 +65,27 @@ class Lake:
 
     ``plain`` holds the newest version of every bar with its origin, short series included.
     ``enriched`` holds the series of at least 20 bars with their indicators, and can always be
-    rebuilt from ``plain``. The layout is chosen by the first load and remembered.
+    rebuilt from ``plain``. The first load fixes the layout and its number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark, self.path = spark, path
-        markers = {name: SharedPath(spark, path) / f"_LAYOUT_{name}" for name in LAYOUTS}
-        stored = next((name for name, marker in markers.items() if marker.exists()), None)
-        if stored and layout and stored != layout:
-            raise ValueError(f"The lake in {path} has the layout {stored!r}, not {layout!r}.")
-        layout = stored or layout or DEFAULT_LAYOUT
-        self._loaded = markers[layout]
-        self.plain = bar_table(spark, f"{path}/plain", layout=layout)
-        self.enriched = bar_table(spark, f"{path}/enriched", ENRICHED_BARS, layout)
+        root = SharedPath(spark, path)
+        for child in root.children():
+            if stored := re.search(r"/_LAYOUT\.(\w+)\.(\d+)$", str(child)):
+                if layout not in (None, stored[1]):
+                    raise ValueError(f"The lake in {path} has the layout {stored[1]!r}.")
+                layout, buckets = stored[1], int(stored[2])
+        layout = layout or DEFAULT_LAYOUT
+        self._loaded = root / f"_LAYOUT.{layout}.{buckets}"
+        self.plain = bar_table(spark, f"{path}/plain", BARS | ORIGIN, layout, buckets)
+        self.enriched = bar_table(spark, f"{path}/enriched", ENRICHED_BARS, layout, buckets)
 
     def merge(self, bars: DataFrame) -> None:
         """Merge unique bars and bring every affected indicator up to date.
@@ -101,14 +115,13 @@ class Lake:
         Indicators only look back, so years before a symbol's first real change stay as they are,
         unless the series has only now become long enough to be published.
         """
-        changes = (
-            merged.where("outcome IN ('inserted', 'updated')")
-            .groupBy("symbol")
-            .agg(F.expr("min(year) AS since"), F.expr("count_if(outcome = 'inserted') AS added"))
+        changed = merged.where("outcome IN ('inserted', 'updated')")
+        changes = changed.groupBy("symbol").agg(
+            F.expr("min(year) AS since"), F.expr("count_if(outcome = 'inserted') AS added")
         )
         is_stale = f"year >= since OR bars - added < {MIN_HISTORY}"
         return (
-            self.plain.read()
+            prefilter(self.plain.read(), changed, "symbol")
             .groupBy("symbol", "year")
             .count()
             .join(changes, "symbol")
@@ -120,7 +133,7 @@ class Lake:
 
     def _refresh(self, stale: DataFrame) -> None:
         """Rewrite the enriched partitions that hold stale years, carrying other rows over."""
-        series = self.plain.read().join(stale, "symbol")
+        series = prefilter(self.plain.read(), stale, "symbol").join(stale, "symbol")
         marked = series.selectExpr(*BARS, "array_contains(years, year) AS is_stale")
         fresh = enrich(marked).where("is_stale").drop("is_stale")
         symbol_years = stale.selectExpr("symbol", "explode(years) AS year")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators import history, requests, search
+from candlelake.plans.histories import export_histories, serve_histories
 from candlelake.plans.lake import bar_table
 from candlelake.queries.common import enriched_bars
 from candlelake.schemas import ENRICHED_BARS
-from candlelake.sources import documents
+from candlelake.sources.documents import read_history_documents
 from candlelake.sources.inputs import read_inputs
+from candlelake.sources.table import ParquetTable
 from candlelake.workspace import pin, scratch_folder
 
 
@@ -15,11 +17,10 @@ def _requests_and_index(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_inputs(spark, folder, "api_requests", "symbol_index")
 
 
-def _histories_and_lake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The answerable history requests, and the enriched bars as read from a written lake."""
+def _written_lake(spark: SparkSession, folder: str) -> ParquetTable:
     lake = bar_table(spark, scratch_folder(spark, "enriched"), ENRICHED_BARS)
     lake.write(enriched_bars(spark, folder), shuffle=False)
-    return pin(history.answerable_requests(*_requests_and_index(spark, folder))), lake.read()
+    return lake
 
 
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,17 +52,17 @@ def search_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_symbol_partition(spark: SparkSession, folder: str) -> DataFrame:
     """The part of the lake that the history requests need, such as a cache would hold."""
-    return history.requested_bars(*_histories_and_lake(spark, folder))
+    wanted = pin(history.answerable_requests(*_requests_and_index(spark, folder)))
+    return history.requested_bars(wanted, _written_lake(spark, folder).read())
 
 
 def symbol_history(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all history requests with bars, stored indicators and query-time indicators."""
-    return history.answer_histories(*_histories_and_lake(spark, folder))
+    return serve_histories(*_requests_and_index(spark, folder), _written_lake(spark, folder))
 
 
 def history_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export each history answer as a JSON document for a chart, and return the export."""
     target = f"{scratch_folder(spark, 'history')}/documents"
-    answers = history.history_documents(*_histories_and_lake(spark, folder))
-    documents.write_history_documents(answers, target)
-    return documents.read_history_documents(spark, target)
+    export_histories(*_requests_and_index(spark, folder), _written_lake(spark, folder), target)
+    return read_history_documents(spark, target)

@@ -20,6 +20,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Bars take long to parse per byte, so tasks are balanced by bytes rather than by files.
         "spark.sql.files.openCostInBytes": "32k",
+        # For the same reason, a modest shuffle is still worth spreading over all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:

@@ -2,16 +2,16 @@
 
 This lets the file-based jobs rebuild a lake after the original files are gone. A recorded path is
 data and is never used as a location: each file gets a serial number that keeps its precedence,
-followed by a harmless spelling of its name.
+followed by the words of its name that mean something.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.csv import join_csv
-from candlelake.functions.paths import file_name
+from candlelake.functions.paths import FILE_EXCHANGES, HISTORY_MARKERS, SNAPSHOT_DATE, file_name
 from candlelake.operators.keyed import union_all
 from candlelake.operators.ranking import with_position
 from candlelake.schemas import RAW_FIELDS
@@ -23,19 +23,23 @@ SNAPSHOT_HEADER = "<Ticker>,<DTYYYYMMDD>,<Open>,<High>,<Low>,<Close>,<Volume>"
 
 FILES_PER_FOLDER = 1000
 
+_MEANINGFUL_WORDS = "|".join(
+    [SNAPSHOT_DATE, *HISTORY_MARKERS, *(f"(?i:{code})" for code in FILE_EXCHANGES), r"(?<=\.)csv\z"]
+)
 
-def _serial_names(files: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+
+def _serial_names(files: DataFrame, key: str, order: Sequence[str], ending: Column) -> DataFrame:
     """A relative ``name`` per ``key``, such that the names sort like ``order``."""
-    harmless = F.regexp_replace(file_name("path"), "[^A-Za-z0-9._-]+", "_")
+    numbered = with_position(files.select(*dict.fromkeys([key, *order])), [], order)
     subfolder = F.floor(F.col("position") / FILES_PER_FOLDER)
-    name = F.format_string("%09d/%012d-%s", subfolder, "position", harmless)
-    numbered = with_position(files.select(*dict.fromkeys([key, "path", *order])), [], order)
+    name = F.format_string("%09d/%012d.%s", subfolder, "position", ending)
     return pin(numbered.select(key, name.alias("name")))
 
 
 def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) -> None:
     """Write each recorded snapshot as a CSV file with its records in line order."""
-    names = _serial_names(files, "file_id", ["path"])
+    words = F.regexp_extract_all(file_name("path"), F.lit(_MEANINGFUL_WORDS), 0)
+    names = _serial_names(files, "file_id", ["path"], F.array_join(F.array_distinct(words), "."))
     headers = names.select("name", F.lit(SNAPSHOT_HEADER).alias("line"))
     lines = records.join(names, "file_id").select(
         "name", F.col("line_no").alias("part_no"), join_csv(*RAW_FIELDS).alias("line")
@@ -47,7 +51,6 @@ def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) ->
 
 def restore_archives(archives: DataFrame, folder: str) -> None:
     """Write each recorded archive as a ``.zip`` file, named in the order of arrival."""
-    names = _serial_names(archives, "archive_id", ["landed_at", "archive_id"])
-    name = F.concat(F.regexp_replace("name", r"\.zip\z", ""), F.lit(".zip")).alias("name")
-    parts = archives.join(names, "archive_id").select(name, F.lit(0).alias("part_no"), "content")
+    names = _serial_names(archives, "archive_id", ["landed_at", "archive_id"], F.lit("zip"))
+    parts = archives.join(names, "archive_id").selectExpr("name", "0 AS part_no", "content")
     write_files(parts, folder)

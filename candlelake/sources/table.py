@@ -13,6 +13,7 @@ from candlelake.workspace import SharedPath, spilled
 
 # A partition column that the table derives itself, from a hash of its first key column.
 BUCKET = "bucket"
+DEFAULT_BUCKETS = 16
 
 # Indicators hardly ever repeat a value, so building dictionaries for them only costs time.
 _PLAIN_ENCODING = {f"parquet.enable.dictionary#{name}": "false" for name in INDICATORS}
@@ -34,7 +35,7 @@ class ParquetTable:
     columns: Columns
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = (BUCKET,)
-    buckets: int = 16
+    buckets: int = DEFAULT_BUCKETS
 
     def exists(self) -> bool:
         return SharedPath(self.spark, self.path).exists()
@@ -77,11 +78,9 @@ class ParquetTable:
         Turn ``shuffle`` off if the rows are already spread over tasks in a way worth keeping.
         """
         rows = self._with_bucket(rows.select(*self.columns))
-        if set(self.partition_by) & set(self.keys):
-            # Each of these tiny partitions gets exactly one file. The work is in opening files,
-            # so the task count is fixed, lest Spark merge tasks for having few bytes.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartition(tasks, *self.partition_by)
+        if self.keys[0] in self.partition_by:
+            # Each of these tiny partitions gets exactly one file.
+            rows = rows.repartition(self._tasks(), self.keys[0])
         elif shuffle:
             rows = rows.hint("rebalance", *self.partition_by)
         # With nothing to replace, an append spares Spark moving the partitions in one by one.
@@ -94,8 +93,10 @@ class ParquetTable:
         )
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without looking at their keys."""
+        """Add ``rows`` whatever their keys. A crowded partition is shared among tasks."""
         rows = self._with_bucket(rows.select(*self.columns))
+        if self.partition_by:
+            rows = rows.repartitionByRange(self._tasks(), *self.partition_by, F.hash(*self.columns))
         rows.write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
 
     @contextmanager
@@ -131,6 +132,10 @@ class ParquetTable:
             with self.rewriting(upsert(self.partitions_of(new), new, self.keys)):
                 pass
 
+    def _tasks(self) -> int:
+        """A fixed task count, as Spark would merge tasks that have few bytes but many files."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if BUCKET not in self.partition_by:
             return rows

@@ -40,8 +40,7 @@ def track_health(
     landings = history_files(files).withColumn("landing_day", utc_date("landed_at"))
     per_file = (
         parse_records(records)
-        .join(landings.select("file_id", *_GROUP), "file_id")
-        .groupBy(*_GROUP, "file_id")
+        .groupBy("file_id")
         .agg(
             F.expr("count(*) AS rows_in"),
             F.expr("count(reason) AS rows_rejected"),
@@ -50,7 +49,7 @@ def track_health(
     )
 
     def update(changed: DataFrame) -> None:
-        tables.per_file.upsert(changed)
+        tables.per_file.upsert(changed.join(landings, "file_id"))
         tables.report.write(
             tables.per_file.read()
             .groupBy(*_GROUP)
