@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlelake.functions.labels import first_label
 from candlelake.functions.windows import by_date, whole_series
 from candlelake.operators.ranking import with_position
+from candlelake.workspace import pin
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
@@ -72,7 +73,7 @@ def score_bars(series: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
         "unusual_volume": "true",
     }
     score = F.greatest(*_SCORES, F.lit(0)) + F.when(F.expr(impossible), flag_score).otherwise(0)
-    scored = (
+    scored = pin(
         _with_robust_scores(_with_measures(series))
         .withColumns({"large_move": F.col("move_score") >= flag_score, "score": score})
         .withColumn("reason", F.when(F.col("score") >= flag_score, first_label(reasons)))

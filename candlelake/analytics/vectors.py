@@ -40,7 +40,7 @@ def _standardise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         varies = np.ptp(returns, axis=1) > 0
         centred = returns[varies] - returns[varies].mean(axis=1, keepdims=True)
         vectors = centred / np.linalg.norm(centred, axis=1, keepdims=True)
-        yield pa.record_batch({"symbol": batch["symbol"].filter(varies), "vector": as_lists(vectors)})
+        yield batch.select(["symbol"]).filter(varies).append_column("vector", as_lists(vectors))
 
 
 def return_vectors(series: DataFrame, year: int, min_bars: int = MIN_BARS) -> DataFrame:

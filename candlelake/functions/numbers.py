@@ -14,8 +14,8 @@ def parse_decimal(text: Column | str) -> Column:
     A plain cast also accepts ``NaN``, ``inf``, ``12.5d`` and hexadecimal numbers. Each of these
     needs a character that no decimal literal has, so one character test rules them all out.
     """
-    foreign = F.regexp_like(text, F.lit(r"[^0123456789.eE+\- ]"))
-    number = F.when(~foreign, F.trim(text)).try_cast("double")
+    text = F.col(text) if isinstance(text, str) else text
+    number = F.when(~text.rlike(r"[^0123456789.eE+\- ]"), text).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(INFINITY)), F.lit(-INFINITY))
 
 

@@ -14,7 +14,10 @@ def strip(text: Column | str) -> Column:
 
 def normalize_symbol(ticker: Column | str) -> Column:
     """Strip and upper-case a ticker. A blank one becomes null; ``NAN`` is an ordinary symbol."""
-    return F.nullif(F.upper(strip(ticker)), F.lit(""))
+    ticker = F.col(ticker) if isinstance(ticker, str) else ticker
+    # Nearly every ticker is already in order, and testing that is cheaper than stripping it.
+    in_order = ticker.rlike(r"\A[A-Z0-9]++\z")
+    return F.when(in_order, ticker).otherwise(F.nullif(F.upper(strip(ticker)), F.lit("")))
 
 
 def wildcard_regex(pattern: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Which exchange a symbol belongs to, judged by the snapshot files that list it."""
+"""Which exchange a symbol belongs to, according to the snapshot files that list it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -22,7 +22,7 @@ def publish_by_symbol(bars: DataFrame, folder: str) -> ParquetTable:
 
 
 def describe_folders(table: ParquetTable) -> DataFrame:
-    """What each symbol-year folder holds, judged by reading it back."""
+    """What each symbol-year folder holds when it is read back."""
     return (
         table.scan()
         .groupBy(F.expr(_SYMBOL).alias("symbol"), "year")

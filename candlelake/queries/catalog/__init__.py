@@ -34,7 +34,9 @@ def attach_exchange(spark: SparkSession, folder: str) -> DataFrame:
     return exchanges.attach_exchange(stored_bars(spark, folder), exchange_map(spark, folder))
 
 
-def build_symbol_index(spark: SparkSession, folder: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:
+def build_symbol_index(
+    spark: SparkSession, folder: str, as_of: dt.datetime = RUN_TIME
+) -> DataFrame:
     """A catalog built from scratch, with one entry per symbol and year of stored rows."""
     stored = read_input(spark, folder, "stored_bars")
     return catalog.build_index(stored, exchange_map(spark, folder), as_of)

@@ -1,6 +1,11 @@
 """Folders of downloaded ZIP archives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candlelake.operators.keyed import union_all
+from candlelake.sources.files import list_files
+from candlelake.workspace import SharedPath
 
 
 def read_archives(spark: SparkSession, folder: str, use_file_times: bool = True) -> DataFrame:
@@ -9,8 +14,18 @@ def read_archives(spark: SparkSession, folder: str, use_file_times: bool = True)
     A file's modification time is its arrival. Turn ``use_file_times`` off for a copied folder,
     whose file times mean nothing; the paths then decide which archive is the later.
     """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+    # Spark's reader passes over empty files, but an empty download is a failure worth reporting.
+    empty = (
+        list_files(spark, folder, spread_levels=1)
+        .where("length = 0 AND endswith(path, '.zip')")
+        .select(
+            F.concat(F.lit(f"{SharedPath(spark, folder)}/"), "path").alias("path"),
+            F.col("modified_at").alias("modificationTime"),
+            F.lit(b"").alias("content"),
+        )
+    )
     landed_at = "modificationTime" if use_file_times else "timestamp(NULL)"
-    return files.selectExpr(
+    return union_all(filled, empty).selectExpr(
         "bigint(NULL) AS archive_id", "path", f"{landed_at} AS landed_at", "content"
     )

@@ -7,7 +7,7 @@ followed by the words of its name that mean something.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.csv import join_csv
@@ -22,26 +22,34 @@ from candlelake.workspace import pin
 SNAPSHOT_HEADER = "<Ticker>,<DTYYYYMMDD>,<Open>,<High>,<Low>,<Close>,<Volume>"
 
 FILES_PER_FOLDER = 1000
+LINES_PER_FILE = 100_000
 
 _MEANINGFUL_WORDS = "|".join(
     [SNAPSHOT_DATE, *HISTORY_MARKERS, *(f"(?i:{code})" for code in FILE_EXCHANGES), r"(?<=\.)csv\z"]
 )
 
 
-def _serial_names(files: DataFrame, key: str, order: Sequence[str], ending: Column) -> DataFrame:
-    """A relative ``name`` per ``key``, such that the names sort like ``order``."""
-    numbered = with_position(files.select(*dict.fromkeys([key, *order])), [], order)
+def _with_serial(files: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``serial``, the start of a relative path. Serials sort like ``order``."""
     subfolder = F.floor(F.col("position") / FILES_PER_FOLDER)
-    name = F.format_string("%09d/%012d.%s", subfolder, "position", ending)
-    return pin(numbered.select(key, name.alias("name")))
+    serial = F.format_string("%09d/%012d", subfolder, "position")
+    return with_position(files, [], order).withColumn("serial", serial)
 
 
 def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) -> None:
-    """Write each recorded snapshot as a CSV file with its records in line order."""
-    words = F.regexp_extract_all(file_name("path"), F.lit(_MEANINGFUL_WORDS), 0)
-    names = _serial_names(files, "file_id", ["path"], F.array_join(F.array_distinct(words), "."))
+    """Write the recorded snapshots as CSV files with their records in line order.
+
+    A file has a single writer, so a long snapshot becomes several consecutive files.
+    """
+    key = ["file_id", "section"]
+    records = records.withColumn("section", F.expr(f"line_no div {LINES_PER_FILE}"))
+    sections = files.join(records.select(key).distinct(), "file_id", "left").select(*key, "path")
+    words = F.array_distinct(F.regexp_extract_all(file_name("path"), F.lit(_MEANINGFUL_WORDS), 0))
+    name = F.concat_ws(".", "serial", words).alias("name")
+    names = pin(_with_serial(sections, ["path", "section"]).select(*key, name))
+
     headers = names.select("name", F.lit(SNAPSHOT_HEADER).alias("line"))
-    lines = records.join(names, "file_id").select(
+    lines = records.join(names, key).select(
         "name", F.col("line_no").alias("part_no"), join_csv(*RAW_FIELDS).alias("line")
     )
     # A header has no part number, and null sorts first.
@@ -51,6 +59,7 @@ def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) ->
 
 def restore_archives(archives: DataFrame, folder: str) -> None:
     """Write each recorded archive as a ``.zip`` file, named in the order of arrival."""
-    names = _serial_names(archives, "archive_id", ["landed_at", "archive_id"], F.lit("zip"))
-    parts = archives.join(names, "archive_id").selectExpr("name", "0 AS part_no", "content")
-    write_files(parts, folder)
+    order = ["landed_at", "archive_id"]
+    names = pin(_with_serial(archives.select(order), order).select("archive_id", "serial"))
+    named = archives.join(names, "archive_id")
+    write_files(named.selectExpr("serial || '.zip' AS name", "0 AS part_no", "content"), folder)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,12 @@ class ParquetTable:
     partition_by: tuple[str, ...] = (BUCKET,)
     buckets: int = DEFAULT_BUCKETS
 
+    @cached_property
+    def _folder(self) -> SharedPath:
+        return SharedPath(self.spark, self.path)
+
     def exists(self) -> bool:
-        return SharedPath(self.spark, self.path).exists()
+        return self._folder.exists()
 
     def scan(self, **options: str) -> DataFrame:
         """The stored rows with all partition columns and access to Spark's file metadata."""
@@ -84,7 +89,7 @@ class ParquetTable:
         elif shuffle:
             rows = rows.hint("rebalance", *self.partition_by)
         # With nothing to replace, an append spares Spark moving the partitions in one by one.
-        mode = "append" if SharedPath(self.spark, self.path).is_empty() else "overwrite"
+        mode = "append" if self._folder.is_empty() else "overwrite"
         (
             rows.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.keys))
             .write.partitionBy(*self.partition_by)
@@ -106,7 +111,7 @@ class ParquetTable:
         The rewrite counts as unfinished until the block ends, so that the block can bring
         dependent tables up to date. Extra columns of ``rows`` are in the copy only.
         """
-        with (SharedPath(self.spark, self.path) / _PENDING).work_folder("rewrite") as folder:
+        with (self._folder / _PENDING).work_folder("rewrite", keep_on_error=True) as folder:
             rows.write.mode("append").parquet(str(folder))
             saved = self.spark.read.schema(rows.schema).parquet(str(folder))
             # The marker goes before the copy does, so a half-removed copy is never published.
@@ -116,7 +121,7 @@ class ParquetTable:
 
     def recover(self, repair: Callable[[], None] = lambda: None) -> None:
         """Finish an interrupted rewrite, and then let ``repair`` redo what depended on it."""
-        for folder in (SharedPath(self.spark, self.path) / _PENDING).children():
+        for folder in (self._folder / _PENDING).children():
             if (folder / _READY).exists() and not (folder / _PUBLISHED).exists():
                 self.write(self.spark.read.schema(ddl(self.columns)).parquet(str(folder)))
                 repair()

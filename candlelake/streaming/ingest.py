@@ -11,7 +11,7 @@ from candlelake.operators.snapshots import bar_versions, newest_bars
 from candlelake.plans.ingest import load_snapshots
 from candlelake.plans.lake import Lake
 from candlelake.sources.snapshots import parsed_snapshots, scan_lines
-from candlelake.streaming.runner import for_each_batch
+from candlelake.streaming.runner import for_each_batch, landing_reader
 
 
 def ingest_records(
@@ -34,4 +34,4 @@ def watch_folder(
         with parsed_snapshots(lake.spark, lines, folder) as snapshots:
             load_snapshots(snapshots, lake)
 
-    return for_each_batch(scan_lines(lake.spark.readStream, folder), load, checkpoint, every)
+    return for_each_batch(scan_lines(landing_reader(lake.spark), folder), load, checkpoint, every)

@@ -36,7 +36,7 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
-    def new_folder(self, prefix: str) -> "SharedPath":
+    def _new_folder(self, prefix: str) -> "SharedPath":
         """Make a subfolder under a name that no other run can have."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(folder._path)
@@ -44,16 +44,20 @@ class SharedPath:
 
     def session_folder(self, prefix: str) -> "SharedPath":
         """Make a new subfolder that goes away when the application ends."""
-        folder = self.new_folder(prefix)
+        folder = self._new_folder(prefix)
         self._files.deleteOnExit(folder._path)
         return folder
 
     @contextmanager
-    def work_folder(self, prefix: str) -> Iterator["SharedPath"]:
-        """Make a new subfolder that goes away if the block succeeds, and stays if it fails."""
-        folder = self.new_folder(prefix)
-        yield folder
-        self._files.delete(folder._path, True)
+    def work_folder(self, prefix: str, keep_on_error: bool = False) -> Iterator["SharedPath"]:
+        """Make a new subfolder that goes away when the block ends."""
+        folder, keep = self._new_folder(prefix), keep_on_error
+        try:
+            yield folder
+            keep = False
+        finally:
+            if not keep:
+                self._files.delete(folder._path, True)
 
     @contextmanager
     def marker(self, name: str) -> Iterator[None]:

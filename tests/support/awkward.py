@@ -53,9 +53,10 @@ def _snapshot_files():
 
 
 def _raw_bars():
-    numbers = ["5.", ".5", "+3", "-0", " 7 ", "1e2", "1e999", "-1e999", "1d", "0x1p3", "\t8", ".", ""]
+    numbers = ["5.", ".5", "+3", "-0", " 7 ", "1e2"]
+    numbers += ["1e999", "-1e999", "1d", "0x1p3", "\t8", ".", ""]
     dates = ["20240229", "20230229", " 20240301 ", "\t20240302", "2024-03-03", "00000101", "  "]
-    tickers = ["nan", "　đxy ", " ", None, 'A"B,C', "007", "LINE\n", "#HASH"]
+    tickers = ["nan", "\u3000đxy\u2003", " ", None, 'A"B,C', "007", "LINE\n", "#HASH"]
     dirty = (
         [("NUM", f"202401{10 + n}", text, "1", None, text, "1") for n, text in enumerate(numbers)]
         + [("VOL", f"202401{10 + n}", text, "1", "1", "1", text) for n, text in enumerate(numbers)]
@@ -152,14 +153,16 @@ def _api_requests():
         ("0001-01-01", "9999-12-31", False),
     ]
     searches = [
-        *("%", "_", "____________", "l_ng", "\\", "a\\b.", "A.B", "0%_s", " many\t", " "),
+        *("%", "_", "____________", "l_ng", "\\", "a\\b.", "A.B", "0%_s", " many\t", "\u00a0"),
         *("ONGSYMBOLNAM", "VERYLONGSYMBOLGAME", "\U0001f600_", "_Z", "%%S%1%", "[", "$", None),
     ]
     asked = [("history", s, *b, None) for s in ("RISING", "LONG") for b in bounds]
-    asked += [("history", s, *bounds[0], None) for s in ("FLAT", "HALTED", "MANY", "LOWER", "", None)]
+    for symbol in ("FLAT", "HALTED", "MANY", "LOWER", "", None):
+        asked += [("history", symbol, *bounds[0], None)]
     asked += [("search", term, None, None, None, 1) for term in searches]
     for limit in (None, -1, 0, 1, 256, 257):
-        asked += [("exchange", t, None, None, None, limit) for t in ("big", "đX", "", " HOSE", None)]
+        for exchange in ("big", "đX", "", " HOSE", None):
+            asked += [("exchange", exchange, None, None, None, limit)]
         asked += [("symbols", None, None, None, None, limit)]
     asked += [("History", "LONG", None, None, None, None)]
     rows = [(number, at(1), *request) for number, request in enumerate(asked)]
@@ -180,15 +183,16 @@ def _archives():
     )
     mixed = zipped(
         ("d/", ""),
-        (f"d/{name}", "﻿" + quoted.replace("\n", "\r\n")),
+        (f"d/{name}", "\ufeff" + quoted.replace("\n", "\r\n")),
         ("Upto/notes.txt", b"bad \xff\xe2\x82 bytes\rmore\n\nlast\r"),
         ("Upto/notes.txt", "\n"),
         ("historical.csv", "<Ticker>,<Close>\nZIP,1"),
         ("blank_historical.csv", "\n" + csv_file()),
-        ("mark_historical.csv", "﻿"),
+        ("mark_historical.csv", "\ufeff"),
     )
     older = zipped(("x.Upto01.01.2025.csv", csv_file(*csv_lines("ZIP", days(23), 60))))
-    reissue = zipped((name, csv_file(*csv_lines("ZIP", days(9), 70), "NINETEEN,20250102,1,1,1,1,1")))
+    twentieth = "NINETEEN,20250102,1,1,1,1,1"
+    reissue = zipped((name, csv_file(*csv_lines("ZIP", days(9), 70), twentieth)))
     damaged = [b"", sound[:-9], sound.replace(b"ZIP,", b"ZAP,", 1)]
     contents = [sound, mixed, older, reissue, sound, zipped(), *damaged]
     landed = [at(5), at(5, 0, 2), at(90), at(5, 0, 1), at(4)] + [at(5)] * 4
@@ -216,7 +220,8 @@ def _download_runs():
 def _download_ledger():
     def entry(date, path, status, size=100, feed="odd feed"):
         note = 'say "đ"\\\n'
-        return feed, date, "https://x.zip", path, "00", size, "m1", "e1", at(2, 1, 120), status, 3, note
+        file = ("https://x.zip", path, "00", size, "m1", "e1", at(2, 1, 120))
+        return feed, date, *file, status, 3, note
 
     return [
         entry("20250102", "staging/odd/kept.zip", "downloaded"),
@@ -238,7 +243,8 @@ def _manifests():
         "": {},
     }
     repeated = '{"a": {"size": 1}, "a": {"size": 2, "size": 3}, "b": {}, "b": null}'
-    bodies = [repeated, repeated + " x", repeated[:-3], "[{}]", "{'a': {}}", None, json.dumps(entries)]
+    bodies = [repeated, repeated + " x", repeated[:-3], "[{}]", "{'a': {}}", None]
+    bodies += [json.dumps(entries)]
     rows = [(number, "odd feed", at(3), body) for number, body in enumerate(bodies)]
     return rows + [(20, "late/feed=1", at(3), repeated), (19, "late/feed=1", at(4), "")]
 

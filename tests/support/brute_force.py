@@ -161,7 +161,7 @@ def archive_name_from_url(tables):
 
 
 def resolve_source_urls(tables):
-    links = {(row["page_id"], row["date_str"]): row["link"] for row in extract_archive_links(tables)}
+    links = {(r["page_id"], r["date_str"]): r["link"] for r in extract_archive_links(tables)}
     pages = sorted(tables.rows("listing_pages"), key=itemgetter("fetched_at", "page_id"))
     runs = {run["run_id"]: run for run in tables.rows("download_runs")}
     rows = []

@@ -7,25 +7,41 @@ import pytest
 from candlelake.queries import plain_sql
 from candlelake.queries.registry import QUERIES
 from tests.support import brute_force
+from tests.support.bars import plan
 from tests.support.compare import assert_same_rows
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture
+def run(spark, tables):
+    """Build a query, making sure that it has no cross join and no row-at-a-time Python."""
+
+    def build(name):
+        result = QUERIES[name](spark, tables.folder)
+        physical = plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in physical]
+        return result
+
+    return build
+
 
 @pytest.mark.parametrize("name", filter(plain_sql.has_statement, QUERIES))
-def test_query_equals_its_plain_sql(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables.folder), tables.stated(name))
+def test_query_equals_its_plain_sql(run, tables, name):
+    assert_same_rows(run(name), tables.stated(name))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(brute_force, name)])
-def test_query_equals_its_brute_force_version(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables.folder), getattr(brute_force, name)(tables))
+def test_query_equals_its_brute_force_version(run, tables, name):
+    assert_same_rows(run(name), getattr(brute_force, name)(tables))
 
 
-def test_history_documents_hold_the_history_rows(spark, tables):
+def test_history_documents_hold_the_history_rows(run, tables):
     expected = tables.sql(
         f"SELECT * REPLACE (date::VARCHAR AS date) FROM ({plain_sql.statement('symbol_history')})"
     )
     requests = {row["request_id"]: row for row in tables.stated("history_requests").to_pylist()}
-    answers = QUERIES["history_json"](spark, tables.folder).toArrow().to_pylist()
+    answers = run("history_json").toArrow().to_pylist()
     assert sorted(answer["request_id"] for answer in answers) == sorted(requests)
 
     rows = []
@@ -44,8 +60,8 @@ def test_history_documents_hold_the_history_rows(spark, tables):
     assert_same_rows(expected, rows)
 
 
-def test_exported_manifests_read_back_as_the_ledger(spark, tables):
-    exported = QUERIES["manifest_export"](spark, tables.folder).toArrow()
+def test_exported_manifests_read_back_as_the_ledger(run, tables):
+    exported = run("manifest_export").toArrow()
     summary = """SELECT feed, count(*) AS entries, min(date_str) AS first_date_str,
                         max(date_str) AS last_date_str FROM download_ledger GROUP BY feed"""
     assert_same_rows(exported.drop_columns("document"), tables.sql(summary))

@@ -26,7 +26,7 @@ def landing(tmp_path):
 
 
 def test_files_load_at_any_depth_by_their_own_headers_and_are_reported(landing, lake):
-    reordered = "﻿<Close>,<Volume>,<Note>,<DTYYYYMMDD>,<Ticker>,<Open>,<High>,<Low>"
+    reordered = "\ufeff<Close>,<Volume>,<Note>,<DTYYYYMMDD>,<Ticker>,<Open>,<High>,<Low>"
     files = {
         "x.HSX.Upto31.12.2024.csv": csv_file(*csv_lines("AAA", days(20)), "", "AAA,2024,1,1,1,1,1"),
         "a+b/[c] 5%/x.hnx.Upto01.01.2025.csv": csv_file(
@@ -85,15 +85,17 @@ def test_the_later_archive_wins_and_problems_are_reported(landing, lake):
     correction = (name, csv_file(*csv_lines("A", days(1), 77)))
     put(landing, "a/a.zip", zipped(correction, ("historical.csv", "Ticker,Date,Open,High,Low")))
     put(landing, "cut.zip", first.read_bytes()[:-9])
+    put(landing, "a/empty.zip", b"")
     problems = tuples(ingest_archives(str(landing), lake), "problem", "member", "missing")
     assert problems == [
         ("missing_columns", "historical.csv", ["close", "volume"]),
         ("unreadable_archive", None, None),
+        ("unreadable_archive", None, None),
     ]
     loaded = lake.enriched.read().orderBy("date").toArrow()
     assert loaded["close"].to_pylist()[:2] == [77, 11]
 
-    assert ingest_archives(str(landing), lake).count() == 2
+    assert ingest_archives(str(landing), lake).count() == 3
     assert_same_rows(lake.enriched.read(), loaded)
 
 

@@ -1,5 +1,6 @@
 """Streams must not depend on how their input is cut, nor on a batch being repeated."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -82,7 +83,8 @@ def test_a_watched_folder_is_read_once_whether_run_once_or_continuously(spark, t
     watch().awaitTermination()
 
     finished.write_text(csv_file(*csv_lines("READAGAIN", days(20))))
-    put(landing, "late/x.Upto01.01.2025.csv", csv_file(*csv_lines("A", days(20))))
+    late = put(landing, "late/x.Upto01.01.2025.csv", csv_file(*csv_lines("A", days(20))))
+    os.utime(late, (0, 0))
     continuous = watch(every="1 second")
     continuous.processAllAvailable()
     continuous.stop()
