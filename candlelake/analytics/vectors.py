@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.operators.series import as_series
 from candlelake.workspace import pin
 
 VECTORS = "symbol string, vector array<double>"
@@ -43,19 +44,21 @@ def _standardise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["symbol"]).filter(varies).append_column("vector", as_lists(vectors))
 
 
-def return_vectors(series: DataFrame, year: int, min_bars: int = MIN_BARS) -> DataFrame:
+def return_vectors(bars: DataFrame, year: int, min_bars: int = MIN_BARS) -> DataFrame:
     """Each qualifying symbol's daily returns of ``year`` as a centred ``vector`` of length 1.
 
     The dot product of two vectors is then their Pearson correlation. There is one entry per day
     on which anything traded, so at most 366, and a missing return counts as 0. Symbols whose
     returns never vary are left out.
     """
-    bars = series.where(F.year("date") == year).withColumn("day", F.dayofyear("date"))
+    in_year, day = F.year("date") == year, F.dayofyear("date")
     return pin(
-        bars.groupBy("symbol")
-        .agg(F.collect_list(F.struct("day", "daily_return")).alias("bars"))
+        as_series(bars)
+        .where(in_year)
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct(day.alias("day"), "daily_return")).alias("bars"))
         .where(F.size("bars") >= min_bars)
-        .withColumn("days", bars.agg(F.sort_array(F.collect_set("day"))).scalar())
+        .withColumn("days", bars.where(in_year).agg(F.sort_array(F.collect_set(day))).scalar())
         .mapInArrow(_standardise, VECTORS)
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.csv import HEADER_ALIASES
 from candlelake.functions.dates import parse_compact_date
+from candlelake.functions.evaluation import evaluated_once
 from candlelake.functions.labels import first_label
 from candlelake.functions.numbers import parse_decimal
 from candlelake.functions.text import normalize_symbol
@@ -31,7 +32,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     records = records.withColumnsRenamed(HEADER_ALIASES)
     others = [name for name in records.columns if name not in BAR_FIELDS]
-    checked = F.struct(
+    checked = evaluated_once(
         normalize_symbol("symbol").alias("symbol"),
         parse_compact_date(F.trim("date")).alias("date"),
         parse_decimal("close").alias("close"),
@@ -39,10 +40,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.expr("coalesce(trim(date) != '', false) AS has_date"),
     )
     unchecked = ("open", "high", "low")
-    # Spark copies a projection's expressions into every filter that it pushes through, which
-    # would parse each field several times. No filter is pushed through a generator.
     return (
-        records.select(*others, *unchecked, F.inline(F.array(checked)))
+        records.select(*others, *unchecked, checked)
         .withColumns({name: parse_decimal(name) for name in unchecked})
         .select(*others, *BAR_FIELDS, F.expr("has_date AND date IS NULL AS bad_date"))
         .withColumn("reason", first_label(REJECTIONS))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.evaluation import evaluated_once
 from candlelake.functions.paths import FILE_EXCHANGES, UNKNOWN_EXCHANGE
 from candlelake.functions.text import normalize_symbol
 from candlelake.operators.cleaning import clean_bars
@@ -23,11 +24,13 @@ def _exchange(priority: Column) -> Column:
 
 
 def _listings(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Symbols with the priorities of their files. Each spelling is normalised only once."""
-    spellings = records.join(_file_priorities(files), "file_id").select("ticker", "priority")
-    # The generator keeps the null test from being pushed below the de-duplication.
-    symbol = F.explode(F.array(normalize_symbol("ticker"))).alias("symbol")
-    return spellings.distinct().select(symbol, "priority").where("symbol IS NOT NULL")
+    """Symbols with the priorities of their files.
+
+    A file repeats a ticker for every date, so repeats are dropped before any other work.
+    """
+    tickers = records.select("file_id", "ticker").distinct()
+    symbols = tickers.select("file_id", evaluated_once(normalize_symbol("ticker").alias("symbol")))
+    return symbols.where("symbol IS NOT NULL").join(_file_priorities(files), "file_id")
 
 
 def symbol_exchange_map(records: DataFrame, files: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.evaluation import evaluated_once
+
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
 # The most values that are fetched to become a filter on a scan.
@@ -15,10 +17,10 @@ def look_up(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     """Join ``rows``, in which any key may be hot, to ``details`` that are few per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-    details that were just grouped by the key do not. Passing them through a generator makes Spark
+    details that were just grouped by the key do not. Selecting them as new values makes Spark
     forget that grouping. Small details are still broadcast.
     """
-    return rows.join(details.select(F.inline(F.array(F.struct("*")))), list(keys), how)
+    return rows.join(details.select(evaluated_once("*")), list(keys), how)
 
 
 def prefilter(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

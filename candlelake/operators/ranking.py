@@ -46,6 +46,9 @@ def with_position(
             F.sum("_rows").over(all_slices).alias("group_size"),
         )
     )
+    if not group:
+        # One row per shuffle partition.
+        offsets = F.broadcast(offsets)
     return sliced.join(offsets, [*group, "_slice"]).select(
         *rows.columns, F.expr("_row + _offset AS position"), "group_size"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.windows import PER_SYMBOL, by_date, whole_series
+from candlelake.operators.keyed import keep_last
 from candlelake.schemas import BAR_KEY, BAR_VALUES
 
 # Series with fewer bars get no indicators and are held back from the lake.
@@ -38,6 +39,17 @@ def current_bars(stored: DataFrame) -> DataFrame:
     return latest_writes(valid_bars(stored)).drop("row_id")
 
 
+def current_bars_of_year(stored: DataFrame, year: int) -> DataFrame:
+    """The current bars of one year, and each symbol's last bar before it for the first return.
+
+    Earlier years shrink to a row per symbol where they are read, instead of being shuffled.
+    """
+    date, first_day = F.col("date"), dt.date(year, 1, 1)
+    before = keep_last(valid_bars(stored).where(date < first_day), ["symbol"], ["date", "row_id"])
+    within = stored.where(date.between(first_day, dt.date(year, 12, 31)))
+    return current_bars(within).unionByName(before.drop("row_id"))
+
+
 def as_series(bars: DataFrame, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
     """Add ``bar_no``, ``series_bars``, ``previous_close`` and ``daily_return`` to unique bars.
 

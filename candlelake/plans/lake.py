@@ -53,11 +53,16 @@ def merging(table: ParquetTable, bars: DataFrame) -> Iterator[DataFrame]:
     Yields every row of the rewritten partitions with its ``outcome``. Other partitions are
     neither read nor written.
     """
+    if not table.exists():
+        table.write(with_origin(bars))
+        yield table.read().withColumn("outcome", F.lit("inserted"))
+        return
     table.recover()
-    with spilled(table.spark, with_origin(bars)) as new:
-        old = table.partitions_of(new) if table.exists() else new.limit(0)
-        with table.rewriting(reconcile(old, new, tuple(ORIGIN))) as merged:
-            yield merged
+    with (
+        spilled(table.spark, with_origin(bars)) as new,
+        table.rewriting(reconcile(table.partitions_of(new), new, tuple(ORIGIN))) as merged,
+    ):
+        yield merged
 
 
 class Lake:

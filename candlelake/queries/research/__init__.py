@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.analytics import anomalies, correlation, forecasts, performance, segments, signals
 from candlelake.analytics.vectors import return_vectors
+from candlelake.operators.series import current_bars_of_year
 from candlelake.queries.common import enriched_bars, stored_series
+from candlelake.sources.inputs import read_input
 
 BENCHMARK = "QXBENCH"
 CORRELATION_YEAR = 2024
 TRAINING_CUTOFF = dt.date(2024, 7, 1)
 
 
+def _vectors(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    bars = current_bars_of_year(read_input(spark, folder, "stored_bars"), year)
+    return return_vectors(bars, year)
+
+
 def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, holding while the 50-bar mean is above the 200-bar mean against buy-and-hold."""
     return performance.crossover_backtest(stored_series(spark, folder))
@@ -45,26 +52,26 @@ def momentum_quintiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlated_peers(spark: SparkSession, folder: str, year: int = CORRELATION_YEAR) -> DataFrame:
     """For every symbol, the five others whose daily returns moved most like its own."""
-    return correlation.correlated_peers(return_vectors(stored_series(spark, folder), year))
+    return correlation.correlated_peers(_vectors(spark, folder, year))
 
 
 def correlation_clusters(
     spark: SparkSession, folder: str, year: int = CORRELATION_YEAR
 ) -> DataFrame:
     """Groups of symbols that a chain of strongly correlated returns links."""
-    return correlation.correlation_clusters(return_vectors(stored_series(spark, folder), year))
+    return correlation.correlation_clusters(_vectors(spark, folder, year))
 
 
 def approx_correlated_pairs(
     spark: SparkSession, folder: str, year: int = CORRELATION_YEAR
 ) -> DataFrame:
     """Nearly all strongly correlated pairs, found without comparing every pair."""
-    return correlation.correlated_pairs(return_vectors(stored_series(spark, folder), year))
+    return correlation.correlated_pairs(_vectors(spark, folder, year))
 
 
 def market_factor(spark: SparkSession, folder: str, year: int = CORRELATION_YEAR) -> DataFrame:
     """Each symbol's exposure to the first principal component of daily returns."""
-    return correlation.market_factor(return_vectors(stored_series(spark, folder), year))
+    return correlation.market_factor(_vectors(spark, folder, year))
 
 
 def next_day_direction(

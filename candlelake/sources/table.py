@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.operators.joins import prefilter
 from candlelake.operators.keyed import upsert
 from candlelake.schemas import INDICATORS, Columns, ddl
 from candlelake.workspace import SharedPath, spilled
@@ -65,15 +66,14 @@ class ParquetTable:
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the partitions in which ``rows`` fall.
 
-        Columns such as the year or the bucket have few values, which become a filter on folders.
-        A partition column that is part of the key can have any number and is joined instead.
+        There are few years and buckets, so those that are touched become a filter on folders.
+        A partition column that is the first key can have any number of values and is joined.
         """
-        touched = self._with_bucket(rows).select(*self.partition_by)
-        few = [name for name in self.partition_by if name not in self.keys]
-        stored = self.scan()
-        for name, values in zip(few, touched.agg(*map(F.collect_set, few)).first()):
-            stored = stored.where(F.col(name).isin(values))
-        if len(self.partition_by) > 1:
+        touched, key = self._with_bucket(rows).select(*self.partition_by), self.keys[0]
+        folder = F.concat_ws("/", *(name for name in self.partition_by if name != key))
+        stored = self.scan().where(folder.isin(touched.agg(F.collect_set(folder)).first()[0]))
+        if key in self.partition_by:
+            stored = prefilter(stored, touched, key)
             stored = stored.join(touched.distinct(), list(self.partition_by), "left_semi")
         return stored.select(*self.columns)
 
@@ -127,15 +127,21 @@ class ParquetTable:
                 repair()
                 (folder / _PUBLISHED).touch()
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace stored rows by the ``rows`` of the same key and add the rest."""
+    def upsert(self, rows: DataFrame, then: Callable[[DataFrame], None] = lambda _: None) -> None:
+        """Replace stored rows by the ``rows`` of the same key and add the rest.
+
+        ``then`` is given the new content of the partitions that were written.
+        """
         if not self.exists():
             self.write(rows)
+            then(self.read())
             return
         self.recover()
-        with spilled(self.spark, rows.select(*self.columns)) as new:
-            with self.rewriting(upsert(self.partitions_of(new), new, self.keys)):
-                pass
+        with (
+            spilled(self.spark, rows.select(*self.columns)) as new,
+            self.rewriting(upsert(self.partitions_of(new), new, self.keys)) as written,
+        ):
+            then(written)
 
     def _tasks(self) -> int:
         """A fixed task count, as Spark would merge tasks that have few bytes but many files."""

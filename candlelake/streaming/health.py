@@ -16,7 +16,10 @@ _FIGURES: Columns = {"rows_in": "bigint", "rows_rejected": "bigint", "newest_dat
 
 
 class HealthTables:
-    """A folder with the running figures ``per_file`` and the ``report`` summed from them."""
+    """A folder with the running figures ``per_file`` and the ``report`` summed from them.
+
+    Both are bucketed by landing day, so a bucket of the one yields that bucket of the other.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         per_file = _GROUP | {"file_id": "bigint"} | _FIGURES
@@ -48,12 +51,9 @@ def track_health(
         )
     )
 
-    def update(changed: DataFrame) -> None:
-        tables.per_file.upsert(changed.join(landings, "file_id"))
+    def summarise(whole_days: DataFrame) -> None:
         tables.report.write(
-            tables.per_file.read()
-            .groupBy(*_GROUP)
-            .agg(
+            whole_days.groupBy(*_GROUP).agg(
                 F.expr("count(*) AS files"),
                 F.expr("sum(rows_in) AS rows_in"),
                 F.expr("sum(rows_rejected) AS rows_rejected"),
@@ -61,4 +61,7 @@ def track_health(
             )
         )
 
+    def update(changed: DataFrame) -> None:
+        tables.per_file.upsert(changed.join(landings, "file_id"), then=summarise)
+
     return for_each_batch(per_file, update, checkpoint, every)
