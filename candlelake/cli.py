@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlelake.operators import catalog, lookup
 from candlelake.operators.housekeeping import LOG_DAYS
+from candlelake.operators.ledger import URL_TEMPLATE, DownloadPolicy
 from candlelake.operators.requests import DEFAULT_LIMIT
 from candlelake.plans import downloads, indexing, ingest, layouts
 from candlelake.plans.cleanup import plan_cleanup
@@ -30,6 +31,8 @@ _FLAG = {"action": "store_true"}
 
 ARGUMENTS = {
     "folder": {"help": "the folder to read"},
+    "file": {"help": "the file to read"},
+    "feed": {"help": "the name of the feed"},
     "lake": {"help": "the folder of the lake"},
     "index": {"help": "the folder of the symbol catalog"},
     "tables": {"help": "the folder of the input tables"},
@@ -45,6 +48,10 @@ ARGUMENTS = {
     "--fail-on-bad-dates": {"help": "load nothing if any date cannot be read", **_FLAG},
     "--ignore-file-times": {"help": "order archives by path instead of by time", **_FLAG},
     "--every": {"help": "keep running and look for files at this interval, such as '1 hour'"},
+    "--url-template": {
+        "help": "the address of an archive: %%1$s is the feed, %%2$s YYYYMMDD, %%3$s DDMMYYYY",
+        "default": URL_TEMPLATE,
+    },
     "--strict": {"help": "trust only the strongest validator and retry failures", **_FLAG},
     "--snapshots": {"help": "a folder of snapshot CSV files that tell each symbol's exchange"},
     "--deep": {"help": "include old backups", **_FLAG},
@@ -85,10 +92,19 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     watch_folder(args.folder, args.checkpoint, lake, args.every).awaitTermination()
 
 
+def import_manifest(spark: SparkSession, args: Namespace) -> None:
+    """Take over a feed's JSON record of earlier downloads."""
+    downloads.adopt_manifest(args.file, args.feed, downloads.DownloadRecords(spark, args.records))
+
+
+def _policy(args: Namespace) -> DownloadPolicy:
+    return DownloadPolicy(args.url_template, args.strict)
+
+
 def sync_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     """Record the download runs in the ledger and count its entries by status."""
     records = downloads.DownloadRecords(spark, args.records)
-    downloads.sync_ledger(downloads.Downloads.read(spark, args.tables), records, args.strict)
+    downloads.sync_ledger(downloads.Downloads.read(spark, args.tables), records, _policy(args))
     return records.ledger.read().groupBy("status").count()
 
 
@@ -96,7 +112,7 @@ def daily_refresh(spark: SparkSession, args: Namespace) -> None:
     """Record the download runs, then load the archives that they fetched into the lake."""
     fetched = downloads.Downloads.read(spark, args.tables)
     records, lake = downloads.DownloadRecords(spark, args.records), Lake(spark, args.lake)
-    for step in downloads.refresh_daily(fetched, records, lake, args.strict):
+    for step in downloads.refresh_daily(fetched, records, lake, _policy(args)):
         if not step.ok:
             raise step.error
 
@@ -179,8 +195,9 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     ingest_archives: "folder lake --layout --buckets --ignore-file-times --output",
     import_lake: "folder lake --layout --buckets",
     watch: "folder lake checkpoint --layout --buckets --every",
-    sync_ledger: "tables records --strict",
-    daily_refresh: "tables records lake --strict",
+    import_manifest: "file feed records",
+    sync_ledger: "tables records --url-template --strict",
+    daily_refresh: "tables records lake --url-template --strict",
     index: "lake index --snapshots",
     publish: "lake target",
     compact: "folder target",

@@ -5,6 +5,7 @@ would yield: an error, or the id of an archive.
 """
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ ARCHIVE_FOLDER = "staging/Data/"
 SKIP_REASONS = ("etag", "last_modified", "size")
 
 
+class DownloadPolicy(NamedTuple):
+    """Where to look if no page links the archive, and whether decisions are ``strict``."""
+
+    url_template: str = URL_TEMPLATE
+    strict: bool = False
+
+
 def with_date_keys(runs: DataFrame) -> DataFrame:
     """Give each distinct run its ``date_str``: the date asked for, else the day before it began.
 
@@ -172,14 +180,14 @@ def ledger_updates(
     pages: DataFrame,
     inventory: DataFrame,
     archives: DataFrame,
-    strict: bool = False,
+    policy: DownloadPolicy = DownloadPolicy(),
 ) -> DataFrame:
     """The new ledger row for each feed and date that has a run; the latest run decides.
 
     ``archive_id`` names the archive that the run fetched, if it fetched one.
     """
-    resolved = resolve_sources(latest_runs(dated_runs(runs)), pages)
-    decided = detect_changes(resolved, ledger, inventory, strict)
+    resolved = resolve_sources(latest_runs(dated_runs(runs)), pages, policy.url_template)
+    decided = detect_changes(resolved, ledger, inventory, policy.strict)
     fetching = decided.withColumn("archive_id", F.expr("if(skip, NULL, archive_id)"))
     return (
         with_fetch_results(fetching, archives)

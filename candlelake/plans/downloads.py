@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlelake.operators.ledger import ledger_updates, with_date_keys
-from candlelake.operators.manifests import export_manifests
+from candlelake.operators.ledger import DownloadPolicy, ledger_updates, with_date_keys
+from candlelake.operators.manifests import export_manifests, import_manifests
 from candlelake.plans.ingest import load_archives
 from candlelake.plans.lake import Lake
 from candlelake.schemas import DOWNLOAD_LEDGER, LEDGER_KEY
-from candlelake.sources.documents import write_manifests
+from candlelake.sources.documents import read_manifest_file, write_manifests
 from candlelake.sources.inputs import read_inputs
 from candlelake.sources.table import ParquetTable
 from candlelake.workspace import spilled
@@ -50,13 +50,20 @@ class DownloadRecords:
             for name in ("fetched", "loaded")
         )
 
+    def save(self, entries: DataFrame) -> None:
+        """Upsert ledger rows, nulls included, and bring the manifests into line."""
+        self.ledger.upsert(entries)
+        write_manifests(export_manifests(self.ledger.read()), self.manifests)
+
     def waiting_archives(self) -> DataFrame:
         """The ids of archives that were fetched and unpacked but are not yet in the lake."""
         fetched = self.fetched.read_or_empty().distinct()
         return fetched.join(self.loaded.read_or_empty(), "archive_id", "left_anti")
 
 
-def sync_ledger(downloads: Downloads, records: DownloadRecords, strict: bool = False) -> None:
+def sync_ledger(
+    downloads: Downloads, records: DownloadRecords, policy: DownloadPolicy = DownloadPolicy()
+) -> None:
     """Apply the latest run of each feed and date to the ledger, and save the manifests.
 
     Failed fetches and unreadable archives become ledger rows like any other outcome.
@@ -66,11 +73,15 @@ def sync_ledger(downloads: Downloads, records: DownloadRecords, strict: bool = F
         log.warning("Rejected %d download runs with an invalid date.", rejected)
     records.ledger.recover()
     ledger = records.ledger.read_or_empty()
-    updates = ledger_updates(runs, ledger, pages, inventory, archives, strict)
+    updates = ledger_updates(runs, ledger, pages, inventory, archives, policy)
     with spilled(records.spark, updates) as saved:
         records.fetched.append(saved.where("status = 'downloaded'"))
-        records.ledger.upsert(saved)
-    write_manifests(export_manifests(records.ledger.read()), records.manifests)
+        records.save(saved)
+
+
+def adopt_manifest(path: str, feed: str, records: DownloadRecords) -> None:
+    """Enter a feed's manifest file into the ledger, so that its dates are not fetched again."""
+    records.save(import_manifests(read_manifest_file(records.spark, path, feed)))
 
 
 def load_waiting_archives(archives: DataFrame, records: DownloadRecords, lake: Lake) -> None:
@@ -103,10 +114,13 @@ def _attempt(step: str, action: Callable[[], None]) -> StepResult:
 
 
 def refresh_daily(
-    downloads: Downloads, records: DownloadRecords, lake: Lake, strict: bool = False
+    downloads: Downloads,
+    records: DownloadRecords,
+    lake: Lake,
+    policy: DownloadPolicy = DownloadPolicy(),
 ) -> list[StepResult]:
     """Run the download step and, if it succeeds, the processing step; report how each ended."""
-    download = _attempt("download", lambda: sync_ledger(downloads, records, strict))
+    download = _attempt("download", lambda: sync_ledger(downloads, records, policy))
     if not download.ok:
         return [download]
     process = _attempt("process", lambda: load_waiting_archives(downloads.archives, records, lake))

@@ -23,6 +23,9 @@ def tune(spark: SparkSession) -> SparkSession:
         # For the same reason, a modest shuffle is still worth spreading over all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
+    if spark.sparkContext.master.startswith("local"):
+        # Streams cannot merge partitions, and 200 state stores are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -5,12 +5,14 @@ import os
 
 import pytest
 
-from candlelake.cli import main
+from candlelake.cli import COMMANDS, main
 from candlelake.operators import lookup
+from candlelake.plans.downloads import DownloadRecords
 from candlelake.plans.indexing import index_table
 from candlelake.plans.lake import Lake
-from tests.support.awkward import csv_file, csv_lines, days
-from tests.support.bars import plan, put
+from candlelake.schemas import API_REQUESTS, ddl
+from tests.support.awkward import at, csv_file, csv_lines, days
+from tests.support.bars import data_files, frame, plan, put
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,31 @@ def test_a_ready_made_query_can_be_saved(spark, tables, tmp_path, ask):
     assert "storage_usage" in ask("queries", show="name")
     ask("query", "storage_usage", tables.folder, "--output", tmp_path / "usage", show="")
     assert spark.read.parquet(f"{tmp_path}/usage").count() == 4
+
+
+def test_the_lake_can_be_published_and_its_histories_exported(spark, root, tmp_path, ask):
+    ask("publish", root / "lake", tmp_path / "published", show="")
+    assert len(data_files(tmp_path / "published", "symbol=*/year=*")) == 8
+
+    request = (1, at(1), "history", "VCB", "2024-01-01", None, True, None)
+    frame(spark, ddl(API_REQUESTS), [request]).write.parquet(f"{tmp_path}/api_requests.parquet")
+    ask("histories", tmp_path, root / "lake", root / "index", tmp_path / "json", show="")
+    lines = "".join(file.read_text() for file in (tmp_path / "json").glob("part-*"))
+    assert json.loads(lines)["document"]["count"] == 13
+
+
+def test_an_adopted_manifest_stays_in_the_ledger_beside_new_runs(spark, tables, tmp_path, ask):
+    manifest = put(tmp_path, "old.json", json.dumps({"20200102": {"status": "ancient"}}, indent=2))
+    ask("import-manifest", manifest, "old feed", tmp_path, show="")
+    template = ("--url-template", "https://mirror.example/%3$s.zip")
+    statuses = ask("sync-ledger", tables.folder, tmp_path, *template, show="status count")
+    assert "ancient 1" in statuses
+    ledger = DownloadRecords(spark, str(tmp_path)).ledger.read()
+    assert not ledger.where("url LIKE 'https://mirror.example/____2025.zip'").isEmpty()
+
+
+@pytest.mark.parametrize("command", [run.__name__.replace("_", "-") for run in COMMANDS])
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([command, "--help"])
+    assert f"usage: candlelake {command}" in capsys.readouterr().out

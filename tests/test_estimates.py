@@ -119,6 +119,14 @@ def test_segments_are_a_tight_and_repeatable_grouping(spark, market):
     assert distances[rows.index, rows["segment"]].sum() <= (points.to_numpy() ** 2).sum() / 2
 
 
+@pytest.mark.parametrize("distinct", [1, 2, 4])
+def test_each_of_few_distinct_points_gets_its_own_segment(spark, distinct):
+    rows = [(f"S{n}", 0.1, float(n**3 if n < distinct else 0), 0.0) for n in range(60)]
+    columns = {"symbol": "string"} | dict.fromkeys(segments.TRAITS, "double")
+    traits = frame(spark, ddl(columns), rows)
+    assert len(set(tuples(segments.segment_symbols(traits), "segment"))) == distinct
+
+
 def test_planted_errors_rank_above_all_ordinary_bars(spark):
     chance = np.random.default_rng(5)
     closes = 50 * np.exp(np.cumsum(chance.normal(0, 0.015, 300)))

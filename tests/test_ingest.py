@@ -8,9 +8,11 @@ import pytest
 from candlelake.operators import archives
 from candlelake.plans.ingest import LoadFailed, ingest_archives, ingest_folder
 from candlelake.plans.lake import Lake
+from candlelake.schemas import RAW_BARS, SNAPSHOT_FILES, ddl
 from candlelake.sources.foreign import read_pandas_lake
+from candlelake.sources.landing import LINES_PER_FILE, restore_snapshot_files
 from candlelake.sources.snapshots import parsed_snapshots, scan_lines
-from tests.support.awkward import csv_file, csv_lines, days, zipped
+from tests.support.awkward import at, csv_file, csv_lines, days, zipped
 from tests.support.bars import frame, put, tuples
 from tests.support.compare import assert_same_rows
 
@@ -65,6 +67,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(
         assert tuples(snapshots.records, "line_no", "close") == [(n, n) for n in range(2, 300)]
 
 
+def test_a_long_snapshot_is_restored_as_several_files_in_line_order(spark, landing):
+    files = frame(spark, ddl(SNAPSHOT_FILES), [(1, "../../x y.hnx.Upto02.01.2025.csv", at(1))])
+    line_numbers = [2, 3, 9 * LINES_PER_FILE, 10 * LINES_PER_FILE]
+    records = [(1, n, "A", "20240102", None, "", "1,5", str(n), "1") for n in line_numbers[::-1]]
+    restore_snapshot_files(frame(spark, ddl(RAW_BARS), records), files, str(landing))
+    restored = sorted(landing.glob("*/*.hnx.Upto02.01.2025.csv"))
+    assert len(restored) == 3
+    assert [close for file in restored for close in pd.read_csv(file)["<Close>"]] == line_numbers
+
+
 def test_a_load_without_anything_to_load_fails_and_writes_nothing(landing, lake):
     put(landing, "notes.csv", csv_file(*csv_lines("A", days(1))))
     with pytest.raises(LoadFailed, match="no history file"):
