@@ -11,7 +11,7 @@ from candlelake.plans.lake import bar_table
 from candlelake.queries.common import RUN_TIME, exchange_map, snapshot_tables, stored_bars
 from candlelake.schemas import INDEX_KEY, STORED_BARS
 from candlelake.sources.inputs import read_input, read_inputs
-from candlelake.workspace import scratch_folder
+from candlelake.workspace import pin, scratch_folder
 
 
 def symbol_exchange_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def build_symbol_index(
 def upsert_symbol_index(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the catalog after indexing, computed without writing anything."""
     index = read_input(spark, folder, "symbol_index")
-    return keyed.upsert(index, build_symbol_index(spark, folder), INDEX_KEY)
+    return keyed.upsert(index, pin(build_symbol_index(spark, folder)), INDEX_KEY)
 
 
 def refresh_symbol_index(

@@ -68,7 +68,7 @@ def ledger_status(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_download_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the ledger after the waiting runs, computed without writing it."""
     recorded = read_input(spark, folder, "download_ledger")
-    return keyed.upsert(recorded, ledger_status(spark, folder), LEDGER_KEY)
+    return keyed.upsert(recorded, pin(ledger_status(spark, folder)), LEDGER_KEY)
 
 
 def sync_download_ledger(spark: SparkSession, folder: str) -> DataFrame:
