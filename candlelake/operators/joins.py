@@ -37,7 +37,7 @@ def prefilter(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 def fan_out_join(
     requests: DataFrame, answers: DataFrame, keys: Sequence[str], requests_per_salt: int = 64
 ) -> DataFrame:
-    """Give every request all the answer rows of its key.
+    """Give every request, named by ``request_id``, all the answer rows of its key.
 
     Adaptive execution splits partitions that are large going in, but a popular key is only large
     coming out. So each key gets salts in proportion to its requests, and its answers, which must

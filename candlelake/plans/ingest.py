@@ -52,7 +52,7 @@ def archive_problems(lake: Lake) -> ParquetTable:
 
 def load_snapshots(snapshots: Snapshots, lake: Lake) -> None:
     """Merge the valid records of parsed snapshot files into the lake and report on each file."""
-    lake.merge(newest_bars(accepted(snapshots.records)))
+    lake.merge(newest_bars(accepted(snapshots.records)), whole_files=True)
     report = file_status(snapshots.files, snapshots.records, lake.plain.read(), key="path")
     file_report(lake).upsert(report.withColumn("ok", F.expr("ok AND usable")))
 
@@ -80,7 +80,7 @@ def load_archives(archives: DataFrame, lake: Lake) -> None:
     origins = archives.selectExpr("archive_id", "path", "landed_at AS archive_landed_at", "content")
     with spilled(lake.spark, text_blocks(origins)) as blocks:
         records = member_records(blocks).select(*ORIGIN, *BAR_FIELDS)
-        lake.merge(newest_bars(accepted(parse_records(records))))
+        lake.merge(newest_bars(accepted(parse_records(records))), whole_files=True)
         problems = union_all(blocks.where("NOT ok"), member_headers(blocks).where("NOT usable"))
         problem = F.expr("if(ok, 'missing_columns', 'unreadable_archive')")
         archive_problems(lake).upsert(problems.withColumn("problem", problem))

@@ -11,7 +11,7 @@ from candlelake.operators.enrichment import enrich
 from candlelake.operators.joins import prefilter
 from candlelake.operators.series import MIN_HISTORY, with_year
 from candlelake.operators.snapshots import reconcile
-from candlelake.schemas import BAR_KEY, BARS, ENRICHED_BARS, ORIGIN, Columns
+from candlelake.schemas import BAR_KEY, BARS, ENRICHED_BARS, FILE_ORIGIN, ORIGIN, Columns
 from candlelake.sources.table import BUCKET, DEFAULT_BUCKETS, ParquetTable
 from candlelake.workspace import SharedPath, spilled
 
@@ -47,12 +47,14 @@ def with_origin(bars: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def merging(table: ParquetTable, bars: DataFrame) -> Iterator[DataFrame]:
+def merging(table: ParquetTable, bars: DataFrame, whole_files: bool = False) -> Iterator[DataFrame]:
     """Merge unique bars into a plain table, where the newer origin wins.
 
     Yields every row of the rewritten partitions with its ``outcome``. Other partitions are
-    neither read nor written.
+    neither read nor written. Set ``whole_files`` if the bars come from files that were read in
+    full: a file then supersedes an earlier reading of itself, wherever its lines have moved.
     """
+    order = FILE_ORIGIN if whole_files else ORIGIN
     if not table.exists():
         table.write(with_origin(bars))
         yield table.read().withColumn("outcome", F.lit("inserted"))
@@ -60,7 +62,7 @@ def merging(table: ParquetTable, bars: DataFrame) -> Iterator[DataFrame]:
     table.recover()
     with (
         spilled(table.spark, with_origin(bars)) as new,
-        table.rewriting(reconcile(table.partitions_of(new), new, tuple(ORIGIN))) as merged,
+        table.rewriting(reconcile(table.partitions_of(new), new, tuple(order))) as merged,
     ):
         yield merged
 
@@ -92,11 +94,11 @@ class Lake:
         self.plain = bar_table(spark, f"{path}/plain", BARS | ORIGIN, layout, buckets)
         self.enriched = bar_table(spark, f"{path}/enriched", ENRICHED_BARS, layout, buckets)
 
-    def merge(self, bars: DataFrame) -> None:
+    def merge(self, bars: DataFrame, whole_files: bool = False) -> None:
         """Merge unique bars and bring every affected indicator up to date.
 
-        A bar replaces the stored one unless its origin is older, and nothing is ever deleted. The
-        result does not depend on the order of merges, on repeats or on interruptions.
+        A bar replaces the stored one unless its origin is older, and nothing is ever deleted. So
+        files can be merged in any order, and again after an interruption. See ``merging``.
         """
         if not self._loaded.exists():
             self.plain.write(with_origin(bars))
@@ -105,7 +107,7 @@ class Lake:
             return
         self.plain.recover(repair=self.rebuild)
         with (
-            merging(self.plain, bars) as merged,
+            merging(self.plain, bars, whole_files) as merged,
             spilled(self.spark, self._stale_years(merged)) as stale,
         ):
             self._refresh(stale)

@@ -41,14 +41,13 @@ STORED_BARS: Columns = {"row_id": "bigint"} | PLAIN_BARS
 
 # Where a bar came from. Compared in this order with nulls first, the greater origin is the newer
 # version. Bars from loose CSV files leave the three archive columns null.
-ORIGIN: Columns = {
+FILE_ORIGIN: Columns = {
     "snapshot_date": "date",
     "archive_landed_at": "timestamp",
     "archive_id": "bigint",
     "path": "string",
-    "member_no": "int",
-    "line_no": "bigint",
 }
+ORIGIN: Columns = FILE_ORIGIN | {"member_no": "int", "line_no": "bigint"}
 
 RAW_FIELDS = ("ticker", "dtyyyymmdd", *BAR_VALUES)
 RAW_BARS: Columns = {"file_id": "bigint", "line_no": "bigint"} | dict.fromkeys(RAW_FIELDS, "string")

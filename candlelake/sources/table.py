@@ -81,12 +81,13 @@ class ParquetTable:
         """Replace the partitions in which ``rows`` fall, with files sorted by the key.
 
         Turn ``shuffle`` off if the rows are already spread over tasks in a way worth keeping.
+        Bucketed tables are shuffled regardless, or every task would write to every bucket.
         """
         rows = self._with_bucket(rows.select(*self.columns))
         if self.keys[0] in self.partition_by:
             # Each of these tiny partitions gets exactly one file.
             rows = rows.repartition(self._tasks(), self.keys[0])
-        elif shuffle:
+        elif shuffle or BUCKET in self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         # With nothing to replace, an append spares Spark moving the partitions in one by one.
         mode = "append" if self._folder.is_empty() else "overwrite"

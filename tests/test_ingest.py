@@ -56,6 +56,14 @@ def test_files_load_at_any_depth_by_their_own_headers_and_are_reported(landing,
     assert_same_rows(lake.enriched.read(), loaded)
 
 
+def test_a_file_corrected_in_place_replaces_its_bars_even_if_its_lines_moved(landing, lake):
+    put(landing, "Upto.csv", csv_file(*csv_lines("A", days(1)), *csv_lines("B", days(1))))
+    ingest_folder(str(landing), lake)
+    put(landing, "Upto.csv", csv_file(*csv_lines("B", days(1), 77)))
+    ingest_folder(str(landing), lake)
+    assert tuples(lake.plain.read(), "symbol", "close") == [("A", 10), ("B", 77)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(
     spark, landing, configure, many_tasks
 ):
