@@ -1,6 +1,7 @@
 """Every query with an exact result, against plain SQL or a brute-force version."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,36 +13,50 @@ from tests.support.compare import assert_same_rows
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
+BRUTE_FORCED = [name for name in QUERIES if hasattr(brute_force, name)]
 
-@pytest.fixture
-def run(spark, tables):
-    """Build a query, making sure that it has no cross join and no row-at-a-time Python."""
 
-    def build(name):
+@pytest.fixture(scope="module")
+def result_of(request, spark, tables):
+    """A query's rows. Its plan may have no cross join and no row-at-a-time Python.
+
+    On tables this small the time goes into planning, so the selected queries run side by side.
+    """
+
+    def run(name):
         result = QUERIES[name](spark, tables.folder)
         physical = plan(result)
         assert not [step for step in UNSCALABLE_STEPS if step in physical]
-        return result
+        return result.toArrow()
 
-    return build
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
+    pool = ThreadPoolExecutor(4)
+    started = {name: pool.submit(run, name) for name in selected}
+    yield lambda name: started.pop(name).result() if name in started else run(name)
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", filter(plain_sql.has_statement, QUERIES))
-def test_query_equals_its_plain_sql(run, tables, name):
-    assert_same_rows(run(name), tables.stated(name))
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_plain_sql(result_of, tables, name):
+    assert_same_rows(result_of(name), tables.stated(name))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(brute_force, name)])
-def test_query_equals_its_brute_force_version(run, tables, name):
-    assert_same_rows(run(name), getattr(brute_force, name)(tables))
+@pytest.mark.parametrize("name", BRUTE_FORCED)
+def test_query_equals_its_brute_force_version(result_of, tables, name):
+    assert_same_rows(result_of(name), getattr(brute_force, name)(tables))
 
 
-def test_history_documents_hold_the_history_rows(run, tables):
+def test_history_documents_hold_the_history_rows(result_of, tables):
     expected = tables.sql(
         f"SELECT * REPLACE (date::VARCHAR AS date) FROM ({plain_sql.statement('symbol_history')})"
     )
     requests = {row["request_id"]: row for row in tables.stated("history_requests").to_pylist()}
-    answers = run("history_json").toArrow().to_pylist()
+    answers = result_of("history_json").to_pylist()
     assert sorted(answer["request_id"] for answer in answers) == sorted(requests)
 
     rows = []
@@ -60,8 +75,8 @@ def test_history_documents_hold_the_history_rows(run, tables):
     assert_same_rows(expected, rows)
 
 
-def test_exported_manifests_read_back_as_the_ledger(run, tables):
-    exported = run("manifest_export").toArrow()
+def test_exported_manifests_read_back_as_the_ledger(result_of, tables):
+    exported = result_of("manifest_export")
     summary = """SELECT feed, count(*) AS entries, min(date_str) AS first_date_str,
                         max(date_str) AS last_date_str FROM download_ledger GROUP BY feed"""
     assert_same_rows(exported.drop_columns("document"), tables.sql(summary))
