@@ -1,12 +1,13 @@
 """Return and risk per symbol. Functions take the result of ``series.as_series``."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.analytics.market import NOISE, TRADING_DAYS_PER_YEAR
-from candlelake.functions.windows import by_date, so_far, trailing, whole_series
+from candlelake.functions.windows import by_date, so_far, tiles, trailing, whole_series
 from candlelake.operators.indicators import with_moving_averages
 from candlelake.operators.joins import look_up
 from candlelake.operators.ranking import with_position
@@ -77,6 +78,32 @@ def max_drawdown(series: DataFrame) -> DataFrame:
     )
 
 
+def _with_covariances(pairs: DataFrame, bars: int) -> DataFrame:
+    """Add ``xx``, ``xy`` and ``yy``: covariances of ``x`` and ``y`` over the latest ``bars``.
+
+    The frame is put together from equal tiles: the covariance within them plus that between their
+    means. Only deviations are multiplied, so constant values give exactly 0.
+    """
+    tile = min(size for size in range(math.isqrt(bars), bars + 1) if bars % size == 0)
+    moments = {name: F.avg(name) for name in "xy"}
+    moments |= {"xx": F.var_pop("x"), "xy": F.covar_pop("x", "y"), "yy": F.var_pop("y")}
+    framed = F.struct(*(value.over(trailing(tile)).alias(name) for name, value in moments.items()))
+    parts = {f"_tile_{number}": part for number, part in enumerate(tiles("_tile", tile, bars))}
+
+    def mean(terms: Iterable[str]) -> str:
+        return f"({' + '.join(terms)}) / {len(parts)}"
+
+    def covariance(a: str, b: str) -> Column:
+        shifts_a, shifts_b = ([f"({part}.{v} - _tile.{v})" for part in parts] for v in (a, b))
+        products = mean(f"{left} * {right}" for left, right in zip(shifts_a, shifts_b))
+        within = mean(f"{part}.{a}{b}" for part in parts)
+        return F.expr(f"{within} + {products} - {mean(shifts_a)} * {mean(shifts_b)}")
+
+    covariances = {a + b: covariance(a, b) for a, b in ("xx", "xy", "yy")}
+    tiled = pairs.withColumn("_tile", framed).withColumns(parts)
+    return tiled.withColumns(covariances).drop("_tile", *parts)
+
+
 def rolling_beta(series: DataFrame, benchmark: str, returns: int = 60) -> DataFrame:
     """Beta and correlation against ``benchmark`` over the latest ``returns`` shared steps.
 
@@ -85,25 +112,11 @@ def rolling_beta(series: DataFrame, benchmark: str, returns: int = 60) -> DataFr
     bars, is_benchmark = series.select("symbol", "date", "close"), F.col("symbol") == benchmark
     market = bars.where(is_benchmark).selectExpr("date", "close AS market_close")
     market_return = F.col("market_close") / F.lag("market_close").over(by_date()) - 1
-    frame = trailing(returns)
-    return (
-        as_series(bars.where(~is_benchmark).join(F.broadcast(market), "date"))
-        .withColumn("market_return", market_return)
-        .withColumns(
-            {
-                "covariance": F.covar_pop("daily_return", "market_return").over(frame),
-                "own_variance": F.var_pop("daily_return").over(frame),
-                "market_variance": F.var_pop("market_return").over(frame),
-            }
-        )
-        .where(F.col("bar_no") > returns)
-        .selectExpr(
-            "symbol",
-            "date",
-            "try_divide(covariance, market_variance) AS beta",
-            "try_divide(covariance, sqrt(own_variance * market_variance)) AS correlation",
-        )
-    )
+    shared = as_series(bars.where(~is_benchmark).join(F.broadcast(market), "date"))
+    pairs = shared.withColumns({"x": market_return, "y": F.col("daily_return")})
+    figures = ("try_divide(xy, xx) AS beta", "try_divide(xy, sqrt(xx * yy)) AS correlation")
+    complete = _with_covariances(pairs, returns).where(F.col("bar_no") > returns)
+    return complete.selectExpr("symbol", "date", *figures)
 
 
 def momentum_quintiles(series: DataFrame, months: int = 6) -> DataFrame:

@@ -44,5 +44,5 @@ def tiles(column: str, tile: int, bars: int) -> list[Column]:
     together from a short one. The last tile overlaps unless ``tile`` divides ``bars``.
     """
     order = by_date()
-    offsets = [*range(tile, bars - tile, tile), bars - tile]
+    offsets = [min(offset, bars - tile) for offset in range(tile, bars, tile)]
     return [F.col(column), *(F.lag(column, offset).over(order) for offset in offsets)]

@@ -3,6 +3,7 @@ import math
 import pytest
 from pytest import approx
 
+from candlelake.analytics.performance import rolling_beta
 from candlelake.operators import indicators
 from candlelake.operators.enrichment import enrich
 from candlelake.operators.series import as_series, with_year
@@ -84,3 +85,15 @@ def test_all_windows_share_one_shuffle_and_need_no_python(spark):
     physical = plan(with_all_windows(bars(spark, A=[1, 2], B=[1])))
     assert physical.count("Exchange") == 1
     assert "Python" not in physical and "Arrow" not in physical
+
+
+@pytest.mark.parametrize("returns", [7, 12])
+def test_beta_with_constant_returns_on_either_side(spark, returns):
+    moving = [10 + (day * day) % 7 for day in range(returns + 1)]
+    doubling = [2**day for day in range(returns + 1)]
+    series = as_series(bars(spark, MARKET=moving, SAME=[3 * x for x in moving], STEADY=doubling))
+    shown = ("symbol", "beta", "correlation")
+    same, steady = tuples(rolling_beta(series, "MARKET", returns), *shown)
+    assert (same, steady) == (("SAME", approx(1), approx(1)), ("STEADY", 0, None))
+    against_steady = tuples(rolling_beta(series, "STEADY", returns), *shown)
+    assert against_steady == [("MARKET", None, None), ("SAME", None, None)]
