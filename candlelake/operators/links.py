@@ -53,8 +53,8 @@ def _page_links(html: str, page_url: str, token: str) -> Iterator[dict]:
 def archive_links(pages: DataFrame, token: str = DATASET_TOKEN) -> DataFrame:
     """Per page and date, the first link to that date's cumulative archive.
 
-    Such a link contains ``token`` and ``UptoDDMMYYYY`` and ends in ``.zip``. Pages are read where
-    they lie, and only the anchors that carry the token leave the task.
+    Such a link contains ``token`` and ``UptoDDMMYYYY`` and ends in ``.zip``. Parsing a page costs
+    far more than moving it, and pages compress into few splits, so they are spread out first.
     """
 
     def read_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +69,7 @@ def archive_links(pages: DataFrame, token: str = DATASET_TOKEN) -> DataFrame:
     return (
         pages.select("page_id", "url", "html")
         .where("html != ''")
+        .hint("rebalance")
         .mapInArrow(read_anchors, "page_id bigint, anchor_no int, href string, link string")
         .where(F.col("link").endswith(".zip"))
         .withColumn("digits", F.explode(F.regexp_extract_all("href", F.lit("Upto([0-9]{8})"))))

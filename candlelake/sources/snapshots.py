@@ -24,7 +24,10 @@ class Snapshots(NamedTuple):
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all history files at any depth under ``folder``, as a batch or a stream."""
+    """The lines of all history files at any depth under ``folder``, as a batch or a stream.
+
+    Spark leaves out empty files, and files and folders whose name starts with ``.`` or ``_``.
+    """
     lines = reader.schema("value string").text(
         folder, recursiveFileLookup=True, pathGlobFilter=HISTORY_GLOB
     )

@@ -33,7 +33,7 @@ _STATE = "last_day int, bars bigint, recent_closes array<double>, sums array<dou
 _NO_BARS_YET = (-np.inf, 0, [], [0.0] * len(_SUMS))
 
 
-def _latest_writes(*chunks: pd.DataFrame | None) -> pd.DataFrame:
+def _latest_writes(chunks: list[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(chunks).sort_values("row_id").drop_duplicates(["symbol", "day"], keep="last")
 
 
@@ -44,10 +44,19 @@ def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held.append(chunk)
         rows += len(chunk)
         if rows >= COMBINE_ROWS:
-            yield _latest_writes(*held)
+            yield _latest_writes(held)
             held, rows = [], 0
     if held:
-        yield _latest_writes(*held)
+        yield _latest_writes(held)
+
+
+def _new_closes(chunks: Iterator[pd.DataFrame], after_day: float) -> dict[int, float]:
+    """The latest written close of each new day, in date order. One chunk is held at a time."""
+    writes = {}
+    for chunk in chunks:
+        for day, *write in zip(*(chunk[name].tolist() for name in ("day", "row_id", "close"))):
+            writes[day] = max(write, writes.get(day, write))
+    return {day: close for day, (_, close) in sorted(writes.items()) if day > after_day}
 
 
 def _extend_series(
@@ -55,14 +64,11 @@ def _extend_series(
 ) -> Iterator[pd.DataFrame]:
     last_day, seen, recent, totals = state.get if state.exists else _NO_BARS_YET
     sums = dict(zip(_SUMS, totals))
-    bars = None
-    for chunk in chunks:
-        bars = _latest_writes(bars, chunk)
-    bars = bars[bars["day"] > last_day].sort_values("day")
-    if bars.empty:
+    new = _new_closes(chunks, last_day)
+    if not new:
         return
 
-    days, closes = bars["day"].to_numpy(), bars["close"].to_numpy()
+    days, closes = np.array(list(new), np.int32), np.array(list(new.values()))
     in_batch = np.arange(1, len(closes) + 1)
     bar_no = seen + in_batch
 
