@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +99,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return _copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "pin"))
 
 
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``pin`` whose tables last for the length of the block only."""
+    with SharedPath(spark, shared_folder(spark)).work_folder("candlelake-spill") as folder:
+        yield lambda rows: _copy(spark, rows, str(folder / uuid.uuid4().hex))
+
+
 @contextmanager
 def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Pin ``rows`` for the length of a block only, as a stream that runs for months must."""
-    with SharedPath(spark, shared_folder(spark)).work_folder("candlelake-spill") as folder:
-        yield _copy(spark, rows, str(folder))
+    with temporary_pins(spark) as hold:
+        yield hold(rows)
