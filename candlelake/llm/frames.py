@@ -30,11 +30,42 @@ def broadcast_if_few(numbers: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(numbers) if rows <= BROADCAST_ROWS else numbers
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, the one with the greatest text. Null ids all stay."""
+    known = documents.where("doc_id IS NOT NULL")
+    if known.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").count() == 0:
+        return documents
+    row = F.struct("*")
+    chosen = F.max_by(row, F.struct("text", row.cast("string"))).alias("row")
+    unique = known.groupBy("doc_id").agg(chosen).select("row.*")
+    return unique.union(documents.where("doc_id IS NULL"))
+
+
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Just the ``doc_id`` as a long and the ``text``, which is never null."""
+    return documents.select(F.col("doc_id").cast("long"), text_or_empty())
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, count: int, seed: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``count`` documents, chosen by a hash.
+
+    Null labels are passed over, and of an id's several labels or texts the greatest counts.
+    """
+    chosen = (
+        labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+        .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
+        .limit(count)
+    )
+    examples = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
+    return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+
+
 def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents that ``wanted``, a stored table, names."""
     ids = wanted.select("doc_id").distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
-    return texts.join(broadcast_if_few(ids, ids.count()), "doc_id", "left_semi")
+    return ids_and_texts(documents).join(broadcast_if_few(ids, ids.count()), "doc_id", "left_semi")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
@@ -46,6 +77,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batc
             yield batch.slice(first, end - first)
 
 
+def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column that ``function`` computes from runs of the ``text`` column."""
+
+    def in_slices(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch([texts], ["text"])])
+        return pa.concat_arrays([function(piece["text"]) for piece in slices])
+
+    return F.arrow_udf(in_slices, result_type)(text_or_empty())
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index at which each run of equal values begins."""
     begins = np.ones(len(values), bool)
@@ -81,20 +122,23 @@ def in_tiles(
     schema: str,
     tile_queries: int,
     tile_rows: int,
+    key: str = "vec_id",
+    weight: str = "1",
 ) -> DataFrame:
     """Let ``search`` see every query together with every row of the same ``cell``.
 
-    Both sides of a crowded cell are dealt into parts by ``vec_id``, so one call gets at most
-    about ``tile_queries`` queries and ``tile_rows`` rows, and pairs never become rows.
+    Both sides of a crowded cell are dealt into parts by ``key``, so one call gets queries and rows
+    with a total ``weight`` of about ``tile_queries`` and ``tile_rows`` at most. Pairs never become
+    rows.
     """
 
     def parts(side: DataFrame, name: str, size: int) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
+        return side.groupBy("cell").agg(F.expr(f"ceil(sum({weight}) / {size}) AS {name}s"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return look_up(side, grid, "cell").select(
             *side.columns,
-            F.expr(f"pmod(xxhash64(vec_id), {own}s) AS {own}"),
+            F.expr(f"pmod(xxhash64({key}), {own}s) AS {own}"),
             F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
         )
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import Batches, text_or_empty, text_slices
+from candlelake.llm.frames import Batches, ids_and_texts, text_slices
 from candlelake.llm.tokens import Tokenizer
 from candlelake.operators.ranking import with_position
 from candlelake.workspace import spilled
@@ -75,8 +75,7 @@ def _pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: i
             yield pa.record_batch([batch["doc_id"].take(rows), *columns], names)
 
     numbers = ", ".join(f"{name} long" for name in _PIECE_NUMBERS)
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
-    return texts.mapInArrow(cut, f"doc_id long, {numbers}, ids binary")
+    return ids_and_texts(documents).mapInArrow(cut, f"doc_id long, {numbers}, ids binary")
 
 
 def pack_documents(

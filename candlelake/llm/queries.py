@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.llm.domains import DomainClassifier, fit_domain_classifier
+from candlelake.llm.lexicon import Lexicon
 from candlelake.llm.main_text import extract_main_text
+from candlelake.llm.mixing import document_rates, fit_mixture
 from candlelake.llm.multiprobe import approximate_neighbours
+from candlelake.llm.near_duplicates import near_duplicate_components
 from candlelake.llm.packing import pack_documents
+from candlelake.llm.passages import remove_repeated_passages
 from candlelake.llm.pivot_search import exact_top_k
 from candlelake.llm.sharding import write_shards
 from candlelake.llm.tokens import load_tokenizer
+from candlelake.llm.toxicity import learn_lexicon, score_toxicity
 from candlelake.llm.vectors import usable_vectors
 from candlelake.workspace import scratch_folder
 
@@ -19,12 +25,59 @@ TABLES = {
     "embeddings": ("vec_id", "embedding"),
 }
 
+# A fifth of the labels is never learned from, so that it can measure the models.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+
+# The wanted share of tokens for good text in each language, and for poor text in any.
+LOW_QUALITY = "low_quality"
+DOMAIN_TARGETS = {"en": 0.42, "de": 0.2, "fr": 0.2, "es": 0.13, LOW_QUALITY: 0.05}
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The columns of one input table that these queries use."""
     return spark.read.parquet(f"{folder}/{table}.parquet").select(*TABLES[table])
 
 
+def toxicity_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon learned from the labels that are not held out."""
+    return learn_lexicon(documents, labels.where(f"NOT {HELD_OUT}"))
+
+
+def language_and_quality(documents: DataFrame, labels: DataFrame) -> DomainClassifier:
+    """A classifier for the domains of ``DOMAIN_TARGETS``, from the labels that are not held out."""
+    judged = labels.where(f"NOT {HELD_OUT}").select("doc_id", "quality")
+    domains = judged.join(documents.select("doc_id", "lang"), "doc_id").selectExpr(
+        "doc_id", f"CASE quality WHEN 1 THEN lang WHEN 0 THEN '{LOW_QUALITY}' END AS domain"
+    )
+    return fit_domain_classifier(documents, domains)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, linked at 85% similarity of five-word shingles."""
+    return near_duplicate_components(read_table(spark, folder, "documents"), percent=85)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the passages of 50 words or more that an earlier document holds."""
+    return remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take each document for a corpus of the same size with the target weights."""
+    documents = read_table(spark, folder, "documents")
+    classifier = language_and_quality(documents, read_table(spark, folder, "labels"))
+    return document_rates(documents, fit_mixture(documents, classifier, DOMAIN_TARGETS))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from learning."""
+    documents = read_table(spark, folder, "documents")
+    lexicon = toxicity_lexicon(documents, read_table(spark, folder, "labels"))
+    return score_toxicity(documents, lexicon).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), load_tokenizer())

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from candlelake.llm.frames import offsets_of, ranges
+from candlelake.llm.frames import offsets_of, ranges, run_starts
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -25,6 +25,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def odd_multipliers(count: int, seed: int) -> np.ndarray:
+    """Factors each of which puts hashes into another random order."""
+    return np.random.default_rng(seed).integers(0, 2**64, count, np.uint64) | np.uint64(1)
+
+
 def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes, in which their order counts."""
     count = max(len(hashes) - width + 1, 0)
@@ -49,6 +54,21 @@ class Hashes:
     def each(self) -> list[np.ndarray]:
         return np.split(self.values, self.offsets[1:-1])
 
+    def sets(self) -> list[np.ndarray]:
+        """Each text's distinct hashes, sorted."""
+        return [ordered[run_starts(ordered)] for ordered in map(np.sort, self.each())]
+
+    def min_hashes(self, count: int, seed: int) -> np.ndarray:
+        """A row of ``count`` 32-bit min-hashes per text; zeros for a text without hashes."""
+        filled = self.counts > 0
+        values, starts = self.values.astype(np.uint32), self.offsets[:-1][filled]
+        multipliers = odd_multipliers(count, seed).astype(np.uint32)
+        signatures = np.zeros((len(filled), count), np.uint32)
+        signatures[filled] = np.column_stack(
+            [np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers]
+        )
+        return signatures
+
 
 def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The byte at which each word of UTF-8 ``data`` starts, and the one after its end."""
