@@ -137,7 +137,8 @@ def in_tiles(
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return look_up(side, grid, "cell").select(
-            *side.columns,
+            # New names for the columns, as both sides may come from one table.
+            *(F.col(name).alias(name) for name in side.columns),
             F.expr(f"pmod(xxhash64({key}), {own}s) AS {own}"),
             F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
         )
