@@ -27,10 +27,11 @@ STEM_LENGTHS, STEM_WORDS = range(3, 9), 3
 LEAST_RATIO = 4
 # The blame at which a term gets half its weight, and the weight below which it is left out.
 HALF_BLAME, LEAST_WEIGHT = 0.5, 0.001
-# A phrase is an exception if this many clean texts hold it for each toxic one, and one more.
-CLEAN_USES = 4
+# The clean texts that must hold a phrase before it can become an exception.
+CLEAN_USES = 3
 
 _BLAME_ROUNDS, _FOLDS, _BANDS = 4, 5, 8
+_DISTINCT_WORDS = "array_distinct(split(trim(text), ' '))"
 
 
 def _scored(documents: DataFrame, lexicon: Lexicon) -> Column:
@@ -88,23 +89,27 @@ def _originals(examples: DataFrame) -> DataFrame:
     return earliest.toDF("doc_id", "first_id").where("first_id = doc_id").select("doc_id")
 
 
-def _candidate_terms(examples: DataFrame, count: int) -> list[str]:
-    """The words and stems that are most clearly more frequent in toxic texts."""
-    words = examples.selectExpr("label", "array_distinct(split(trim(text), ' ')) AS words")
-    toxic_words, clean_words = words.selectExpr(
-        "1 + coalesce(sum(if(label, size(words), 0)), 0)",
-        "1 + coalesce(sum(if(label, 0, size(words))), 0)",
+def _toxic_ratio(examples: DataFrame) -> Column:
+    """How many times more frequent, per word, something in ``toxic`` and ``clean`` texts is there."""
+    words = f"size({_DISTINCT_WORDS})"
+    toxic_words, clean_words = examples.selectExpr(
+        *(f"1 + zeroifnull(sum({words}) FILTER (WHERE label = {kind}))" for kind in (True, False))
     ).first()
+    return F.col("toxic") / (F.col("clean") + 0.5) * (clean_words / toxic_words)
+
+
+def _candidate_terms(examples: DataFrame, ratio: Column, count: int) -> list[str]:
+    """The words and stems that are most clearly more frequent in toxic texts."""
     stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
     best = (
-        words.selectExpr("label", "explode(words) AS word")
+        examples.selectExpr("label", f"explode({_DISTINCT_WORDS}) AS word")
         .groupBy("word")
         .agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
         .selectExpr("toxic", "clean", f"explode(array(word, {', '.join(stems)})) AS term")
         .where("term != ''")
         .groupBy("term")
         .agg(*map(F.expr, ["sum(toxic) toxic", "sum(clean) clean", "count_if(toxic > 0) words"]))
-        .withColumn("ratio", F.col("toxic") / (F.col("clean") + 0.5) * (clean_words / toxic_words))
+        .withColumn("ratio", ratio)
         .where(f"toxic > 1 AND ratio >= {LEAST_RATIO}")
         .where(f"words >= {STEM_WORDS} OR NOT endswith(term, '*')")
         .orderBy(F.expr("toxic * ln(ratio)").desc(), "term")
@@ -187,8 +192,10 @@ def _evidence(examples: DataFrame, terms: list[str], exceptions: tuple[str, ...]
     return _Evidence(*map(np.asarray, columns), np.array(chains))
 
 
-def _harmless_phrases(examples: DataFrame, terms: list[str], count: int) -> tuple[str, ...]:
-    """Pairs of words that hold one of ``terms`` and are usual in clean texts only."""
+def _harmless_phrases(
+    examples: DataFrame, terms: list[str], ratio: Column, count: int
+) -> tuple[str, ...]:
+    """Pairs of words that hold one of ``terms`` but would not qualify as a term themselves."""
     automaton = build_automaton(terms)
 
     def phrases_in(text: str) -> list[str]:
@@ -206,7 +213,8 @@ def _harmless_phrases(examples: DataFrame, terms: list[str], count: int) -> tupl
         examples.select("label", F.explode(per_text(phrases, "array<string>")).alias("phrase"))
         .groupBy("phrase")
         .agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
-        .where(f"clean >= {CLEAN_USES} * (toxic + 1)")
+        .where(f"clean >= {CLEAN_USES}")
+        .where(ratio < LEAST_RATIO)
         .orderBy(F.desc("clean"), "phrase")
         .limit(count)
     )
@@ -232,9 +240,10 @@ def learn_lexicon(
     with temporary_pins(documents.sparkSession) as hold:
         sample = hold(_folded_examples(labelled_sample(documents, labels, max_examples, seed)))
         examples = sample.join(F.broadcast(hold(_originals(sample))), "doc_id")
-        if not (terms := _candidate_terms(examples, max_terms)):
+        ratio = _toxic_ratio(examples)
+        if not (terms := _candidate_terms(examples, ratio, max_terms)):
             return Lexicon({}, exceptions)
-        exceptions += _harmless_phrases(examples, terms, max_terms)
+        exceptions += _harmless_phrases(examples, terms, ratio, max_terms)
         evidence = _evidence(examples, terms, exceptions)
     weights = evidence.weights(np.ones(len(evidence.toxic), bool)).tolist()
     kept = {term: weight for term, weight in zip(terms, weights) if weight >= LEAST_WEIGHT}
