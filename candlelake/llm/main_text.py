@@ -41,12 +41,17 @@ FRAME_WORDS = set(
     "nav navbar navigation newsletter notice popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
-ARTICLE_TAGS = {"article", "main"}
-
-# What text counts for inside such a frame and inside a declared article, against 1 elsewhere.
-FRAME_WEIGHT, ARTICLE_WEIGHT = 1e-4, 10.0
-# The share of a path's figures that smoothing passes to each further ancestor and descendant.
-UPWARD, DOWNWARD = 0.3, 0.9
+# Those with which they mark the article, and the part of the page that holds it.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+MAIN_WORDS = {"content", "main"}
+# Elements that, standing alone, hold a text of their own instead of one paragraph of a text.
+BOX_TAGS = {"article", "center", "div", "main", "section", "td"}
+HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+# The factors on the ratios of a marked article, a marked main part, and a heading.
+ARTICLE_WEIGHT, MAIN_WEIGHT, HEADING_WEIGHT = 10.0, 3.0, 1.75
+# The share of a ratio that smoothing passes on per level, outside a marked article.
+UPWARD, DOWNWARD = 0.3, 0.8
 # A path with more than this share of its text in links is a list of links.
 LINK_SHARE = 0.7
 
@@ -54,7 +59,9 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAMES = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_BLOCK = pa.struct({"text": pa.string(), "length": pa.float64(), "punctuation": pa.float64()})
+_BLOCK = pa.struct(
+    {"text": pa.string(), "length": pa.float64(), "marks": pa.float64(), "heading": pa.bool_()}
+)
 
 
 @dataclass(eq=False)
@@ -62,9 +69,11 @@ class _Path:
     """A path of block elements from the root, with the sums of the text directly under it."""
 
     parent: "_Path | None" = None
-    weight: float = 1.0
+    tag: str = ""
     frames: int = 0
     in_article: bool = False
+    in_main: bool = False
+    elements: int = 0
     blocks: int = 0
     characters: int = 0
     linked: int = 0
@@ -72,6 +81,14 @@ class _Path:
     children: dict = field(default_factory=dict)
 
 
+def _name_words(attributes: dict) -> list[str]:
+    """The words of an element's class, id and role. Numbers and states tell no paths apart."""
+    if not attributes:
+        return []
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return [word.lower() for word in _NAME_WORDS.findall(_STATE_NAMES.sub("", names))]
+
+
 class _Page(HTMLParser):
     """Splits a page into blocks of text and adds each to its path. Inline tags split nothing."""
 
@@ -99,9 +116,12 @@ class _Page(HTMLParser):
             self.handle_endtag("a")
         _, path, unread = self._open[-1]
         attributes = dict(attrs)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        step = (tag, *_name_words(attributes))
         if tag in BLOCK_TAGS:
-            path = self._step(path, tag, attributes)
+            path = self._extended(path, step)
+        elif attributes and tag not in ("html", "body"):
+            unread = unread or not FRAME_WORDS.isdisjoint(step)
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, path, unread or tag in UNREAD_TAGS or bool(hidden)))
 
@@ -119,20 +139,15 @@ class _Page(HTMLParser):
             if self._depths.get("a"):
                 self._linked += len(" ".join(data.split()))
 
-    def _step(self, parent: _Path, tag: str, attributes: dict) -> _Path:
-        words = ()
-        if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            words = tuple(map(str.lower, _NAME_WORDS.findall(_STATE_NAMES.sub("", names))))
-        step = (tag, *words)
+    def _extended(self, parent: _Path, step: tuple[str, ...]) -> _Path:
         if step not in parent.children:
             framing = not FRAME_WORDS.isdisjoint(step) or "header" in step and not parent.in_article
-            opens_article = tag in ARTICLE_TAGS
-            weight = FRAME_WEIGHT if framing else ARTICLE_WEIGHT if opens_article else 1.0
-            in_article = parent.in_article or opens_article
-            weight = min(parent.weight * weight, ARTICLE_WEIGHT**2)
-            parent.children[step] = _Path(parent, weight, parent.frames + framing, in_article)
+            frames = 0 if step[0] == "main" else parent.frames + framing
+            in_article = parent.in_article or not ARTICLE_WORDS.isdisjoint(step)
+            in_main = parent.in_main or not MAIN_WORDS.isdisjoint(step)
+            parent.children[step] = _Path(parent, step[0], frames, in_article, in_main)
             self.paths.append(parent.children[step])
+        parent.children[step].elements += 1
         return parent.children[step]
 
     def _end_block(self):
@@ -150,24 +165,26 @@ def _smoothed(paths: list[_Path], totals: dict[_Path, float]) -> dict[_Path, flo
     """Each path's ratio, shared with the paths near it in the tree.
 
     The ratio is the geometric mean of a path's total and its total per block. Sharing lifts an
-    article's headings, lists and quotes to the level of its paragraphs. It stops where the
-    page declares a border, and the root passes figures on to its own paragraphs only.
+    article's headings, lists and quotes to the level of its paragraphs. The root passes a ratio on
+    to its own paragraphs only.
     """
-    own = {path: path.weight * total / path.blocks**0.5 for path, total in totals.items()}
-    below = dict.fromkeys(paths, 0.0)
+    own = dict.fromkeys(paths, 0.0)
+    for path, total in totals.items():
+        weight = ARTICLE_WEIGHT**path.in_article * MAIN_WEIGHT**path.in_main
+        own[path] = weight * total / path.blocks**0.5
+    smooth = own.copy()
     for path in reversed(paths[1:]):
-        if path.weight == path.parent.weight:
-            below[path.parent] += own.get(path, 0.0) + UPWARD * below[path]
-    smooth = {}
-    for path in paths:
-        near = path.parent and path.weight == path.parent.weight
-        cut_off = path.parent is paths[0] and path.children
-        inherited = DOWNWARD * smooth[path.parent] if near and not cut_off else 0.0
-        smooth[path] = max(own.get(path, 0.0) + below[path], inherited)
+        share = 1.0 if path.parent.in_article else UPWARD
+        is_box = path.tag in BOX_TAGS and path.elements == 1
+        smooth[path.parent] = max(smooth[path.parent], share * smooth[path], own[path] * (not is_box))
+    for path in paths[1:]:
+        if path.parent is not paths[0] or not path.children:
+            share = 1.0 if path.parent.in_article else DOWNWARD
+            smooth[path] = max(smooth[path], share * smooth[path.parent])
     return smooth
 
 
-def _measured_blocks(html: str) -> list[tuple[str, float, float]]:
+def _measured_blocks(html: str) -> list[tuple[str, float, float, bool]]:
     """The blocks that could be content, with their paths' smoothed text and punctuation ratios."""
     page = _Page(html)
     prose = [path for path in page.paths if path.linked < LINK_SHARE * path.characters]
@@ -179,14 +196,22 @@ def _measured_blocks(html: str) -> list[tuple[str, float, float]]:
     prose = {path for path in prose if path.frames <= allowed}
     length = _smoothed(page.paths, {path: path.characters - path.linked for path in prose})
     marks = _smoothed(page.paths, {path: path.marks + 1 for path in prose})
-    return [(text, length[path], marks[path]) for text, path in page.blocks if path in prose]
+    return [
+        (text, length[path], marks[path], path.tag in HEADING_TAGS)
+        for text, path in page.blocks
+        if path in prose
+    ]
 
 
 def _fused(block: Column) -> Column:
-    return F.sqrt(block["length"] * block["punctuation"])
+    return F.sqrt(block["length"] * block["marks"])
+
+
+def _reaches_least(block: Column) -> Column:
+    return _fused(block) * F.when(block["heading"], HEADING_WEIGHT).otherwise(1) >= F.col("least")
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its ``n_chars`` for each row of ``pages``.
 
     A path is content if its fused ratio is at least ``threshold`` times the page's best, so tied
@@ -209,10 +234,10 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     ).mapInArrow(
         measure,
         "page_id long, url string, "
-        "blocks array<struct<text: string, length: double, punctuation: double>>",
+        "blocks array<struct<text: string, length: double, marks: double, heading: boolean>>",
     )
     least = threshold * F.array_max(F.transform("blocks", _fused))
-    content = F.filter("blocks", lambda block: _fused(block) >= F.col("least"))
+    content = F.filter("blocks", _reaches_least)
     return (
         # As a generator's output, the bound is computed once per page instead of once per block.
         measured.withColumn("least", F.explode(F.array(least)))
