@@ -7,12 +7,13 @@ and ``n`` tokens have about ``2 n / width`` of those (Peng, Wang and Deng, "Near
 Search at Scale for Large Language Model Memorization Evaluation", SIGMOD 2023).
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlelake.llm.frames import Batches, ranges, run_starts, text_slices
+from candlelake.llm.frames import ranges, reduce_in_buckets, run_starts
 from candlelake.llm.words import Hashes, odd_multipliers, scrambled, shingle_hashes
 
 _COLUMNS = {"min_hash": "<i8", "doc_id": "<i8", "left": "<i4", "pivot": "<i4", "right": "<i4"}
@@ -20,10 +21,6 @@ _WINDOW = np.dtype([*_COLUMNS.items(), ("shared", "?")])
 
 _POSITION = np.uint64(0xFFFFFFFF)
 
-# A task sends on its windows when it has this many; a bucket gets those of this much text.
-_WINDOWS_PER_SEND = 1 << 19
-_TEXT_BYTES_PER_BUCKET = 8 << 20
-
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
@@ -87,45 +84,23 @@ def _mark_shared(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows, later
 
 
-def _in_buckets(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Only the first window of a min-hash goes to that hash's own bucket."""
+def _salted(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Only a task's first window of a min-hash must meet the others; the rest are known as shared."""
     windows, later = _mark_shared(windows)
     salt = later * (windows["doc_id"] + windows["pivot"])
-    bucket = scrambled((windows["min_hash"] + salt).view(np.uint64)) % np.uint64(buckets)
-    order = np.argsort(bucket)
-    starts = run_starts(bucket[order])
-    parts = [part.tobytes() for part in np.split(windows.take(order), starts[1:])]
-    return pa.record_batch({"bucket": bucket[order][starts].astype(np.int64), "windows": parts})
+    return windows, scrambled((windows["min_hash"] + salt).view(np.uint64))
+
+
+def _only_shared(windows: np.ndarray) -> pa.Table:
+    windows, _ = _mark_shared(windows)
+    return pa.table({name: windows[name][windows["shared"]] for name in _COLUMNS})
 
 
 def shared_windows(texts: DataFrame, words: int, width: int, hashes: int, seed: int) -> DataFrame:
     """The compact windows of all ``texts``, under several hashes, whose min-hash is not unique.
 
-    Tokens are shingles of ``words`` words. Most windows are unique, so they travel as arrays and
-    only the rest become rows. A frequent min-hash is salted, since it is known to be shared.
+    Tokens are shingles of ``words`` words. Most windows are unique and never become rows.
     """
-    multipliers = odd_multipliers(hashes, seed)
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, text_bytes // _TEXT_BYTES_PER_BUCKET)
-
-    def scatter(batches: Batches) -> Batches:
-        waiting, count = [], 0
-        for batch in text_slices(batches):
-            waiting.append(_windows(batch, words, width, multipliers))
-            count += len(waiting[-1])
-            if count >= _WINDOWS_PER_SEND:
-                yield _in_buckets(np.concatenate(waiting), buckets)
-                waiting, count = [], 0
-        if count:
-            yield _in_buckets(np.concatenate(waiting), buckets)
-
-    def keep_shared(bucket: pa.Table) -> pa.Table:
-        windows, _ = _mark_shared(np.frombuffer(b"".join(bucket["windows"].to_pylist()), _WINDOW))
-        return pa.table({name: windows[name][windows["shared"]] for name in _COLUMNS})
-
-    return (
-        texts.mapInArrow(scatter, "bucket long, windows binary")
-        .groupBy("bucket")
-        .applyInArrow(keep_shared, "min_hash long, doc_id long, left int, pivot int, right int")
-    )
+    extract = partial(_windows, words=words, width=width, multipliers=odd_multipliers(hashes, seed))
+    schema = "min_hash long, doc_id long, left int, pivot int, right int"
+    return reduce_in_buckets(texts, _WINDOW, extract, _salted, _only_shared, schema)

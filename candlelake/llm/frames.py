@@ -9,14 +9,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.operators.joins import look_up
-
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
 # Texts are worked on in runs of about this size, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+# A task sends on its records when it has this many; a bucket gets those of this much text.
+_RECORDS_PER_SEND = 1 << 19
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -115,42 +117,45 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def in_tiles(
-    queries: DataFrame,
-    rows: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
+def reduce_in_buckets(
+    texts: DataFrame,
+    record: np.dtype,
+    extract: Callable[[pa.RecordBatch], np.ndarray],
+    combine: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    reduce: Callable[[np.ndarray], pa.Table],
     schema: str,
-    tile_queries: int,
-    tile_rows: int,
-    key: str = "vec_id",
-    weight: str = "1",
 ) -> DataFrame:
-    """Let ``search`` see every query together with every row of the same ``cell``.
+    """Group small records, of which every text has hundreds, without making a row of each.
 
-    Both sides of a crowded cell are dealt into parts by ``key``, so one call gets queries and rows
-    with a total ``weight`` of about ``tile_queries`` and ``tile_rows`` at most. Pairs never become
-    rows.
+    A task ``extract``s the records of its texts and ``combine``s them, which also gives each a
+    64-bit hash. Spark shuffles one array per task and bucket of hashes, and every bucket is
+    ``reduce``d at once. The number of buckets grows with the text, so that each fits in memory.
     """
-
-    def parts(side: DataFrame, name: str, size: int) -> DataFrame:
-        return side.groupBy("cell").agg(F.expr(f"ceil(sum({weight}) / {size}) AS {name}s"))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return look_up(side, grid, "cell").select(
-            # New names for the columns, as both sides may come from one table.
-            *(F.col(name).alias(name) for name in side.columns),
-            F.expr(f"pmod(xxhash64({key}), {own}s) AS {own}"),
-            F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
-        )
-
-    def search_unless_empty(asked: pa.Table, held: pa.Table) -> pa.Table:
-        return search(asked, held) if len(asked) and len(held) else pa.table({})
-
-    grid = parts(queries, "query_part", tile_queries).join(parts(rows, "part", tile_rows), "cell")
-    tile = ["cell", "query_part", "part"]
-    return (
-        dealt(queries, "query_part", "part")
-        .groupBy(*tile)
-        .cogroup(dealt(rows, "part", "query_part").groupBy(*tile))
-        .applyInArrow(search_unless_empty, schema)
-    )
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(4 * cores, text_bytes // _TEXT_BYTES_PER_BUCKET)
+
+    def in_buckets(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        records, hashes = combine(np.concatenate(waiting))
+        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket)
+        starts = run_starts(bucket[order])
+        parts = [part.tobytes() for part in np.split(records.take(order), starts[1:])]
+        return pa.record_batch({"bucket": bucket[order][starts], "records": parts})
+
+    def scatter(batches: Batches) -> Batches:
+        waiting, count = [], 0
+        for batch in text_slices(batches):
+            waiting.append(extract(batch))
+            count += len(waiting[-1])
+            if count >= _RECORDS_PER_SEND:
+                yield in_buckets(waiting)
+                waiting, count = [], 0
+        if count:
+            yield in_buckets(waiting)
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        return reduce(np.frombuffer(b"".join(bucket["records"].to_pylist()), record))
+
+    scattered = texts.mapInArrow(scatter, "bucket long, records binary")
+    return scattered.groupBy("bucket").applyInArrow(gather, schema)

@@ -9,6 +9,7 @@ the largest inner product into the smallest distance.
 import logging
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm import vectors as V
-from candlelake.llm.frames import Batches, in_tiles, ranges, run_starts, to_matrix
+from candlelake.llm.frames import Batches, ranges, run_starts, to_matrix
 from candlelake.workspace import pin, temporary_pins
 
 # The bucket width to start with, for vectors of length 1, and the rows that a bucket aims at.
@@ -193,9 +194,7 @@ def approximate_neighbours(
         cells = count // tile_rows + 1
         index = hold(_in_cells(rows, hashing, cells, probing=False))
         probes = hold(_in_cells(queries, hashing, cells, probing=True))
-        matches = in_tiles(
-            probes, index, lambda *tile: _rerank(*tile, k), V.MATCHES, 4 * V.TILE_QUERIES, tile_rows
-        )
+        matches = V.in_tiles(probes, index, partial(_rerank, k=k), 4 * V.TILE_QUERIES, tile_rows)
         found = pin(V.merged(matches, k))
         answered = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
         short = hold(queries.join(answered, "vec_id", "left_anti"))

@@ -11,7 +11,6 @@ components is settled exactly afterwards.
 """
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,9 +28,13 @@ from candlelake.workspace import pin, temporary_pins
 _LINKS = "doc_id long, other_id long"
 _LABEL = np.dtype(">u2")
 
-# A side of a tile holds about this many shingles, and a short document counts as the second figure.
-_TILE_SHINGLES, _LEAST_SHINGLES = 1 << 18, 1 << 10
+# A shingle with the first and the last of the documents that hold it, and of their components.
+_HOLDERS = np.dtype([("shingle", "<u8"), ("first", "<i8", 2), ("last", "<i8", 2)])
+
+# A block holds about this many shingles, and a short document counts as the second figure.
+_BLOCK_SHINGLES, _LEAST_SHINGLES = 1 << 17, 1 << 10
 _SHINGLES_PER_PRODUCT = 4096
+_LINKS_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -71,12 +74,15 @@ def _sketches(documents: DataFrame, words: int, forest: Forest) -> DataFrame:
 def _regions(signed: DataFrame, forest: Forest) -> DataFrame:
     """Each document's ``region`` in the trees where it is not alone, with its number of members."""
     prefix = forest.depth * _LABEL.itemsize
+    labels = f"substr(signature, tree * {prefix} + 1, {prefix})"
     entries = signed.selectExpr(
-        "doc_id", "signature", f"explode(sequence(0, {forest.trees - 1})) AS tree"
-    ).selectExpr(
-        "doc_id", "tree", f"xxhash64(tree, substr(signature, tree * {prefix} + 1, {prefix})) region"
+        "*", f"explode(sequence(0, {forest.trees - 1})) AS tree"
+    ).selectExpr("doc_id", "n_shingles", "tree", f"xxhash64(tree, {labels}) AS region")
+    sizes = entries.groupBy("region").agg(
+        F.expr("count(*) AS members"),
+        F.expr("min(doc_id) AS first_id"),
+        F.expr("min(n_shingles) AS fewest"),
     )
-    sizes = entries.groupBy("region").agg(F.expr("count(*) members"), F.expr("min(doc_id) first_id"))
     return look_up(entries, sizes.where("members > 1"), "region")
 
 
@@ -155,74 +161,113 @@ def spanning_links(group: pa.Table, percent: int, words: int) -> pa.Table:
     return pa.table({"doc_id": ids[moved], "other_id": ids[least][moved]})
 
 
+def _verified(members: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """The spanning links of each group of ``members``, which their other columns name."""
+    groups = members.join(texts, "doc_id").groupBy(members.drop("doc_id").columns)
+    return groups.applyInArrow(lambda group: spanning_links(group, percent, words), _LINKS)
+
+
+def _contracted(batches: Batches) -> Batches:
+    """Replace a task's links by links from each document to the smallest id that they lead to."""
+    if not (held := list(batches)):
+        return
+    ids, ends = np.unique(pa.concat_batches(held).to_tensor().to_numpy().T, return_inverse=True)
+    least = np.arange(len(ids))
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        while ((higher := least[least]) != least).any():
+            least = higher
+    yield pa.record_batch({"doc_id": ids, "other_id": ids[least]})
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """The components of stored links. Contracting each task's share first saves whole passes."""
+    shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
+    return connected_components(shares.mapInArrow(_contracted, _LINKS))
+
+
 def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     """Set ``component_id`` to the component of the column ``node``."""
     found = look_up(rows, components.toDF(node, "found"), node, how="left")
     return found.withColumn("component_id", F.coalesce("found", node)).drop("found")
 
 
-def _divided(members: DataFrame) -> DataFrame:
-    """The members of regions that hold several components, each with the ``largest`` of these."""
-    regions = (
-        members.groupBy("region", "component_id")
-        .agg(F.expr("count(*) AS size"), F.expr("min(n_shingles) AS fewest"))
-        .groupBy("region")
-        .agg(
-            F.expr("count(*) AS components"),
-            F.expr("max(struct(size, component_id)).component_id AS largest"),
-            F.expr("min(fewest) AS fewest"),
-        )
-    )
-    columns = members.select("region", "doc_id", "component_id", "n_shingles")
-    return look_up(columns, regions.where("components > 1"), "region")
+def _merged_holders(holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    holders = holders.take(np.argsort(holders["shingle"]))
+    starts = frames.run_starts(holders["shingle"])
+    merged = holders[starts]
+    merged["first"] = np.minimum.reduceat(holders["first"], starts)
+    merged["last"] = np.maximum.reduceat(holders["last"], starts)
+    return merged, merged["shingle"]
+
 
+def _count_private(holders: np.ndarray) -> pa.Table:
+    holders, _ = _merged_holders(holders)
+    (first, its_component), (last, other_component) = holders["first"].T, holders["last"].T
+    private = its_component == other_component
+    owners = np.append(first[private], last[private & (last != first)])
+    return pa.table(list(np.unique(owners, return_counts=True)), ["doc_id", "private"])
 
-def _foreign_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """Per document, how many of its shingles some other component holds too."""
 
-    def listed(column: pa.Array) -> pa.Array:
-        sets = shingle_hashes(column, words).sets()
-        return pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64()))
+def _private_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """Per document, a number of shingles that no other ``component_id`` among ``texts`` holds."""
 
-    shingle = F.explode(frames.per_text(listed, "array<long>")).alias("shingle")
-    held = texts.select("doc_id", "component_id", shingle)
-    spread = held.groupBy("shingle").agg(F.expr("min(component_id) < max(component_id) AS spread"))
-    foreign = look_up(held, spread.where("spread"), "shingle", how="left_semi")
-    return foreign.groupBy("doc_id").agg(F.count("*").alias("foreign_shingles"))
+    def holders_of(batch: pa.RecordBatch) -> np.ndarray:
+        shingles = shingle_hashes(batch["text"], words)
+        holders = np.empty(len(shingles.values), _HOLDERS)
+        owners = np.column_stack([batch["doc_id"], batch["component_id"]])
+        holders["shingle"] = shingles.values
+        holders["first"] = holders["last"] = np.repeat(owners, shingles.counts, axis=0)
+        return holders
 
+    counts = frames.reduce_in_buckets(
+        texts, _HOLDERS, holders_of, _merged_holders, _count_private, "doc_id long, private long"
+    )
+    return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
 
-def _remaining_links(
-    divided: DataFrame,
-    texts: DataFrame,
-    percent: int,
-    words: int,
-    hold: Callable[[DataFrame], DataFrame],
+
+def _open_members(
+    crowded: DataFrame, texts: DataFrame, percent: int, words: int
 ) -> DataFrame:
-    """Links that join all components of ``divided`` regions which any two members would join.
+    """The members of crowded regions that could still be linked to another component.
 
-    An intersection with another component is at most a document's foreign shingles. That rules
-    out, in linear time, the crowds that only share boilerplate. The few members that are left
-    outside a region's largest component are compared with the whole region, block by block.
+    Private shingles are in no intersection with one. That rules out, in linear time, the crowds
+    that share nothing but boilerplate.
     """
-    documents = divided.select("doc_id", "component_id").distinct()
-    foreign = _foreign_shingles(texts.join(documents, "doc_id"), words)
-    least_union = "greatest(n_shingles, n_shingles + fewest - foreign_shingles)"
-    able = divided.join(foreign, "doc_id").where(f"100 * foreign_shingles >= {percent} * {least_union}")
-    members = hold(_divided(hold(able))).withColumnRenamed("region", "cell").join(texts, "doc_id")
-    return frames.in_tiles(
-        members.where("component_id != largest"),
-        members,
-        lambda *sides: spanning_links(pa.concat_tables(_texts(sides)), percent, words),
-        _LINKS,
-        _TILE_SHINGLES,
-        _TILE_SHINGLES,
-        key="doc_id",
-        weight=f"greatest(n_shingles, {_LEAST_SHINGLES})",
+    private = _private_shingles(texts, words)
+    facts = texts.drop("text").join(private, "doc_id", "left").fillna(0, ["private"])
+    least_union = "greatest(n_shingles, fewest + private)"
+    return (
+        crowded.join(facts, "doc_id")
+        .where(f"100 * (n_shingles - private) >= {percent} * {least_union}")
+        .select("region", "doc_id", "component_id", "n_shingles")
     )
 
 
-def _texts(tables: tuple[pa.Table, ...]) -> list[pa.Table]:
-    return [table.select(["doc_id", "text"]) for table in tables]
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Pairs of blocks in which the strays of each region meet all of its members.
+
+    A stray lies outside the region's largest component. Blocks of that component need not meet
+    each other, so a crowd of near copies with few strays costs no more than its size.
+    """
+    blocks = f"sum(greatest(n_shingles, {_LEAST_SHINGLES})) / {_BLOCK_SHINGLES} AS blocks"
+    regions = (
+        members.groupBy("region", "component_id")
+        .agg(F.expr(blocks))
+        .groupBy("region")
+        .agg(
+            F.expr("max(struct(blocks, component_id)).component_id AS largest"),
+            F.expr("ceil(max(blocks)) AS settled"),
+            F.expr("ceil(sum(blocks) - max(blocks)) AS strays"),
+        )
+    )
+    dealt = "if(component_id = largest, strays + pmod(hash, settled), pmod(hash, strays)) AS block"
+    return (
+        look_up(members, regions.where("strays > 0"), "region")
+        .selectExpr("*", "xxhash64(doc_id) AS hash", dealt)
+        .selectExpr("*", "explode(sequence(0, strays - 1 + if(block < strays, settled, 0))) other")
+        .selectExpr("doc_id", "region", "least(block, other) AS low", "greatest(block, other) high")
+    )
 
 
 def near_duplicate_components(
@@ -252,20 +297,14 @@ def near_duplicate_components(
         is_sparse = F.col("members") <= forest.leaf_size
         crowded = regions.where(~is_sparse)
         leaves = regions.where(is_sparse).selectExpr("doc_id", "first_id AS leaf")
-        links = hold(
-            leaves.union(_deep_leaves(crowded, signed, forest))
-            .distinct()
-            .join(texts, "doc_id")
-            .groupBy("leaf")
-            .applyInArrow(lambda leaf: spanning_links(leaf, percent, words), _LINKS)
-        )
-        components = connected_components(links)
-
-        members = crowded.join(signed.select("doc_id", "n_shingles"), "doc_id")
-        divided = hold(_divided(hold(_with_component(members, components, "doc_id"))))
-        if not divided.isEmpty():
-            remaining = _remaining_links(divided, texts, percent, words, hold)
-            components = connected_components(components.union(remaining))
+        leaves = leaves.union(_deep_leaves(crowded, signed, forest)).distinct()
+        components = _components(hold(_verified(leaves, texts, percent, words)))
+
+        if not crowded.isEmpty():
+            crowd = texts.join(crowded, "doc_id", "left_semi")
+            crowd = hold(_with_component(crowd, components, "doc_id"))
+            tiles = _remaining_tiles(hold(_open_members(crowded, crowd, percent, words)))
+            components = _components(components.union(hold(_verified(tiles, crowd, percent, words))))
 
         classes = signed.selectExpr("digest", "doc_id AS class_id")
         classed = look_up(sketches.drop("signature"), classes, "digest", how="left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm import vectors as V
-from candlelake.llm.frames import Batches, in_tiles, to_lists, to_matrix
+from candlelake.llm.frames import Batches, to_lists, to_matrix
 from candlelake.workspace import pin
 
 # Caps are widened by this share of the squared lengths involved, far more than any rounding.
@@ -114,4 +114,4 @@ def exact_top_k(
     sides = (
         pin(pivot_table(side, points).withColumn("cell", F.lit(0))) for side in (queries, rows)
     )
-    return V.merged(in_tiles(*sides, search, V.MATCHES, V.TILE_QUERIES, tile_rows), k)
+    return V.merged(V.in_tiles(*sides, search, tile_rows=tile_rows), k)

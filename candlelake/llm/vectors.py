@@ -3,14 +3,15 @@
 Both take queries and rows with a ``vec_id`` and an ``embedding``, and score by inner product.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import in_tiles, offsets_of, to_matrix
+from candlelake.llm.frames import offsets_of, to_matrix
+from candlelake.operators.joins import look_up
 
 # A query's best matches within one tile, as parallel lists.
 MATCHES = "query_id long, ids array<long>, scores array<double>"
@@ -64,6 +65,43 @@ def matches_table(queries: pa.Table, found: Iterable[tuple[np.ndarray, np.ndarra
     return pa.table([queries["vec_id"], *lists], ["query_id", "ids", "scores"])
 
 
+def in_tiles(
+    queries: DataFrame,
+    rows: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    tile_queries: int = TILE_QUERIES,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """The ``MATCHES`` that ``search`` finds for every query among the rows of the same ``cell``.
+
+    Both sides of a crowded cell are dealt into parts by their ids, so one call gets at most about
+    ``tile_queries`` queries and ``tile_rows`` rows. Pairs never become rows.
+    """
+
+    def parts(side: DataFrame, name: str, size: int) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(f"{name}s"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return look_up(side, grid, "cell").select(
+            # New names for the columns, as both sides may come from one table.
+            *(F.col(name).alias(name) for name in side.columns),
+            F.expr(f"pmod(xxhash64(vec_id), {own}s) AS {own}"),
+            F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
+        )
+
+    def search_unless_empty(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return search(asked, held) if len(asked) and len(held) else pa.table({})
+
+    grid = parts(queries, "query_part", tile_queries).join(parts(rows, "part", tile_rows), "cell")
+    tile = ["cell", "query_part", "part"]
+    return (
+        dealt(queries, "query_part", "part")
+        .groupBy(*tile)
+        .cogroup(dealt(rows, "part", "query_part").groupBy(*tile))
+        .applyInArrow(search_unless_empty, MATCHES)
+    )
+
+
 def merged(matches: DataFrame, k: int) -> DataFrame:
     """Each query's best ``k`` over all tiles: ``query_id``, ``rank``, ``vec_id`` and ``score``."""
     ordered = "sort_array(flatten(collect_list(best))) AS best"
@@ -99,4 +137,4 @@ def exhaustive_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
         )
 
     sides = (side.selectExpr("vec_id", "vector", "size(vector) cell") for side in (queries, vectors))
-    return in_tiles(*sides, score_all, MATCHES, TILE_QUERIES, TILE_ROWS)
+    return in_tiles(*sides, score_all)
