@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from candlelake.llm.frames import ranges, reduce_in_buckets, run_starts
 from candlelake.llm.words import Hashes, odd_multipliers, scrambled, shingle_hashes
 
-_COLUMNS = {"min_hash": "<i8", "doc_id": "<i8", "left": "<i4", "pivot": "<i4", "right": "<i4"}
+_COLUMNS = dict(min_hash="<i8", doc_id="<i8", pivot="<i4", first="<i4", last="<i4", tied="?")
 _WINDOW = np.dtype([*_COLUMNS.items(), ("shared", "?")])
 
 _POSITION = np.uint64(0xFFFFFFFF)
@@ -44,7 +44,7 @@ def _nearest_smaller(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 def wide_subtrees(tokens: Hashes, width: int) -> tuple[np.ndarray, ...]:
-    """The text, left end, pivot and right end of each Cartesian subtree of ``width`` tokens or more.
+    """The text, left end, pivot and right end of each subtree of ``width`` tokens or more.
 
     Tokens are ordered by the upper half of their hash and then by position. A subtree is that wide
     exactly if its root is the least of some ``width`` consecutive tokens. Its ends lie next to
@@ -71,8 +71,13 @@ def _windows(batch: pa.RecordBatch, words: int, width: int, multipliers: np.ndar
         tokens = Hashes(shingles.values * multiplier, shingles.offsets)
         texts, left, pivot, right = wide_subtrees(tokens, width)
         min_hashes = tokens.values[tokens.offsets[texts] + pivot].view(np.int64)
-        columns = [min_hashes, ids[texts], left, pivot, right, np.zeros(len(texts), bool)]
-        found.append(np.rec.fromarrays(columns, _WINDOW))
+        low, high = np.maximum(left, pivot - width + 1), np.minimum(pivot, right - width + 1)
+        # In repetitive text every token can be a root. Neighbours with one hash become one window.
+        heads = run_starts(min_hashes + texts)
+        tails = np.append(heads, len(texts))[1:] - 1
+        reach = low[heads] - pivot[heads], high[tails] - pivot[heads]
+        columns = [min_hashes[heads], ids[texts[heads]], pivot[heads], *reach, tails > heads]
+        found.append(np.rec.fromarrays([*columns, np.zeros(len(heads), bool)], _WINDOW))
     return np.concatenate(found)
 
 
@@ -85,7 +90,7 @@ def _mark_shared(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _salted(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Only a task's first window of a min-hash must meet the others; the rest are known as shared."""
+    """Only a task's first window of a min-hash must meet the others; the rest are shared."""
     windows, later = _mark_shared(windows)
     salt = later * (windows["doc_id"] + windows["pivot"])
     return windows, scrambled((windows["min_hash"] + salt).view(np.uint64))
@@ -99,8 +104,10 @@ def _only_shared(windows: np.ndarray) -> pa.Table:
 def shared_windows(texts: DataFrame, words: int, width: int, hashes: int, seed: int) -> DataFrame:
     """The compact windows of all ``texts``, under several hashes, whose min-hash is not unique.
 
-    Tokens are shingles of ``words`` words. Most windows are unique and never become rows.
+    Tokens are shingles of ``words`` words. A window holds the passages of ``width`` tokens that
+    start from ``first`` to ``last`` tokens after its ``pivot``, and is ``tied`` if it has further
+    pivots. Most windows are unique and never become rows.
     """
     extract = partial(_windows, words=words, width=width, multipliers=odd_multipliers(hashes, seed))
-    schema = "min_hash long, doc_id long, left int, pivot int, right int"
+    schema = "min_hash long, doc_id long, pivot int, first int, last int, tied boolean"
     return reduce_in_buckets(texts, _WINDOW, extract, _salted, _only_shared, schema)

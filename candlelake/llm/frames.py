@@ -140,7 +140,9 @@ def reduce_in_buckets(
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket)
         starts = run_starts(bucket[order])
-        parts = [part.tobytes() for part in np.split(records.take(order), starts[1:])]
+        # Byte by byte instead of record by record, which compresses far better.
+        table = records.take(order).view(np.uint8).reshape(len(order), record.itemsize)
+        parts = [part.T.tobytes() for part in np.split(table, starts[1:])]
         return pa.record_batch({"bucket": bucket[order][starts], "records": parts})
 
     def scatter(batches: Batches) -> Batches:
@@ -155,7 +157,9 @@ def reduce_in_buckets(
             yield in_buckets(waiting)
 
     def gather(bucket: pa.Table) -> pa.Table:
-        return reduce(np.frombuffer(b"".join(bucket["records"].to_pylist()), record))
+        parts = (np.frombuffer(part, np.uint8) for part in bucket["records"].to_pylist())
+        tables = (part.reshape(record.itemsize, -1).T.tobytes() for part in parts)
+        return reduce(np.frombuffer(b"".join(tables), record))
 
     scattered = texts.mapInArrow(scatter, "bucket long, records binary")
     return scattered.groupBy("bucket").applyInArrow(gather, schema)

@@ -5,8 +5,8 @@
 2. An interval join keeps the passages on which enough hashes agree about the same earlier passage.
 3. Those are verified on their shingles.
 4. The earliest window of a min-hash may lie in a mere fragment of a passage, and then hides the
-   whole copies from each other. Passages to which that can have happened are grouped by an exact
-   fingerprint instead, so no exact repeat is missed.
+   whole copies from each other; in repetitive text, windows cannot be aligned. Passages to which
+   either can have happened are grouped by an exact fingerprint, so no exact repeat is missed.
 
 A passage is named by its first shingle, its *start*. Intervals of starts include both ends.
 """
@@ -24,7 +24,7 @@ from candlelake.llm.compact_windows import shared_windows
 from candlelake.llm.frames import Batches
 from candlelake.llm.words import rolled, shingle_hashes, word_bounds
 from candlelake.operators.joins import look_up
-from candlelake.workspace import pin, temporary_pins
+from candlelake.workspace import pin, spilled, temporary_pins
 
 _INTERVALS = "array<struct<low: int, high: int>>"
 _PASSAGE = pa.struct({"first_word": pa.int32(), "end_word": pa.int32(), "source_id": pa.int64()})
@@ -32,11 +32,15 @@ _VERDICTS = pa.schema(
     {
         "doc_id": pa.int64(),
         "passages": pa.list_(_PASSAGE),
-        "starts": pa.list_(pa.int32()),
+        "lows": pa.list_(pa.int32()),
+        "highs": pa.list_(pa.int32()),
         "fingerprints": pa.list_(pa.int64()),
     }
 )
 
+# Enough to tell the shingles of two passages apart.
+_SHORT_HASH = np.uint32
+
 _REQUESTS_PER_ROW = 256
 _STARTS_PER_STEP = 4096
 
@@ -62,30 +66,27 @@ class PassageRule:
         return self.min_words - self.shingle_words + 1
 
 
-def _matches(windows: DataFrame, width: int) -> DataFrame:
-    """Per document, earlier ``source_id`` and ``shift`` between the two, the matched windows.
+def _matches(windows: DataFrame) -> DataFrame:
+    """Per document, earliest ``source_id`` and ``shift`` between the two, the matched windows.
 
     ``own`` are the starts that have such a window's min-hash, and ``both`` those for which the
-    shifted passage of the source has it too.
+    shifted passage of the source has it too. An earliest window matches itself only if a tied
+    window shares its min-hash.
     """
-    spans = windows.selectExpr(
-        "min_hash",
-        "doc_id",
-        "pivot",
-        f"greatest(`left`, pivot - {width - 1}) AS low",
-        f"least(pivot, `right` - {width - 1}) AS high",
+    firsts = windows.groupBy("min_hash").agg(
+        F.min(F.struct("doc_id", "pivot", "first", "last")).alias("earliest"),
+        F.bool_or("tied").alias("any_tied"),
     )
-    firsts = spans.groupBy("min_hash").agg(F.expr("min(struct(doc_id, pivot, low, high)) earliest"))
-    both = "struct(greatest(low, earliest.low - shift) low, least(high, earliest.high - shift) high)"
+    low, high = "pivot + greatest(first, earliest.first)", "pivot + least(last, earliest.last)"
+    both = f"collect_list(struct({low} AS low, {high} AS high)) FILTER (WHERE {low} <= {high})"
     return (
-        look_up(spans, firsts, "min_hash")
+        look_up(windows, firsts, "min_hash")
         .withColumn("shift", F.expr("earliest.pivot - pivot"))
-        .where("doc_id != earliest.doc_id OR shift != 0")
-        .withColumn("common", F.expr(both))
+        .where("doc_id != earliest.doc_id OR shift != 0 OR any_tied")
         .groupBy("doc_id", F.col("earliest.doc_id").alias("source_id"), "shift")
         .agg(
-            F.expr("collect_list(struct(low, high)) AS own"),
-            F.expr("collect_list(common) FILTER (WHERE common.low <= common.high) AS both"),
+            F.expr("collect_list(struct(pivot + first AS low, pivot + last AS high)) AS own"),
+            F.expr(both).alias("both"),
         )
     )
 
@@ -111,14 +112,16 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
 
     def excerpt(batches: Batches) -> Batches:
         for batch in frames.text_slices(batches):
-            sources = shingle_hashes(batch["text"], rule.shingle_words).each()
+            shingles = shingle_hashes(batch["text"], rule.shingle_words)
+            sources = [source.astype(_SHORT_HASH) for source in shingles.each()]
             requests = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
-            parents = batch["requests"].value_parent_indices()
-            spans = zip(*(each.to_pylist() for each in (parents, requests["low"], requests["high"])))
+            parents = batch["requests"].value_parent_indices().to_pylist()
+            spans = zip(parents, requests["low"].to_pylist(), requests["high"].to_pylist())
             cut = [sources[row][low : high + rule.width].tobytes() for row, low, high in spans]
             yield requests.drop_columns(["low", "high"]).append_column("excerpt", pa.array(cut))
 
-    salts = candidates.groupBy("source_id").agg(F.expr(f"ceil(count(*) / {_REQUESTS_PER_ROW}) salts"))
+    needed = F.ceil(F.count("*") / _REQUESTS_PER_ROW).alias("salts")
+    salts = candidates.groupBy("source_id").agg(needed)
     request = (
         "struct(doc_id, source_id, starts, "
         "array_min(starts.low) + shift AS low, array_max(starts.high) + shift AS high)"
@@ -127,7 +130,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
         look_up(candidates, salts, "source_id")
         .groupBy("source_id", F.expr("pmod(xxhash64(doc_id, shift), salts)"))
         .agg(F.expr(f"collect_list({request}) AS requests"))
-        .join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+        .join(texts, F.expr("source_id = doc_id"))
         .select("text", "requests")
         .mapInArrow(excerpt, f"doc_id long, source_id long, starts {_INTERVALS}, excerpt binary")
     )
@@ -171,15 +174,21 @@ def _verdict(own: np.ndarray, candidates: list[dict], doubtful: list[dict], rule
     """A document's verified passages, and the fingerprints of its doubtful ones outside these."""
     passages, open_starts = [], _points(doubtful)
     for candidate in candidates:
-        starts, other = _points(candidate["starts"]), np.frombuffer(candidate["excerpt"], np.uint64)
+        starts = _points(candidate["starts"])
+        other = np.frombuffer(candidate["excerpt"], _SHORT_HASH)
         origin = starts[0]
-        faced = own[origin : origin + len(other)]
+        faced = own[origin : origin + len(other)].astype(_SHORT_HASH)
         for first, end in similar_runs(faced, other, starts - origin, rule.width, rule.percent):
             first, end = origin + first, origin + end
             passages.append((first, end + rule.shingle_words - 1, candidate["source_id"]))
             open_starts = open_starts[(open_starts < first) | (open_starts > end - rule.width)]
-    fingerprints = rolled(own, rule.width)[open_starts] if len(open_starts) else own[:0]
-    return passages, open_starts.astype(np.int32), fingerprints.view(np.int64)
+    if not len(open_starts):
+        return passages, [], [], []
+    fingerprints = rolled(own, rule.width)[open_starts].view(np.int64)
+    # Consecutive starts with one fingerprint, as in a run of one word, are listed as an interval.
+    heads = frames.run_starts(fingerprints + open_starts - np.arange(len(open_starts)))
+    tails = np.append(heads, len(open_starts))[1:] - 1
+    return passages, open_starts[heads].tolist(), open_starts[tails].tolist(), fingerprints[heads]
 
 
 def _verdicts(
@@ -191,7 +200,7 @@ def _verdicts(
         for batch in frames.text_slices(batches):
             shingles = shingle_hashes(batch["text"], rule.shingle_words).each()
             cases = zip(shingles, batch["candidates"].to_pylist(), batch["doubtful"].to_pylist())
-            verdicts = [_verdict(own, found or [], doubts or [], rule) for own, found, doubts in cases]
+            verdicts = [_verdict(own, found or [], rest or [], rule) for own, found, rest in cases]
             yield pa.record_batch([batch["doc_id"], *map(list, zip(*verdicts))], schema=_VERDICTS)
 
     candidates = excerpts.groupBy("doc_id").agg(
@@ -203,23 +212,23 @@ def _verdicts(
         .mapInArrow(
             verify,
             "doc_id long, passages array<struct<first_word: int, end_word: int, source_id: long>>, "
-            "starts array<int>, fingerprints array<long>",
+            "lows array<int>, highs array<int>, fingerprints array<long>",
         )
     )
 
 
 def _exact_repeats(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
     """The doubtful passages that an earlier document holds word for word, joined into runs."""
-    listed = verdicts.selectExpr("doc_id", "inline(arrays_zip(starts, fingerprints))")
-    listed = listed.toDF("doc_id", "start", "fingerprint")
+    listed = verdicts.selectExpr("doc_id", "inline(arrays_zip(lows, highs, fingerprints))")
+    listed = listed.toDF("doc_id", "low", "high", "fingerprint")
     firsts = listed.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"))
-    in_order = Window.partitionBy("doc_id", "source_id").orderBy("start")
+    in_order = Window.partitionBy("doc_id", "source_id").orderBy("low")
     return (
         look_up(listed, firsts, "fingerprint")
         .where("source_id < doc_id")
-        .withColumn("run", F.col("start") - F.row_number().over(in_order))
+        .withColumn("run", F.col("high") - F.sum(F.expr("high - low + 1")).over(in_order))
         .groupBy("doc_id", "source_id", "run")
-        .agg(F.min("start").alias("first_word"), (F.max("start") + rule.min_words).alias("end_word"))
+        .agg(F.min("low").alias("first_word"), (F.max("high") + rule.min_words).alias("end_word"))
         .drop("run")
     )
 
@@ -237,7 +246,8 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     documents = frames.one_row_per_id(frames.ids_and_texts(documents).where("doc_id IS NOT NULL"))
     with temporary_pins(documents.sparkSession) as hold:
         windows = shared_windows(documents, rule.shingle_words, rule.width, rule.hashes, rule.seed)
-        matches = hold(_matches(hold(windows), rule.width))
+        with spilled(documents.sparkSession, windows) as saved:
+            matches = hold(_matches(saved))
         candidates = hold(
             matches.where(f"source_id != doc_id AND size(both) >= {rule.agreeing}")
             .select("doc_id", "source_id", "shift", covered("both", rule.agreeing).alias("starts"))
@@ -252,7 +262,8 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
             .where("size(doubtful) > 0")
         )
         involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-        texts = hold(frames.texts_of(documents, involved.union(doubtful.select("doc_id"))))
+        # Both joins with these texts use one and the same shuffle of them.
+        texts = frames.texts_of(documents, involved.union(doubtful.select("doc_id")))
         verdicts = hold(_verdicts(_with_excerpts(candidates, texts, rule), doubtful, texts, rule))
         verified = verdicts.selectExpr("doc_id", "inline(passages)")
         return pin(verified.unionByName(_exact_repeats(verdicts, rule)))

@@ -17,7 +17,7 @@ from tests.support.bars import frame, tuples
 chance = random.Random(2)
 SHARED, EDGE, SHORT, NEAR, HIDDEN, TWICE = (prose(chance, n) for n in (80, 50, 49, 200, 55, 60))
 REWORDED = [f"new{index}" if index % 48 == 30 else word for index, word in enumerate(NEAR)]
-LOOP = ["again"] * 70
+LOOP, CYCLE = ["again"] * 70, prose(chance, 30)
 
 # Per document, the passage that is planted in it and whether it has to go.
 PLANTED = {
@@ -29,12 +29,14 @@ PLANTED = {
     6: (HIDDEN, False),
     7: (TWICE + ["and"] + TWICE, False),
     8: (LOOP, False),
+    9: ((CYCLE * 4)[7:90], False),
     10: (HIDDEN, True),
     11: ([word.upper() for word in EDGE], True),
     12: (SHORT, False),
     13: (REWORDED, True),
     14: (NEAR[:40] + ["inserted"] + NEAR[40:], True),
-    15: (LOOP, True),
+    15: (LOOP + LOOP, True),
+    16: (CYCLE * 4, True),
     **dict.fromkeys(range(100, 700), (SHARED, True)),
 }
 AROUND = {
