@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlelake.functions.labels import first_label
 from candlelake.functions.windows import by_date, whole_series
 from candlelake.operators.ranking import with_position
-from candlelake.workspace import pin
+from candlelake.workspace import spilled
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
@@ -73,11 +73,12 @@ def score_bars(series: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
         "unusual_volume": "true",
     }
     score = F.greatest(*_SCORES, F.lit(0)) + F.when(F.expr(impossible), flag_score).otherwise(0)
-    scored = pin(
+    scored = (
         _with_robust_scores(_with_measures(series))
         .withColumns({"large_move": F.col("move_score") >= flag_score, "score": score})
         .withColumn("reason", F.when(F.col("score") >= flag_score, first_label(reasons)))
         .select("symbol", "date", "close", "volume", *_SCORES, "score", "reason")
     )
-    ranked = with_position(scored, [], [F.desc("score"), "symbol", "date"])
+    with spilled(series.sparkSession, scored) as saved:
+        ranked = with_position(saved, [], [F.desc("score"), "symbol", "date"])
     return ranked.select(*scored.columns, F.col("position").alias("rank"))

@@ -4,13 +4,11 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 passes grows with the logarithm of a chain's length, and no step gathers a node's neighbours.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.joins import look_up
-from candlelake.workspace import pin, spilled
+from candlelake.workspace import iterate
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -43,11 +41,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least nodes themselves get no row.
     """
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    spark = links.sparkSession
-    with ExitStack() as current:
-        edges = current.enter_context(spilled(spark, ordered.where("high != low").distinct()))
-        while not _only_stars(edges):
-            # The copy of the previous pass goes as soon as the next one is written.
-            with current.pop_all():
-                edges = current.enter_context(spilled(spark, _small_star(_large_star(edges))))
-        return pin(edges.toDF("node", "component"))
+    edges = ordered.where("high != low")
+    stars = iterate(edges, lambda rows: _small_star(_large_star(rows)), _only_stars)
+    return stars.toDF("node", "component")

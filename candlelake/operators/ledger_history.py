@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlelake.operators import ledger as rules
 from candlelake.operators.ranking import with_position
 from candlelake.schemas import LEDGER_ENTRY, LEDGER_KEY, ddl
-from candlelake.workspace import pin
+from candlelake.workspace import iterate
 
 CHUNK_RUNS = 256
 
@@ -70,14 +70,13 @@ def replay_runs(
         *LEDGER_KEY, *order, rules.remote_validators().alias("remote"), "fetched"
     )
     run = F.struct(F.col("position").alias("step"), "run_id", "remote", "fetched")
-    chunks = pin(
+    chunks = (
         with_position(attempts, LEDGER_KEY, order)
         .groupBy(*LEDGER_KEY, F.floor((F.col("position") - 1) / chunk_runs).alias("chunk"))
         .agg(F.sort_array(F.collect_list(run)).alias("runs"))
         .join(rules.recorded_entries(ledger, inventory), list(LEDGER_KEY), "left")
         .withColumns({"start": F.col("recorded"), "moved": F.expr("chunk > 0")})
     )
-    while not chunks.where("moved").isEmpty():
-        chunks = pin(_correct_starts(chunks))
+    chunks = iterate(chunks, _correct_starts, lambda rows: rows.where("moved").isEmpty())
     entry = [f"entry.{name}" for name in LEDGER_ENTRY]
     return _fold(chunks).selectExpr("run_id", *LEDGER_KEY, "int(step) AS step", "reason", *entry)

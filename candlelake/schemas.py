@@ -128,3 +128,10 @@ LISTING_PAGES: Columns = {
 }
 
 FILE_INVENTORY: Columns = {"path": "string", "length": "bigint", "modified_at": "timestamp"}
+
+INSTRUMENTS: Columns = {
+    "notice_id": "bigint",
+    "symbol": "string",
+    "kind": "string",
+    "published_at": "timestamp",
+}

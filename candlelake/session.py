@@ -4,32 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that must be known when the application starts.
-STARTUP_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a skewed join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bars take long to parse per byte, so tasks are balanced by bytes rather than by files.
+    "spark.sql.files.openCostInBytes": "32k",
+    # For the same reason, a modest shuffle is still worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Fill in a few SQL settings where the cluster and the caller have left them unset."""
-    defaults = {
-        # Split a skewed join even where that costs another shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Bars take long to parse per byte, so tasks are balanced by bytes rather than by files.
-        "spark.sql.files.openCostInBytes": "32k",
-        # For the same reason, a modest shuffle is still worth spreading over all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        # Streams cannot merge partitions, and 200 state stores are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -39,4 +27,8 @@ def build_session(
     builder = SparkSession.builder.appName("candlelake")
     if master is not None:
         builder = builder.master(master)
-    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        # Streams cannot merge partitions, and 200 state stores are too many for one machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake import schemas
-from candlelake.session import tune
 
 INPUT_TABLES = {
     "snapshot_files": schemas.SNAPSHOT_FILES,
@@ -17,13 +16,14 @@ INPUT_TABLES = {
     "manifests": schemas.MANIFESTS,
     "listing_pages": schemas.LISTING_PAGES,
     "file_inventory": schemas.FILE_INVENTORY,
+    "instruments": schemas.INSTRUMENTS,
 }
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one input table with its declared schema, in a session tuned for such tables."""
+    """Read one input table with its declared schema."""
     schema = schemas.ddl(INPUT_TABLES[table])
-    return tune(spark).read.schema(schema).parquet(f"{folder}/{table}.parquet")
+    return spark.read.schema(schema).parquet(f"{folder}/{table}.parquet")
 
 
 def read_inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

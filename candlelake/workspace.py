@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,3 +111,16 @@ def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Pin ``rows`` for the length of a block only, as a stream that runs for months must."""
     with temporary_pins(spark) as hold:
         yield hold(rows)
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until the rows are ``settled`` and pin them. Each pass removes the last."""
+    spark = rows.sparkSession
+    with ExitStack() as current:
+        rows = current.enter_context(spilled(spark, rows))
+        while not settled(rows):
+            with current.pop_all():
+                rows = current.enter_context(spilled(spark, step(rows)))
+        return pin(rows)

@@ -282,6 +282,10 @@ def _file_inventory():
     ]
 
 
+def _instruments():
+    return [(-1, " flat\xa0", "FUND\t", at(1)), (-2, "FLAT", " ", at(2)), (-3, None, "bond", at(1))]
+
+
 ROWS = {
     "snapshot_files": _snapshot_files,
     "raw_bars": _raw_bars,
@@ -294,6 +298,7 @@ ROWS = {
     "manifests": _manifests,
     "listing_pages": _listing_pages,
     "file_inventory": _file_inventory,
+    "instruments": _instruments,
 }
 
 

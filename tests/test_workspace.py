@@ -6,7 +6,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from candlelake.workspace import pin, shared_folder, spilled
+from candlelake.workspace import iterate, pin, shared_folder, spilled
 
 
 def cluster_session(settings):
@@ -32,3 +32,12 @@ def test_spilled_rows_are_removed_even_after_a_failure(spark):
         assert folder.exists()
         raise ZeroDivisionError
     assert not folder.exists()
+
+
+def test_a_loop_leaves_only_its_result_behind(spark):
+    folder = Path(urlsplit(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    result = iterate(
+        spark.range(1), lambda rows: rows.selectExpr("id + 1 id"), lambda rows: rows.first().id == 3
+    )
+    assert result.first().id == 3 and len(set(folder.iterdir()) - before) == 1
