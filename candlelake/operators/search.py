@@ -1,8 +1,14 @@
 """Substring search for a whole table of search terms, through an index of short substrings.
 
-Testing every term against every symbol would be a cross join. But a symbol can only match if it
-contains each literal piece of the term, so a term is joined to the symbols that contain its
-rarest piece, and just those are tested in full.
+Testing every term against every symbol would be a cross join. Instead both get *keys*:
+
+- a gram is a short substring, with ``_`` in the places where some term has that wildcard;
+- a pair is two letters in their order, any distance apart;
+- a length is one that the symbol reaches.
+
+Most terms are a single key, which a symbol has exactly if it matches. They are answered by the
+first symbols of that key, so the work grows with terms plus symbols. A term with ``%`` inside or
+longer than a gram is tested against the symbols that have its rarest key.
 """
 
 from pyspark.sql import DataFrame
@@ -13,44 +19,85 @@ from candlelake.operators.joins import look_up
 from candlelake.operators.ranking import top_rows
 from candlelake.operators.requests import ENTRY_COLUMNS, distinct_requests, public_entries
 from candlelake.schemas import INDEX_KEY
+from candlelake.workspace import pin
 
 # Entries in the answer to one search.
 SEARCH_RESULTS = 20
 
-# The longest substring in the index. It affects speed only.
+# The longest substring in the index, and the tests of one task. Both affect speed only.
 GRAM_LENGTH = 8
+TESTS_PER_SALT = 1_000_000
 
 
-def _symbol_grams(index: DataFrame) -> DataFrame:
-    """Each symbol with its distinct substrings, the empty one included."""
-    grams = f"""flatten(transform(sequence(1, greatest(length(folded), 1)), start ->
-        transform(sequence(0, {GRAM_LENGTH}), size -> substr(folded, start, size))))"""
-    symbols = index.select("symbol").distinct().withColumn("folded", F.upper("symbol"))
-    return symbols.withColumn("gram", F.explode(F.array_distinct(F.expr(grams))))
+def _term_keys(terms: DataFrame) -> DataFrame:
+    """The keys that a match of each term must have, and whether one of them is ``decisive``."""
+    grams = f"""flatten(transform(split(core, '%+'), piece ->
+        transform(sequence(1, greatest(length(piece) - {GRAM_LENGTH - 1}, 1)), start ->
+            'gram ' || substr(piece, start, {GRAM_LENGTH}))))"""
+    pairs = "transform(sequence(1, length(letters) - 1), at -> 'pair ' || substr(letters, at, 2))"
+    keys = f"""CASE WHEN letters = '' THEN array('length ' || length(replace(core, '%')))
+                    WHEN decisive OR length(letters) = 1 THEN {grams}
+                    ELSE {grams} || {pairs} END"""
+    decisive = f"letters = '' OR (length(core) <= {GRAM_LENGTH} AND NOT contains(core, '%'))"
+    return (
+        terms.selectExpr("term", "btrim(term, '%') AS core", "translate(term, '%_', '') AS letters")
+        .withColumn("decisive", F.expr(decisive))
+        .selectExpr("term", "decisive", f"explode(array_distinct({keys})) AS key")
+    )
 
 
-def _term_grams(terms: DataFrame) -> DataFrame:
-    """Substrings that a match must contain. A term of wildcards only has the empty one."""
-    starts = f"sequence(1, greatest(length(piece) - {GRAM_LENGTH} + 1, 1))"
-    return (
-        terms.withColumn("piece", F.explode(F.array_distinct(F.split("term", "[%_]+"))))
-        .withColumn("start", F.explode(F.expr(starts)))
-        .selectExpr("term", f"substr(piece, start, {GRAM_LENGTH}) AS gram")
+def _symbol_keys(index: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each symbol with those of its keys that are ``asked`` for."""
+    # Which places of a gram are wildcards. There are at most 2 ** (GRAM_LENGTH + 1) such shapes.
+    shape = F.expr("regexp_replace(substr(key, 6), '[^_]', 'x')")
+    shapes = asked.where("startswith(key, 'gram ')").agg(F.collect_set(F.split(shape, "")))
+    grams = """flatten(transform(filter(shapes, shape -> size(shape) <= length(folded)), shape ->
+        transform(sequence(1, length(folded) - size(shape) + 1), start -> 'gram ' || array_join(
+            transform(shape, (place, at) -> if(place = '_', '_', substr(folded, start + at, 1))),
+            ''))))"""
+    pairs = """flatten(transform(letters, first -> transform(
+        filter(letters, second -> locate(second, folded, instr(folded, first) + 1) > 0),
+        second -> 'pair ' || first || second)))"""
+    lengths = "transform(sequence(0, length(folded)), size -> 'length ' || size)"
+    letters = "array_distinct(regexp_extract_all(upper(symbol), '(?s).', 0)) AS letters"
+    keys = (
+        index.select("symbol")
+        .distinct()
+        .selectExpr("symbol", "upper(symbol) AS folded", letters)
+        .withColumn("shapes", F.explode(F.array(shapes.scalar())))
+        .selectExpr("symbol", f"explode(array_distinct({grams} || {pairs} || {lengths})) AS key")
     )
+    return look_up(keys, asked.select("key").distinct(), "key", how="left_semi")
 
 
-def matching_symbols(terms: DataFrame, index: DataFrame) -> DataFrame:
-    """Every ``(term, symbol)`` in which the symbol contains the distinct, upper-case term."""
-    grams = _symbol_grams(index)
-    frequencies = grams.groupBy("gram").agg(F.count("*").alias("symbols"))
+def candidate_symbols(
+    terms: DataFrame, index: DataFrame, count: int, tests_per_salt: int = TESTS_PER_SALT
+) -> DataFrame:
+    """Pairs of a distinct, upper-case ``term`` and a ``symbol``, its first ``count`` matches too.
+
+    A key with many terms and many symbols is salted by the size of their product, which adaptive
+    execution cannot see.
+    """
+    asked = pin(_term_keys(terms))
+    held = pin(_symbol_keys(index, asked))
+    first_symbols = top_rows(held, ["key"], ["symbol"], count)
+    decided = look_up(asked.where("decisive"), first_symbols, "key")
+
+    frequencies = held.groupBy("key").agg(F.count("*").alias("symbols"))
     rarest = (
-        look_up(_term_grams(terms), frequencies, "gram", how="left")
+        look_up(asked.where("NOT decisive"), frequencies, "key", how="left")
         .groupBy("term")
-        .agg(F.expr("min(struct(coalesce(symbols, 0), gram)).gram AS gram"))
-        .withColumn("regex", wildcard_regex("term"))
+        .agg(F.expr("min(struct(coalesce(symbols, 0) AS symbols, key)) AS rarest"))
+        .select("term", "rarest.*")
+        .where("symbols > 0")
+    )
+    salts = rarest.groupBy("key").agg(
+        F.expr(f"least(ceil(sum(symbols) / {tests_per_salt}), max(symbols)) AS salts")
     )
-    matches = rarest.join(grams, "gram").where("term = gram OR regexp_like(folded, regex)")
-    return matches.select("term", "symbol")
+    copies = look_up(rarest, salts, "key").selectExpr("*", "explode(sequence(0, salts - 1)) salt")
+    dealt = look_up(held, salts, "key").selectExpr("*", "pmod(xxhash64(symbol), salts) AS salt")
+    tested = copies.join(dealt, ["key", "salt"])
+    return decided.select("term", "symbol").union(tested.select("term", "symbol"))
 
 
 def answer_searches(
@@ -66,9 +113,10 @@ def answer_searches(
         .withColumn("term", normalize_symbol("term"))
         .where("term IS NOT NULL")
     )
-    matches = matching_symbols(searches.select("term").distinct(), index)
+    candidates = candidate_symbols(searches.select("term").distinct(), index, results)
+    matches = candidates.where(F.regexp_like(F.upper("symbol"), wildcard_regex("term")))
     # The first entries overall are among the first entries of the first symbols.
     symbols = top_rows(matches, ["term"], ["symbol"], results).drop("position")
     entries = top_rows(public_entries(index), ["symbol"], ["file_path"], results).drop("position")
-    found = top_rows(symbols.join(entries, "symbol"), ["term"], INDEX_KEY, results)
+    found = top_rows(look_up(symbols, entries, "symbol"), ["term"], INDEX_KEY, results)
     return look_up(searches, found, "term").select("request_id", "position", *ENTRY_COLUMNS)
