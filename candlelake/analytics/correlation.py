@@ -7,6 +7,7 @@ the square of the market. ``correlated_pairs`` is the way for markets too large
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from candlelake.analytics.vectors import (
     BLOCK_VECTORS,
-    VECTORS,
     as_lists,
     as_matrix,
     assign_tiles,
@@ -31,6 +31,9 @@ from candlelake.workspace import pin
 BACKGROUND_CORRELATION = 0.2
 BUCKET_SYMBOLS = 256
 
+# The random hyperplanes whose sides make up a symbol's signature.
+SIGNATURE_BITS = 512
+
 
 def _all_tiles(vectors: DataFrame, block_vectors: int) -> DataFrame:
     return assign_tiles(vectors.withColumn("group_size", F.lit(vectors.count())), block_vectors)
@@ -41,15 +44,18 @@ def correlated_peers(
 ) -> DataFrame:
     """For every symbol, exactly the ``count`` others that correlate with it most."""
 
-    def best_in_tile(tile: pa.Table, matrix: np.ndarray) -> pa.Table:
-        symbols, rows, found = tile["symbol"], np.arange(len(tile)), []
+    def best_per_row(rows: pa.Table, columns: pa.Table, matrix: np.ndarray) -> Iterator[pa.Table]:
+        each, symbols = np.arange(len(rows)), rows["symbol"]
         for _ in range(count):
-            peers = matrix.argmax(axis=1)
-            values = matrix[rows, peers]
-            matrix[rows, peers] = -np.inf
-            best = pa.table({"symbol": symbols, "peer": symbols.take(peers), "correlation": values})
-            found.append(best.filter(np.isfinite(values)))
-        return pa.concat_tables(found)
+            best = matrix.argmax(axis=1)
+            peers, values = columns["symbol"].take(best), matrix[each, best]
+            matrix[each, best] = -np.inf
+            found = pa.table({"symbol": symbols, "peer": peers, "correlation": values})
+            yield found.filter(np.isfinite(values))
+
+    def best_in_tile(left: pa.Table, right: pa.Table, matrix: np.ndarray) -> pa.Table:
+        mirrored = best_per_row(right, left, matrix.T.copy())
+        return pa.concat_tables([*best_per_row(left, right, matrix), *mirrored])
 
     schema = "symbol string, peer string, correlation double"
     candidates = reduce_tiles(_all_tiles(vectors, block_vectors), best_in_tile, schema)
@@ -58,14 +64,16 @@ def correlated_peers(
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix, the first node of its component."""
-    first = np.where(linked.any(axis=1), -1, np.arange(len(linked)))
-    for node in np.flatnonzero(first < 0):
-        frontier = [node] if first[node] < 0 else []
-        while len(frontier):
-            first[frontier] = node
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (first < 0))
-    return first
+    """For each row and then each column of a matrix of links, the first row that it leads to."""
+    of_rows, of_columns = (np.where(linked.any(axis=axis), -1, 0) for axis in (1, 0))
+    for row in np.flatnonzero(of_rows < 0):
+        rows = [row] if of_rows[row] < 0 else []
+        while len(rows):
+            of_rows[rows] = row
+            columns = np.flatnonzero(linked[rows].any(axis=0) & (of_columns < 0))
+            of_columns[columns] = row
+            rows = np.flatnonzero(linked[:, columns].any(axis=1) & (of_rows < 0))
+    return np.append(of_rows, of_columns)
 
 
 def correlation_clusters(
@@ -77,9 +85,10 @@ def correlation_clusters(
     same symbols as all their links would, even if thousands move alike.
     """
 
-    def links_in_tile(tile: pa.Table, matrix: np.ndarray) -> pa.Table:
-        symbols, linked = tile["symbol"], matrix >= threshold
-        reached, links = symbols.take(_first_reachable(linked)), linked.sum(axis=1)
+    def links_in_tile(left: pa.Table, right: pa.Table, matrix: np.ndarray) -> pa.Table:
+        symbols, linked = pa.concat_tables([left, right])["symbol"], matrix >= threshold
+        reached = symbols.take(_first_reachable(linked))
+        links = np.append(linked.sum(axis=1), linked.sum(axis=0))
         return pa.table({"symbol": symbols, "reached": reached, "links": links}).filter(links > 0)
 
     schema = "symbol string, reached string, links bigint"
@@ -114,34 +123,61 @@ def correlated_pairs(
 ) -> DataFrame:
     """Nearly all pairs with a correlation of at least ``threshold``, and no others.
 
-    Symbols are bucketed by the sides they take of random hyperplanes (Charikar, STOC 2002), and
-    only symbols that share a bucket are compared. A crowded bucket is cut into tiles, not capped.
+    A symbol's signature is the sides it takes of random hyperplanes (Charikar, STOC 2002), and each
+    band buckets the symbols by a few of those bits. Only signatures are copied per band. Within a
+    bucket they rule out nearly all pairs, and vectors are fetched once for each pair that is left.
+    A crowded bucket is cut into tiles, not capped.
     """
     bands, bits = hash_shape(vectors.count(), threshold, recall)
+    chance = np.random.default_rng(seed)
+    band_bits = np.array([chance.choice(SIGNATURE_BITS, bits, replace=False) for _ in range(bands)])
+    differing = math.acos(threshold) / math.pi
+    spread = math.sqrt(differing * (1 - differing) / SIGNATURE_BITS)
+    least_agreement = 1 - 2 * (differing + NormalDist().inv_cdf(recall) * spread)
+
+    def sides_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        packed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8)
+        return np.unpackbits(packed).reshape(len(rows), -1)
 
-    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def buckets_of(sides: np.ndarray) -> np.ndarray:
+        return sides[:, band_bits] @ (1 << np.arange(bits))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch["vector"])
-            planes = np.random.default_rng(seed).standard_normal((bands, matrix.shape[1], bits))
-            buckets = [(matrix @ band > 0) @ (1 << np.arange(bits)) for band in planes]
-            yield batch.append_column("buckets", as_lists(np.column_stack(buckets)))
+            planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], SIGNATURE_BITS))
+            sides = matrix @ planes > 0
+            signatures = [row.tobytes() for row in np.packbits(sides, axis=1)]
+            columns = [batch["symbol"], signatures, as_lists(buckets_of(sides))]
+            yield pa.record_batch(columns, ["symbol", "signature", "buckets"])
+
+    def unit_sides(rows: pa.Table) -> np.ndarray:
+        return (sides_of(rows) - np.float32(0.5)) * np.float32(2 / math.sqrt(SIGNATURE_BITS))
 
-    def pairs_in_tile(tile: pa.Table, matrix: np.ndarray) -> pa.Table:
-        a, b = np.nonzero(np.triu(matrix >= threshold))
+    def pairs_in_tile(left: pa.Table, right: pa.Table, matrix: np.ndarray) -> pa.Table:
+        a, b = np.nonzero(matrix >= least_agreement)
         # A pair that shares several buckets is reported by the first of them only.
-        for earlier in as_matrix(tile["buckets"]).T[: tile["band"][0].as_py()]:
-            unseen = earlier[a] != earlier[b]
+        band = left["band"][0].as_py()
+        earlier = (buckets_of(sides_of(side)).T[:band] for side in (left, right))
+        for of_left, of_right in zip(*earlier):
+            unseen = of_left[a] != of_right[b]
             a, b = a[unseen], b[unseen]
-        first, second = tile["symbol"].take(a), tile["symbol"].take(b)
-        return pa.table({"symbol_a": first, "symbol_b": second, "correlation": matrix[a, b]})
+        return pa.table({"one": left["symbol"].take(a), "other": right["symbol"].take(b)})
 
-    hashed = pin(vectors.mapInArrow(hash_vectors, f"{VECTORS}, buckets array<bigint>"))
+    signed = pin(vectors.mapInArrow(sign, "symbol string, signature binary, buckets array<bigint>"))
     bucket = ["band", "bucket"]
-    members = hashed.select("symbol", F.posexplode("buckets").alias(*bucket))
+    members = signed.select("symbol", "signature", F.posexplode("buckets").alias(*bucket))
     sizes = members.groupBy(*bucket).agg(F.count("*").alias("group_size")).where("group_size > 1")
-    assigned = assign_tiles(look_up(members, sizes, *bucket), block_vectors).join(hashed, "symbol")
-    schema = "symbol_a string, symbol_b string, correlation double"
-    return reduce_tiles(assigned, pairs_in_tile, schema, bucket)
+    assigned = assign_tiles(look_up(members, sizes, *bucket), block_vectors)
+    pairs = reduce_tiles(assigned, pairs_in_tile, "one string, other string", bucket, unit_sides)
+    product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+    return (
+        pairs.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b")
+        .join(vectors.toDF("symbol_a", "a"), "symbol_a")
+        .join(vectors.toDF("symbol_b", "b"), "symbol_b")
+        .selectExpr("symbol_a", "symbol_b", f"least({product}, 1) AS correlation")
+        .where(F.col("correlation") >= threshold)
+    )
 
 
 def _day_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

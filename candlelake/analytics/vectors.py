@@ -1,6 +1,7 @@
 """A year of returns per symbol as a unit vector, and comparing such vectors tile by tile."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,11 @@ VECTORS = "symbol string, vector array<double>"
 # Symbols with fewer bars in the year have too little history to correlate.
 MIN_BARS = 100
 
-# Expected vectors per block. A tile of two blocks needs about 130 MB for its matrix.
-BLOCK_VECTORS = 2048
+# Expected vectors per block, some 32 MB. A vector is sent to as many tiles as there are blocks.
+BLOCK_VECTORS = 16_384
+
+# A tile is multiplied in pieces of at most this many rows and columns.
+PIECE_VECTORS = 2048
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,26 +85,30 @@ def assign_tiles(members: DataFrame, block_vectors: int = BLOCK_VECTORS) -> Data
 
 def reduce_tiles(
     assigned: DataFrame,
-    reduce: Callable[[pa.Table, np.ndarray], pa.Table],
+    reduce: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table],
     schema: str,
     group: Sequence[str] = (),
+    vectors_of: Callable[[pa.Table], np.ndarray] = lambda rows: as_matrix(rows["vector"]),
 ) -> DataFrame:
-    """Correlate the vectors of each tile in one matrix product and let ``reduce`` condense it.
+    """Multiply the vectors of each tile, piece by piece, and let ``reduce`` condense each product.
 
-    ``reduce`` gets the tile's rows in symbol order and their symmetric correlation matrix, with
-    minus infinity on the diagonal and for pairs that belong to another tile. Pairs exist only as
-    cells of that matrix and never as rows.
+    ``reduce`` gets the symbols of a product's rows and of its columns, both in order, and the
+    matrix. Each pair is in one cell only; the others are minus infinity. Pairs exist only as cells
+    and never as rows.
     """
 
-    def correlate(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        vectors, block = as_matrix(tile["vector"]), tile["block"].to_numpy()
-        rows, columns = (block == tile[side][0].as_py() for side in ("tile_row", "tile_column"))
-        products = np.clip(vectors[rows] @ vectors[columns].T, -1, 1)
-        matrix = np.full((len(tile), len(tile)), -np.inf)
-        matrix[np.ix_(rows, columns)] = products
-        matrix[np.ix_(columns, rows)] = products.T
-        np.fill_diagonal(matrix, -np.inf)
-        return reduce(tile, matrix)
-
-    return assigned.groupBy(*group, "tile_row", "tile_column").applyInArrow(correlate, schema)
+    def multiply(tile: pa.Table) -> pa.Table:
+        tile, reduced = tile.sort_by("symbol"), []
+        blocks = [tile[side][0].as_py() for side in ("tile_row", "tile_column")]
+        sides = [np.flatnonzero(tile["block"].to_numpy() == block) for block in blocks]
+        pieces = ([*map(np.array, batched(side, PIECE_VECTORS))] for side in sides)
+        for rows, columns in product(*pieces):
+            if blocks[0] != blocks[1] or rows[0] < columns[-1]:
+                left, right = tile.take(rows), tile.take(columns)
+                matrix = np.clip(vectors_of(left) @ vectors_of(right).T, -1, 1)
+                if blocks[0] == blocks[1]:
+                    matrix[rows[:, None] >= columns] = -np.inf
+                reduced.append(reduce(left, right, matrix))
+        return pa.concat_tables(reduced) if reduced else pa.table({})
+
+    return assigned.groupBy(*group, "tile_row", "tile_column").applyInArrow(multiply, schema)

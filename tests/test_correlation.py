@@ -72,7 +72,8 @@ def test_query_agrees_with_the_full_matrix(spark, tables, market, query, check):
         (correlation.correlated_pairs, check_pairs),
     ],
 )
-def test_many_small_tiles_handle_a_chain_and_a_crowd_of_copies(spark, operator, check):
+def test_many_small_tiles_handle_a_chain_and_a_crowd_of_copies(spark, monkeypatch, operator, check):
+    monkeypatch.setattr("candlelake.analytics.vectors.PIECE_VECTORS", 6)
     noise = np.random.default_rng(3).standard_normal((100, 120))
     chain = [noise[start : start + 6].sum(axis=0) for start in range(30)]
     returns = np.array([*chain, *[noise[50]] * 30, *noise[60:90]])
