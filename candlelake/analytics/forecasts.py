@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.windows import by_date, so_far, trailing, whole_series
 from candlelake.operators.indicators import VOLUME_BARS
-from candlelake.operators.series import MIN_HISTORY
+from candlelake.operators.series import filter_min_history
 from candlelake.workspace import pin
 
 # Each feature is scaled by its usual size and squashed, so that a slipped decimal point in the
@@ -48,8 +48,8 @@ VOLUME_FEATURES = {
 
 RIDGE = 1e-4
 
-# Each iteration is a pass over the data, and held-out accuracy stops improving after these.
-ITERATIONS = 10
+# A fit ends when the loss changes by less than this, however many passes that takes.
+CONVERGED = {"tol": 1e-6, "maxIter": 2**31 - 1}
 
 # Tasks finish in any order, which moves the last digits of a fit. Coefficients are cut to this
 # many decimals so that the same input gives the same scores.
@@ -71,7 +71,11 @@ def _fit(estimator: Estimator, training: DataFrame) -> Column:
 
 
 def next_day_direction(enriched: DataFrame, cutoff: dt.date) -> DataFrame:
-    """For each bar from ``cutoff`` on that has a successor, the chance of a higher next close."""
+    """For each bar from ``cutoff`` on that has a successor, the chance of a higher next close.
+
+    The model learns from all of ``enriched``, which should include short series: whether a series
+    grows long enough to be published is knowledge of later bars. Only long ones are scored.
+    """
     date = F.col("date")
     examples = pin(
         enriched.select(
@@ -80,15 +84,15 @@ def next_day_direction(enriched: DataFrame, cutoff: dt.date) -> DataFrame:
             _feature_array(DIRECTION_FEATURES),
             (F.lead("close").over(by_date()) > F.col("close")).alias("went_up"),
             F.lead("date").over(by_date()).alias("next_date"),
-            F.count_if(date < cutoff).over(whole_series()).alias("bars_before"),
+            F.count("*").over(whole_series()).alias("series_bars"),
         ).where("next_date IS NOT NULL")
     )
-    # That a series will become long enough to be published is itself knowledge of later bars.
-    known = (F.col("next_date") < cutoff) & (F.col("bars_before") >= MIN_HISTORY)
+    known = F.col("next_date") < cutoff
     training = examples.where(known).withColumn("label", F.expr("double(went_up)"))
-    log_odds = _fit(LogisticRegression(regParam=RIDGE, maxIter=ITERATIONS), training)
+    log_odds = _fit(LogisticRegression(regParam=RIDGE, **CONVERGED), training)
     probability = ((1 + F.tanh(log_odds / 2)) / 2).alias("probability")
-    return examples.where(date >= cutoff).select("symbol", "date", "went_up", probability)
+    scored = filter_min_history(examples).where(date >= cutoff)
+    return scored.select("symbol", "date", "went_up", probability)
 
 
 def volume_forecast(series: DataFrame, cutoff: dt.date) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Telling ordinary shares from other instruments by the exchanges' ticker conventions."""
+"""Telling ordinary shares from other instruments by the register, or else by their tickers."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.labels import first_label
+from candlelake.functions.text import normalize_symbol, strip
+from candlelake.operators.joins import look_up
+from candlelake.operators.keyed import keep_last
 
 SHARE = "share"
 
@@ -28,6 +31,17 @@ def instrument_type(patterns: Mapping[str, str] = INSTRUMENT_PATTERNS) -> Column
     return F.coalesce(first_label(rules), F.lit(SHARE))
 
 
-def common_stock(rows: DataFrame, patterns: Mapping[str, str] = INSTRUMENT_PATTERNS) -> DataFrame:
-    """The rows of ordinary shares. A ticker of unknown shape is kept rather than lost."""
-    return rows.where(instrument_type(patterns) == SHARE)
+def registered_kinds(notices: DataFrame) -> DataFrame:
+    """Each ``symbol`` with the ``kind`` in its latest notice that names one."""
+    kind = F.nullif(F.lower(strip("kind")), F.lit(""))
+    usable = notices.withColumns({"symbol": normalize_symbol("symbol"), "kind": kind}).dropna()
+    return keep_last(usable, ["symbol"], ["published_at", "notice_id"]).select("symbol", "kind")
+
+
+def common_stock(
+    rows: DataFrame, notices: DataFrame, patterns: Mapping[str, str] = INSTRUMENT_PATTERNS
+) -> DataFrame:
+    """The rows of ordinary shares. Without a notice, a ticker of unknown shape is kept."""
+    kinds = rows.select("symbol").distinct().join(registered_kinds(notices), "symbol", "left")
+    shares = kinds.where(F.coalesce("kind", instrument_type(patterns)) == SHARE)
+    return look_up(rows, shares, "symbol", how="left_semi").select(*rows.columns)

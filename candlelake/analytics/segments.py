@@ -1,8 +1,7 @@
 """Segments of symbols with similar risk and liquidity."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.series import filter_min_history
@@ -10,7 +9,8 @@ from candlelake.workspace import pin
 
 TRAITS = ("volatility", "log_volume", "idle_share")
 
-POINTS_PER_TASK = 100_000
+# Sums move in their last digits with the order of the tasks, so centres are rounded.
+CENTRE_DECIMALS = 9
 
 
 def symbol_traits(series: DataFrame, min_bars: int = 60) -> DataFrame:
@@ -26,29 +26,57 @@ def symbol_traits(series: DataFrame, min_bars: int = 60) -> DataFrame:
     )
 
 
-def segment_symbols(traits: DataFrame, segments: int = 4, restarts: int = 3) -> DataFrame:
-    """Add each symbol's ``segment``: the best of several k-means runs on standardised traits."""
+def _with_distances(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the nearest ``segment`` of the point's ``run`` and the squared ``distance`` to it."""
+    _, segments, traits = centres.shape
+    centre = f"centres[(run * {segments} + segment) * {traits} + {{0}}]"
+    squares = " + ".join(f"pow(point[{at}] - {centre.format(at)}, 2)" for at in range(traits))
+    distances = F.expr(f"transform(sequence(0, {segments - 1}), segment -> {squares})")
+    return (
+        points.withColumn("centres", F.lit(centres.ravel()))
+        .withColumn("distances", distances)
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("segment", F.expr("int(array_position(distances, distance)) - 1"))
+    )
+
+
+def _per_run(points: DataFrame, value: Column) -> np.ndarray:
+    return np.array([found for _, found in sorted(points.groupBy("run").agg(value).collect())])
+
+
+def _first_centres(points: DataFrame, segments: int) -> np.ndarray:
+    """k-means++ with a hash of the symbol as the dice, so that the partitioning has no say."""
+    chosen, measured = [], points.withColumn("distance", F.lit(1.0))
+    for number in range(segments):
+        chance = f"(pmod(xxhash64(symbol, run, {number}), 1e12) + 0.5) / 1e12"
+        chosen.append(_per_run(measured, F.expr(f"max((distance / -ln({chance}), point)).point")))
+        measured = _with_distances(points, np.stack(chosen, axis=1))
+    return np.stack(chosen, axis=1).round(CENTRE_DECIMALS)
+
+
+def segment_symbols(traits: DataFrame, segments: int = 4, restarts: int = 5) -> DataFrame:
+    """Add each symbol's ``segment``: the best of several k-means runs on standardised traits.
+
+    All runs share each pass over the symbols, and go on until no centre moves.
+    """
     traits = pin(traits)
-    symbols, *moments = traits.agg(
-        F.count("*"),
-        *(F.when(F.min(t) < F.max(t), F.array(F.avg(t), F.stddev_pop(t))) for t in TRAITS),
+    moments = traits.agg(
+        *(F.when(F.min(t) < F.max(t), F.array(F.avg(t), F.stddev_pop(t))) for t in TRAITS)
     ).first()
     varying = {name: pair for name, pair in zip(TRAITS, moments) if pair}
     if not varying:
         return traits.withColumn("segment", F.lit(0))
 
-    standardised = [(F.col(name) - mean) / spread for name, (mean, spread) in varying.items()]
-    # Starting centres are sampled per partition, so the layout must follow from the data alone.
-    points = (
-        traits.repartition(1 + symbols // POINTS_PER_TASK, "symbol")
-        .sortWithinPartitions("symbol")
-        .withColumn("features", array_to_vector(F.array(*standardised)))
-        .persist()
-    )
-    k_means = KMeans(k=segments, initSteps=segments, maxIter=200, predictionCol="segment")
-    try:
-        models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts)]
-    finally:
-        points.unpersist()
-    best = min(models, key=lambda model: round(model.summary.trainingCost / symbols, 9))
-    return best.transform(points).drop("features")
+    point = F.array(*((F.col(name) - mean) / spread for name, (mean, spread) in varying.items()))
+    run = F.explode(F.lit([*range(restarts)]))
+    points = traits.withColumn("point", point).withColumn("run", run)
+    centres, seen = _first_centres(points, segments), set()
+    while centres.tobytes() not in seen:
+        seen.add(centres.tobytes())
+        means = F.array(*(F.avg(F.get("point", at)) for at in range(len(varying))))
+        members = _with_distances(points, centres).groupBy("run", "segment")
+        for run, segment, mean in members.agg(means).collect():
+            centres[run, segment] = np.round(mean, CENTRE_DECIMALS)
+    placed = _with_distances(points, centres)
+    best = _per_run(placed, F.avg("distance")).round(CENTRE_DECIMALS).argmin()
+    return placed.where(F.col("run") == int(best)).select(*traits.columns, "segment")

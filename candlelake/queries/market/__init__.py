@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.analytics import instruments, market, signals
 from candlelake.queries.common import enriched_bars, exchange_map, stored_bars, stored_series
-from candlelake.sources.inputs import read_input
+from candlelake.sources.inputs import read_inputs
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,4 +64,4 @@ def band_breakouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_stock_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows of ordinary shares, without warrants, bonds, funds and preferred stock."""
-    return instruments.common_stock(read_input(spark, folder, "stored_bars"))
+    return instruments.common_stock(*read_inputs(spark, folder, "stored_bars", "instruments"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.analytics import anomalies, correlation, forecasts, performance, segments, signals
 from candlelake.analytics.vectors import return_vectors
+from candlelake.operators.enrichment import enrich
 from candlelake.operators.series import current_bars_of_year
-from candlelake.queries.common import enriched_bars, stored_series
+from candlelake.queries.common import enriched_bars, stored_bars, stored_series
 from candlelake.sources.inputs import read_input
 
 BENCHMARK = "QXBENCH"
@@ -78,7 +79,7 @@ def next_day_direction(
     spark: SparkSession, folder: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The chance of a higher next close, learnt from the indicators before the cut-off."""
-    return forecasts.next_day_direction(enriched_bars(spark, folder), cutoff)
+    return forecasts.next_day_direction(enrich(stored_bars(spark, folder), min_bars=1), cutoff)
 
 
 def volume_forecast(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -99,6 +100,14 @@ def test_forecasts_are_neutral_without_training_data(spark):
     assert [row.predicted for row in volumes.collect()] == pytest.approx([math.log(101)] * 14)
 
 
+def test_the_direction_model_learns_from_short_series_but_scores_only_long_ones(spark):
+    cutoff = dt.date(2024, 1, 10)
+    rising = bars(spark, SHORT=[1, 2, 3, 4, 3, 4, 5, 6]).union(bars(spark, cutoff, A=range(1, 22)))
+    scores = tuples(forecasts.next_day_direction(enrich(rising, min_bars=1), cutoff))
+    assert [symbol for symbol, *_ in scores] == ["A"] * 20
+    assert all(probability != 0.5 for *_, probability in scores)
+
+
 def test_segments_are_a_tight_and_repeatable_grouping(spark, market):
     result = research.symbol_segments(spark, market.folder)
     traits = market.sql(
@@ -177,4 +186,8 @@ def test_the_share_filter_keeps_or_drops_whole_symbols(spark, market):
     kept = common_stock_filter(spark, market.folder).toArrow()
     shares, stored = set(kept["symbol"].to_pylist()), market.rows("stored_bars")
     assert_same_rows(kept, [row for row in stored if row["symbol"] in shares])
-    assert shares == {s for row in stored if (s := row["symbol"]).isalpha() or s.isdigit()}
+    kinds = {s: "share" for row in stored if (s := row["symbol"]).isalpha() or s.isdigit()}
+    for notice in sorted(market.rows("instruments"), key=itemgetter("published_at", "notice_id")):
+        if kind := (notice["kind"] or "").strip().lower():
+            kinds[(notice["symbol"] or "").strip().upper()] = kind
+    assert shares == {row["symbol"] for row in stored if kinds.get(row["symbol"]) == "share"}
