@@ -19,13 +19,16 @@ from candlelake.plans import downloads, indexing, ingest, layouts
 from candlelake.plans.cleanup import plan_cleanup
 from candlelake.plans.histories import export_histories
 from candlelake.plans.lake import LAYOUTS, Lake
+from candlelake.plans.staging import StagingArea
 from candlelake.queries.registry import QUERIES
 from candlelake.session import build_session
 from candlelake.sources.files import list_files
 from candlelake.sources.foreign import read_pandas_lake
 from candlelake.sources.inputs import read_input
+from candlelake.sources.lake_files import examine_lake, lake_file_report
 from candlelake.sources.table import DEFAULT_BUCKETS
 from candlelake.streaming.ingest import watch_folder
+from candlelake.workspace import pin
 
 _FLAG = {"action": "store_true"}
 
@@ -47,6 +50,10 @@ ARGUMENTS = {
     "--buckets": {"help": "buckets per year, if any", "type": int, "default": DEFAULT_BUCKETS},
     "--fail-on-bad-dates": {"help": "load nothing if any date cannot be read", **_FLAG},
     "--ignore-file-times": {"help": "order archives by path instead of by time", **_FLAG},
+    "--keep-extras": {"help": "store further CSV columns in a side table of the lake", **_FLAG},
+    "--batch-bytes": {"help": "work off a backlog in loads of about this size", "type": int},
+    "--staging": {"help": "unpack the fetched archives into this folder and list their members"},
+    "--symbol-column": {"help": "let files name their symbols in a column", **_FLAG},
     "--every": {"help": "keep running and look for files at this interval, such as '1 hour'"},
     "--url-template": {
         "help": "the address of an archive: %%1$s is the feed, %%2$s YYYYMMDD, %%3$s DDMMYYYY",
@@ -72,13 +79,13 @@ def _new_or_stored_lake(spark: SparkSession, args: Namespace) -> Lake:
 def ingest_folder(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load snapshot CSV files into the lake and report on each file."""
     lake = _new_or_stored_lake(spark, args)
-    return ingest.ingest_folder(args.folder, lake, args.fail_on_bad_dates)
+    return ingest.ingest_folder(args.folder, lake, args.fail_on_bad_dates, args.keep_extras)
 
 
 def ingest_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load ZIP archives into the lake and report those that could not be used."""
     lake = _new_or_stored_lake(spark, args)
-    return ingest.ingest_archives(args.folder, lake, not args.ignore_file_times)
+    return ingest.ingest_archives(args.folder, lake, not args.ignore_file_times, args.keep_extras)
 
 
 def import_lake(spark: SparkSession, args: Namespace) -> None:
@@ -89,7 +96,8 @@ def import_lake(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load the snapshot CSV files that have landed since the last time."""
     lake = _new_or_stored_lake(spark, args)
-    watch_folder(args.folder, args.checkpoint, lake, args.every).awaitTermination()
+    stream = watch_folder(args.folder, args.checkpoint, lake, args.every, args.batch_bytes)
+    stream.awaitTermination()
 
 
 def import_manifest(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +112,9 @@ def _policy(args: Namespace) -> DownloadPolicy:
 def sync_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     """Record the download runs in the ledger and count its entries by status."""
     records = downloads.DownloadRecords(spark, args.records)
-    downloads.sync_ledger(downloads.Downloads.read(spark, args.tables), records, _policy(args))
+    fetched = downloads.Downloads.read(spark, args.tables)
+    staging = StagingArea(spark, args.staging) if args.staging else None
+    downloads.sync_ledger(fetched, records, _policy(args), staging)
     return records.ledger.read().groupBy("status").count()
 
 
@@ -124,20 +134,35 @@ def index(spark: SparkSession, args: Namespace) -> DataFrame:
     return indexing.refresh_index(bars, table, exchange_map, dt.datetime.now(dt.UTC))
 
 
+def examine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read every data file under a folder and say which can be indexed."""
+    return lake_file_report(examine_lake(spark, args.folder, args.symbol_column))
+
+
+def extras(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the further CSV columns that loads with --keep-extras have stored."""
+    return Lake(spark, args.lake).extra_columns()
+
+
+def tidy(spark: SparkSession, args: Namespace) -> None:
+    """Shorten the lake's log of confirmed bars, which grows with every snapshot."""
+    Lake(spark, args.lake).tidy()
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the enriched bars to one file per symbol and year."""
     layouts.publish_by_symbol(Lake(spark, args.lake).enriched.read(), args.target)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite symbol-year folders of stored rows as a few large files per year."""
+    """Rewrite symbol-year folders of bars as a few large files per year."""
     layouts.compact(spark, args.folder, args.target)
 
 
 def cleanup(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the files that a clean-up would remove, and log the storage per area."""
     now = dt.datetime.now(dt.UTC)
-    return plan_cleanup(list_files(spark, args.folder), now, args.log_days, args.deep)
+    return plan_cleanup(pin(list_files(spark, args.folder)), now, args.log_days, args.deep)
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -168,7 +193,7 @@ def exchange(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one symbol's bars with their indicators."""
-    bars, entries = Lake(spark, args.lake).enriched.read(), _catalog(spark, args)
+    bars, entries = Lake(spark, args.lake).enriched.rows_of(args.symbol), _catalog(spark, args)
     indicators = not args.no_indicators
     return lookup.price_history(bars, entries, args.symbol, args.start, args.end, indicators)
 
@@ -191,14 +216,17 @@ def queries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
-    ingest_folder: "folder lake --layout --buckets --fail-on-bad-dates --output",
-    ingest_archives: "folder lake --layout --buckets --ignore-file-times --output",
+    ingest_folder: "folder lake --layout --buckets --fail-on-bad-dates --keep-extras --output",
+    ingest_archives: "folder lake --layout --buckets --ignore-file-times --keep-extras --output",
     import_lake: "folder lake --layout --buckets",
-    watch: "folder lake checkpoint --layout --buckets --every",
+    watch: "folder lake checkpoint --layout --buckets --every --batch-bytes",
     import_manifest: "file feed records",
-    sync_ledger: "tables records --url-template --strict",
+    sync_ledger: "tables records --url-template --strict --staging",
     daily_refresh: "tables records lake --url-template --strict",
     index: "lake index --snapshots",
+    examine: "folder --symbol-column --output",
+    extras: "lake --output",
+    tidy: "lake",
     publish: "lake target",
     compact: "folder target",
     cleanup: "folder --deep --log-days --output",

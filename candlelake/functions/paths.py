@@ -7,7 +7,6 @@ from candlelake.functions.dates import parse_day_first_date
 
 # Words that mark a CSV file as holding price history rather than a single day.
 HISTORY_MARKERS = ("Upto", "Historical", "historical")
-HISTORY_GLOB = "*{" + ",".join(HISTORY_MARKERS) + "}*.csv"
 SNAPSHOT_DATE = r"Upto([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
 
 # Names that end in ".parquet" in any case.
@@ -48,6 +47,17 @@ def partition_value(path: Column | str, key: str) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
+def partition_year(path: Column | str) -> Column:
+    """The path's last ``year=`` value as a number; null unless it is one to four digits."""
+    return F.regexp_substr(partition_value(path, "year"), F.lit(r"\A[0-9]{1,4}\z")).cast("int")
+
+
+def is_data_file(path: Column | str) -> Column:
+    """Whether the file's own name ends in ``.parquet``, in any case, and does not hide it."""
+    name = file_name(path)
+    return name.rlike(r"(?i)\.parquet\z") & ~name.startswith(".")
+
+
 def partition_path(symbol: Column | str, year: Column | str) -> Column:
     """The catalog's name for one year of a symbol, whatever the lake's physical layout."""
     return F.concat(F.lit("symbol="), symbol, F.lit("/year="), year)

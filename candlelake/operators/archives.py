@@ -4,6 +4,7 @@ Python only decompresses. It hands over text in blocks of bounded size, and Spar
 parses headers and binds fields. A corrupt archive is reported in the result and never raises.
 """
 
+import hashlib
 import io
 import zipfile
 from collections.abc import Callable, Iterator
@@ -11,20 +12,20 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from candlelake.functions.paths import is_history_file, snapshot_date
+from candlelake.operators.expansion import expand
 from candlelake.operators.headers import bind_fields, describe_headers
 from candlelake.operators.joins import look_up
 from candlelake.workspace import pin
 
 BLOCK_BYTES = 256 * 1024
-BATCH_CHARACTERS = 16 * 1024 * 1024
 
 _LISTING = pa.schema(
     {"ok": pa.bool_(), "members": pa.list_(pa.string()), "members_count": pa.int32()}
 )
+_DIGEST = pa.struct({"member": pa.string(), "size": pa.int64(), "sha256": pa.string()})
+_PARTS = pa.schema({"member_no": pa.int32(), "part_no": pa.int32(), "content": pa.binary()})
 _BLOCKS = pa.schema(
     {
         "ok": pa.bool_(),
@@ -75,41 +76,49 @@ def _member_blocks(member: io.BufferedIOBase) -> Iterator[dict]:
 
 def _blocks(content: bytes) -> Iterator[dict]:
     archive = _open_if_sound(content)
-    if archive is None:
-        yield {"ok": False, "member_no": 0, "first_line_no": 0}
-        return
-    for member_no, info in enumerate(archive.infolist(), start=1):
+    yield {"ok": archive is not None, "member_no": 0, "first_line_no": 0}
+    for member_no, info in enumerate(archive.infolist() if archive else (), start=1):
         if not info.is_dir():
             with archive.open(info) as member:
                 for block in _member_blocks(member):
                     yield {"ok": True, "member_no": member_no, "member": info.filename, **block}
 
 
+def _digests(content: bytes) -> Iterator[dict]:
+    archive, members = zipfile.ZipFile(io.BytesIO(content)), []
+    for info in archive.infolist():
+        members.append({"member": info.filename})
+        if not info.is_dir():
+            with archive.open(info) as member:
+                digest = hashlib.file_digest(member, "sha256").hexdigest()
+                members[-1] |= {"size": member.tell(), "sha256": digest}
+    yield {"members": members}
+
+
+def _parts(content: bytes) -> Iterator[dict]:
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    for member_no, info in enumerate(archive.infolist(), start=1):
+        with archive.open(info) as member:
+            for part_no in range(info.file_size // BLOCK_BYTES + 1):
+                part = member.read(BLOCK_BYTES)
+                yield {"member_no": member_no, "part_no": part_no, "content": part}
+
+
 def _expand(
     archives: DataFrame, unpack: Callable[[bytes], Iterator[dict]], added: pa.Schema
 ) -> DataFrame:
     """Replace each archive's ``content`` by the rows that ``unpack`` makes of it."""
+    return expand(archives, lambda archive: unpack(archive["content"]), added, ["content"])
+
 
-    def extend(kept: pa.RecordBatch, parents: list[int], rows: list[dict]) -> pa.RecordBatch:
-        left, right = kept.take(parents), pa.RecordBatch.from_pylist(rows, added)
-        return pa.record_batch(left.columns + right.columns, left.schema.names + added.names)
+def with_member_digests(archives: DataFrame) -> DataFrame:
+    """Replace the ``content`` of sound archives by ``members`` with their sizes and digests."""
+    return _expand(archives, _digests, pa.schema({"members": pa.list_(_DIGEST)}))
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, parents, rows, characters = batch.drop_columns("content"), [], [], 0
-            for parent, content in enumerate(batch["content"]):
-                for row in unpack(content.as_py()):
-                    parents.append(parent)
-                    rows.append(row)
-                    characters += len(row.get("text", ""))
-                    if characters >= BATCH_CHARACTERS:
-                        yield extend(kept, parents, rows)
-                        parents, rows, characters = [], [], 0
-            if rows:
-                yield extend(kept, parents, rows)
 
-    schema = StructType([*archives.drop("content").schema, *from_arrow_schema(added)])
-    return archives.mapInArrow(expand, schema)
+def member_contents(archives: DataFrame) -> DataFrame:
+    """Replace the ``content`` of sound archives by that of each member, in numbered parts."""
+    return _expand(archives, _parts, _PARTS)
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -117,12 +126,14 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     return _expand(archives, _listing, _LISTING)
 
 
-def text_blocks(archives: DataFrame) -> DataFrame:
+def text_blocks(archives: DataFrame, mark_sound: bool = False) -> DataFrame:
     """Replace ``content`` by blocks of member text; an unsound archive gives one row, not ``ok``.
 
-    The blocks are spread anew, so that one huge archive is not also parsed by a single task.
+    That row is member 0, and with ``mark_sound`` every archive gets one. The blocks are spread
+    anew, so that one huge archive is not also parsed by a single task.
     """
-    return _expand(archives, _blocks, _BLOCKS).hint("rebalance")
+    blocks = _expand(archives, _blocks, _BLOCKS)
+    return blocks.where(F.expr("member_no > 0 OR NOT ok") | F.lit(mark_sound)).hint("rebalance")
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:

@@ -29,10 +29,22 @@ def yearly_statistics(bars: DataFrame) -> DataFrame:
     )
 
 
-def build_index(bars: DataFrame, exchange_map: DataFrame | None, as_of: dt.datetime) -> DataFrame:
-    """Fresh catalog entries for ``bars``, stamped with the run time ``as_of``."""
+def summed_statistics(parts: DataFrame) -> DataFrame:
+    """``yearly_statistics`` from those of parts, such as files, that may share a symbol's year."""
+    file_path = partition_path("symbol", F.year("first_date")).alias("file_path")
+    return parts.groupBy("symbol", file_path).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("record_count").alias("record_count"),
+    )
+
+
+def build_index(
+    statistics: DataFrame, exchange_map: DataFrame | None, as_of: dt.datetime
+) -> DataFrame:
+    """Fresh catalog entries from yearly ``statistics``, stamped with the run time ``as_of``."""
     return (
-        attach_exchange(yearly_statistics(bars), exchange_map)
+        attach_exchange(statistics, exchange_map)
         .withColumns({"member_name": F.expr("string(NULL)"), "last_ingested_at": F.lit(as_of)})
         .select(*SYMBOL_INDEX)
     )

@@ -87,11 +87,12 @@ def _indicators(bars: pa.RecordBatch, bar_no: np.ndarray) -> dict[str, np.ndarra
     }
 
 
-def enrich(bars: DataFrame, min_bars: int = MIN_HISTORY) -> DataFrame:
+def enrich(bars: DataFrame, min_bars: int = MIN_HISTORY, tasks: int | None = None) -> DataFrame:
     """Give unique bars their year and all 19 stored indicators, leaving out short series.
 
     Undefined values are null, never NaN or infinite. Further input columns follow at the end.
-    Spark cannot push a later filter through this step, so choose symbols before it.
+    Spark cannot push a later filter through this step, so choose symbols before it. Symbols are
+    hashed into ``tasks`` parts, by default as many as Spark sees fit.
     """
 
     def add_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,6 +108,7 @@ def enrich(bars: DataFrame, min_bars: int = MIN_HISTORY) -> DataFrame:
             yield batch.filter(np.repeat(sizes >= min_bars, sizes))
 
     schema = ddl(dict(bars.dtypes) | dict.fromkeys(INDICATORS, "double"))
-    ordered = bars.repartition("symbol").sortWithinPartitions(*BAR_KEY)
+    spread = bars.repartition(tasks, "symbol") if tasks else bars.repartition("symbol")
+    ordered = spread.sortWithinPartitions(*BAR_KEY)
     further = [name for name in bars.columns if name not in ENRICHED_BARS]
     return with_year(ordered.mapInArrow(add_indicators, schema)).select(*ENRICHED_BARS, *further)

@@ -31,7 +31,7 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     """Replace ``line`` and ``layout`` by the seven text fields, ``extras`` and ``malformed``.
 
     A line is malformed if a quote stays open or it has another number of fields than its header;
-    all its fields are then null. An empty field is null too.
+    all its fields are then null. An empty field is null too, except as the value of an extra.
     """
     line = F.col("line")
     others = [name for name in lines.columns if name not in ("line", "layout")]
@@ -39,7 +39,7 @@ def bind_fields(lines: DataFrame) -> DataFrame:
         f"nullif(get(fields, layout.at[{number}]), '') AS {name}"
         for number, name in enumerate(BAR_FIELDS)
     ]
-    extras = "transform(layout.extra, extra -> concat(extra.name, '=', get(fields, extra.at)))"
+    extras = "transform(layout.extra, extra -> struct(extra.name, get(fields, extra.at) AS value))"
     return (
         lines.withColumn("split_line", F.when(~has_open_quote(line), split_csv(line)))
         .withColumn("fields", F.expr("if(size(split_line) = layout.width, split_line, NULL)"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.labels import first_label
-from candlelake.functions.paths import file_name, partition_value
+from candlelake.functions.paths import is_data_file, partition_value, partition_year
 
 MIB = 1024 * 1024
 
@@ -35,15 +35,12 @@ def storage_usage(inventory: DataFrame) -> DataFrame:
 
 def lake_files(inventory: DataFrame) -> DataFrame:
     """The lake's visible Parquet files, with the symbol and year that their paths name."""
-    name = file_name("path")
-    year = F.regexp_substr(partition_value("path", "year"), F.lit(r"\A[0-9]{1,4}\z"))
     return (
-        inventory.where(F.col("path").startswith("parquet/"))
-        .where(name.rlike(r"(?i)\.parquet\z") & ~name.startswith("."))
+        inventory.where(F.col("path").startswith("parquet/") & is_data_file("path"))
         .select(
             "path",
             partition_value("path", "symbol").alias("symbol"),
-            year.cast("int").alias("year"),
+            partition_year("path").alias("year"),
             "length",
         )
         .where("symbol != ''")

@@ -9,9 +9,6 @@ from candlelake.functions.evaluation import evaluated_once
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
-# The most values that are fetched to become a filter on a scan.
-PUSHDOWN_VALUES = 200
-
 
 def look_up(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``details`` that are few per key.
@@ -23,17 +20,6 @@ def look_up(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     return rows.join(details.select(evaluated_once("*")), list(keys), how)
 
 
-def prefilter(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Ahead of a join, narrow a scan to the values of ``column`` in ``wanted``, if they are few.
-
-    A join reads all stored rows to find a handful. A filter lets Parquet skip the rest.
-    """
-    values = wanted.select(column).distinct().take(PUSHDOWN_VALUES + 1)
-    if len(values) > PUSHDOWN_VALUES:
-        return stored
-    return stored.where(F.col(column).isin([value for (value,) in values]))
-
-
 def fan_out_join(
     requests: DataFrame, answers: DataFrame, keys: Sequence[str], requests_per_salt: int = 64
 ) -> DataFrame:

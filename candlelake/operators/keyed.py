@@ -26,6 +26,19 @@ def keep_last(
     return rows.groupBy(*keys).agg(last, *named).select(*keys, "last.*", *aggregates)
 
 
+def keep_greatest(
+    rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column
+) -> DataFrame:
+    """Like ``keep_last`` for one numeric ``order`` column that is unique within a key.
+
+    All values then come from one row even if they are picked column by column, which makes this a
+    hash aggregation from which unused columns are pruned.
+    """
+    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    named = [column.alias(name) for name, column in aggregates.items()]
+    return rows.groupBy(*keys).agg(*values, *named)
+
+
 def upsert(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """New rows wholly replace old rows of the same key, nulls included; the others stay."""
     return old.join(new, list(keys), "left_anti").unionByName(new).select(*old.columns)

@@ -184,7 +184,7 @@ def ledger_updates(
 ) -> DataFrame:
     """The new ledger row for each feed and date that has a run; the latest run decides.
 
-    ``archive_id`` names the archive that the run fetched, if it fetched one.
+    ``run_id`` names that run, and ``archive_id`` the archive that it fetched, if any.
     """
     resolved = resolve_sources(latest_runs(dated_runs(runs)), pages, policy.url_template)
     decided = detect_changes(resolved, ledger, inventory, policy.strict)
@@ -192,7 +192,7 @@ def ledger_updates(
     return (
         with_fetch_results(fetching, archives)
         .withColumn("entry", entry_after(F.col("reason"), F.col("recorded"), F.col("fetched")))
-        .select(*LEDGER_KEY, *(f"entry.{name}" for name in LEDGER_ENTRY), "archive_id")
+        .select(*LEDGER_KEY, *(f"entry.{name}" for name in LEDGER_ENTRY), "run_id", "archive_id")
     )
 
 

@@ -44,17 +44,44 @@ def audit_bars(stored: DataFrame, jump_factor: float = 2.0) -> DataFrame:
     return union_all(*(rows.select("row_id", "fault", *BAR_KEY) for rows in faults))
 
 
-def missing_trading_days(bars: DataFrame) -> DataFrame:
-    """The gaps between consecutive bars of a symbol in which some other symbol traded.
+def _trading_days(bars: DataFrame) -> DataFrame:
+    """Each ``date`` on which anything traded, with its ``day_no``.
 
-    Trading days are numbered once, so the length of a gap is a difference of two numbers. The
-    calendar has one row per date whatever the size of the market, which makes it safe to sort in
-    one task and to broadcast.
+    There is one row per date whatever the size of the market, which makes it safe to sort them in
+    one task and to broadcast them.
     """
     day_no = F.row_number().over(Window.orderBy("date")).cast("bigint")
-    calendar = bars.select("date").distinct().withColumn("day_no", day_no)
+    return F.broadcast(bars.select("date").distinct().withColumn("day_no", day_no))
+
+
+def aligned_panel(bars: DataFrame) -> DataFrame:
+    """A row per symbol and trading day from its first bar through its last.
+
+    A day without a bar has the last close as all four prices and no volume. ``source_date`` is the
+    date of the bar used, and ``stale_days`` counts the trading days since.
+    """
+    days = _trading_days(bars)
+    lasts = F.coalesce(F.lead("day_no").over(by_date()) - F.col("day_no"), F.lit(1)).cast("int")
+    carried = (
+        bars.join(days, "date")
+        .withColumn("lasts", lasts)
+        .selectExpr("*", "explode(sequence(0, lasts - 1)) AS stale_days")
+        .selectExpr(
+            "symbol",
+            "day_no + stale_days AS day_no",
+            *(f"if(stale_days = 0, {name}, close) AS {name}" for name in BAR_VALUES[:4]),
+            "if(stale_days = 0, volume, 0) AS volume",
+            "date AS source_date",
+            "stale_days",
+        )
+    )
+    return carried.join(days, "day_no").select(*BAR_KEY, *BAR_VALUES, "source_date", "stale_days")
+
+
+def missing_trading_days(bars: DataFrame) -> DataFrame:
+    """The gaps between consecutive bars of a symbol in which some other symbol traded."""
     return (
-        bars.join(F.broadcast(calendar), "date")
+        bars.join(_trading_days(bars), "date")
         .select(
             "symbol",
             F.lag("date").over(by_date()).alias("date_before"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.windows import PER_SYMBOL, by_date, whole_series
-from candlelake.operators.keyed import keep_last
+from candlelake.operators.keyed import keep_greatest, keep_last
 from candlelake.schemas import BAR_KEY, BAR_VALUES
 
 # Series with fewer bars get no indicators and are held back from the lake.
@@ -25,13 +25,8 @@ def with_year(bars: DataFrame) -> DataFrame:
 
 
 def latest_writes(stored: DataFrame) -> DataFrame:
-    """The row with the highest ``row_id`` per symbol and date.
-
-    Row ids are unique, so all values come from one row. Picking them column by column keeps this
-    a hash aggregation from which unused columns are pruned.
-    """
-    values = [F.expr(f"max_by({name}, row_id) AS {name}") for name in BAR_VALUES]
-    return stored.groupBy(*BAR_KEY).agg(*values, F.max("row_id").alias("row_id"))
+    """The row with the highest ``row_id`` per symbol and date."""
+    return keep_greatest(stored.select(*BAR_KEY, *BAR_VALUES, "row_id"), BAR_KEY, "row_id")
 
 
 def current_bars(stored: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from candlelake.functions import paths
 from candlelake.functions.labels import differing_fields, first_label
 from candlelake.operators.cleaning import accepted, parse_records
 from candlelake.operators.joins import look_up
-from candlelake.operators.keyed import keep_last
+from candlelake.operators.keyed import keep_greatest, keep_last
 from candlelake.operators.ranking import with_position
 from candlelake.operators.series import filter_min_history
 from candlelake.schemas import BAR_KEY, BAR_VALUES, ORIGIN
@@ -48,33 +48,77 @@ def newest_bars(versions: DataFrame) -> DataFrame:
     return keep_last(versions, BAR_KEY, order, versions=F.count("*"))
 
 
-def reconcile(old: DataFrame, new: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Merge two sets of unique bars, and say in ``outcome`` what became of each.
+def ranked_files(files: DataFrame) -> DataFrame:
+    """The history files with their ``position``, from the oldest snapshot to the newest."""
+    origins = history_files(files).select("file_id", "snapshot_date", "path")
+    return with_position(origins, [], VERSION_ORDER[:-1]).drop("group_size")
 
-    A new bar replaces the whole old bar unless it is older by the ``order`` columns. The outcome
-    is ``inserted``, ``updated``, ``unchanged`` (replaced by equal values) or ``kept``.
+
+def winning_bars(records: DataFrame, ranked: DataFrame) -> DataFrame:
+    """One bar per symbol and date from raw records, with its file, line and number of ``versions``.
+
+    The files are ranked beforehand, so a record's precedence is one number and no path is shuffled.
     """
-    payload = F.struct(*[name for name in old.columns if name not in BAR_KEY])
-    pairs = old.select(*BAR_KEY, payload.alias("old")).join(
-        new.select(*BAR_KEY, payload.alias("new")), list(BAR_KEY), "full"
+    lines = records.agg(F.max("line_no") - F.min("line_no") + 1).scalar()
+    positions = ranked.select("file_id", "position")
+    versions = look_up(accepted(parse_records(records)), positions, "file_id")
+    ordered = versions.withColumn("precedence", F.col("position") * lines + F.col("line_no"))
+    return keep_greatest(ordered, BAR_KEY, "precedence", versions=F.count("*")).drop("precedence")
+
+
+def changes(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``new`` bars that tell something about a table of ``old`` ones, both unique.
+
+    Their ``outcome`` is ``inserted``, ``updated``, or ``unchanged`` if only the origin differs. A
+    bar that is older by the ``order`` columns, or the very same as the old one, is left out.
+    """
+    payload = [name for name in old.columns if name not in BAR_KEY]
+
+    def compared(operator: str, names: Sequence[str]) -> str:
+        old_names = ", ".join(f"old.{name}" for name in names)
+        return f"struct({', '.join(names)}) {operator} struct({old_names})"
+
+    outcomes = {
+        "inserted": "old IS NULL",
+        "none": f"{compared('<', order)} OR {compared('=', payload)}",
+        "unchanged": compared("=", [name for name in payload if name not in ORIGIN]),
+        "updated": "true",
+    }
+    return (
+        new.join(old.select(*BAR_KEY, F.struct(*payload).alias("old")), list(BAR_KEY), "left")
+        .select(*old.columns, first_label(outcomes).alias("outcome"))
+        .where("outcome != 'none'")
     )
 
-    def fields(side: str, names: Sequence[str]) -> str:
-        return f"struct({', '.join(f'{side}.{name}' for name in names)})"
 
-    outdated = f"{fields('new', order)} < {fields('old', order)}" if order else "false"
-    outcome = first_label(
-        {
-            "inserted": "old IS NULL",
-            "kept": f"new IS NULL OR {outdated}",
-            "unchanged": f"{fields('new', BAR_VALUES)} = {fields('old', BAR_VALUES)}",
-            "updated": "true",
-        }
+def withdrawn_bars(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The winning bars that later snapshots leave out between two dates that they do mention.
+
+    A symbol's dates are numbered once. A file's omissions are then the numbers that it skips, so
+    nothing is made for the many files that merely start later or end earlier.
+    """
+    ranked = ranked_files(files)
+    mentions = pin(parse_records(records).select(*BAR_KEY, "file_id").dropna().distinct())
+    day_no = F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
+    days = mentions.select(*BAR_KEY).distinct().withColumn("day_no", day_no)
+    previous = F.lag("day_no").over(Window.partitionBy("symbol", "file_id").orderBy("day_no"))
+    omissions = (
+        look_up(mentions, days, *BAR_KEY)
+        .withColumn("previous", previous)
+        .where("day_no > previous + 1")
+        .join(ranked.selectExpr("file_id", "struct(position, file_id) AS omitter"), "file_id")
+        .selectExpr("symbol", "omitter", "explode(sequence(previous + 1, day_no - 1)) AS day_no")
     )
+    winners = winning_bars(records, ranked).join(days, list(BAR_KEY))
     return (
-        pairs.withColumn("outcome", outcome)
-        .withColumn("winner", F.expr("if(outcome = 'kept', old, new)"))
-        .select(*BAR_KEY, "winner.*", "outcome")
+        look_up(omissions, winners, "symbol", "day_no")
+        .where("omitter.position > position")
+        .groupBy(*BAR_KEY, "file_id", "line_no", "close", "volume")
+        .agg(
+            F.expr("count(*) AS omissions"),
+            F.expr("min_by(omitter.file_id, omitter.position) AS first_omitted_by"),
+            F.expr("max_by(omitter.file_id, omitter.position) AS last_omitted_by"),
+        )
     )
 
 

@@ -10,11 +10,12 @@ from candlelake.operators.ledger import DownloadPolicy, ledger_updates, with_dat
 from candlelake.operators.manifests import export_manifests, import_manifests
 from candlelake.plans.ingest import load_archives
 from candlelake.plans.lake import Lake
+from candlelake.plans.staging import StagingArea
 from candlelake.schemas import DOWNLOAD_LEDGER, LEDGER_KEY
 from candlelake.sources.documents import read_manifest_file, write_manifests
 from candlelake.sources.inputs import read_inputs
 from candlelake.sources.table import ParquetTable
-from candlelake.workspace import spilled
+from candlelake.workspace import SharedPath, spilled
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +52,12 @@ class DownloadRecords:
         )
 
     def save(self, entries: DataFrame) -> None:
-        """Upsert ledger rows, nulls included, and bring the manifests into line."""
+        """Upsert ledger rows, nulls included, and save their feeds' manifests; at first, all."""
         self.ledger.upsert(entries)
-        write_manifests(export_manifests(self.ledger.read()), self.manifests)
+        ledger = self.ledger.read()
+        if SharedPath(self.spark, self.manifests).exists():
+            ledger = ledger.join(entries.select("feed").distinct(), "feed", "left_semi")
+        write_manifests(export_manifests(ledger), self.manifests)
 
     def waiting_archives(self) -> DataFrame:
         """The ids of archives that were fetched and unpacked but are not yet in the lake."""
@@ -62,11 +66,15 @@ class DownloadRecords:
 
 
 def sync_ledger(
-    downloads: Downloads, records: DownloadRecords, policy: DownloadPolicy = DownloadPolicy()
+    downloads: Downloads,
+    records: DownloadRecords,
+    policy: DownloadPolicy = DownloadPolicy(),
+    staging: StagingArea | None = None,
 ) -> None:
     """Apply the latest run of each feed and date to the ledger, and save the manifests.
 
-    Failed fetches and unreadable archives become ledger rows like any other outcome.
+    Failed fetches and unreadable archives become ledger rows like any other outcome. Sound
+    archives are first unpacked into the ``staging`` area, if there is one.
     """
     runs, pages, inventory, archives = downloads
     if rejected := with_date_keys(runs).where("date_str IS NULL").count():
@@ -75,7 +83,10 @@ def sync_ledger(
     ledger = records.ledger.read_or_empty()
     updates = ledger_updates(runs, ledger, pages, inventory, archives, policy)
     with spilled(records.spark, updates) as saved:
-        records.fetched.append(saved.where("status = 'downloaded'"))
+        downloaded = saved.where("status = 'downloaded'")
+        records.fetched.append(downloaded)
+        if staging:
+            staging.unpack(downloaded, archives)
         records.save(saved)
 
 

@@ -4,20 +4,28 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlelake.functions.paths import PARQUET_GLOB
-from candlelake.operators.catalog import build_index, index_summary
+from candlelake.operators.catalog import build_index, index_summary, summed_statistics
 from candlelake.operators.exchanges import symbol_exchange_map
 from candlelake.plans.lake import bar_table
-from candlelake.schemas import INDEX_KEY, PLAIN_BARS, SYMBOL_INDEX
-from candlelake.sources.snapshots import parsed_snapshots, scan_lines
+from candlelake.schemas import INDEX_KEY, PLAIN_BARS, SYMBOL_INDEX, Columns
+from candlelake.sources.lake_files import examine_lake
+from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
 from candlelake.sources.table import ParquetTable
-from candlelake.workspace import SharedPath, pin
+from candlelake.workspace import SharedPath, pin, spilled
 
 log = logging.getLogger(__name__)
 
-# How many of the largest exchanges are logged. The returned summary has them all.
-LOGGED_EXCHANGES = 20
+SUMMARY: Columns = {
+    "position": "int",
+    "exchange": "string",
+    "entries": "bigint",
+    "symbols": "bigint",
+    "first_date": "date",
+    "last_date": "date",
+}
 
 
 def index_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -25,13 +33,24 @@ def index_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, SYMBOL_INDEX, INDEX_KEY)
 
 
+def summary_table(index: ParquetTable) -> ParquetTable:
+    """The catalog's coverage after the last indexing: in total at position 0, and per exchange."""
+    return ParquetTable(index.spark, f"{index.path}/_reports/summary", SUMMARY, ("position",), ())
+
+
+def skipped_files_table(index: ParquetTable) -> ParquetTable:
+    """The files that the last indexing skipped, wholly or in part, with the reason as status."""
+    columns = {"path": "string", "status": "string"}
+    return ParquetTable(index.spark, f"{index.path}/_reports/skipped", columns, ("path",), ())
+
+
 def readable_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bars under ``folder``, in any layout, each with the ``file`` that holds it.
 
-    Hidden, empty and unreadable files are skipped, so that one damaged file cannot keep the rest
-    of the lake out of the catalog.
+    Hidden, empty and unreadable files are skipped, so that one damaged file cannot hide the rest
+    of the lake. ``examine_lake`` names such files.
     """
-    table = bar_table(spark, folder, PLAIN_BARS)
+    table = bar_table(spark, folder, PLAIN_BARS, "year")
     bars = table.scan(pathGlobFilter=PARQUET_GLOB, ignoreCorruptFiles="true")
     return bars.selectExpr(*table.columns, "_metadata.file_path AS file").dropna(subset="symbol")
 
@@ -41,9 +60,12 @@ def folder_exchange_map(spark: SparkSession, folder: str) -> DataFrame | None:
     if not SharedPath(spark, folder).exists():
         log.warning("There is no folder %s, so all exchanges will be unknown.", folder)
         return None
-    with parsed_snapshots(spark, scan_lines(spark.read, folder), folder) as (files, records):
-        tickers = records.selectExpr("path AS file_id", "symbol AS ticker")
-        return pin(symbol_exchange_map(tickers, files.selectExpr("path AS file_id", "path")))
+    with (
+        spilled(spark, list_snapshots(spark, folder)) as files,
+        parsed_snapshots(files, folder) as (_, splits, records),
+    ):
+        tickers = records.selectExpr("split AS file_id", "symbol AS ticker")
+        return pin(symbol_exchange_map(tickers, splits.selectExpr("split AS file_id", "path")))
 
 
 def refresh_index(
@@ -51,12 +73,22 @@ def refresh_index(
 ) -> DataFrame:
     """Upsert an entry per symbol and year of the bars under ``folder``, and summarise the index.
 
-    Entries whose bars have vanished stay. Without a map, every exchange is ``UNKNOWN``.
+    Entries whose bars have vanished stay. Without a map, every exchange is ``UNKNOWN``. The summary
+    and the list of skipped files are stored beside the catalog.
     """
-    index.upsert(build_index(readable_bars(index.spark, folder), exchange_map, as_of))
-    summary = index_summary(index.read()).orderBy("position")
-    for row in summary.take(LOGGED_EXCHANGES + 1):
+    skipped, summary = skipped_files_table(index), summary_table(index)
+    with spilled(index.spark, examine_lake(index.spark, folder, symbol_column=True)) as findings:
+        status = F.expr("if(status = 'indexed' AND first_date IS NULL, 'no_date', status)")
+        findings = findings.withColumn("status", status)
+        statistics = summed_statistics(findings.where("status = 'indexed'"))
+        index.upsert(build_index(statistics, exchange_map, as_of))
+        skipped.write(findings.where("status != 'indexed'").select(*skipped.columns).distinct())
+    if count := skipped.read().count():
+        log.warning("Skipped %d files, which %s lists.", count, skipped.path)
+    summary.write(index_summary(index.read()))
+    # One row per exchange label.
+    for row in sorted(summary.read().collect()):
         scope = f"Exchange {row.exchange!r}" if row.position else "The catalog"
         figures = (row.symbols, row.entries, row.first_date, row.last_date)
         log.info("%s has %d symbols in %d entries, from %s to %s.", scope, *figures)
-    return summary
+    return summary.read().orderBy("position")

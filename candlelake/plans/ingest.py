@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.labels import first_label
 from candlelake.operators.archives import member_headers, member_records, text_blocks
 from candlelake.operators.cleaning import accepted, parse_records
-from candlelake.operators.keyed import union_all
+from candlelake.operators.keyed import keep_greatest, union_all
 from candlelake.operators.snapshots import file_status, newest_bars
-from candlelake.plans.lake import Lake
-from candlelake.schemas import BAR_FIELDS, ORIGIN, Columns
+from candlelake.plans.lake import Lake, latest_versions, merging
+from candlelake.schemas import BAR_FIELDS, BAR_KEY, ORIGIN, Columns, ddl
 from candlelake.sources.archives import read_archives
-from candlelake.sources.snapshots import Snapshots, parsed_snapshots, scan_lines
+from candlelake.sources.snapshots import Snapshots, list_snapshots, parsed_snapshots
 from candlelake.sources.table import ParquetTable
 from candlelake.workspace import spilled
 
@@ -23,10 +24,10 @@ FILE_REPORT: Columns = {
     "rows_out": "bigint",
     "bad_dates": "bigint",
     "ok": "boolean",
+    "file_id": "bigint",
 }
 
-ARCHIVE_PROBLEMS: Columns = {
-    "path": "string",
+ARCHIVE_PROBLEM: Columns = {
     "member_no": "int",
     "member": "string",
     "missing": "array<string>",
@@ -44,49 +45,82 @@ def file_report(lake: Lake) -> ParquetTable:
     return ParquetTable(lake.spark, path, FILE_REPORT, ("path",), ("exchange",))
 
 
-def archive_problems(lake: Lake) -> ParquetTable:
+def _archive_report(lake: Lake) -> ParquetTable:
+    """Every archive with its problems, also if it has none, so that a repair clears them."""
+    columns = {"path": "string", "problems": f"array<struct<{ddl(ARCHIVE_PROBLEM)}>>"}
+    return ParquetTable(lake.spark, f"{lake.path}/archive_report", columns, ("path",))
+
+
+def archive_problems(lake: Lake) -> DataFrame:
     """The archives that could not be read, and the members whose header lacks a column."""
-    path = f"{lake.path}/archive_problems"
-    return ParquetTable(lake.spark, path, ARCHIVE_PROBLEMS, ("path", "member_no"), ("problem",))
+    return _archive_report(lake).read().select("path", F.inline("problems"))
+
+
+def _merge(bars: DataFrame, lake: Lake) -> None:
+    """Merge the winners of whole files into the lake, and their ``extras`` if they have any."""
+    if "extras" not in bars.columns:
+        lake.merge(bars, whole_files=True)
+        return
+    with spilled(lake.spark, bars) as saved, merging(lake.extras, saved, whole_files=True):
+        lake.merge(saved, whole_files=True)
 
 
 def load_snapshots(snapshots: Snapshots, lake: Lake) -> None:
     """Merge the valid records of parsed snapshot files into the lake and report on each file."""
-    lake.merge(newest_bars(accepted(snapshots.records)), whole_files=True)
-    report = file_status(snapshots.files, snapshots.records, lake.plain.read(), key="path")
+    valid = accepted(snapshots.records)
+    _merge(snapshots.with_origin(keep_greatest(valid, BAR_KEY, "precedence")), lake)
+    stored = latest_versions(lake.plain, lambda table: table.buckets_of(valid))
+    report = file_status(snapshots.files, snapshots.with_origin(snapshots.records), stored, "path")
     file_report(lake).upsert(report.withColumn("ok", F.expr("ok AND usable")))
 
 
-def ingest_folder(folder: str, lake: Lake, fail_on_bad_dates: bool = False) -> DataFrame:
+def ingest_folder(
+    folder: str,
+    lake: Lake,
+    fail_on_bad_dates: bool = False,
+    keep_extras: bool = False,
+    names: DataFrame | None = None,
+) -> DataFrame:
     """Load every history CSV file under ``folder`` into the lake and return the file report.
 
     Bad records and bad files are counted and passed over. The job fails only if there is no
-    history file or none with a valid bar, or, on request, if any date cannot be read.
+    history file or none with a valid bar, or, on request, if any date cannot be read. Restored
+    files are ordered and reported by their recorded ``names``; see ``list_snapshots``.
     """
-    lines = scan_lines(lake.spark.read, folder)
-    if lines.isEmpty():
-        raise LoadFailed(f"There is no history file under {folder}.")
-    with parsed_snapshots(lake.spark, lines, folder) as snapshots:
-        if accepted(snapshots.records).isEmpty():
-            raise LoadFailed(f"No history file under {folder} holds a valid bar.")
-        if fail_on_bad_dates and (bad := snapshots.records.where("bad_date").first()):
-            raise LoadFailed(f"Line {bad.line_no} of {bad.path} has an unreadable date.")
-        load_snapshots(snapshots, lake)
+    with spilled(lake.spark, list_snapshots(lake.spark, folder, names)) as files:
+        if files.isEmpty():
+            raise LoadFailed(f"There is no history file under {folder}.")
+        with parsed_snapshots(files, folder, keep_extras) as snapshots:
+            if accepted(snapshots.records).isEmpty():
+                raise LoadFailed(f"No history file under {folder} holds a valid bar.")
+            undated = snapshots.with_origin(snapshots.records.where("bad_date"))
+            if fail_on_bad_dates and (bad := undated.first()):
+                raise LoadFailed(f"Line {bad.line_no} of {bad.path} has an unreadable date.")
+            load_snapshots(snapshots, lake)
     return file_report(lake).read()
 
 
-def load_archives(archives: DataFrame, lake: Lake) -> None:
+def load_archives(archives: DataFrame, lake: Lake, keep_extras: bool = False) -> None:
     """Merge the history members of a table of archives into the lake and record the problems."""
     origins = archives.selectExpr("archive_id", "path", "landed_at AS archive_landed_at", "content")
-    with spilled(lake.spark, text_blocks(origins)) as blocks:
-        records = member_records(blocks).select(*ORIGIN, *BAR_FIELDS)
-        lake.merge(newest_bars(accepted(parse_records(records))), whole_files=True)
-        problems = union_all(blocks.where("NOT ok"), member_headers(blocks).where("NOT usable"))
-        problem = F.expr("if(ok, 'missing_columns', 'unreadable_archive')")
-        archive_problems(lake).upsert(problems.withColumn("problem", problem))
-
-
-def ingest_archives(folder: str, lake: Lake, use_file_times: bool = True) -> DataFrame:
+    with spilled(lake.spark, text_blocks(origins, mark_sound=True)) as blocks:
+        records = member_records(blocks).select(*ORIGIN, *BAR_FIELDS, *["extras"] * keep_extras)
+        _merge(newest_bars(accepted(parse_records(records))), lake)
+        unusable = member_headers(blocks).where("NOT usable")
+        findings = union_all(blocks.where("member_no = 0"), unusable)
+        problem = first_label({"unreadable_archive": "NOT ok", "missing_columns": "NOT usable"})
+        problems = F.collect_set(F.when(F.isnotnull("problem"), F.struct(*ARCHIVE_PROBLEM)))
+        per_archive = findings.withColumn("problem", problem).groupBy("path")
+        _archive_report(lake).upsert(per_archive.agg(problems.alias("problems")))
+
+
+def ingest_archives(
+    folder: str,
+    lake: Lake,
+    use_file_times: bool = True,
+    keep_extras: bool = False,
+    names: DataFrame | None = None,
+) -> DataFrame:
     """Load every ZIP archive under ``folder`` into the lake and return the problem report."""
-    load_archives(read_archives(lake.spark, folder, use_file_times), lake)
-    return archive_problems(lake).read()
+    load_archives(read_archives(lake.spark, folder, use_file_times, names), lake, keep_extras)
+    return archive_problems(lake)

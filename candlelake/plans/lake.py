@@ -1,19 +1,20 @@
 """The lake: plain bars as the record of truth, and enriched bars derived from them."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators.enrichment import enrich
-from candlelake.operators.joins import prefilter
+from candlelake.operators.keyed import keep_last, upsert
 from candlelake.operators.series import MIN_HISTORY, with_year
-from candlelake.operators.snapshots import reconcile
+from candlelake.operators.snapshots import changes
 from candlelake.schemas import BAR_KEY, BARS, ENRICHED_BARS, FILE_ORIGIN, ORIGIN, Columns
 from candlelake.sources.table import BUCKET, DEFAULT_BUCKETS, ParquetTable
-from candlelake.workspace import SharedPath, spilled
+from candlelake.workspace import SharedPath, spilled, temporary_pins
 
 LAYOUTS = {
     # Few large files. Sorting by symbol lets a reader skip most of each.
@@ -23,7 +24,13 @@ LAYOUTS = {
     # One small file per symbol and year, for readers that open a symbol's folder directly.
     "symbol_year": ("symbol", "year"),
 }
-DEFAULT_LAYOUT = "year"
+DEFAULT_LAYOUT = "year_bucket"
+
+EXTRAS: Columns = {
+    "symbol": "string",
+    "date": "date",
+    "extras": "array<struct<name: string, value: string>>",
+}
 
 
 def bar_table(
@@ -37,42 +44,92 @@ def bar_table(
     return ParquetTable(spark, path, columns | {"year": "int"}, BAR_KEY, LAYOUTS[layout], buckets)
 
 
-def with_origin(bars: DataFrame) -> DataFrame:
-    """Shape unique bars for a plain table. Unknown parts of the origin are null, so oldest."""
-    origin = [
-        name if name in bars.columns else f"cast(NULL AS {kind}) AS {name}"
-        for name, kind in ORIGIN.items()
-    ]
-    return with_year(bars).selectExpr(*BARS, *origin)
+def with_origin(bars: DataFrame, columns: Columns = BARS | ORIGIN) -> DataFrame:
+    """Shape unique bars for a table with origins. Unknown parts of these are null, so oldest."""
+    unknown = {name: F.lit(None).cast(ORIGIN[name]) for name in ORIGIN if name not in bars.columns}
+    return with_year(bars).withColumns(unknown).select(*columns)
 
 
-@contextmanager
-def merging(table: ParquetTable, bars: DataFrame, whole_files: bool = False) -> Iterator[DataFrame]:
-    """Merge unique bars into a plain table, where the newer origin wins.
+def _confirmations(table: ParquetTable) -> ParquetTable:
+    """A log of the newer origins that repeated a stored bar's values.
+
+    A cumulative snapshot confirms nearly every bar. Logging that spares rewriting them all, and an
+    older snapshot that lands late still loses to it.
+    """
+    columns = {name: table.columns[name] for name in (*BAR_KEY, "year", *ORIGIN)}
+    return replace(table, path=f"{table.path}/_confirmed", columns=columns)
+
+
+def latest_versions(
+    table: ParquetTable, part: Callable[[ParquetTable], DataFrame] = ParquetTable.read
+) -> DataFrame:
+    """A table, or some ``part`` of it, with the origin that last delivered each bar's values."""
+    stored, log = part(table), _confirmations(table)
+    if not log.exists():
+        return stored
+    confirmed = part(log).groupBy(*BAR_KEY).agg(F.max(F.struct(*ORIGIN)).alias("confirmed"))
+    latest = F.greatest(F.struct(*ORIGIN), "confirmed").alias("latest")
+    joined = stored.join(confirmed, list(BAR_KEY), "left").select("*", latest)
+    return joined.select(*(f"latest.{name}" if name in ORIGIN else name for name in stored.columns))
+
 
-    Yields every row of the rewritten partitions with its ``outcome``. Other partitions are
-    neither read nor written. Set ``whole_files`` if the bars come from files that were read in
-    full: a file then supersedes an earlier reading of itself, wherever its lines have moved.
+def shorten_log(table: ParquetTable) -> None:
+    """Reduce a table's log of confirmations to the latest one per bar."""
+    if (log := _confirmations(table)).exists():
+        log.recover()
+        with log.rewriting(keep_last(log.read(), BAR_KEY, [*ORIGIN])):
+            pass
+
+
+@contextmanager
+def merging(
+    table: ParquetTable,
+    bars: DataFrame,
+    whole_files: bool = False,
+    repair: Callable[[], None] = lambda: None,
+) -> Iterator[DataFrame]:
+    """Merge unique bars into a table with origins, where the newer origin wins.
+
+    Yields the bars that were ``inserted``, ``updated`` or confirmed as ``unchanged``, with that
+    ``outcome``. Only partitions with an inserted or updated bar are rewritten. The block brings
+    dependent tables up to date; if it is interrupted, the next merge calls ``repair`` first.
+
+    Set ``whole_files`` if the bars come from files that were read in full: a file then supersedes
+    an earlier reading of itself, wherever its lines have moved.
     """
-    order = FILE_ORIGIN if whole_files else ORIGIN
+    bars, log = with_origin(bars, table.columns), _confirmations(table)
     if not table.exists():
-        table.write(with_origin(bars))
-        yield table.read().withColumn("outcome", F.lit("inserted"))
-        return
-    table.recover()
-    with (
-        spilled(table.spark, with_origin(bars)) as new,
-        table.rewriting(reconcile(table.partitions_of(new), new, tuple(order))) as merged,
-    ):
-        yield merged
+        table.write(bars.limit(0))
+    table.recover(repair)
+    log.recover()
+    with temporary_pins(table.spark) as hold:
+        new = hold(bars)
+        old = latest_versions(table, lambda stored: stored.partitions_of(new))
+        news = hold(changes(old, new, [*(FILE_ORIGIN if whole_files else ORIGIN)]))
+        is_same = F.col("outcome") == "unchanged"
+        any_same, any_changed = news.agg(F.bool_or(is_same), F.bool_or(~is_same)).first()
+        if any_same:
+            log.append(news.where(is_same))
+        if not any_changed:
+            yield news
+            return
+        changed = news.where(~is_same).drop("outcome")
+        with table.rewriting(upsert(table.partitions_of(changed), changed, BAR_KEY)):
+            yield news
+
+
+def write_enriched(table: ParquetTable, bars: DataFrame) -> None:
+    """Write unique bars with their indicators. The tasks that make the wide rows write them."""
+    table.write(enrich(bars, tasks=table.tasks), shuffle=False)
 
 
 class Lake:
-    """A folder with two tables.
+    """A folder with two tables, and an optional third.
 
     ``plain`` holds the newest version of every bar with its origin, short series included.
     ``enriched`` holds the series of at least 20 bars with their indicators, and can always be
-    rebuilt from ``plain``. The first load fixes the layout and its number of buckets.
+    rebuilt from ``plain``. ``extras`` holds the further CSV columns of loads that keep them. The
+    first load fixes the layout and its number of buckets.
     """
 
     def __init__(
@@ -93,6 +150,7 @@ class Lake:
         self._loaded = root / f"_LAYOUT.{layout}.{buckets}"
         self.plain = bar_table(spark, f"{path}/plain", BARS | ORIGIN, layout, buckets)
         self.enriched = bar_table(spark, f"{path}/enriched", ENRICHED_BARS, layout, buckets)
+        self.extras = bar_table(spark, f"{path}/extras", EXTRAS | ORIGIN, layout, buckets)
 
     def merge(self, bars: DataFrame, whole_files: bool = False) -> None:
         """Merge unique bars and bring every affected indicator up to date.
@@ -105,45 +163,62 @@ class Lake:
             self.rebuild()
             self._loaded.touch()
             return
-        self.plain.recover(repair=self.rebuild)
-        with (
-            merging(self.plain, bars, whole_files) as merged,
-            spilled(self.spark, self._stale_years(merged)) as stale,
-        ):
-            self._refresh(stale)
+        with merging(self.plain, bars, whole_files, repair=self.rebuild) as news:
+            changed = news.where("outcome != 'unchanged'")
+            if not changed.isEmpty():
+                series = self.plain.buckets_of(changed)
+                with spilled(self.spark, self._stale_years(changed, series)) as stale:
+                    self._refresh(stale, series)
 
     def rebuild(self) -> None:
-        """Compute all indicators anew. The wide rows are written by the tasks that made them."""
-        self.enriched.write(enrich(self.plain.read().select(*BARS)), shuffle=False)
+        """Compute all indicators anew."""
+        write_enriched(self.enriched, self.plain.read().select(*BARS))
+
+    def tidy(self) -> None:
+        """Shorten the logs that grow with every cumulative snapshot. No bar changes."""
+        shorten_log(self.plain)
+        shorten_log(self.extras)
+
+    def extra_columns(self) -> DataFrame:
+        """One row per enriched bar and further column of the record that it came from."""
+        version = [*BAR_KEY, F.struct(*ORIGIN).alias("origin")]
+        record = ("archive_id", "member_no", "line_no")
+        fields = (
+            latest_versions(self.extras)
+            .select(*version, *record, F.posexplode("extras").alias("at", "extra"))
+            .join(latest_versions(self.plain).select(*version), [*BAR_KEY, "origin"], "left_semi")
+            .join(self.enriched.read().select("symbol").distinct(), "symbol", "left_semi")
+        )
+        extra = ("at + 1 AS position", "extra.name AS name", "nullif(extra.value, '') AS value")
+        return fields.selectExpr(*BAR_KEY, *extra, *record)
 
-    def _stale_years(self, merged: DataFrame) -> DataFrame:
+    @staticmethod
+    def _stale_years(changed: DataFrame, series: DataFrame) -> DataFrame:
         """Per symbol, the ``years`` whose enriched bars a merge has made wrong or missing.
 
         Indicators only look back, so years before a symbol's first real change stay as they are,
         unless the series has only now become long enough to be published.
         """
-        changed = merged.where("outcome IN ('inserted', 'updated')")
-        changes = changed.groupBy("symbol").agg(
+        firsts = changed.groupBy("symbol").agg(
             F.expr("min(year) AS since"), F.expr("count_if(outcome = 'inserted') AS added")
         )
         is_stale = f"year >= since OR bars - added < {MIN_HISTORY}"
         return (
-            prefilter(self.plain.read(), changed, "symbol")
-            .groupBy("symbol", "year")
+            series.groupBy("symbol", "year")
             .count()
-            .join(changes, "symbol")
+            .join(firsts, "symbol")
             .groupBy("symbol", "since", "added")
             .agg(F.sum("count").alias("bars"), F.collect_list("year").alias("years"))
             .where(F.col("bars") >= MIN_HISTORY)
             .selectExpr("symbol", f"filter(years, year -> {is_stale}) AS years")
         )
 
-    def _refresh(self, stale: DataFrame) -> None:
+    def _refresh(self, stale: DataFrame, series: DataFrame) -> None:
         """Rewrite the enriched partitions that hold stale years, carrying other rows over."""
-        series = prefilter(self.plain.read(), stale, "symbol").join(stale, "symbol")
-        marked = series.selectExpr(*BARS, "array_contains(years, year) AS is_stale")
+        is_stale = "array_contains(years, year) AS is_stale"
+        marked = series.join(stale, "symbol").selectExpr(*BARS, is_stale)
         fresh = enrich(marked).where("is_stale").drop("is_stale")
         symbol_years = stale.selectExpr("symbol", "explode(years) AS year")
         touched = self.enriched.partitions_of(symbol_years)
         carried = touched.join(symbol_years, ["symbol", "year"], "left_anti")
-        self.enriched.write(fresh.unionByName(carried), shuffle=False)
+        self.enriched.write(fresh.unionByName(carried))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.paths import PARQUET_GLOB
-from candlelake.operators.series import latest_writes, with_year
+from candlelake.operators.keyed import keep_last
+from candlelake.operators.series import with_year
 from candlelake.plans.lake import bar_table
-from candlelake.schemas import STORED_BARS
+from candlelake.schemas import BAR_KEY, PLAIN_BARS, STORED_BARS, Columns
 from candlelake.sources.table import ParquetTable
 from candlelake.workspace import SharedPath
 
@@ -37,18 +38,28 @@ def describe_folders(table: ParquetTable) -> DataFrame:
     )
 
 
+def _stored_columns(spark: SparkSession, folder: str) -> Columns:
+    """The declared columns of a bar, and whatever others the files under ``folder`` have."""
+    if bar_table(spark, folder, PLAIN_BARS, "year").read(pathGlobFilter=PARQUET_GLOB).isEmpty():
+        return STORED_BARS
+    found = dict(spark.read.parquet(folder, pathGlobFilter=PARQUET_GLOB).dtypes)
+    declared = STORED_BARS if "row_id" in found else PLAIN_BARS
+    return declared | {name: kind for name, kind in found.items() if name not in declared}
+
+
 def compact(spark: SparkSession, source: str, target: str) -> ParquetTable:
-    """Rewrite stored bars as a few large files per year, without superseded repeats.
+    """Rewrite bars, with all their columns, as a few large files per year and without repeats.
 
-    Each file covers its own range of symbols, so reading one symbol needs one file a year. A
-    damaged source file stops the job, because skipping it would lose bars for good.
+    Of repeats the highest ``row_id`` stays; in files without one, the greatest row. Each file
+    covers its own range of symbols, so reading one symbol needs one file a year. A damaged source
+    file stops the job, because skipping it would lose bars for good.
     """
     if str(SharedPath(spark, source)) == str(SharedPath(spark, target)):
         raise ValueError("Compaction leaves its source intact and needs another target.")
-    stored = bar_table(spark, source, STORED_BARS).read(pathGlobFilter=PARQUET_GLOB)
-    row_id = F.coalesce("row_id", F.raise_error("A stored row has no row_id."))
-    checked = stored.withColumns({"symbol": F.expr(_SYMBOL), "row_id": row_id})
-    bars = with_year(latest_writes(checked))
-    compacted = bar_table(spark, target, STORED_BARS)
+    columns = _stored_columns(spark, source)
+    stored = bar_table(spark, source, columns, "year").read(pathGlobFilter=PARQUET_GLOB)
+    order = ["row_id"] if "row_id" in columns else []
+    bars = with_year(keep_last(stored.withColumn("symbol", F.expr(_SYMBOL)), BAR_KEY, order))
+    compacted = bar_table(spark, target, columns, "year")
     compacted.write(bars.repartitionByRange("year", "symbol"), shuffle=False)
     return compacted

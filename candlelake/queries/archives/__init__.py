@@ -35,7 +35,8 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 def scan_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all usable members as text fields, bound by name whatever their order."""
     records = archives.member_records(archives.text_blocks(_contents(spark, folder)))
-    return records.select(*_LINE, *BAR_FIELDS, "extras", "malformed")
+    extras = "transform(extras, extra -> extra.name || '=' || extra.value) AS extras"
+    return records.selectExpr(*_LINE, *BAR_FIELDS, extras, "malformed")
 
 
 def file_checksums(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,8 +38,8 @@ def build_symbol_index(
     spark: SparkSession, folder: str, as_of: dt.datetime = RUN_TIME
 ) -> DataFrame:
     """A catalog built from scratch, with one entry per symbol and year of stored rows."""
-    stored = read_input(spark, folder, "stored_bars")
-    return catalog.build_index(stored, exchange_map(spark, folder), as_of)
+    statistics = catalog.yearly_statistics(read_input(spark, folder, "stored_bars"))
+    return catalog.build_index(statistics, exchange_map(spark, folder), as_of)
 
 
 def upsert_symbol_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def refresh_symbol_index(
     spark: SparkSession, folder: str, as_of: dt.datetime = RUN_TIME
 ) -> DataFrame:
     """Index a lake of the stored rows into the stored catalog and return that catalog."""
-    lake = bar_table(spark, scratch_folder(spark, "bars"), STORED_BARS)
+    lake = bar_table(spark, scratch_folder(spark, "bars"), STORED_BARS, "year")
     lake.write(with_year(read_input(spark, folder, "stored_bars")))
     index = index_table(spark, scratch_folder(spark, "index"))
     index.write(read_input(spark, folder, "symbol_index"))

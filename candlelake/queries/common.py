@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators.enrichment import enrich
 from candlelake.operators.exchanges import symbol_exchange_map
+from candlelake.operators.joins import look_up
 from candlelake.operators.series import as_series, current_bars
-from candlelake.operators.snapshots import bar_versions, newest_bars
+from candlelake.operators.snapshots import ranked_files, winning_bars
 from candlelake.sources.inputs import read_input, read_inputs
 
 # Queries never read the clock, so that the same tables always give the same result.
@@ -20,8 +21,10 @@ def snapshot_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def delivered_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest valid version of every bar in the snapshots."""
-    return newest_bars(bar_versions(*snapshot_tables(spark, folder)))
+    """The newest valid version of every bar in the snapshots, with its origin."""
+    records, files = snapshot_tables(spark, folder)
+    ranked = ranked_files(files)
+    return look_up(winning_bars(records, ranked), ranked.drop("position"), "file_id")
 
 
 def exchange_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlelake.functions.dates import day_first
 from candlelake.operators import keyed, ledger, ledger_history, links, manifests
 from candlelake.plans.downloads import DownloadRecords, Downloads, refresh_daily, sync_ledger
 from candlelake.plans.lake import Lake
+from candlelake.plans.staging import StagingArea
 from candlelake.queries.common import stored_bars
 from candlelake.schemas import DOWNLOAD_LEDGER, LEDGER_KEY
 from candlelake.sources import documents
@@ -30,9 +32,10 @@ def _stored_records(spark: SparkSession, folder: str) -> DownloadRecords:
 
 
 def snapshot_date_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot date that each run is for; null for the runs that will be rejected."""
+    """The date that each run is for, in both spellings; null if the run will be rejected."""
     runs = ledger.with_date_keys(read_input(spark, folder, "download_runs"))
-    return runs.select("run_id", "feed", "date_arg", "date_str")
+    respelled = day_first("date_str").alias("ddmmyyyy")
+    return runs.select("run_id", "feed", "date_arg", "date_str", respelled)
 
 
 def extract_archive_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +81,13 @@ def sync_download_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return records.ledger.read()
 
 
+def stage_fetched_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack the fetched archives into their feeds' staging areas and list every member."""
+    staging = StagingArea(spark, scratch_folder(spark, "staging"))
+    sync_ledger(Downloads.read(spark, folder), _stored_records(spark, folder), staging=staging)
+    return staging.report()
+
+
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily chain on a lake of the stored bars and return the lake's bars afterwards."""
     lake = Lake(spark, scratch_folder(spark, "lake"))

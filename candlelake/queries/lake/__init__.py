@@ -20,17 +20,26 @@ from candlelake.workspace import pin, scratch_folder
 def ingest_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load the snapshots, as a folder of CSV files, into a new lake and return its bars."""
     files, lake = scratch_folder(spark, "landing"), Lake(spark, scratch_folder(spark, "lake"))
-    landing.restore_snapshot_files(*snapshot_tables(spark, folder), files)
-    ingest.ingest_folder(files, lake)
+    names = landing.restore_snapshot_files(*snapshot_tables(spark, folder), files)
+    ingest.ingest_folder(files, lake, names=names)
     return lake.enriched.read()
 
 
+def _lake_of_archives(spark: SparkSession, folder: str, keep_extras: bool) -> Lake:
+    files, lake = scratch_folder(spark, "landing"), Lake(spark, scratch_folder(spark, "lake"))
+    names = landing.restore_archives(read_input(spark, folder, "archives"), files)
+    ingest.ingest_archives(files, lake, keep_extras=keep_extras, names=names)
+    return lake
+
+
 def ingest_zip_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archives, as a folder of ZIP files, into a new lake and return its bars."""
-    files, lake = scratch_folder(spark, "landing"), Lake(spark, scratch_folder(spark, "lake"))
-    landing.restore_archives(read_input(spark, folder, "archives"), files)
-    ingest.ingest_archives(files, lake, use_file_times=False)
-    return lake.enriched.read()
+    return _lake_of_archives(spark, folder, keep_extras=False).enriched.read()
+
+
+def ingest_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archives and return the further CSV columns that came with the lake's bars."""
+    return _lake_of_archives(spark, folder, keep_extras=True).extra_columns()
 
 
 def merge_snapshots_into_lake(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +54,8 @@ def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the snapshots into a table of the stored bars, and show what became of each bar."""
     table = bar_table(spark, scratch_folder(spark, "bars"))
     table.write(with_origin(stored_bars(spark, folder)))
-    with merging(table, delivered_bars(spark, folder)) as merged:
-        outcomes = pin(merged.where("outcome != 'kept'").select(*BAR_KEY, "outcome"))
+    with merging(table, delivered_bars(spark, folder)) as news:
+        outcomes = pin(news.select(*BAR_KEY, "outcome"))
     stored = table.read().join(outcomes, list(BAR_KEY), "left")
     return stored.select(*BAR_FIELDS, "outcome").fillna("kept", ["outcome"])
 
@@ -72,7 +81,7 @@ def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_lake_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row as read from a written lake, with the year that its file's path names."""
-    table = bar_table(spark, scratch_folder(spark, "bars"), STORED_BARS)
+    table = bar_table(spark, scratch_folder(spark, "bars"), STORED_BARS, "year")
     table.write(derive_year(spark, folder))
     path_year = partition_value("file", "year").cast("int").alias("path_year")
     return readable_bars(spark, table.path).select(*BAR_FIELDS, path_year)
@@ -103,6 +112,11 @@ def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_trading_days(stored_bars(spark, folder))
 
 
+def aligned_price_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series on the market's calendar, with the last close carried over its holes."""
+    return quality.aligned_panel(stored_bars(spark, folder))
+
+
 def bar_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows with missing values, impossible ranges, later repeats or price jumps."""
     return quality.audit_bars(read_input(spark, folder, "stored_bars"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators import history, requests, search
 from candlelake.plans.histories import export_histories, serve_histories
-from candlelake.plans.lake import bar_table
-from candlelake.queries.common import enriched_bars
+from candlelake.plans.lake import bar_table, write_enriched
+from candlelake.queries.common import stored_bars
 from candlelake.schemas import ENRICHED_BARS
 from candlelake.sources.documents import read_history_documents
 from candlelake.sources.inputs import read_inputs
@@ -19,7 +19,7 @@ def _requests_and_index(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def _written_lake(spark: SparkSession, folder: str) -> ParquetTable:
     lake = bar_table(spark, scratch_folder(spark, "enriched"), ENRICHED_BARS)
-    lake.write(enriched_bars(spark, folder), shuffle=False)
+    write_enriched(lake, stored_bars(spark, folder))
     return lake
 
 
@@ -53,7 +53,7 @@ def search_symbols(spark: SparkSession, folder: str) -> DataFrame:
 def scan_symbol_partition(spark: SparkSession, folder: str) -> DataFrame:
     """The part of the lake that the history requests need, such as a cache would hold."""
     wanted = pin(history.answerable_requests(*_requests_and_index(spark, folder)))
-    return history.requested_bars(wanted, _written_lake(spark, folder).read())
+    return history.requested_bars(wanted, _written_lake(spark, folder).buckets_of(wanted))
 
 
 def symbol_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,16 +71,22 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
     """One bar per symbol and date from the overlapping snapshots, the newest version winning."""
-    return delivered_bars(spark, folder).select(*BAR_FIELDS, *_RECORD, "versions")
+    records, files = snapshot_tables(spark, folder)
+    winners = snapshots.winning_bars(records, snapshots.ranked_files(files))
+    return winners.select(*BAR_FIELDS, *_RECORD, "versions")
+
+
+def withdrawn_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars that newer snapshots no longer hold, but that the lake keeps as it never deletes."""
+    return snapshots.withdrawn_bars(*snapshot_tables(spark, folder))
 
 
 def ingest_file_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per history file: rows read, valid and reaching the lake, and whether its dates are sound."""
     records, files = snapshot_tables(spark, folder)
     listed = snapshots.history_files(files).select("file_id", "path", "exchange")
-    versions = snapshots.bar_versions(records, files).drop(*BAR_VALUES)
-    parsed = cleaning.parse_records(records)
-    return snapshots.file_status(listed, parsed, snapshots.newest_bars(versions), "file_id")
+    winners = snapshots.winning_bars(records, snapshots.ranked_files(files))
+    return snapshots.file_status(listed, cleaning.parse_records(records), winners, "file_id")
 
 
 def ingest_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +110,8 @@ def bars_as_known_at(
 
 def price_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols whose stored history the snapshots restate, as after a split, with the factor."""
-    versions = snapshots.bar_versions(*snapshot_tables(spark, folder))
-    closes = snapshots.newest_bars(versions.select(*BAR_KEY, *snapshots.VERSION_ORDER, "close"))
+    records, files = snapshot_tables(spark, folder)
+    closes = snapshots.winning_bars(records, snapshots.ranked_files(files))
     return quality.price_adjustments(stored_bars(spark, folder), closes)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.plans.lake import Lake
 from candlelake.queries.common import snapshot_tables
-from candlelake.schemas import ddl
 from candlelake.sources.inputs import read_input
 from candlelake.streaming import health, indicators, ingest, intake, quotes, totals
 from candlelake.streaming.replay import (
@@ -67,4 +66,4 @@ def stream_running_indicators(spark: SparkSession, folder: str) -> DataFrame:
     job = partial(indicators.extend_indicators, target=target)
     parts = split_by_date(read_input(spark, folder, "stored_bars"), parts=3)
     replay(parts, scratch_folder(spark, "stream"), job)
-    return spark.read.schema(ddl(indicators.RUNNING_INDICATORS)).parquet(target)
+    return indicators.read_outcome(spark, target)

@@ -1,31 +1,31 @@
 """Folders of downloaded ZIP archives."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.operators.keyed import union_all
-from candlelake.sources.files import list_files
+from candlelake.sources.files import list_files, read_files
 from candlelake.workspace import SharedPath
 
 
-def read_archives(spark: SparkSession, folder: str, use_file_times: bool = True) -> DataFrame:
-    """The ``.zip`` files at any depth under ``folder``, as a table of archives without ids.
+def read_archives(
+    spark: SparkSession, folder: str, use_file_times: bool = True, names: DataFrame | None = None
+) -> DataFrame:
+    """The ``.zip`` files at any depth under ``folder``, hidden and empty ones too.
 
     A file's modification time is its arrival. Turn ``use_file_times`` off for a copied folder,
-    whose file times mean nothing; the paths then decide which archive is the later.
+    whose file times mean nothing; the paths then decide which archive is the later. Restored
+    archives take their id, path and arrival from ``names`` instead, by their ``location``.
     """
-    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-    # Spark's reader passes over empty files, but an empty download is a failure worth reporting.
-    empty = (
-        list_files(spark, folder, spread_levels=1)
-        .where("length = 0 AND endswith(path, '.zip')")
-        .select(
-            F.concat(F.lit(f"{SharedPath(spark, folder)}/"), "path").alias("path"),
-            F.col("modified_at").alias("modificationTime"),
-            F.lit(b"").alias("content"),
-        )
-    )
-    landed_at = "modificationTime" if use_file_times else "timestamp(NULL)"
-    return union_all(filled, empty).selectExpr(
-        "bigint(NULL) AS archive_id", "path", f"{landed_at} AS landed_at", "content"
+    found = list_files(spark, folder, spread_levels=1).where("endswith(path, '.zip')")
+    files = found.select(
+        F.col("path").alias("location"),
+        F.expr("bigint(NULL) AS archive_id"),
+        F.concat(F.lit(f"{SharedPath(spark, folder)}/"), "path").alias("path"),
+        F.when(F.lit(use_file_times), F.col("modified_at")).alias("landed_at"),
     )
+    if names is not None:
+        files = files.select("location").join(names, "location")
+    content = pa.schema({"content": pa.binary()})
+    archives = read_files(files, folder, lambda file, _: [{"content": file.read()}], content)
+    return archives.drop("location")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.csv import join_csv
 from candlelake.functions.paths import FILE_EXCHANGES, HISTORY_MARKERS, SNAPSHOT_DATE, file_name
+from candlelake.operators.joins import look_up
 from candlelake.operators.keyed import union_all
 from candlelake.operators.ranking import with_position
 from candlelake.schemas import RAW_FIELDS
@@ -22,7 +23,7 @@ from candlelake.workspace import pin
 SNAPSHOT_HEADER = "<Ticker>,<DTYYYYMMDD>,<Open>,<High>,<Low>,<Close>,<Volume>"
 
 FILES_PER_FOLDER = 1000
-LINES_PER_FILE = 100_000
+LINES_PER_SECTION = 100_000
 
 _MEANINGFUL_WORDS = "|".join(
     [SNAPSHOT_DATE, *HISTORY_MARKERS, *(f"(?i:{code})" for code in FILE_EXCHANGES), r"(?<=\.)csv\z"]
@@ -36,30 +37,33 @@ def _with_serial(files: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_position(files, [], order).withColumn("serial", serial)
 
 
-def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) -> None:
+def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Write the recorded snapshots as CSV files with their records in line order.
 
-    A file has a single writer, so a long snapshot becomes several consecutive files.
+    A file has a single writer, so a long snapshot is written in consecutive sections. Returns the
+    ``location`` of each with its ``file_id`` and ``path``, by which a load reads them as one file.
     """
     key = ["file_id", "section"]
-    records = records.withColumn("section", F.expr(f"line_no div {LINES_PER_FILE}"))
+    records = records.withColumn("section", F.expr(f"line_no div {LINES_PER_SECTION}"))
     sections = files.join(records.select(key).distinct(), "file_id", "left").select(*key, "path")
     words = F.array_distinct(F.regexp_extract_all(file_name("path"), F.lit(_MEANINGFUL_WORDS), 0))
     name = F.concat_ws(".", "serial", words).alias("name")
-    names = pin(_with_serial(sections, ["path", "section"]).select(*key, name))
+    names = pin(_with_serial(sections, ["path", "section"]).select(*key, "path", name))
 
     headers = names.select("name", F.lit(SNAPSHOT_HEADER).alias("line"))
-    lines = records.join(names, key).select(
+    lines = look_up(records, names.drop("path"), *key).select(
         "name", F.col("line_no").alias("part_no"), join_csv(*RAW_FIELDS).alias("line")
     )
     # A header has no part number, and null sorts first.
     parts = union_all(headers, lines).withColumn("content", F.expr(r"binary(line || '\n')"))
     write_files(parts.drop("line"), folder)
+    return names.selectExpr("name AS location", "file_id", "path")
 
 
-def restore_archives(archives: DataFrame, folder: str) -> None:
-    """Write each recorded archive as a ``.zip`` file, named in the order of arrival."""
-    order = ["landed_at", "archive_id"]
-    names = pin(_with_serial(archives.select(order), order).select("archive_id", "serial"))
+def restore_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """Write each recorded archive as a ``.zip`` file, and return it with its ``location``."""
+    records = _with_serial(archives.drop("content"), ["landed_at", "archive_id"])
+    names = records.selectExpr("serial || '.zip' AS location", "archive_id", "path", "landed_at")
     named = archives.join(names, "archive_id")
-    write_files(named.selectExpr("serial || '.zip' AS name", "0 AS part_no", "content"), folder)
+    write_files(named.selectExpr("location AS name", "0 AS part_no", "content"), folder)
+    return names

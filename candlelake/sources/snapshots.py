@@ -1,92 +1,113 @@
-"""Folders of snapshot CSV files, read in splits so that a huge file spreads over many tasks."""
+"""Folders of snapshot CSV files, read in splits so that a huge file spreads over many tasks.
+
+The files come from a full listing, because Spark's own readers pass over empty files and over
+names that start with ``.`` or ``_``. Python only fetches blocks of whole lines; Spark parses them.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from candlelake.functions.paths import HISTORY_GLOB, decode_file_uri
+from candlelake.operators.archives import BLOCK_BYTES, block_lines
 from candlelake.operators.cleaning import parse_records
 from candlelake.operators.headers import bind_fields, describe_headers
-from candlelake.operators.snapshots import VERSION_ORDER, history_files
+from candlelake.operators.joins import look_up
+from candlelake.operators.ranking import with_position
+from candlelake.operators.snapshots import history_files
 from candlelake.schemas import BAR_FIELDS
-from candlelake.workspace import SharedPath, spilled
+from candlelake.sources.files import list_files, read_files
+from candlelake.workspace import temporary_pins
+
+# The bytes of a file that one task reads.
+SPLIT_BYTES = 32 * 1024 * 1024
+
+_BLOCKS = pa.schema({"header": pa.string(), "first_line_no": pa.int64(), "text": pa.string()})
 
 
 class Snapshots(NamedTuple):
-    """The files that were read, and all their records as ``parse_records`` leaves them."""
+    """The ``files`` that were read, their ``splits``, and all ``records`` as parsed.
+
+    A record names its ``split`` and its ``line_no`` there. Splits are numbered from the oldest
+    version of a bar to the newest, so the greatest ``precedence`` wins.
+    """
 
     files: DataFrame
+    splits: DataFrame
     records: DataFrame
 
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        """Replace ``split`` by the file's path and date, and count ``line_no`` within the file."""
+        origins = self.splits.select("split", "snapshot_date", "path", "lines_before")
+        located = look_up(rows, origins, "split")
+        return located.withColumn("line_no", F.expr("line_no + lines_before")).drop(
+            "split", "lines_before"
+        )
+
+
+def list_snapshots(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
+    """The history files at any depth under ``folder``, each with its relative ``location``.
+
+    That is also the file's ``path``, unless ``names`` gives the location another path and a
+    ``file_id``. Locations that share a path are, in their order, the sections of one file.
+    """
+    found = list_files(spark, folder, spread_levels=1).selectExpr("path AS location", "length")
+    if names is None:
+        return history_files(found.selectExpr("*", "location AS path", "bigint(NULL) AS file_id"))
+    return history_files(found.join(names, "location"))
+
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all history files at any depth under ``folder``, as a batch or a stream.
+def _split_blocks(file: BinaryIO, split: dict) -> Iterator[dict]:
+    """The lines that begin within a split, numbered from 1, each block with the file's first line.
 
-    Spark leaves out empty files, and files and folders whose name starts with ``.`` or ``_``.
+    Line 0 is blank and stands for the header, so that even an empty file yields a block.
     """
-    lines = reader.schema("value string").text(
-        folder, recursiveFileLookup=True, pathGlobFilter=HISTORY_GLOB
-    )
-    return lines.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS split", "value AS line"
-    )
-
-
-def _layouts(lines: DataFrame) -> DataFrame:
-    """The layout of each usable file. Its header is the first line to name a close column."""
-    headers = (
-        lines.where("split = 0 AND line ILIKE '%close%'")
-        .withColumn("row_id", F.monotonically_increasing_id())
-        .groupBy("uri")
-        .agg(F.min_by("line", "row_id").alias("header"))
-    )
-    return describe_headers(headers).where("usable").select("uri", "header", "layout")
-
-
-def _parse(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every line as a typed record, with a ``row_id`` that counts up within its split."""
-    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
-    described = numbered.join(layouts, "uri", "left").selectExpr(
-        *numbered.columns,
-        "layout",
-        "layout IS NOT NULL AS usable",
-        "line <=> header AS is_header",
-        "line = '' AS is_blank",
-    )
-    return parse_records(bind_fields(described).drop("extras", "malformed"))
-
-
-def _splits(rows: DataFrame, root: str) -> DataFrame:
-    """Per file split: the file's relative path, and what turns a row id into a line number."""
-    counts = rows.groupBy("uri", "usable", "split").agg(
-        F.count("*").alias("lines"), F.max("row_id").alias("last_row_id")
-    )
-    lines_through = F.sum("lines").over(Window.partitionBy("uri").orderBy("split"))
-    relative = F.substr(decode_file_uri("uri"), F.lit(len(root.rstrip("/")) + 2))
-    offset = lines_through - F.col("last_row_id")
-    return history_files(counts.withColumns({"path": relative, "offset": offset}))
+    header = file.readline().decode("utf-8-sig", "replace").rstrip("\r\n")
+    if split["start"]:
+        file.seek(split["start"] - 1)
+        file.readline()
+    yield {"header": header, "first_line_no": 0, "text": ""}
+    line_no = 1
+    while (left := split["end"] - file.tell()) > 0:
+        if not (data := file.read(min(left, BLOCK_BYTES) - 1) + file.readline()):
+            break
+        text = data.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
+        yield {"header": header, "first_line_no": line_no, "text": text}
+        line_no += text.count("\n") + 1
+
+
+def _numbered_splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    starts = f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes})) AS start"
+    splits = files.selectExpr("*", starts).withColumn("end", F.col("start") + split_bytes)
+    ranked = with_position(splits, [], ["snapshot_date", "path", "location", "start"])
+    return ranked.withColumnRenamed("position", "split")
 
 
 @contextmanager
-def parsed_snapshots(spark: SparkSession, lines: DataFrame, folder: str) -> Iterator[Snapshots]:
-    """Parse a batch of ``scan_lines`` once, and keep the result for the length of a block.
+def parsed_snapshots(
+    files: DataFrame, folder: str, extras: bool = False, split_bytes: int = SPLIT_BYTES
+) -> Iterator[Snapshots]:
+    """Read and parse the ``files`` of ``list_snapshots`` once, for the length of a block.
 
-    Every record has its file's relative ``path`` and ``snapshot_date`` and its ``line_no``. A file
-    whose header lacks a required column is not ``usable``, and none of its records is valid.
+    Line 1 is the header, whatever it holds. If it lacks a required column, the file is not
+    ``usable`` and none of its records is valid. With ``extras``, records keep their other columns.
     """
-    with (
-        spilled(spark, _layouts(lines)) as layouts,
-        spilled(spark, _parse(lines, layouts)) as rows,
-        spilled(spark, _splits(rows, str(SharedPath(spark, folder)))) as splits,
-    ):
-        records = (
-            rows.join(splits.drop("usable"), ["uri", "split"])
-            .withColumn("line_no", F.expr("row_id + offset"))
-            .where("NOT is_blank AND (line_no > 1 OR (usable AND NOT is_header))")
-            .select(*VERSION_ORDER, *BAR_FIELDS, "bad_date", "reason")
-        )
-        yield Snapshots(splits.where("split = 0").select("path", "exchange", "usable"), records)
+    with temporary_pins(files.sparkSession) as hold:
+        splits = _numbered_splits(files, split_bytes)
+        places = splits.select("split", "location", "start", "end")
+        blocks = describe_headers(read_files(places, folder, _split_blocks, _BLOCKS))
+        lines = block_lines(blocks.select("split", "usable", "layout", "first_line_no", "text"))
+        parsed = parse_records(bind_fields(lines.withColumn("is_blank", F.expr("line = ''"))))
+        record = ["split", "line_no", *BAR_FIELDS, "bad_date", "reason", *["extras"] * extras]
+        rows = hold(parsed.select(*record, "usable", "is_blank"))
+
+        counts = rows.groupBy("split", "usable").agg(F.max("line_no").alias("lines"))
+        lines_through = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
+        lines_before = 1 + lines_through - F.col("lines")
+        splits = hold(splits.join(counts, "split").withColumn("lines_before", lines_before))
+        read = splits.groupBy("path", "exchange", "file_id").agg(F.expr("bool_and(usable) usable"))
+        precedence = f"split * {split_bytes + 1} + line_no AS precedence"
+        yield Snapshots(read, splits, rows.where("NOT is_blank").selectExpr(*record, precedence))

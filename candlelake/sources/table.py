@@ -1,21 +1,20 @@
 """Keyed, partitioned Parquet folders that can be upserted."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.operators.joins import prefilter
 from candlelake.operators.keyed import upsert
 from candlelake.schemas import INDICATORS, Columns, ddl
 from candlelake.workspace import SharedPath, spilled
 
 # A partition column that the table derives itself, from a hash of its first key column.
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
 
 # Indicators hardly ever repeat a value, so building dictionaries for them only costs time.
 _PLAIN_ENCODING = {f"parquet.enable.dictionary#{name}": "false" for name in INDICATORS}
@@ -64,31 +63,34 @@ class ParquetTable:
         return self.spark.range(0).selectExpr(*nulls)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the partitions in which ``rows`` fall.
-
-        There are few years and buckets, so those that are touched become a filter on folders.
-        A partition column that is the first key can have any number of values and is joined.
-        """
-        touched, key = self._with_bucket(rows).select(*self.partition_by), self.keys[0]
-        folder = F.concat_ws("/", *(name for name in self.partition_by if name != key))
-        stored = self.scan().where(folder.isin(touched.agg(F.collect_set(folder)).first()[0]))
-        if key in self.partition_by:
-            stored = prefilter(stored, touched, key)
-            stored = stored.join(touched.distinct(), list(self.partition_by), "left_semi")
+        """All stored rows of the partitions in which ``rows`` fall."""
+        return self._pruned(rows, self.partition_by)
+
+    def buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of every partition that can hold one of the first keys of ``rows``."""
+        return self._pruned(rows, [n for n in self.partition_by if n in (BUCKET, self.keys[0])])
+
+    def rows_of(self, key: str) -> DataFrame:
+        """The stored rows with one value of the first key, read from its bucket alone."""
+        stored = self.scan().where(F.col(self.keys[0]) == key)
+        if BUCKET in self.partition_by:
+            stored = stored.where(F.col(BUCKET) == self.bucket_of(F.lit(key)))
         return stored.select(*self.columns)
 
     def write(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the partitions in which ``rows`` fall, with files sorted by the key.
 
-        Turn ``shuffle`` off if the rows are already spread over tasks in a way worth keeping.
-        Bucketed tables are shuffled regardless, or every task would write to every bucket.
+        Turn ``shuffle`` off if the rows are already spread in a way worth keeping. For a bucketed
+        table that means hashed by the first key into ``tasks`` parts.
         """
         rows = self._with_bucket(rows.select(*self.columns))
         if self.keys[0] in self.partition_by:
             # Each of these tiny partitions gets exactly one file.
-            rows = rows.repartition(self._tasks(), self.keys[0])
-        elif shuffle or BUCKET in self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.repartition(self.tasks, self.keys[0])
+        elif shuffle:
+            # Few folders are spread by key all the same, and what is still too large is split.
+            spread = rows.withColumn("_spread", self.bucket_of(self.keys[0]))
+            rows = spread.hint("rebalance", *self.partition_by, "_spread").drop("_spread")
         # With nothing to replace, an append spares Spark moving the partitions in one by one.
         mode = "append" if self._folder.is_empty() else "overwrite"
         (
@@ -102,7 +104,7 @@ class ParquetTable:
         """Add ``rows`` whatever their keys. A crowded partition is shared among tasks."""
         rows = self._with_bucket(rows.select(*self.columns))
         if self.partition_by:
-            rows = rows.repartitionByRange(self._tasks(), *self.partition_by, F.hash(*self.columns))
+            rows = rows.repartitionByRange(self.tasks, *self.partition_by, F.hash(*self.columns))
         rows.write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
 
     @contextmanager
@@ -144,11 +146,34 @@ class ParquetTable:
         ):
             then(written)
 
-    def _tasks(self) -> int:
-        """A fixed task count, as Spark would merge tasks that have few bytes but many files."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    @property
+    def tasks(self) -> int:
+        """A fixed task count, as Spark would merge tasks that have few bytes but many files.
+
+        It is a multiple of the buckets and Spark hashes as they do, so a task gets just one bucket.
+        """
+        wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return -(-wanted // self.buckets) * self.buckets
+
+    def _pruned(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in some partition ``columns``.
+
+        There are few years and buckets, so those that are touched become a filter on folders.
+        A partition column that is the first key can have any number of values and is joined.
+        """
+        stored, touched = self.scan(), self._with_bucket(rows).select(*columns)
+        if few := [name for name in columns if name != self.keys[0]]:
+            folder = F.concat_ws("/", *few)
+            stored = stored.where(folder.isin(touched.agg(F.collect_set(folder)).first()[0]))
+        if self.keys[0] in columns:
+            stored = stored.join(touched.distinct(), list(columns), "left_semi")
+        return stored.select(*self.columns)
+
+    def bucket_of(self, key: Column | str) -> Column:
+        """The bucket of a value of the first key."""
+        return F.pmod(F.hash(key), F.lit(self.buckets))
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if BUCKET not in self.partition_by:
             return rows
-        return rows.withColumn(BUCKET, F.pmod(F.hash(self.keys[0]), F.lit(self.buckets)))
+        return rows.withColumn(BUCKET, self.bucket_of(self.keys[0]))

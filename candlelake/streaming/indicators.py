@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -28,6 +28,8 @@ _VALUES: Columns = dict.fromkeys(
 )
 RUNNING_INDICATORS: Columns = {"symbol": "string", "date": "date"} | _VALUES
 
+APPENDED, REFUSED = "appended", "refused"
+
 _SUMS = ("fast", "slow", "signal", "gain", "move")
 _STATE = "last_day int, bars bigint, recent_closes array<double>, sums array<double>"
 _NO_BARS_YET = (-np.inf, 0, [], [0.0] * len(_SUMS))
@@ -50,25 +52,22 @@ def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _latest_writes(held)
 
 
-def _new_closes(chunks: Iterator[pd.DataFrame], after_day: float) -> dict[int, float]:
-    """The latest written close of each new day, in date order. One chunk is held at a time."""
-    writes = {}
-    for chunk in chunks:
-        for day, *write in zip(*(chunk[name].tolist() for name in ("day", "row_id", "close"))):
-            writes[day] = max(write, writes.get(day, write))
-    return {day: close for day, (_, close) in sorted(writes.items()) if day > after_day}
-
-
 def _extend_series(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     last_day, seen, recent, totals = state.get if state.exists else _NO_BARS_YET
     sums = dict(zip(_SUMS, totals))
-    new = _new_closes(chunks, last_day)
-    if not new:
+    # One chunk is held at a time, beside one bar per day.
+    bars = _latest_writes([next(chunks)])
+    for chunk in chunks:
+        bars = _latest_writes([bars, chunk])
+    late, new = bars[bars["day"] <= last_day], bars[bars["day"] > last_day].sort_values("day")
+    if len(late):
+        yield late.reindex(columns=["symbol", "day", *_VALUES]).assign(outcome=REFUSED)
+    if new.empty:
         return
 
-    days, closes = np.array(list(new), np.int32), np.array(list(new.values()))
+    days, closes = new["day"].to_numpy(), new["close"].to_numpy()
     in_batch = np.arange(1, len(closes) + 1)
     bar_no = seen + in_batch
 
@@ -95,7 +94,7 @@ def _extend_series(
     recent = known[1 - MEAN_BARS :].tolist()
     state.update((int(days[-1]), int(bar_no[-1]), recent, list(sums.values())))
     values = (closes, means, fast, slow, fast - slow, signal, rsi)
-    yield pd.DataFrame({"symbol": key[0], "day": days, **dict(zip(_VALUES, values))})
+    yield pd.DataFrame(dict(zip(_VALUES, values), symbol=key[0], day=days, outcome=APPENDED))
 
 
 def extend_indicators(
@@ -104,14 +103,21 @@ def extend_indicators(
     """Append each valid bar of a stream, with its indicators, to the Parquet table ``target``.
 
     Within a batch the latest write of a date counts. A bar dated at or before its symbol's last
-    appended bar is ignored.
+    appended bar is set aside, in the same commit; ``read_outcome`` returns either kind.
     """
     bars = valid_bars(stored).selectExpr("symbol", "unix_date(date) AS day", "row_id", "close")
-    rows = ddl({"symbol": "string", "day": "int"} | _VALUES)
+    rows = ddl({"symbol": "string", "day": "int"} | _VALUES | {"outcome": "string"})
     extended = (
         bars.mapInPandas(_combine, bars.schema)
         .groupBy("symbol")
         .applyInPandasWithState(_extend_series, rows, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .selectExpr("symbol", "date_from_unix_date(day) AS date", *_VALUES)
+        .selectExpr("symbol", "date_from_unix_date(day) AS date", *_VALUES, "outcome")
     )
-    return start(extended.writeStream.format("parquet").option("path", target), checkpoint, every)
+    writer = extended.writeStream.format("parquet").partitionBy("outcome").option("path", target)
+    return start(writer, checkpoint, every)
+
+
+def read_outcome(spark: SparkSession, target: str, outcome: str = APPENDED) -> DataFrame:
+    """The appended bars, or those that came too late and so have a close but no indicators."""
+    rows = spark.read.schema(ddl(RUNNING_INDICATORS | {"outcome": "string"})).parquet(target)
+    return rows.where(rows["outcome"] == outcome).drop("outcome")

@@ -5,13 +5,15 @@ overriding a newer one, and a repeated batch changes nothing.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.operators.snapshots import bar_versions, newest_bars
-from candlelake.plans.ingest import load_snapshots
+from candlelake.plans.ingest import file_report, load_snapshots
 from candlelake.plans.lake import Lake
-from candlelake.sources.snapshots import parsed_snapshots, scan_lines
-from candlelake.streaming.runner import for_each_batch, landing_reader
+from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
+from candlelake.streaming.runner import for_each_batch
+from candlelake.workspace import spilled
 
 
 def ingest_records(
@@ -26,12 +28,30 @@ def ingest_records(
 
 
 def watch_folder(
-    folder: str, checkpoint: str, lake: Lake, every: str | None = None
+    folder: str,
+    checkpoint: str,
+    lake: Lake,
+    every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Load history CSV files as they appear under ``folder``. A re-issue needs a new path."""
-
-    def load(lines: DataFrame) -> None:
-        with parsed_snapshots(lake.spark, lines, folder) as snapshots:
-            load_snapshots(snapshots, lake)
-
-    return for_each_batch(scan_lines(landing_reader(lake.spark), folder), load, checkpoint, every)
+    """Load history CSV files as they appear under ``folder``. A re-issue needs a new path.
+
+    Spark's file streams overlook hidden names, so the stream only sets the pace. Each trigger
+    lists the folder and loads what the lake's file report lacks; a file enters that report last.
+    With ``batch_bytes``, a backlog is worked off in loads of about that size.
+    """
+
+    def load_new_files(_: DataFrame) -> None:
+        file_report(lake).recover()
+        loaded = file_report(lake).read_or_empty()
+        waiting = list_snapshots(lake.spark, folder).join(loaded, "path", "left_anti")
+        with spilled(lake.spark, waiting) as files:
+            count, size = files.agg(F.count("*"), F.sum("length")).first()
+            loads = min(count, size // batch_bytes + 1 if count and batch_bytes else 1)
+            for number in range(loads):
+                share = files.where(F.pmod(F.hash("path"), F.lit(loads)) == number)
+                with parsed_snapshots(share, folder) as snapshots:
+                    load_snapshots(snapshots, lake)
+
+    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(ticks, load_new_files, checkpoint, every)

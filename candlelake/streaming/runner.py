@@ -7,19 +7,23 @@ would lose that correction.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlelake.schemas import Columns, ddl
 
 
-def landing_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for landing files. By default Spark would ignore those with an old file time."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def landing_stream(
+    spark: SparkSession, folder: str, columns: Columns, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that land in ``folder``. Each file is read once.
 
-
-def landing_stream(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``. Each file is read once."""
-    return landing_reader(spark).schema(ddl(columns)).parquet(folder)
+    With ``batch_bytes``, a backlog is worked off in batches of about that size.
+    """
+    # By default Spark would ignore files with an old file time.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(ddl(columns)).parquet(folder)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlelake.operators.snapshots import bar_versions, newest_bars
 from candlelake.plans.lake import bar_table, merging
 from candlelake.schemas import Columns
-from candlelake.sources.table import ParquetTable
+from candlelake.sources.table import DEFAULT_BUCKETS, ParquetTable
 from candlelake.streaming.runner import for_each_batch
 
 TOTALS: Columns = {
@@ -21,23 +21,29 @@ TOTALS: Columns = {
 
 
 class TotalsTables:
-    """A folder with the winning ``bars`` and their ``totals``, both partitioned by year."""
+    """A folder with the winning ``bars``, their sums per symbol bucket, and the ``totals``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        columns = TOTALS | {"year": "int"}
-        self.bars = bar_table(spark, f"{path}/bars", layout="year")
-        self.totals = ParquetTable(spark, f"{path}/totals", columns, ("date",), ("year",))
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        columns, key = TOTALS | {"year": "int"}, ("date",)
+        self.bars = bar_table(spark, f"{path}/bars", layout="year_bucket", buckets=buckets)
+        self.totals = ParquetTable(spark, f"{path}/totals", columns, key, ("year",), buckets=1)
+        self._parts = ParquetTable(
+            spark, f"{path}/parts", columns | {"part": "int"}, ("part", *key), ("year",), buckets=1
+        )
 
-
-def daily_totals(bars: DataFrame) -> DataFrame:
-    """Per date: bars, bars closing above and below their open, volume and turnover."""
-    return bars.groupBy("year", "date").agg(
-        F.expr("count(*) AS symbols"),
-        F.expr("count_if(close > open) AS up_bars"),
-        F.expr("count_if(close < open) AS down_bars"),
-        F.expr("sum(volume) AS volume"),
-        F.expr("sum(close * volume) AS turnover"),
-    )
+    def add_up(self, bars: DataFrame) -> None:
+        """Sum whole partitions of the bars anew, and then the years that they belong to."""
+        parts = bars.groupBy("year", "date", self.bars.bucket_of("symbol").alias("part")).agg(
+            F.expr("count(*) AS symbols"),
+            F.expr("count_if(close > open) AS up_bars"),
+            F.expr("count_if(close < open) AS down_bars"),
+            F.expr("sum(volume) AS volume"),
+            F.expr("sum(close * volume) AS turnover"),
+        )
+        sums = [F.sum(name).alias(name) for name in TOTALS if name != "date"]
+        self._parts.upsert(
+            parts, then=lambda years: self.totals.write(years.groupBy("year", "date").agg(*sums))
+        )
 
 
 def track_totals(
@@ -50,12 +56,15 @@ def track_totals(
     """Keep the daily totals current from a stream of raw records.
 
     Any bar may still be corrected, so the state is the whole table of winning bars, which belongs
-    in storage rather than in executors' state stores. The years that a batch touches are summed
-    anew, so a correction replaces its predecessor and no error builds up.
+    in storage rather than in executors' state stores. The partitions that a batch changes are
+    summed anew, so a correction replaces its predecessor and no error builds up.
     """
 
+    def repair() -> None:
+        tables.add_up(tables.bars.read())
+
     def update(batch: DataFrame) -> None:
-        with merging(tables.bars, newest_bars(bar_versions(batch, files))) as touched_years:
-            tables.totals.write(daily_totals(touched_years))
+        with merging(tables.bars, newest_bars(bar_versions(batch, files)), repair=repair) as news:
+            tables.add_up(tables.bars.partitions_of(news.where("outcome != 'unchanged'")))
 
     return for_each_batch(records, update, checkpoint, every)

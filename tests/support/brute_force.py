@@ -9,6 +9,7 @@ import json
 import re
 import zipfile
 import zlib
+from collections import Counter
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import urljoin, urlsplit
@@ -102,13 +103,14 @@ def scan_bars_csv(tables):
                 rows.append(dict(row, **dict.fromkeys(BAR_FIELDS), extras=None, malformed=True))
             else:
                 bound = {name: fields[names.index(name)] or None for name in BAR_FIELDS}
-                extras = [f"{n}={value}" for n, value in zip(names, fields) if n not in BAR_FIELDS]
-                rows.append(dict(row, **bound, extras=extras, malformed=False))
+                further = [(n, value) for n, value in zip(names, fields) if n not in BAR_FIELDS]
+                extras = [f"{name}={value}" for name, value in further]
+                rows.append(dict(row, **bound, extras=extras, further=further, malformed=False))
     return rows
 
 
-def _lake_of(tables, stored, records):
-    """Enrich ``stored`` and the valid ``records``, each written after all that it outranks."""
+def _valid_bars(tables, records):
+    """The bar of each valid record, with the ``record``. A higher ``line_no`` outranks a lower."""
 
     def precedence(record):
         named = re.search(r"Upto(\d\d\.\d\d\.\d{4})", record["member"].split("/")[-1])
@@ -116,13 +118,19 @@ def _lake_of(tables, stored, records):
         arrival = itemgetter("landed_at", "archive_id", "member_no", "line_no")(record)
         return date is not None, date, arrival
 
+    records = sorted(records, key=precedence)
     raw = [
         dict(zip(RAW_FIELDS, itemgetter(*BAR_FIELDS)(record)), file_id=0, line_no=number)
-        for number, record in enumerate(sorted(records, key=precedence), start=1)
+        for number, record in enumerate(records, start=1)
     ]
+    cleaned = tables.replacing("raw_bars", raw).stated("clean_bars").sort_by("line_no").to_pylist()
+    return [dict(bar, record=records[bar["line_no"] - 1]) for bar in cleaned]
+
+
+def _lake_of(tables, stored, records):
+    """Enrich ``stored`` and the valid ``records``, each written after all that it outranks."""
     last = max((bar["row_id"] for bar in stored), default=0)
-    cleaned = tables.replacing("raw_bars", raw).stated("clean_bars").to_pylist()
-    loaded = [dict(bar, row_id=last + bar["line_no"]) for bar in cleaned]
+    loaded = [dict(bar, row_id=last + bar["line_no"]) for bar in _valid_bars(tables, records)]
     return tables.replacing("stored_bars", stored + loaded).stated("enrich_bars")
 
 
@@ -130,6 +138,35 @@ def ingest_zip_archives(tables):
     return _lake_of(tables, [], scan_bars_csv(tables))
 
 
+def ingest_extra_columns(tables):
+    bars = _valid_bars(tables, scan_bars_csv(tables))
+    winners = {(bar["symbol"], bar["date"]): bar["record"] for bar in bars}
+    dates = Counter(symbol for symbol, _ in winners)
+    return [
+        dict(record, symbol=symbol, date=date, position=position, name=name, value=value or None)
+        for (symbol, date), record in winners.items()
+        for position, (name, value) in enumerate(record["further"], start=1)
+        if dates[symbol] >= 20
+    ]
+
+
+def stage_fetched_archives(tables):
+    contents = {archive["archive_id"]: archive["content"] for archive in tables.rows("archives")}
+    runs = [run for run in ledger_status(tables) if run["status"] == "downloaded"]
+    rows, staged = [], {}
+    for run in sorted(runs, key=itemgetter("started_at", "run_id")):
+        for member_no, (name, data) in enumerate(_unpacked(contents[run["archive_id"]]), start=1):
+            row = dict(run, member_no=member_no, zip_path=run["path"], member=name, content=data)
+            if name.endswith("/"):
+                row.update(size=None, sha256=None, state="directory")
+            else:
+                row.update(size=len(data), sha256=hashlib.sha256(data).hexdigest(), state="staged")
+                staged.get((run["feed"], name), {})["state"] = "replaced"
+                staged[run["feed"], name] = row
+            rows.append(row)
+    return rows
+
+
 def daily_refresh(tables):
     loaded = {row["archive_id"] for row in ledger_status(tables) if row["status"] == "downloaded"}
     records = [record for record in scan_bars_csv(tables) if record["archive_id"] in loaded]

@@ -5,8 +5,9 @@ import pytest
 from candlelake.operators.ledger import dated_runs, detect_changes
 from candlelake.operators.manifests import import_manifests
 from candlelake.plans import downloads as chain
-from candlelake.plans.downloads import DownloadRecords, Downloads, refresh_daily
+from candlelake.plans.downloads import DownloadRecords, Downloads, refresh_daily, sync_ledger
 from candlelake.plans.lake import Lake
+from candlelake.plans.staging import StagingArea
 from candlelake.schemas import DOWNLOAD_LEDGER, ddl
 from candlelake.sources.documents import read_manifests
 from candlelake.sources.inputs import INPUT_TABLES
@@ -76,3 +77,32 @@ def test_an_archive_downloaded_before_a_stop_is_loaded_by_a_run_that_skips_it(
     assert records.waiting_archives().isEmpty()
     saved = import_manifests(read_manifests(spark, records.manifests))
     assert_same_rows(saved.select(*DOWNLOAD_LEDGER), records.ledger.read())
+
+
+def test_staging_keeps_the_bytes_of_the_latest_run_in_whatever_order_runs_are_applied(
+    spark, tmp_path, table
+):
+    large = bytes(range(256)) * 2500
+    archives = [zipped(("../../a.csv", large), ("empty", "")), zipped(("../../a.csv", "older"))]
+    staging, records = StagingArea(spark, f"{tmp_path}/area"), DownloadRecords(spark, str(tmp_path))
+    for run_id, content in zip((2, 1), archives):
+        runs = table("download_runs", run(run_id, "e", date=f"2025010{run_id}"))
+        fetched = table("archives", (1, "in/1.zip", at(3), content))
+        downloads = Downloads(runs, table("listing_pages"), table("file_inventory"), fetched)
+        sync_ledger(downloads, records, staging=staging)
+    *parts, empty = tuples(staging.files.read(), "member", "part_no", "content")
+    assert b"".join(content for *_, content in parts) == large and empty == ("empty", 0, b"")
+    assert tuples(staging.report(), "date_str", "member_no", "state") == [
+        ("20250101", 1, "replaced"),
+        ("20250102", 1, "staged"),
+        ("20250102", 2, "staged"),
+    ]
+
+
+def test_only_the_manifests_of_touched_feeds_are_written_again(spark, tmp_path, table):
+    records = DownloadRecords(spark, str(tmp_path))
+    entries = [(feed, "20250102", *[None] * 10) for feed in ("a", "b")]
+    records.save(table("download_ledger", *entries))
+    before = set(tmp_path.glob("manifests/*/part-*"))
+    records.save(table("download_ledger", entries[0]))
+    assert [file.parent.name for file in before & set(tmp_path.glob("manifests/*/*"))] == ["feed=b"]

@@ -7,6 +7,8 @@ import pytest
 
 from candlelake.queries import plain_sql
 from candlelake.queries.registry import QUERIES
+from candlelake.session import SETTINGS
+from candlelake.workspace import pin
 from tests.support import brute_force
 from tests.support.bars import plan
 from tests.support.compare import assert_same_rows
@@ -17,17 +19,31 @@ STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
 BRUTE_FORCED = [name for name in QUERIES if hasattr(brute_force, name)]
 
 
+def check_plan(rows):
+    physical = plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in physical]
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Whatever is written or pinned must have a scalable plan too."""
+    frames = type(spark.range(0))
+    writer_of = frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda rows: check_plan(rows) or writer_of(rows)))
+        yield
+
+
 @pytest.fixture(scope="module")
-def result_of(request, spark, tables):
-    """A query's rows. Its plan may have no cross join and no row-at-a-time Python.
+def result_of(request, spark, tables, checked_writes):
+    """A query's rows. Its plans may have no cross join and no row-at-a-time Python.
 
     On tables this small the time goes into planning, so the selected queries run side by side.
     """
 
     def run(name):
         result = QUERIES[name](spark, tables.folder)
-        physical = plan(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in physical]
+        check_plan(result)
         return result.toArrow()
 
     selected = [
@@ -51,6 +67,21 @@ def test_query_equals_its_brute_force_version(result_of, tables, name):
     assert_same_rows(result_of(name), getattr(brute_force, name)(tables))
 
 
+def test_a_cross_join_cannot_hide_behind_a_pin(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        pin(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+def test_a_query_leaves_the_settings_of_the_session_alone(spark, tables):
+    session = spark.newSession()
+    for name in SETTINGS:
+        if session.conf.isModifiable(name):
+            session.conf.unset(name)
+    before = session.conf.getAll
+    QUERIES["clean_bars"](session, tables.folder).count()
+    assert session.conf.getAll == before
+
+
 def test_history_documents_hold_the_history_rows(result_of, tables):
     expected = tables.sql(
         f"SELECT * REPLACE (date::VARCHAR AS date) FROM ({plain_sql.statement('symbol_history')})"

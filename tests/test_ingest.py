@@ -8,10 +8,11 @@ import pytest
 from candlelake.operators import archives
 from candlelake.plans.ingest import LoadFailed, ingest_archives, ingest_folder
 from candlelake.plans.lake import Lake
+from candlelake.queries.common import snapshot_tables
 from candlelake.schemas import RAW_BARS, SNAPSHOT_FILES, ddl
 from candlelake.sources.foreign import read_pandas_lake
-from candlelake.sources.landing import LINES_PER_FILE, restore_snapshot_files
-from candlelake.sources.snapshots import parsed_snapshots, scan_lines
+from candlelake.sources.landing import LINES_PER_SECTION, SNAPSHOT_HEADER, restore_snapshot_files
+from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
 from tests.support.awkward import at, csv_file, csv_lines, days, zipped
 from tests.support.bars import frame, put, tuples
 from tests.support.compare import assert_same_rows
@@ -37,22 +38,28 @@ def test_files_load_at_any_depth_by_their_own_headers_and_are_reported(landing,
         "historical_no_open.csv": csv_file("AAA,20231221,9", header="Ticker,Date,Close"),
         "Historical.csv": csv_file(),
         "binary.Upto.csv": b"\x00\xff\xfe\n\x01",
+        "_old/.Upto.csv": csv_file(*csv_lines("AAA", days(21))[20:]),
+        ".held/_Upto.csv": csv_file(*csv_lines("AAA", days(22))[21:]),
+        "empty.Upto.csv": b"",
         "x.HSX.01.01.2025.csv": csv_file(*csv_lines("ONEDAY", days(20))),
     }
     for name, content in files.items():
         put(landing, name, content)
-    report = tuples(ingest_folder(str(landing), lake))
+    report = tuples(ingest_folder(str(landing), lake).drop("file_id"))
     assert report == [
+        (".held/_Upto.csv", "UNKNOWN", True, 1, 1, 1, 0, True),
         ("Historical.csv", "UNKNOWN", True, 0, 0, 0, 0, True),
+        ("_old/.Upto.csv", "UNKNOWN", True, 1, 1, 1, 0, True),
         ("a+b/[c] 5%/x.hnx.Upto01.01.2025.csv", "HNX", True, 2, 1, 1, 0, True),
         ("binary.Upto.csv", "UNKNOWN", False, 1, 0, 0, 0, False),
+        ("empty.Upto.csv", "UNKNOWN", False, 0, 0, 0, 0, False),
         ("historical_no_open.csv", "UNKNOWN", False, 1, 0, 0, 0, False),
         ("x.HSX.Upto31.12.2024.csv", "HSX", True, 21, 20, 19, 1, False),
     ]
     loaded = lake.enriched.read().orderBy("date").toArrow()
     assert loaded["close"].to_pylist()[:2] == [77, 11]
 
-    assert tuples(ingest_folder(str(landing), lake)) == report
+    assert tuples(ingest_folder(str(landing), lake).drop("file_id")) == report
     assert_same_rows(lake.enriched.read(), loaded)
 
 
@@ -64,25 +71,55 @@ def test_a_file_corrected_in_place_replaces_its_bars_even_if_its_lines_moved(lan
     assert tuples(lake.plain.read(), "symbol", "close") == [("A", 10), ("B", 77)]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(
-    spark, landing, configure, many_tasks
+@pytest.mark.parametrize("split_bytes", [7, 700, 70_000])
+def test_only_line_1_is_a_header_and_lines_keep_their_numbers_at_any_split_size(
+    spark, landing, split_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": 700})
-    put(landing, "Upto.csv", csv_file(*(f"A,20240102,1,1,1,{n},1" for n in range(2, 300))))
-    lines = scan_lines(spark.read, str(landing))
-    assert lines.select("split").distinct().count() > 5
-    with parsed_snapshots(spark, lines, str(landing)) as snapshots:
-        assert tuples(snapshots.records, "line_no", "close") == [(n, n) for n in range(2, 300)]
+    lines = [f"A,20240102,1,1,1,{n},1" for n in range(2, 300)]
+    put(landing, "Upto.csv", csv_file(*lines).replace("\n", "\r\n"))
+    trades = SNAPSHOT_HEADER.replace("Close", "Trades")
+    put(landing, "stray.Upto.csv", csv_file(*lines, SNAPSHOT_HEADER, header=trades))
+    files = list_snapshots(spark, str(landing))
+    with parsed_snapshots(files, str(landing), split_bytes=split_bytes) as snapshots:
+        found = tuples(snapshots.with_origin(snapshots.records), "path", "line_no", "close")
+        assert tuples(snapshots.files, "path", "usable")[1] == ("stray.Upto.csv", False)
+    assert found == [
+        *(("Upto.csv", n, n) for n in range(2, 300)),
+        *(("stray.Upto.csv", n, None) for n in range(2, 301)),
+    ]
 
 
-def test_a_long_snapshot_is_restored_as_several_files_in_line_order(spark, landing):
-    files = frame(spark, ddl(SNAPSHOT_FILES), [(1, "../../x y.hnx.Upto02.01.2025.csv", at(1))])
-    line_numbers = [2, 3, 9 * LINES_PER_FILE, 10 * LINES_PER_FILE]
+def test_a_long_snapshot_is_restored_in_sections_and_loaded_as_one_file(spark, landing, lake):
+    path = "../../x y.hnx.Upto02.01.2025.csv"
+    files = frame(spark, ddl(SNAPSHOT_FILES), [(1, path, at(1))])
+    line_numbers = [2, 3, 9 * LINES_PER_SECTION, 10 * LINES_PER_SECTION]
     records = [(1, n, "A", "20240102", None, "", "1,5", str(n), "1") for n in line_numbers[::-1]]
-    restore_snapshot_files(frame(spark, ddl(RAW_BARS), records), files, str(landing))
+    names = restore_snapshot_files(frame(spark, ddl(RAW_BARS), records), files, str(landing))
     restored = sorted(landing.glob("*/*.hnx.Upto02.01.2025.csv"))
     assert len(restored) == 3
     assert [close for file in restored for close in pd.read_csv(file)["<Close>"]] == line_numbers
+    report = ingest_folder(str(landing), lake, names=names)
+    assert tuples(report, "file_id", "path", "rows_in") == [(1, path, 4)]
+    assert tuples(lake.plain.read(), "path", "line_no", "close") == [(path, 5, line_numbers[-1])]
+
+
+def test_restored_files_are_reported_as_they_were_recorded(spark, tables, landing, lake):
+    names = restore_snapshot_files(*snapshot_tables(spark, tables.folder), str(landing))
+    expected = tables.stated("ingest_file_status")
+    report = ingest_folder(str(landing), lake, names=names)
+    assert_same_rows(report.select(*expected.column_names), expected)
+
+
+def test_extra_columns_belong_to_the_record_that_wins(landing, lake):
+    header = f"{SNAPSHOT_HEADER},<OI>"
+    noted = [f"{line},{number}" for number, line in enumerate(csv_lines("A", days(20)))]
+    put(landing, "1/Upto01.01.2025.csv", csv_file(*noted, header=header))
+    put(landing, "2/Upto02.01.2025.csv", csv_file(*csv_lines("A", days(18))))
+    put(landing, "2/Upto03.01.2025.csv", csv_file(noted[19] + "0", header=header))
+    for folder in ("1", "2", "1"):
+        ingest_folder(f"{landing}/{folder}", lake, keep_extras=True)
+    found = tuples(lake.extra_columns(), "date", "name", "value", "line_no")
+    assert found == [(days(20)[18], "oi", "18", 20), (days(20)[19], "oi", "190", 2)]
 
 
 def test_a_load_without_anything_to_load_fails_and_writes_nothing(landing, lake):
@@ -98,12 +135,12 @@ def test_a_load_without_anything_to_load_fails_and_writes_nothing(landing, lake)
     assert not lake.plain.exists()
 
 
-def test_the_later_archive_wins_and_problems_are_reported(landing, lake):
+def test_the_later_archive_wins_and_problems_are_reported_until_they_are_repaired(landing, lake):
     name = "x.HSX.Upto02.01.2025.csv"
     first = put(landing, "b.zip", zipped((name, csv_file(*csv_lines("A", days(20))))))
     os.utime(first, (0, 0))
     correction = (name, csv_file(*csv_lines("A", days(1), 77)))
-    put(landing, "a/a.zip", zipped(correction, ("historical.csv", "Ticker,Date,Open,High,Low")))
+    put(landing, "_a/.a.zip", zipped(correction, ("historical.csv", "Ticker,Date,Open,High,Low")))
     put(landing, "cut.zip", first.read_bytes()[:-9])
     put(landing, "a/empty.zip", b"")
     problems = tuples(ingest_archives(str(landing), lake), "problem", "member", "missing")
@@ -115,7 +152,8 @@ def test_the_later_archive_wins_and_problems_are_reported(landing, lake):
     loaded = lake.enriched.read().orderBy("date").toArrow()
     assert loaded["close"].to_pylist()[:2] == [77, 11]
 
-    assert ingest_archives(str(landing), lake).count() == 3
+    put(landing, "cut.zip", zipped())
+    assert ingest_archives(str(landing), lake).count() == 2
     assert_same_rows(lake.enriched.read(), loaded)
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from candlelake.operators.enrichment import enrich
 from candlelake.operators.keyed import upsert
 from candlelake.plans import layouts
-from candlelake.plans.indexing import index_table, refresh_index
+from candlelake.plans.indexing import index_table, refresh_index, skipped_files_table, summary_table
 from candlelake.plans.lake import LAYOUTS, Lake
 from candlelake.schemas import BAR_KEY
 from candlelake.sources.table import ParquetTable
 from tests.support.awkward import at
-from tests.support.bars import bars, data_files, put, tuples
+from tests.support.bars import bars, data_files, frame, put, tuples
 from tests.support.compare import assert_same_rows
 
 JANUARY = dt.date(2024, 1, 3)
@@ -52,17 +52,33 @@ def test_a_series_enters_whole_once_long_enough_and_a_repeat_changes_nothing(
     lake.merge(start)
     assert lake.enriched.read().where("symbol = 'SHORT'").isEmpty()
     lake.merge(more)
-    published = data_files(lake.enriched.path)
+    written = data_files(tmp_path)
     lake.merge(more)
-    assert data_files(lake.enriched.path) == published
+    assert data_files(tmp_path) == written
     assert_same_rows(lake.enriched.read(), enrich(start.unionByName(more)))
 
 
+def test_a_corrected_bar_in_a_full_snapshot_rewrites_only_its_bucket(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    market = bars(spark, **dict.fromkeys("ABCDEFGH", range(1, 26)))
+    lake.merge(market)
+    before = data_files(tmp_path, "*/year=*/bucket=*")
+    snapshot = upsert(market, bars(spark, JANUARY, A=[500]), BAR_KEY)
+    lake.merge(snapshot.withColumn("snapshot_date", F.lit(at(1).date())))
+    rewritten = data_files(tmp_path, "*/year=*/bucket=*") - before
+    assert len(before) > 8 and len(rewritten) == 2
+    assert len({file.parts[-3:-1] for file in rewritten}) == 1
+    assert_same_rows(lake.enriched.read(), enrich(snapshot))
+
+
 def test_a_late_snapshot_loses_even_to_a_newer_one_that_changed_nothing(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    for day, closes in [(1, [10]), (3, [10]), (2, [20, 21])]:
+    for day, closes in [(1, [10]), (3, [10]), (2, [20, 21]), (5, [10]), (4, [40])]:
         lake.merge(bars(spark, A=closes).withColumn("snapshot_date", F.lit(at(day).date())))
+        if day == 5:
+            lake.tidy()
     assert tuples(lake.plain.read(), "close") == [(10,), (21,)]
+    assert [pq.read_metadata(f).num_rows for f in data_files(tmp_path, "*/_confirmed/**")] == [1]
 
 
 @pytest.mark.parametrize("table", ["plain", "enriched"])
@@ -75,7 +91,8 @@ def test_a_merge_stopped_while_swapping_partitions_loses_nothing(
 
     def stop_after_removing_the_old_partition(self, *args, **kwargs):
         if self.path.endswith(table):
-            shutil.rmtree(tmp_path / table / "year=2024")
+            bucket = correction.select(self.bucket_of("symbol")).first()[0]
+            shutil.rmtree(tmp_path / table / f"year=2024/bucket={bucket}")
             raise Stopped
         write(self, *args, **kwargs)
 
@@ -103,6 +120,24 @@ def test_publishing_again_replaces_the_files_and_adds_none(tmp_path, start):
     assert not first & data_files(tmp_path)
 
 
+def test_published_bars_can_be_compacted_with_all_their_columns(spark, tmp_path, start):
+    layouts.publish_by_symbol(enrich(start), f"{tmp_path}/published")
+    compacted = layouts.compact(spark, f"{tmp_path}/published", f"{tmp_path}/compacted")
+    assert_same_rows(compacted.read(), enrich(start).select(*compacted.columns))
+    assert set(compacted.columns) == set(enrich(start).columns)
+
+
+def test_the_stored_summary_has_every_exchange(spark, tmp_path):
+    listings = [(f"S{number}", f"X{number:02}") for number in range(25)]
+    lake = Lake(spark, f"{tmp_path}/lake")
+    lake.merge(bars(spark, **{symbol: range(1, 21) for symbol, _ in listings}))
+    index = index_table(spark, f"{tmp_path}/index")
+    exchange_map = frame(spark, "symbol string, exchange string", listings)
+    refresh_index(lake.enriched.path, index, exchange_map, at(1))
+    stored = tuples(summary_table(index).read(), "exchange", "entries")
+    assert stored == [(None, 50), *((exchange, 2) for _, exchange in listings)]
+
+
 def test_indexing_skips_a_damaged_file_but_reading_and_compacting_do_not(spark, tmp_path, start):
     source, stored = tmp_path / "source", start.withColumn("row_id", F.xxhash64(*BAR_KEY))
     table = layouts.publish_by_symbol(stored, str(source))
@@ -114,9 +149,16 @@ def test_indexing_skips_a_damaged_file_but_reading_and_compacting_do_not(spark,
     assert data_files(source) == before
 
     put(source, "symbol=A/year=2024/damaged.parquet", "not Parquet at all")
-    summary = refresh_index(str(source), index_table(spark, str(tmp_path / "index")), None, at(1))
+    index = index_table(spark, str(tmp_path / "index"))
+    summary = refresh_index(str(source), index, None, at(1))
+    assert tuples(skipped_files_table(index).read()) == [
+        (f"symbol=A/year=2024/{name}.parquet", "unreadable") for name in ("damaged", "empty")
+    ]
     assert tuples(summary, "exchange", "entries", "symbols") == [(None, 7, 4), ("UNKNOWN", 7, 4)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         layouts.compact(spark, str(source), str(tmp_path / "b"))
+
+    refresh_index(str(tmp_path / "a"), index, None, at(1))
+    assert skipped_files_table(index).read().isEmpty()

@@ -1,6 +1,7 @@
 """Streams must not depend on how their input is cut, nor on a batch being repeated."""
 
 import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from candlelake.queries.common import snapshot_tables
 from candlelake.sources.inputs import read_input
 from candlelake.streaming import health, indicators, ingest, intake, quotes, totals
 from candlelake.streaming.replay import replay
+from candlelake.streaming.runner import for_each_batch, landing_stream
 from tests.support import brute_force
 from tests.support.awkward import csv_file, csv_lines, days
 from tests.support.bars import bars, put, tuples
@@ -67,13 +69,24 @@ def test_archive_register(spark, tables, tmp_path):
     assert_same_rows(register.read(), brute_force.stream_archive_intake(tables))
 
 
-def test_appended_indicators_are_never_revised(spark, tmp_path):
+def test_appended_indicators_are_never_revised_and_late_bars_are_set_aside(spark, tmp_path):
     parts = [bars(spark, A=[10, 11]), bars(spark, A=[99, 99, 13, 12])]
     job = partial(indicators.extend_indicators, target=f"{tmp_path}/out")
     replay([part.withColumn("row_id", F.lit(1)) for part in parts], str(tmp_path), job)
-    appended = tuples(spark.read.parquet(f"{tmp_path}/out"), "date", "close", "rsi14")
+    appended = tuples(indicators.read_outcome(spark, f"{tmp_path}/out"), "date", "close", "rsi14")
     assert [close for _, close, _ in appended] == [10, 11, 13, 12]
     assert [rsi for _, _, rsi in appended] == pytest.approx([None, 100, 100, 73.113855])
+    refused = indicators.read_outcome(spark, f"{tmp_path}/out", indicators.REFUSED)
+    assert tuples(refused, "date", "close", "macd") == [(day, 99, None) for day in days(2)]
+
+
+def test_a_backlog_can_be_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    spark.range(0, 30, 1, 3).write.parquet(f"{tmp_path}/landing")
+    stream = landing_stream(spark, f"{tmp_path}/landing", {"id": "bigint"}, batch_bytes=1)
+    sizes, checkpoint = [], f"{tmp_path}/checkpoint"
+    query = for_each_batch(stream, lambda rows: sizes.append(rows.count()), checkpoint, None)
+    query.awaitTermination()
+    assert sizes == [10, 10, 10]
 
 
 def test_a_watched_folder_is_read_once_whether_run_once_or_continuously(spark, tmp_path):
@@ -83,10 +96,13 @@ def test_a_watched_folder_is_read_once_whether_run_once_or_continuously(spark, t
     watch().awaitTermination()
 
     finished.write_text(csv_file(*csv_lines("READAGAIN", days(20))))
-    late = put(landing, "late/x.Upto01.01.2025.csv", csv_file(*csv_lines("A", days(20))))
+    late = put(landing, "_late/x.Upto01.01.2025.csv", csv_file(*csv_lines("A", days(20))))
     os.utime(late, (0, 0))
-    continuous = watch(every="1 second")
-    continuous.processAllAvailable()
+    watch(batch_bytes=1).awaitTermination()
+    put(landing, "x.Upto03.01.2025.csv", csv_file(*csv_lines("A", days(21))[20:]))
+    continuous = watch(every="1 hour")
+    while continuous.isActive and not continuous.lastProgress:
+        time.sleep(0.1)
     continuous.stop()
     closes = [close for _, close in tuples(lake.enriched.read(), "date", "close")]
-    assert (len(closes), closes[:2]) == (20, [77, 11])
+    assert (len(closes), closes[:2]) == (21, [77, 11])
