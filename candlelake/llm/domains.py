@@ -79,4 +79,5 @@ def fit_domain_classifier(
     examples = examples.sort_by("doc_id")
     domains, truth = np.unique(examples["label"].to_numpy(), return_inverse=True)
     one_hot = np.eye(len(domains), dtype=np.float32)[truth]
-    return DomainClassifier(tuple(domains), _fitted_weights(to_matrix(examples["features"]), one_hot))
+    weights = _fitted_weights(to_matrix(examples["features"]), one_hot)
+    return DomainClassifier(tuple(domains), weights)

@@ -176,7 +176,8 @@ def _smoothed(paths: list[_Path], totals: dict[_Path, float]) -> dict[_Path, flo
     for path in reversed(paths[1:]):
         share = 1.0 if path.parent.in_article else UPWARD
         is_box = path.tag in BOX_TAGS and path.elements == 1
-        smooth[path.parent] = max(smooth[path.parent], share * smooth[path], own[path] * (not is_box))
+        passed = max(share * smooth[path], 0.0 if is_box else own[path])
+        smooth[path.parent] = max(smooth[path.parent], passed)
     for path in paths[1:]:
         if path.parent is not paths[0] or not path.children:
             share = 1.0 if path.parent.in_article else DOWNWARD

@@ -109,7 +109,7 @@ def fit_mixture(
             if np.abs(expected - before).max() <= allowed / 50:
                 break
     if (gap := np.abs(expected - wanted).max()) > allowed:
-        _log.warning("The nearest mixture misses a target by %.0f of %.0f tokens.", gap, wanted.sum())
+        _log.warning("The nearest mixture misses a target by %.0f tokens.", gap)
     wanted, expected = (dict(zip(classifier.domains, each.tolist())) for each in (wanted, expected))
     return replace(mixture, wanted=wanted, expected=expected)
 

@@ -143,7 +143,8 @@ def _rerank(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
     """Score, on the original vectors, the rows in the buckets that each query visits."""
     keys = to_matrix(held["buckets"])[:, 0]
     order = np.argsort(keys)
-    keys, ids, rows = keys[order], held["vec_id"].to_numpy()[order], to_matrix(held["vector"])[order]
+    keys, held = keys[order], held.take(order)
+    ids, rows = held["vec_id"].to_numpy(), to_matrix(held["vector"])
 
     def visit(own: int, query: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = keys.searchsorted(buckets)

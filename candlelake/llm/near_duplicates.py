@@ -75,9 +75,10 @@ def _regions(signed: DataFrame, forest: Forest) -> DataFrame:
     """Each document's ``region`` in the trees where it is not alone, with its number of members."""
     prefix = forest.depth * _LABEL.itemsize
     labels = f"substr(signature, tree * {prefix} + 1, {prefix})"
-    entries = signed.selectExpr(
-        "*", f"explode(sequence(0, {forest.trees - 1})) AS tree"
-    ).selectExpr("doc_id", "n_shingles", "tree", f"xxhash64(tree, {labels}) AS region")
+    in_trees = signed.selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree")
+    entries = in_trees.selectExpr(
+        "doc_id", "n_shingles", "tree", f"xxhash64(tree, {labels}) AS region"
+    )
     sizes = entries.groupBy("region").agg(
         F.expr("count(*) AS members"),
         F.expr("min(doc_id) AS first_id"),
@@ -226,9 +227,7 @@ def _private_shingles(texts: DataFrame, words: int) -> DataFrame:
     return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
 
 
-def _open_members(
-    crowded: DataFrame, texts: DataFrame, percent: int, words: int
-) -> DataFrame:
+def _open_members(crowded: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """The members of crowded regions that could still be linked to another component.
 
     Private shingles are in no intersection with one. That rules out, in linear time, the crowds
@@ -304,7 +303,8 @@ def near_duplicate_components(
             crowd = texts.join(crowded, "doc_id", "left_semi")
             crowd = hold(_with_component(crowd, components, "doc_id"))
             tiles = _remaining_tiles(hold(_open_members(crowded, crowd, percent, words)))
-            components = _components(components.union(hold(_verified(tiles, crowd, percent, words))))
+            remaining = hold(_verified(tiles, crowd, percent, words))
+            components = _components(components.union(remaining))
 
         classes = signed.selectExpr("digest", "doc_id AS class_id")
         classed = look_up(sketches.drop("signature"), classes, "digest", how="left")

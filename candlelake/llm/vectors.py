@@ -136,5 +136,5 @@ def exhaustive_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
             ),
         )
 
-    sides = (side.selectExpr("vec_id", "vector", "size(vector) cell") for side in (queries, vectors))
+    sides = (side.withColumn("cell", F.size("vector")) for side in (queries, vectors))
     return in_tiles(*sides, score_all)

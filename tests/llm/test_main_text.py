@@ -12,7 +12,7 @@ from tests.support.bars import frame, plan, tuples
 
 PAGES = "page_id long, url string, html string"
 
-FIRST = "The river rose overnight, and by morning the lower fields, the road and the mill were gone."
+FIRST = "The river rose overnight, and by morning the fields, the road and the mill were gone."
 SECOND = "Nobody was hurt, said the mayor. Repairs, which will take months, begin on Monday."
 STORY, TEXT = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n{SECOND}"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>All the news, every day.</a></ul>"

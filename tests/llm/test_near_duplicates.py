@@ -43,7 +43,8 @@ def test_crowds_chains_and_odd_texts_lose_no_link_even_with_tiny_leaves(spark):
         *(boilerplate + prose(chance, 20) for _ in range(30)),
         *(chain[start : start + 200] for start in range(0, 200, 12)),
         *(tie, tie[:21], tie[4:], long, edited(chance, long, 100), long[:45_000]),
-        *(None, None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "x " * 9, "x " * 5),
+        *(None, None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é"),
+        *("x " * 9, "x " * 5),
     ]
     ids = chance.sample(range(-100, 1000), len(texts))
     table = documents(spark, list(zip(ids, texts)))

@@ -97,7 +97,9 @@ def test_every_exact_repeat_of_a_corpus_is_covered_and_every_passage_is_in_its_s
     assert repeats > 1000
 
 
-@pytest.mark.parametrize(("depth", "points"), [(1, range(12)), (2, [2, 3, 4, 5, 9]), (3, [4]), (6, [])])
+@pytest.mark.parametrize(
+    ("depth", "points"), [(1, range(12)), (2, [2, 3, 4, 5, 9]), (3, [4]), (6, [])]
+)
 def test_the_interval_join_finds_the_points_that_enough_intervals_hold(spark, depth, points):
     intervals = [(4, 9), (0, 5), (2, 4), (9, 11)]
     table = frame(spark, "spans array<struct<low: int, high: int>>", [(intervals,)])

@@ -39,15 +39,15 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, data_folder, stages):
 
 
 def test_one_of_each_copy_and_all_odd_rows_get_through_the_filters(stages):
-    assert stages["near_duplicates"].where("doc_id >= 0").groupBy("text").count().where(
-        "count > 1"
-    ).isEmpty()
+    texts = stages["near_duplicates"].where("doc_id >= 0").select("text")
+    assert texts.count() == texts.distinct().count()
     odd = stages["repeated_passages"].where("doc_id < 0 OR doc_id IS NULL")
     assert tuples(odd, "doc_id") == [(None,), (-4,), (-3,), (-2,), (-1,)]
 
 
 def test_every_mixed_document_is_packed(stages):
-    assert tuples(stages["packing"].where("start = 0"), "doc_id") == tuples(stages["mixing"], "doc_id")
+    first_pieces = stages["packing"].where("start = 0")
+    assert tuples(first_pieces, "doc_id") == tuples(stages["mixing"], "doc_id")
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):

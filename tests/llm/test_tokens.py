@@ -36,7 +36,7 @@ def true_ids():
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
-PIECES = [*" \n\t\r\x1c\x85\xa0　aZ9é中😀'.", "'ll", "  ", "<|endoftext|>", "́", "the"]
+PIECES = [*" \n\t\r\x1c\x85\xa0\u3000aZ9é中😀'.", "'ll", "  ", "<|endoftext|>", "\u0301", "the"]
 
 
 @settings(deadline=None, max_examples=300)

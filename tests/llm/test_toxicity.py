@@ -17,7 +17,8 @@ LEXICON = Lexicon({"slob": 1, "toad*": 0.5, "toad face": 2}, ("toadstool", "slob
 
 
 @pytest.mark.parametrize(
-    "disguise", ["SLOB", "s10b", "$lob", "5l08", "ѕlоb", "ｓｌｏｂ", "𝐬𝐥𝐨𝐛", "sl​o̶b", "slob$$"]
+    "disguise",
+    ["SLOB", "s10b", "$lob", "5l08", "ѕlоb", "ｓｌｏｂ", "𝐬𝐥𝐨𝐛", "sl\u200bo\u0336b", "slob$$"],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     assert fold([f"a {disguise}!"]) == fold(["a slob"])
