@@ -16,7 +16,9 @@ from candlelake.workspace import pin
 
 # Caps are widened by this share of the squared lengths involved, far more than any rounding.
 _ROUNDING = 1e-9
-_FIRST_ROUND = 64
+
+# Rows are scored in batches that start at this size and grow by this factor.
+_FIRST_BATCH, _GROWTH = 64, 4
 
 
 def _distances(rows: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -65,10 +67,10 @@ def search_in_bound_order(
     order = order[ids[order] != own]
     best, scores, done = ids[:0], caps[:0], 0
     while done < len(order) and (len(best) < k or caps[order[done]] >= scores[-1]):
-        batch = order[done : 2 * done + _FIRST_ROUND]
+        batch = order[done : _GROWTH * done + _FIRST_BATCH]
         if len(best) == k:
             batch = batch[caps[batch] >= scores[-1]]
-        scores = np.append(scores, V.inner_products(rows[batch], query))
+        scores = np.append(scores, V.inner_products(rows.take(batch, axis=0), query))
         best, scores = V.best_of(np.append(best, ids[batch]), scores, k)
         done += len(batch)
     return best, scores, done
