@@ -19,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.functions.evaluation import evaluated_once
 from candlelake.llm import frames
 from candlelake.llm.compact_windows import shared_windows
 from candlelake.llm.frames import Batches
@@ -128,6 +129,8 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
     )
     return (
         look_up(candidates, salts, "source_id")
+        # Or Spark would group by salt within the join's partitions, where a source is in one piece.
+        .select(evaluated_once("*"))
         .groupBy("source_id", F.expr("pmod(xxhash64(doc_id, shift), salts)"))
         .agg(F.expr(f"collect_list({request}) AS requests"))
         .join(texts, F.expr("source_id = doc_id"))
