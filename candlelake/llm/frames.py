@@ -16,8 +16,8 @@ BROADCAST_ROWS = 500_000
 SLICE_BYTES = 1 << 18
 
 # A task sends on its records when it has this many; a bucket gets those of this much text.
-_RECORDS_PER_SEND = 1 << 19
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_RECORDS_PER_SEND = 1 << 18
+_TEXT_BYTES_PER_BUCKET = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,14 +79,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batc
             yield batch.slice(first, end - first)
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``function`` computes from runs of the ``text`` column."""
+def per_text(function: Callable[..., pa.Array], result_type: str, *further: str) -> Column:
+    """A column that ``function`` computes from runs of the ``text`` and any ``further`` columns."""
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch([texts], ["text"])])
-        return pa.concat_arrays([function(piece["text"]) for piece in slices])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch(list(columns), ["text", *further])])
+        return pa.concat_arrays([function(*piece.columns) for piece in slices])
 
-    return F.arrow_udf(in_slices, result_type)(text_or_empty())
+    return F.arrow_udf(in_slices, result_type)(text_or_empty(), *further)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -302,7 +302,6 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     passages = repeated_passages(documents, rule)
     cuts = passages.groupBy("doc_id").agg(F.expr("collect_list(array(first_word, end_word)) spans"))
     documents = frames.one_row_per_id(documents.drop("removed_words"))
-    touched_text = F.when(F.isnotnull("spans"), F.col("row.text"))
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     if "n_chars" in documents.columns:
         n_chars = F.length("cut.text").cast(documents.schema["n_chars"].dataType)
@@ -310,7 +309,9 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     return (
         documents.select("doc_id", F.struct("*").alias("row"))
         .join(frames.broadcast_if_few(cuts, passages.count()), "doc_id", "left")
-        .withColumn("cut", F.arrow_udf(cut, "text string, words long")(touched_text, "spans"))
+        .withColumn("text", F.when(F.isnotnull("spans"), F.col("row.text")))
+        .withColumn("cut", frames.per_text(cut, "text string, words long", "spans"))
+        .select(evaluated_once("row", "cut"))
         .select(row.alias("row"), F.zeroifnull("cut.words").alias("removed_words"))
         .select("row.*", "removed_words")
     )
