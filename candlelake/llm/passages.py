@@ -29,7 +29,7 @@ from candlelake.workspace import pin, spilled, temporary_pins
 
 _INTERVALS = "array<struct<low: int, high: int>>"
 _PASSAGE = pa.struct({"first_word": pa.int32(), "end_word": pa.int32(), "source_id": pa.int64()})
-_VERDICTS = pa.schema(
+_FINDINGS = pa.schema(
     {
         "doc_id": pa.int64(),
         "passages": pa.list_(_PASSAGE),
@@ -173,7 +173,7 @@ def similar_runs(
     return runs
 
 
-def _verdict(own: np.ndarray, candidates: list[dict], doubtful: list[dict], rule: PassageRule):
+def _finding(own: np.ndarray, candidates: list[dict], doubtful: list[dict], rule: PassageRule):
     """A document's verified passages, and the fingerprints of its doubtful ones outside these."""
     passages, open_starts = [], _points(doubtful)
     for candidate in candidates:
@@ -194,17 +194,17 @@ def _verdict(own: np.ndarray, candidates: list[dict], doubtful: list[dict], rule
     return passages, open_starts[heads].tolist(), open_starts[tails].tolist(), fingerprints[heads]
 
 
-def _verdicts(
+def _findings(
     excerpts: DataFrame, doubtful: DataFrame, texts: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The ``_verdict`` of each document that has candidates or doubtful passages."""
+    """The ``_finding`` of each document that has candidates or doubtful passages."""
 
     def verify(batches: Batches) -> Batches:
         for batch in frames.text_slices(batches):
             shingles = shingle_hashes(batch["text"], rule.shingle_words).each()
             cases = zip(shingles, batch["candidates"].to_pylist(), batch["doubtful"].to_pylist())
-            verdicts = [_verdict(own, found or [], rest or [], rule) for own, found, rest in cases]
-            yield pa.record_batch([batch["doc_id"], *map(list, zip(*verdicts))], schema=_VERDICTS)
+            findings = [_finding(own, found or [], rest or [], rule) for own, found, rest in cases]
+            yield pa.record_batch([batch["doc_id"], *map(list, zip(*findings))], schema=_FINDINGS)
 
     candidates = excerpts.groupBy("doc_id").agg(
         F.expr("collect_list(struct(source_id, starts, excerpt)) AS candidates")
@@ -220,9 +220,9 @@ def _verdicts(
     )
 
 
-def _exact_repeats(verdicts: DataFrame, rule: PassageRule) -> DataFrame:
+def _exact_repeats(findings: DataFrame, rule: PassageRule) -> DataFrame:
     """The doubtful passages that an earlier document holds word for word, joined into runs."""
-    listed = verdicts.selectExpr("doc_id", "inline(arrays_zip(lows, highs, fingerprints))")
+    listed = findings.selectExpr("doc_id", "inline(arrays_zip(lows, highs, fingerprints))")
     listed = listed.toDF("doc_id", "low", "high", "fingerprint")
     firsts = listed.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"))
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("low")
@@ -267,9 +267,9 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
         involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
         # Both joins with these texts use one and the same shuffle of them.
         texts = frames.texts_of(documents, involved.union(doubtful.select("doc_id")))
-        verdicts = hold(_verdicts(_with_excerpts(candidates, texts, rule), doubtful, texts, rule))
-        verified = verdicts.selectExpr("doc_id", "inline(passages)")
-        return pin(verified.unionByName(_exact_repeats(verdicts, rule)))
+        findings = hold(_findings(_with_excerpts(candidates, texts, rule), doubtful, texts, rule))
+        verified = findings.selectExpr("doc_id", "inline(passages)")
+        return pin(verified.unionByName(_exact_repeats(findings, rule)))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
