@@ -30,6 +30,7 @@ from candlelake.sources.table import DEFAULT_BUCKETS
 from candlelake.streaming.ingest import watch_folder
 from candlelake.workspace import pin
 
+_USER_ERRORS = (ingest.LoadFailed, AnalysisException, FileNotFoundError, LookupError, ValueError)
 _FLAG = {"action": "store_true"}
 
 ARGUMENTS = {
@@ -270,7 +271,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result.write.parquet(args.output)
         elif result is not None:
             _print(result)
-    except (ingest.LoadFailed, AnalysisException, LookupError, ValueError) as error:
+    except _USER_ERRORS as error:
         print(f"candlelake: {error}", file=sys.stderr)
         return 1
     return 0

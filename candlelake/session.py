@@ -1,6 +1,7 @@
 """Spark settings that suit these jobs. They affect speed only; no result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +28,25 @@ def build_session(
     builder = SparkSession.builder.appName("candlelake")
     if master is not None:
         builder = builder.master(master)
-    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
-        # Streams cannot merge partitions, and 200 state stores are too many for one machine.
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    return spark
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a step that Spark cannot size: the shuffle partitions if set, else the cores."""
+    return int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block ``task_count`` state stores instead of Spark's 200.
+
+    The stream copies the settings when it starts, so the session's own are put back afterwards.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

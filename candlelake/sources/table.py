@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlelake.operators.keyed import upsert
 from candlelake.schemas import INDICATORS, Columns, ddl
+from candlelake.session import task_count
 from candlelake.workspace import SharedPath, spilled
 
 # A partition column that the table derives itself, from a hash of its first key column.
@@ -152,8 +153,7 @@ class ParquetTable:
 
         It is a multiple of the buckets and Spark hashes as they do, so a task gets just one bucket.
         """
-        wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return -(-wanted // self.buckets) * self.buckets
+        return -(-task_count(self.spark) // self.buckets) * self.buckets
 
     def _pruned(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in some partition ``columns``.

@@ -114,7 +114,7 @@ def extend_indicators(
         .selectExpr("symbol", "date_from_unix_date(day) AS date", *_VALUES, "outcome")
     )
     writer = extended.writeStream.format("parquet").partitionBy("outcome").option("path", target)
-    return start(writer, checkpoint, every)
+    return start(stored.sparkSession, writer, checkpoint, every)
 
 
 def read_outcome(spark: SparkSession, target: str, outcome: str = APPENDED) -> DataFrame:

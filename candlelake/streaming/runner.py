@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlelake.schemas import Columns, ddl
+from candlelake.session import stream_settings
 
 
 def landing_stream(
@@ -26,14 +27,17 @@ def landing_stream(
     return reader.schema(ddl(columns)).parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Start a stream that resumes from ``checkpoint``.
 
     It looks for new files at the interval ``every``, such as ``"1 hour"``. Without an interval it
     works through the waiting files and stops.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with stream_settings(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -44,4 +48,4 @@ def for_each_batch(
     After a failure Spark repeats the last batch, so applying one twice must change nothing.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    return start(writer, checkpoint, every)
+    return start(stream.sparkSession, writer, checkpoint, every)

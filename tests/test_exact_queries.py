@@ -74,11 +74,11 @@ def test_a_cross_join_cannot_hide_behind_a_pin(spark, checked_writes):
 
 def test_a_query_leaves_the_settings_of_the_session_alone(spark, tables):
     session = spark.newSession()
-    for name in SETTINGS:
+    for name in [*SETTINGS, "spark.sql.shuffle.partitions"]:
         if session.conf.isModifiable(name):
             session.conf.unset(name)
     before = session.conf.getAll
-    QUERIES["clean_bars"](session, tables.folder).count()
+    QUERIES["stream_archive_intake"](session, tables.folder).count()
     assert session.conf.getAll == before
 
 
