@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from candlelake.llm import vectors as V
 from candlelake.llm.frames import Batches, ranges, run_starts, to_matrix
+from candlelake.schemas import ddl
 from candlelake.workspace import pin, temporary_pins
 
 # The bucket width to start with, for vectors of length 1, and the rows that a bucket aims at.
-WIDTH, BUCKET_ROWS = 2.5, 32
+WIDTH, BUCKET_ROWS = 4.0, 32
+# About how often one hash of that width keeps two unrelated rows together.
+_TOGETHER = 0.6
 
 # Where this many probes per table miss the recall, the buckets are made wider instead.
 _MOST_PROBES = 1024
@@ -46,9 +49,7 @@ class HashTables:
         random = np.random.default_rng(seed)
         directions = random.standard_normal((tables, hashes, dimensions + 1))
         multipliers = random.integers(-(2**63), 2**63, (tables, hashes))
-        # Far from 0, so that no bucket has the key 0 in every table.
-        shifts = 2**20 + random.random((tables, hashes))
-        return HashTables(directions, shifts, multipliers, longest)
+        return HashTables(directions, random.random((tables, hashes)), multipliers, longest)
 
     def _positions(self, points: np.ndarray, extra: np.ndarray) -> np.ndarray:
         lifted = np.column_stack([points, extra])
@@ -124,7 +125,7 @@ def _in_cells(vectors: DataFrame, hashing: HashTables, cells: int, probing: bool
         for whole in batches:
             for first in range(0, len(whole), step):
                 batch = whole.slice(first, step)
-                matrix = to_matrix(batch["vector"])
+                matrix = V.vector_matrix(batch)
                 keys = hashing.visits(matrix) if probing else hashing.buckets(matrix)[..., None]
                 row_and_table = np.arange(len(batch) * tables).reshape(-1, tables, 1)
                 places = (row_and_table * cells + (keys >> 16) % cells).ravel()
@@ -135,8 +136,7 @@ def _in_cells(vectors: DataFrame, hashing: HashTables, cells: int, probing: bool
                 routed = batch.take(row).append_column("cell", pa.array(cell))
                 yield routed.append_column("buckets", lists)
 
-    schema = "vec_id long, vector array<double>, cell long, buckets array<long>"
-    return vectors.mapInArrow(route, schema)
+    return vectors.mapInArrow(route, ddl(dict(vectors.dtypes, cell="long", buckets="array<long>")))
 
 
 def _rerank(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
@@ -144,15 +144,15 @@ def _rerank(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
     keys = to_matrix(held["buckets"])[:, 0]
     order = np.argsort(keys)
     keys, held = keys[order], held.take(order)
-    ids, rows = held["vec_id"].to_numpy(), to_matrix(held["vector"])
+    ids, rows = held["vec_id"].to_numpy(), V.vector_matrix(held)
 
     def visit(own: int, query: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = keys.searchsorted(buckets)
         met = ranges(starts, keys.searchsorted(buckets, "right") - starts)
         met = met[ids[met] != own]
-        return V.best_of(ids[met], V.inner_products(rows[met], query), k)
+        return V.best_of(ids[met], V.inner_products(rows.take(met, axis=0), query), k)
 
-    columns = asked["vec_id"].to_numpy(), to_matrix(asked["vector"]), asked["buckets"].to_numpy()
+    columns = asked["vec_id"].to_numpy(), V.vector_matrix(asked), asked["buckets"].to_numpy()
     return V.matches_table(asked, map(visit, *columns))
 
 
@@ -161,7 +161,7 @@ def approximate_neighbours(
     rows: DataFrame,
     k: int,
     recall: float = 0.96,
-    tables: int = 8,
+    tables: int = 4,
     calibration_queries: int = 128,
     tile_rows: int = 32_768,
     seed: int = 0,
@@ -187,7 +187,7 @@ def approximate_neighbours(
         count, longest = rows.selectExpr(
             "count(*)", "max(aggregate(vector, 0d, (length, x) -> hypot(length, x)))"
         ).first()
-        hashes = max(round(math.log2(1 + count / BUCKET_ROWS)), 1)
+        hashes = max(round(math.log(1 + count / BUCKET_ROWS, 1 / _TOGETHER)), 1)
         known = _true_neighbours(hold(V.sampled(queries, calibration_queries, seed)), rows, k)
         hashing = HashTables.draw(tables, hashes, dimensions, longest or 1.0, seed)
         hashing = calibrated(hashing, known, recall)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlelake.llm import vectors as V
 from candlelake.llm.frames import Batches, to_lists, to_matrix
+from candlelake.schemas import ddl
 from candlelake.workspace import pin
 
 # Caps are widened by this share of the squared lengths involved, far more than any rounding.
@@ -40,11 +41,11 @@ def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            rows = to_matrix(batch["vector"])
+            rows = V.vector_matrix(batch)
             distances = np.column_stack([_distances(rows, pivot) for pivot in pivots])
             yield batch.append_column("distances", to_lists(distances))
 
-    return vectors.mapInArrow(measure, "vec_id long, vector array<double>, distances array<double>")
+    return vectors.mapInArrow(measure, ddl(dict(vectors.dtypes, distances="array<double>")))
 
 
 def score_caps(table: np.ndarray, distances: np.ndarray) -> np.ndarray:
@@ -102,9 +103,9 @@ def exact_top_k(
     points = choose_pivots(np.array(sample or [[0.0] * dimensions]), pivots)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        ids, matrix = held["vec_id"].to_numpy(), to_matrix(held["vector"])
+        ids, matrix = held["vec_id"].to_numpy(), V.vector_matrix(held)
         table = np.ascontiguousarray(to_matrix(held["distances"]).T)
-        columns = asked["vec_id"].to_numpy(), *map(to_matrix, asked.select(["vector", "distances"]))
+        columns = asked["vec_id"].to_numpy(), V.vector_matrix(asked), to_matrix(asked["distances"])
         return V.matches_table(
             asked,
             (

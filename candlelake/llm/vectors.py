@@ -23,15 +23,19 @@ _MERGE_GROUPS = 8
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and a ``vector`` of doubles, for rows with an id and only finite components."""
-    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) vector")
+    """``vec_id`` and ``vector`` of the rows with an id and only finite components.
+
+    Floats stay floats, which halves the bytes that are shuffled. All arithmetic is in doubles.
+    """
+    kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    vectors = rows.selectExpr("bigint(vec_id) vec_id", f"cast(embedding AS array<{kind}>) vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return vectors.where(f"vec_id IS NOT NULL AND size(vector) > 0 AND {finite}")
 
 
 def padded(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Fill shorter vectors with zeros, which changes no inner product."""
-    zeros = F.array_repeat(F.lit(0.0), dimensions - F.size("vector"))
+    zeros = F.array_repeat(F.expr("0F"), dimensions - F.size("vector"))
     return vectors.withColumn("vector", F.concat("vector", zeros))
 
 
@@ -40,6 +44,11 @@ def sampled(vectors: DataFrame, count: int, seed: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(count)
 
 
+def vector_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``vector`` column as a matrix of doubles."""
+    return to_matrix(rows["vector"]).astype(np.float64, copy=False)
+
+
 def inner_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Summed in one fixed order, unlike a BLAS product, so that equal vectors tie exactly."""
     return np.einsum("ij,j->i", rows, query)
@@ -127,12 +136,12 @@ def exhaustive_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
     """The ``MATCHES`` of a few ``queries`` from scoring all ``vectors``, block by block."""
 
     def score_all(asked: pa.Table, held: pa.Table) -> pa.Table:
-        ids, rows = held["vec_id"].to_numpy(), to_matrix(held["vector"])
+        ids, rows = held["vec_id"].to_numpy(), vector_matrix(held)
         return matches_table(
             asked,
             (
                 best_of(ids[ids != own], inner_products(rows, query)[ids != own], k)
-                for own, query in zip(asked["vec_id"].to_numpy(), to_matrix(asked["vector"]))
+                for own, query in zip(asked["vec_id"].to_numpy(), vector_matrix(asked))
             ),
         )
 
