@@ -165,8 +165,8 @@ def _smoothed(paths: list[_Path], totals: dict[_Path, float]) -> dict[_Path, flo
     """Each path's ratio, shared with the paths near it in the tree.
 
     The ratio is the geometric mean of a path's total and its total per block. Sharing lifts an
-    article's headings, lists and quotes to the level of its paragraphs. The root passes a ratio on
-    to its own paragraphs only.
+    article's headings, lists and quotes to the level of its paragraphs. The root passes nothing on
+    to the boxes into which the page is divided.
     """
     own = dict.fromkeys(paths, 0.0)
     for path, total in totals.items():
@@ -179,7 +179,7 @@ def _smoothed(paths: list[_Path], totals: dict[_Path, float]) -> dict[_Path, flo
         passed = max(share * smooth[path], 0.0 if is_box else own[path])
         smooth[path.parent] = max(smooth[path.parent], passed)
     for path in paths[1:]:
-        if path.parent is not paths[0] or not path.children:
+        if path.parent is not paths[0] or path.tag not in BOX_TAGS:
             share = 1.0 if path.parent.in_article else DOWNWARD
             smooth[path] = max(smooth[path], share * smooth[path.parent])
     return smooth

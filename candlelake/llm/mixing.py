@@ -126,9 +126,10 @@ def _drawn(documents: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
 def document_rates(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """``doc_id``, ``tokens``, the likeliest ``domain``, ``posteriors``, ``rate`` and ``copies``.
 
-    Every row gets a result, whatever is null in it. A null or empty text has no tokens, so its
-    rate affects no total. Equal texts get equal rates, and repeated rows equal copies. No rows
-    give no result, and other columns are ignored.
+    Every row gets a result, whatever is null in it. Texts of any length are read whole; a null or
+    empty one has no tokens, so its rate affects no total. Equal texts get equal rates, repeated
+    rows equal copies, and of tied domains the first by name is the likeliest. No rows give no
+    result, and other columns are ignored.
     """
     domains, posteriors = F.lit(list(mixture.classifier.domains)), F.col("rated.posteriors")
     likeliest = F.array_position(posteriors, F.array_max(posteriors)).cast("int")

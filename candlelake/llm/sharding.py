@@ -32,7 +32,8 @@ def shuffle_into_shards(
     large source or many copies of a text are scattered like everything else.
 
     Every row is kept with all its columns, whatever is null or empty. Identical rows share a
-    bucket and get a slot each. Columns named ``shard`` or ``slot`` are replaced.
+    bucket and get a slot each, and a row larger than ``bucket_bytes`` enlarges its bucket. No rows
+    give no shards. Columns named ``shard`` or ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
     values = _flat_values(rows)

@@ -41,6 +41,10 @@ CASES = {
         f"<div class=postBody>{STORY}</div><div class=x><div>{CHATTER[:400]}</div></div>",
         TEXT,
     ),
+    "paragraphs straight in the body": (
+        f"<div>Since 1999</div>{MENU}{STORY}<ol><li>Boots</ol><div>Bye.</div>",
+        f"{TEXT}\nBoots",
+    ),
     "table layout": (
         f"<table><tr><td>{MENU}<td>{STORY}</table><div><div>Since 1999</div></div>",
         TEXT,
