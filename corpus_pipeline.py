@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables, from which it reads labels. All but the last return the columns of the documents.
+tables, from which it reads labels. All but the last return the columns of the documents, whatever
+further ones they have. Every stage reads texts whole, accepts nulls anywhere, and returns no rows
+for no rows; the operators say what becomes of ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
