@@ -103,7 +103,7 @@ def leaf_starts(common: np.ndarray, leaf_size: int) -> list[int]:
 
 
 def _deep_leaves(crowded: DataFrame, signed: DataFrame, forest: Forest) -> DataFrame:
-    """Walk the sorted orders of crowded regions and name each ``leaf`` by its smallest id."""
+    """Walk the sorted orders of crowded regions and name each ``leaf`` by its first id."""
 
     def walk(batches: Batches) -> Batches:
         for batch in batches:
@@ -112,8 +112,8 @@ def _deep_leaves(crowded: DataFrame, signed: DataFrame, forest: Forest) -> DataF
             common = np.cumprod(paths[1:] == paths[:-1], axis=1).sum(axis=1)
             common = np.append(0, common * (regions[1:] == regions[:-1]))
             starts = leaf_starts(common, forest.leaf_size)
-            leaves = np.repeat(np.minimum.reduceat(ids, starts), np.diff([*starts, len(ids)]))
-            yield pa.record_batch({"doc_id": ids, "leaf": leaves})
+            leaves = np.repeat(ids[starts], np.diff([*starts, len(ids)]))
+            yield pa.record_batch({"doc_id": ids, "region": regions, "leaf": leaves})
 
     start = f"tree * {forest.depth * _LABEL.itemsize} + 1"
     path = f"substr(signature || signature, {start}, length(signature)) AS path"
@@ -123,7 +123,7 @@ def _deep_leaves(crowded: DataFrame, signed: DataFrame, forest: Forest) -> DataF
         .selectExpr("region", path, "doc_id")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(walk, "doc_id long, leaf long")
+        .mapInArrow(walk, "doc_id long, region long, leaf long")
     )
 
 
@@ -151,7 +151,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def spanning_links(group: pa.Table, percent: int, words: int) -> pa.Table:
     """Link each document of a small group to the smallest id that it reaches within the group."""
     group = group.sort_by("doc_id")
-    shared = overlaps(shingle_hashes(group["text"], words).sets())
+    runs = frames.text_slices(group.to_batches())
+    shared = overlaps([each for run in runs for each in shingle_hashes(run["text"], words).sets()])
     sizes = shared.diagonal()
     linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     least = np.arange(len(group))
@@ -295,8 +296,9 @@ def near_duplicate_components(
 
         is_sparse = F.col("members") <= forest.leaf_size
         crowded = regions.where(~is_sparse)
-        leaves = regions.where(is_sparse).selectExpr("doc_id", "first_id AS leaf")
-        leaves = leaves.union(_deep_leaves(crowded, signed, forest)).distinct()
+        # Sparse regions of different trees that begin with the same document are verified as one.
+        sparse = regions.where(is_sparse).selectExpr("doc_id", "0L AS region", "first_id AS leaf")
+        leaves = sparse.distinct().union(_deep_leaves(crowded, signed, forest))
         components = _components(hold(_verified(leaves, texts, percent, words)))
 
         if not crowded.isEmpty():
