@@ -7,19 +7,66 @@ which is cut into shards of equal row counts.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlelake.llm.frames import Batches, offsets_of
+from candlelake.llm.frames import Batches, broadcast_if_few, offsets_of
+from candlelake.workspace import pin, spilled
 
 _ROWS_PER_BATCH = 1024
 _BYTES_PER_VALUE = 8
+_COPIES_PER_RUN = 1 << 16
 
 
-def _flat_values(rows: DataFrame) -> list[Column]:
-    """Every column in a form that can be hashed and measured."""
-    return [rows[index].cast("string") for index in range(len(rows.columns))]
+def _hashed(rows: DataFrame, seed: int) -> DataFrame:
+    """Each whole ``row`` with its ``size`` and a ``hash`` of its values and its nulls."""
+    values = [rows[index].cast("string") for index in range(len(rows.columns))]
+    size = sum(F.zeroifnull(F.octet_length(value)).cast("long") for value in values)
+    return rows.select(
+        F.struct("*").alias("row"),
+        F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)).alias("hash"),
+        (size + _BYTES_PER_VALUE * len(values)).alias("size"),
+    )
+
+
+def _numbered_copies(repeated: DataFrame, tasks: int) -> DataFrame:
+    """Give each of several identical rows a hash of its own, from its number among them.
+
+    The rows are counted and then made anew, run by run, so no task ever holds all copies.
+    """
+    alike = repeated.groupBy("hash", F.col("row").alias("key"))
+    counted = pin(alike.agg(F.first("row").alias("row"), F.count("*").alias("copies")).drop("key"))
+    numbers = f"sequence(start, least(start + {_COPIES_PER_RUN}, copies) - 1)"
+    return (
+        counted.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_RUN})) AS start")
+        .repartition(tasks, "hash", "start")
+        .selectExpr("row", "hash", f"explode({numbers}) AS number")
+        .selectExpr("row", "xxhash64(hash, number) AS hash")
+    )
+
+
+def _scatter(
+    rows: DataFrame, seed: int, least_buckets: int, bucket_bytes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each ``row`` and its ``hash`` with one partition per bucket, and the buckets' row counts."""
+    hashed = _hashed(rows, seed)
+    tally = hashed.groupBy("hash").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
+    with spilled(rows.sparkSession, tally) as tally:
+        size, repeats = tally.selectExpr("zeroifnull(sum(size))", "count_if(copies > 1)").first()
+        buckets = max(least_buckets, -(-size // bucket_bytes))
+        bucket = F.pmod("hash", F.lit(buckets)).cast("int")
+        hashed, hashes = hashed.drop("size"), tally.where("copies = 1").select("hash")
+        if repeats:
+            repeated = broadcast_if_few(pin(tally.where("copies > 1").select("hash")), repeats)
+            copies = _numbered_copies(hashed.join(repeated, "hash", "left_semi"), buckets)
+            hashed = hashed.join(repeated, "hash", "left_anti").unionByName(copies)
+            hashes = hashes.union(copies.select("hash"))
+        # One number per bucket, that is per task of the second pass.
+        counted = hashes.groupBy(bucket.alias("bucket")).count().toArrow()
+    counts = np.zeros(buckets, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    return hashed.repartitionById(buckets, bucket), counts
 
 
 def shuffle_into_shards(
@@ -31,22 +78,12 @@ def shuffle_into_shards(
     only, so a task that is run again gives the same rows. The hash covers the whole row, so a
     large source or many copies of a text are scattered like everything else.
 
-    Every row is kept with all its columns, whatever is null or empty. Identical rows share a
-    bucket and get a slot each, and a row larger than ``bucket_bytes`` enlarges its bucket. No rows
-    give no shards. Columns named ``shard`` or ``slot`` are replaced.
+    Every row is kept with all its columns, whatever is null or empty. Identical rows are scattered
+    one by one, and a row larger than ``bucket_bytes`` enlarges its bucket. No rows give no shards.
+    Columns named ``shard`` or ``slot`` are replaced.
     """
-    rows = rows.drop("shard", "slot")
-    values = _flat_values(rows)
-    size = sum(F.zeroifnull(F.octet_length(value)).cast("long") for value in values)
-    hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *values).alias("hash"))
-    total_bytes = rows.agg(F.sum(size + _BYTES_PER_VALUE * len(values))).first()[0] or 0
-    buckets = max(shards, -(-total_bytes // bucket_bytes))
-    bucket = F.pmod("hash", F.lit(buckets)).cast("int")
-
-    # One number per bucket, that is per task of the second pass.
-    counted = hashed.groupBy(bucket.alias("bucket")).count().toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    scattered, counts = _scatter(rows.drop("shard", "slot"), seed, shards, bucket_bytes)
+    buckets = len(counts)
     bucket_starts = rows.sparkSession.sparkContext.broadcast(offsets_of(counts))
     shard_starts = -(-np.arange(shards) * counts.sum() // shards)
 
@@ -67,9 +104,8 @@ def shuffle_into_shards(
             columns = [table["row"].take(chosen), shard, position - shard_starts[shard]]
             yield pa.record_batch(columns, ["row", "shard", "slot"])
 
-    schema = StructType([hashed.schema["row"]]).add("shard", "integer").add("slot", "long")
-    shuffled = hashed.repartitionById(buckets, bucket).mapInArrow(shuffle_bucket, schema)
-    return shuffled.select("row.*", "shard", "slot")
+    schema = StructType([scattered.schema["row"]]).add("shard", "integer").add("slot", "long")
+    return scattered.mapInArrow(shuffle_bucket, schema).select("row.*", "shard", "slot")
 
 
 def write_shards(

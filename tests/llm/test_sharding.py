@@ -35,6 +35,27 @@ def test_the_order_is_uniform_and_depends_on_the_seed_alone(spark):
     assert abs((np.diff(first) > 0).mean() - 0.5) < 0.03
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_all_buckets(spark):
+    def shuffled(partitions):
+        rows = spark.range(0, 210_000, 1, partitions).selectExpr("if(id % 3 = 0, -1, id) AS id")
+        placed = shuffle_into_shards(rows, shards=8).selectExpr("*", "spark_partition_id() bucket")
+        return placed.toArrow().sort_by([("shard", "ascending"), ("slot", "ascending")])
+
+    placed = shuffled(1)
+    in_crowd = placed["id"].to_numpy() == -1
+    assert len(placed) == 210_000 and in_crowd.sum() == 70_000
+    assert np.bincount(placed["bucket"]).max() < 1.05 * 210_000 / 8
+    assert np.abs(in_crowd.reshape(8, -1).mean(axis=1) - 1 / 3).max() < 0.02
+    assert placed.equals(shuffled(5))
+
+
+def test_rows_that_only_print_alike_are_not_taken_for_copies(spark):
+    rows = [(["a, b"], {"k": 1}), (["a", "b"], {"k": 1})] * 2 + [(None, None)] * 2
+    table = spark.createDataFrame(rows, "copies array<string>, key map<string, int>")
+    shuffled = shuffle_into_shards(table, shards=2).drop("shard", "slot")
+    assert Counter(map(str, shuffled.collect())) == Counter(map(str, table.collect()))
+
+
 def test_fewer_rows_than_shards_and_none(spark, tmp_path):
     placed = tuples(shuffle_into_shards(spark.range(3), shards=5), "shard", "slot")
     assert len(set(placed)) == 3 and {slot for _, slot in placed} == {0}
