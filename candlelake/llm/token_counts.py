@@ -45,21 +45,29 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return sums.where("documents != 0 OR tokens != 0")
 
 
+def _marked(markers: SharedPath) -> list[str]:
+    return sorted(str(marker).rpartition("/")[2] for marker in markers.children())
+
+
 class TokenRollup:
     """A folder of committed batches, with one writer at a time.
 
     Each attempt at a batch writes its deltas and the new totals under a name of its own and then
     creates an empty marker. Only marked attempts are ever read, so a batch counts wholly or not at
     all, and can be retried after any failure.
+
+    After every ``snapshot_every`` batches the log is summed into a snapshot, sorted by id. A batch
+    looks up old counts in the last snapshot and the deltas since, within the range of its own ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, snapshot_every: int = 32):
+        self._spark, self._folder, self._snapshot_every = spark, folder, snapshot_every
         self._markers = SharedPath(spark, f"{folder}/commits")
+        self._snapshot_markers = SharedPath(spark, f"{folder}/snapshot_commits")
 
     def _commits(self) -> list[str]:
         """The marked attempts in order, each named ``<serial>_<batch id>_<random>``."""
-        return sorted(str(marker).rpartition("/")[2] for marker in self._markers.children())
+        return _marked(self._markers)
 
     def _read(self, table: str, schema: str, commits: Sequence[str]) -> DataFrame:
         folders = [f"{self._folder}/{table}/{name}" for name in commits]
@@ -67,6 +75,20 @@ class TokenRollup:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*folders)
 
+    def _balances(self) -> DataFrame:
+        """Signed rows that add up to each document's current counts. Takes a snapshot if due."""
+        commits, snapshot = self._commits(), _marked(self._snapshot_markers)[-1:]
+        since = commits[int(snapshot[0].split("_")[0]) :] if snapshot else commits
+        rows = self._read("snapshots", _DELTAS, snapshot)
+        rows = rows.union(self._read("deltas", _DELTAS, since))
+        if len(since) < self._snapshot_every:
+            return rows
+        name = f"{len(commits):09d}_{uuid.uuid4().hex}"
+        summed = _summed(rows, "doc_id", *GROUP).orderBy("doc_id")
+        summed.write.parquet(f"{self._folder}/snapshots/{name}")
+        (self._snapshot_markers / name).touch()
+        return self._read("snapshots", _DELTAS, [name])
+
     def batches(self) -> list[int]:
         """The ids of the committed batches, oldest first."""
         return [int(name.split("_")[1]) for name in self._commits()]
@@ -102,15 +124,16 @@ class TokenRollup:
         gone = (nothing if deleted is None else deleted).selectExpr("bigint(doc_id) AS doc_id")
         name = f"{len(self._commits()):09d}_{batch_id:d}_{uuid.uuid4().hex}"
         with spilled(self._spark, added) as added:
-            changes = (
-                added.selectExpr("doc_id", "tokenizer", "false AS gone")
-                .union(gone.selectExpr("doc_id", "NULL", "true"))
-                .groupBy("doc_id")
-                .agg(F.collect_set("tokenizer").alias("revised"), F.bool_or("gone").alias("gone"))
+            named = added.selectExpr("doc_id", "tokenizer", "false AS gone")
+            named = named.union(gone.selectExpr("doc_id", "NULL", "true"))
+            count, *id_range = named.selectExpr("count(*)", "min(doc_id)", "max(doc_id)").first()
+            changes = named.groupBy("doc_id").agg(
+                F.collect_set("tokenizer").alias("revised"), F.bool_or("gone").alias("gone")
             )
             withdrawn = (
-                self.deltas()
-                .join(broadcast_if_few(changes, added.count() + gone.count()), "doc_id")
+                self._balances()
+                .where(F.col("doc_id").between(*id_range))
+                .join(broadcast_if_few(changes, count), "doc_id")
                 .where("gone OR array_contains(revised, tokenizer)")
                 .selectExpr("doc_id", *GROUP, "-documents", "-tokens")
             )

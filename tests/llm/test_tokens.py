@@ -145,3 +145,20 @@ def test_a_new_tokenizer_version_is_counted_beside_the_old(spark, tmp_path, toke
     rollup.commit(3, deleted=table.where("doc_id = 2"))
     totals = tuples(rollup.totals(), "tokenizer", "documents")
     assert totals == [(tokenizer.version, 1), (newer.version, 1)]
+
+
+def test_batches_after_a_snapshot_do_not_read_the_log_before_it(spark, tmp_path):
+    def counts(*pairs):
+        columns = "doc_id long, source string, lang string, tokenizer string, tokens long"
+        return frame(spark, columns, [(doc_id, "a", "en", "v", tokens) for doc_id, tokens in pairs])
+
+    rollup = TokenRollup(spark, str(tmp_path), snapshot_every=2)
+    rollup.commit(1, counts((1, 10), (2, 20), (3, 30), (None, 5)))
+    rollup.commit(2, counts((2, 200)))
+    summed = list(tmp_path.glob("deltas/*/*.parquet"))
+    rollup.commit(3, counts((3, 300), (4, 40)))
+    for file in summed:
+        file.write_text("Damaged on purpose, so that reading it fails.")
+    rollup.commit(4, counts((2, 2000)), deleted=frame(spark, "doc_id long", [(1,)]))
+    rollup.commit(5, counts((3, 3000)))
+    assert tuples(rollup.totals(), "documents", "tokens") == [(4, 2000 + 3000 + 40 + 5)]
