@@ -32,6 +32,56 @@ HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 LOW_QUALITY = "low_quality"
 DOMAIN_TARGETS = {"en": 0.42, "de": 0.2, "fr": 0.2, "es": 0.13, LOW_QUALITY: 0.05}
 
+# DuckDB statements that compute two of the results by comparing all pairs, for small tables.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), members AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other_id
+    FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+), paths AS (
+    SELECT doc_id, doc_id AS reached FROM sizes
+    UNION
+    SELECT paths.doc_id, other_id FROM paths JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN paths USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+), scores AS (
+    SELECT q.vec_id AS query_id, r.vec_id, list_inner_product(q.vector, r.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors r ON q.vec_id != r.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score
+FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The columns of one input table that these queries use."""
