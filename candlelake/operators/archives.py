@@ -8,6 +8,7 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,11 @@ from candlelake.workspace import pin
 
 BLOCK_BYTES = 256 * 1024
 
+# This much of an archive's text is kept from its test, and so is inflated only once.
+HELD_BYTES = 16 * 1024 * 1024
+
+_Members = dict[zipfile.ZipInfo, Callable[[], io.BufferedIOBase]]
+
 _LISTING = pa.schema(
     {"ok": pa.bool_(), "members": pa.list_(pa.string()), "members_count": pa.int32()}
 )
@@ -38,28 +44,36 @@ _BLOCKS = pa.schema(
 )
 
 
-def _open_if_sound(content: bytes) -> zipfile.ZipFile | None:
-    """The archive, if every member can be read in full and matches its checksum."""
+def _members_if_sound(content: bytes, held_bytes: int = 0) -> _Members | None:
+    """How to open each member, if all can be read in full and match their checksums.
+
+    Members stay in memory while they fit in ``held_bytes``; the others are inflated again.
+    """
+    members = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         for info in archive.infolist():
+            fits = info.file_size <= held_bytes
             with archive.open(info) as member:
-                while member.read(BLOCK_BYTES):
-                    pass
+                blocks = iter(partial(member.read, BLOCK_BYTES), b"")
+                held = b"".join(block for block in blocks if fits)
+            held_bytes -= len(held)
+            members[info] = partial(io.BytesIO, held) if fits else partial(archive.open, info)
     except MemoryError:
         raise
     except Exception:
         # Each codec reports damage in its own way, and nothing but the bytes is involved.
         return None
-    return archive
+    return members
 
 
 def _listing(content: bytes) -> Iterator[dict]:
-    archive = _open_if_sound(content)
-    if archive is None:
+    members = _members_if_sound(content)
+    if members is None:
         yield {"ok": False, "members": []}
     else:
-        yield {"ok": True, "members": archive.namelist(), "members_count": len(archive.namelist())}
+        names = [info.filename for info in members]
+        yield {"ok": True, "members": names, "members_count": len(names)}
 
 
 def _member_blocks(member: io.BufferedIOBase) -> Iterator[dict]:
@@ -75,11 +89,11 @@ def _member_blocks(member: io.BufferedIOBase) -> Iterator[dict]:
 
 
 def _blocks(content: bytes) -> Iterator[dict]:
-    archive = _open_if_sound(content)
-    yield {"ok": archive is not None, "member_no": 0, "first_line_no": 0}
-    for member_no, info in enumerate(archive.infolist() if archive else (), start=1):
+    members = _members_if_sound(content, HELD_BYTES)
+    yield {"ok": members is not None, "member_no": 0, "first_line_no": 0}
+    for member_no, (info, open_member) in enumerate((members or {}).items(), start=1):
         if not info.is_dir():
-            with archive.open(info) as member:
+            with open_member() as member:
                 for block in _member_blocks(member):
                     yield {"ok": True, "member_no": member_no, "member": info.filename, **block}
 
