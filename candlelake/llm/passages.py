@@ -7,10 +7,14 @@
 4. The earliest window of a min-hash may lie in a mere fragment of a passage, and then hides the
    whole copies from each other; in repetitive text, windows cannot be aligned. Passages to which
    either can have happened are grouped by an exact fingerprint, so no exact repeat is missed.
+5. A fragment or a looser variant hides the source of a near repeat too. Windows with passages that
+   are still open meet the other earlier windows of their min-hash, until these cover them or none
+   is left.
 
 A passage is named by its first shingle, its *start*. Intervals of starts include both ends.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +29,7 @@ from candlelake.llm.compact_windows import shared_windows
 from candlelake.llm.frames import Batches
 from candlelake.llm.words import rolled, shingle_hashes, word_bounds
 from candlelake.operators.joins import look_up
-from candlelake.workspace import pin, spilled, temporary_pins
+from candlelake.workspace import pin, temporary_pins
 
 _INTERVALS = "array<struct<low: int, high: int>>"
 _PASSAGE = pa.struct({"first_word": pa.int32(), "end_word": pa.int32(), "source_id": pa.int64()})
@@ -44,6 +48,10 @@ _SHORT_HASH = np.uint32
 
 _REQUESTS_PER_ROW = 256
 _STARTS_PER_STEP = 4096
+_PARTNERS_PER_STEP = 64
+
+# The excerpts of a block of windows hold about this many shingles.
+_BLOCK_SHINGLES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -236,6 +244,237 @@ def _exact_repeats(findings: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _contested_windows(
+    windows: DataFrame, matches: DataFrame, found: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The windows of each min-hash that has more partners to offer than its earliest window.
+
+    A window is ``open`` if enough hashes of one of its passages occur in earlier documents, and
+    that passage is not within those ``found``. Its excerpt, from ``origin`` to ``end``, has a
+    margin in which a run can gain the length that it needs.
+    """
+
+    def uncut(low: str, high: str) -> str:
+        holds = f"cut[0] <= {low} AND {high} + {rule.min_words} <= cut[1]"
+        return f"{low} <= {high} AND exists(cuts, cut -> {holds}) IS NOT TRUE"
+
+    cuts = found.groupBy("doc_id").agg(F.expr("collect_set(array(first_word, end_word)) AS cuts"))
+    suspects = (
+        matches.where("source_id != doc_id")
+        .groupBy("doc_id")
+        .agg(F.expr("flatten(collect_list(own)) AS own"))
+        .select("doc_id", covered("own", rule.agreeing).alias("suspect"))
+        .join(cuts, "doc_id", "left")
+        .withColumn("suspect", F.expr(f"filter(suspect, at -> {uncut('at.low', 'at.high')})"))
+    )
+    crowds = windows.groupBy("min_hash").agg(F.expr("min(doc_id) first_id"), F.expr("count(*) n"))
+    low, high = "greatest(each.low, pivot + first)", "least(each.high, pivot + last)"
+    is_open = f"exists(suspect, each -> {uncut(low, high)})"
+    margin = rule.width + rule.width * (100 - rule.percent) // 100
+    return (
+        look_up(windows, crowds.where("n > 2"), "min_hash")
+        .join(suspects, "doc_id", "left")
+        .selectExpr(
+            *("min_hash", "doc_id", "pivot", "first", "last"),
+            f"greatest(pivot + first - {margin}, 0) AS origin",
+            f"pivot + last + {rule.width + margin} AS end",
+            f"(doc_id != first_id AND {is_open}) IS TRUE AS open",
+            "if(open, filter(cuts, cut -> cut[0] < end AND cut[1] > origin), NULL) AS cuts",
+        )
+    )
+
+
+def _tiles(windows: DataFrame, documents: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stored ``windows`` that share a min-hash with an open one, with ``excerpt`` and ``tile``.
+
+    Rare min-hashes share a tile. A common one is cut into blocks, and every two of these meet in a
+    tile of their own, so that no task grows with it.
+    """
+
+    def excerpt(batches: Batches) -> Batches:
+        for batch in frames.text_slices(batches):
+            shingles = shingle_hashes(batch["text"], rule.shingle_words)
+            texts = [text.astype(_SHORT_HASH) for text in shingles.each()]
+            rows = pa.RecordBatch.from_struct_array(batch["windows"].flatten())
+            parents = batch["windows"].value_parent_indices().to_pylist()
+            spans = zip(parents, rows["origin"].to_pylist(), rows["end"].to_pylist())
+            cut = [texts[row][origin:end].tobytes() for row, origin, end in spans]
+            yield rows.append_column("excerpt", pa.array(cut))
+
+    shingles = windows.selectExpr("coalesce(sum(end - origin), 0)").first()[0]
+    shares = max(windows.sparkSession.sparkContext.defaultParallelism, shingles // _BLOCK_SHINGLES)
+    sizes = windows.groupBy("min_hash").agg(
+        F.expr(f"ceil(sum(end - origin) / {_BLOCK_SHINGLES}) AS blocks"),
+        F.bool_or("open").alias("any_open"),
+    )
+    needed = look_up(windows, sizes.where("any_open").drop("any_open"), "min_hash")
+    block = "pmod(xxhash64(doc_id, pivot), blocks)"
+    share = f"if(blocks = 1, pmod(xxhash64(min_hash), {shares}), min_hash)"
+    return (
+        needed.groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*needed.columns)).alias("windows"))
+        .join(frames.texts_of(documents, windows), "doc_id")
+        .select("text", "windows")
+        .mapInArrow(excerpt, f"{needed.schema.toNullable().toDDL()}, excerpt binary")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        .withColumn("tile", F.expr(f"xxhash64({share}, array_sort(array({block}, other)))"))
+        .drop("end", "blocks", "other")
+    )
+
+
+class _Tile:
+    """Windows with their excerpts, indexed by shingle within each min-hash.
+
+    A *place* counts the shingles of all excerpts laid end to end. Partners are passed over only
+    where a bound shows that they cannot verify.
+    """
+
+    def __init__(self, windows: pa.Table, rule: PassageRule):
+        windows = windows.sort_by([(name, "ascending") for name in ("min_hash", "doc_id", "pivot")])
+        self.windows, self.rule = windows, rule
+        min_hashes, self.ids, pivots, origins = (
+            windows[name].to_numpy() for name in ("min_hash", "doc_id", "pivot", "origin")
+        )
+        excerpts = windows["excerpt"].to_pylist()
+        self.shingles = np.frombuffer(b"".join(excerpts), _SHORT_HASH)
+        self.offsets = frames.offsets_of([len(each) // self.shingles.itemsize for each in excerpts])
+        # The place at which each window's document would begin, and that of its pivot.
+        self.zeros = self.offsets[:-1] - origins
+        self.pivots = self.zeros + pivots
+
+        # Of equal windows, the earliest stands for all as a partner.
+        earliest = {}
+        kinds = enumerate(zip(min_hashes.tolist(), (pivots - origins).tolist(), excerpts))
+        self.stands = np.array([earliest.setdefault(kind, row) == row for row, kind in kinds])
+
+        crowds = np.unique(min_hashes, return_inverse=True)[1].astype(np.int32)
+        owners = np.repeat(np.arange(len(windows), dtype=np.int32), np.diff(self.offsets))
+        keys = np.sort(self.shingles.astype(np.int64) << 31 | np.arange(len(owners)))
+        order = keys & (1 << 31) - 1
+        self.holders = owners[order]
+        begins = np.diff(keys >> 31, prepend=-1) != 0
+        begins |= np.diff(crowds[self.holders], prepend=-1) != 0
+        ids, ranks = self.ids[self.holders], np.arange(len(order), dtype=np.int32)
+        # Per place: where the holders of its shingle begin, and how many are of earlier documents.
+        self.heads, self.earlier = np.empty((2, len(order)), np.int32)
+        self.heads[order] = np.maximum.accumulate(ranks * begins)
+        self.earlier[order] = np.maximum.accumulate(ranks * (begins | (ids != np.roll(ids, 1))))
+        self.earlier -= self.heads
+        is_first = np.empty(len(order), bool)
+        is_first[order] = begins | (self.holders != np.roll(self.holders, 1))
+
+        # Per start: the fewest distinct shingles, and whether all partners together verify it.
+        whole = np.arange(len(owners)) + rule.width <= self.offsets[1:][owners]
+        self.distinct = np.where(whole, self._per_passage(is_first), rule.width)
+        fewest = np.minimum.reduceat(self.distinct, self.offsets[frames.run_starts(crowds)])
+        known = self._per_passage(self.earlier > 0)
+        union = np.maximum(known, fewest[crowds][owners])
+        union += self._per_passage(is_first & (self.earlier == 0))
+        self.possible = whole & (100 * known >= rule.percent * union)
+
+    def _per_passage(self, flags: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(np.pad(flags, (1, self.rule.width - 1)), dtype=np.int32)
+        return sums[self.rule.width :] - sums[: -self.rule.width]
+
+    def _possible_runs(self, row: int) -> Iterator[tuple[int, int]]:
+        """The first place and the end of stretches outside of which a window has no similar run."""
+        width, begin = self.rule.width, self.offsets[row]
+        starts = begin + np.flatnonzero(self.possible[begin : self.offsets[row + 1]])
+        for run in np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1):
+            known = run[0] + np.flatnonzero(self.earlier[run[0] : run[-1] + width])
+            if len(known) and known[-1] + 1 - known[0] >= width:
+                yield known[0], known[-1] + 1
+
+    def _anchors(self, first: int, end: int, gap: np.ndarray) -> np.ndarray:
+        """Places of a possible run, the rarest first, of which a run into ``gap`` shares one.
+
+        Its two ends are shared and span a whole passage. They do not lie on one side of the gap.
+        """
+        places, reach = np.arange(first, end), self.rule.width - 1
+        sums = frames.offsets_of(self.earlier[first:end])
+        common = (sums[reach:] - sums[: len(sums) - reach]).argmax()
+        outside = np.append(places[:common], places[common + reach :])
+        choices = places[: gap[-1] + 1 - first], places[gap[0] - first :], outside
+        anchors = min(choices, key=lambda each: self.earlier[each].sum())
+        anchors = anchors[self.earlier[anchors] > 0]
+        return anchors[np.argsort(self.earlier[anchors], kind="stable")]
+
+    def _promising(self, row: int, partners: np.ndarray, gap: np.ndarray) -> np.ndarray:
+        """The ``partners`` that hold enough of a window's shingles in a passage into ``gap``."""
+        width = self.rule.width
+        own = np.arange(
+            max(gap[0] + 1 - width, self.offsets[row]), min(gap[-1] + width, self.offsets[row + 1])
+        )
+        faced = own + (self.pivots[partners] - self.pivots[row])[:, None]
+        held, other = np.sort(self.shingles[own]), self.shingles.take(faced, mode="clip")
+        hits = held.take(held.searchsorted(other), mode="clip") == other
+        sums, starts = np.cumsum(hits, axis=1), len(own) + 1 - width
+        shared = sums[:, width - 1 :] - (sums - hits)[:, :starts]
+        sizes = self.distinct[own[:starts]] + self.distinct.take(faced[:, :starts], mode="clip")
+        return partners[(100 * shared >= self.rule.percent * (sizes - shared)).any(axis=1)]
+
+    def _partners(self, row: int, anchors: np.ndarray, gap: np.ndarray) -> Iterator[int]:
+        """Each promising earlier holder of the ``anchors`` once, those of the rarest first."""
+        untried = self.stands.copy()
+        for chosen in filter(len, (anchors[:1], anchors[1:])):
+            holders = self.holders[frames.ranges(self.heads[chosen], self.earlier[chosen])]
+            holders = np.flatnonzero(np.bincount(holders[untried[holders]]))
+            untried[holders] = False
+            for step in range(0, len(holders), _PARTNERS_PER_STEP):
+                yield from self._promising(row, holders[step : step + _PARTNERS_PER_STEP], gap)
+
+    def _runs(self, row: int, partner: int) -> list[tuple[int, int]]:
+        """The ``similar_runs`` of two excerpts that are aligned at their pivots, as places."""
+        width, shift = self.rule.width, self.pivots[partner] - self.pivots[row]
+        low = max(self.offsets[row], self.offsets[partner] - shift)
+        high = min(self.offsets[row + 1], self.offsets[partner + 1] - shift)
+        own, other = self.shingles[low:high], self.shingles[low + shift : high + shift]
+        starts = np.flatnonzero(self.possible[low : max(high + 1 - width, low)])
+        runs = similar_runs(own, other, starts, width, self.rule.percent)
+        return [(low + first, low + end) for first, end in runs]
+
+    def _settled(self, row: int, low: int, high: int, cuts: list) -> Iterator[tuple[int, ...]]:
+        """Try partners for the places ``low`` to ``high`` until all are cut or none is left."""
+        zero, tail = self.zeros[row], self.rule.shingle_words - 1
+        for first, end in self._possible_runs(row):
+            wanted = np.arange(max(first, low), min(end, high))
+            for first_word, end_word in cuts:
+                wanted = wanted[(wanted < zero + first_word) | (wanted >= zero + end_word - tail)]
+            while len(wanted):
+                gap = wanted[wanted - wanted[0] == np.arange(len(wanted))]
+                for partner in self._partners(row, self._anchors(first, end, gap), gap):
+                    waiting = len(wanted)
+                    for begin, stop in self._runs(row, partner):
+                        if (inside := (wanted >= begin) & (wanted < stop)).any():
+                            wanted = wanted[~inside]
+                            yield self.ids[row], begin - zero, stop - zero + tail, self.ids[partner]
+                    # What is left of the gap has fewer partners.
+                    if len(wanted) < waiting:
+                        break
+                else:
+                    wanted = wanted[len(gap) :]
+
+    def passages(self) -> pa.Table:
+        """The passages that the tile's open windows repeat from its earlier documents."""
+        lows, highs = (self.pivots + self.windows[end].to_numpy() for end in ("first", "last"))
+        sums = frames.offsets_of(self.possible)
+        rows = np.flatnonzero(self.windows["open"].to_numpy() & (sums[highs + 1] > sums[lows]))
+        found = {
+            passage
+            for row, cuts in zip(rows, self.windows["cuts"].take(rows).to_pylist())
+            for passage in self._settled(row, lows[row], highs[row] + self.rule.width, cuts or [])
+        }
+        columns = np.array([*found], np.int64).reshape(-1, 4).T
+        return pa.table(list(columns), schema=pa.schema([_FINDINGS.field("doc_id"), *_PASSAGE]))
+
+
+def _hidden_repeats(windows: DataFrame, documents: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages of the ``_contested_windows`` that any earlier window of theirs verifies."""
+    schema = "doc_id long, first_word int, end_word int, source_id long"
+    tiles = _tiles(windows, documents, rule).groupBy("tile")
+    return tiles.applyInArrow(lambda tile: _Tile(tile, rule).passages(), schema).distinct()
+
+
 def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The passages that a document with a smaller id also holds, exactly or nearly.
 
@@ -249,8 +488,8 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     documents = frames.one_row_per_id(frames.ids_and_texts(documents).where("doc_id IS NOT NULL"))
     with temporary_pins(documents.sparkSession) as hold:
         windows = shared_windows(documents, rule.shingle_words, rule.width, rule.hashes, rule.seed)
-        with spilled(documents.sparkSession, windows) as saved:
-            matches = hold(_matches(saved))
+        windows = hold(windows)
+        matches = hold(_matches(windows))
         candidates = hold(
             matches.where(f"source_id != doc_id AND size(both) >= {rule.agreeing}")
             .select("doc_id", "source_id", "shift", covered("both", rule.agreeing).alias("starts"))
@@ -269,7 +508,9 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
         texts = frames.texts_of(documents, involved.union(doubtful.select("doc_id")))
         findings = hold(_findings(_with_excerpts(candidates, texts, rule), doubtful, texts, rule))
         verified = findings.selectExpr("doc_id", "inline(passages)")
-        return pin(verified.unionByName(_exact_repeats(findings, rule)))
+        found = hold(verified.unionByName(_exact_repeats(findings, rule)))
+        contested = hold(_contested_windows(windows, matches, found, rule))
+        return pin(found.unionByName(_hidden_repeats(contested, documents, rule)))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:

@@ -64,6 +64,25 @@ def test_exact_near_and_hidden_repeats_go_and_first_or_short_ones_stay(cleaned):
         assert cleaned[doc_id] == [text, len(text), goes * len(passage)], doc_id
 
 
+@pytest.mark.parametrize("block_shingles", [None, 300])
+def test_near_copies_behind_fragments_and_looser_variants_go(spark, monkeypatch, block_shingles):
+    if block_shingles:
+        monkeypatch.setattr("candlelake.llm.passages._BLOCK_SHINGLES", block_shingles)
+    chance, rows = random.Random(7), []
+    # Made-up passages, of which some words are changed on purpose.
+    for case in range(20):
+        whole = prose(chance, 80)
+        looser = [
+            [f"loose{start}" if n % 12 == start else word for n, word in enumerate(whole)]
+            for start in (0, 4, 8)
+        ]
+        hiding = looser if case % 2 else [whole[:45], whole[:45], whole[35:]]
+        texts = [*hiding, whole, [*whole[:39], "changed", *whole[40:]]]
+        rows += enumerate(texts, 5 * case)
+    found = tuples(remove_repeated_passages(documents(spark, rows)), "doc_id", "removed_words")
+    assert found == [(doc_id, 80 * (doc_id % 5 == 4)) for doc_id, _ in rows]
+
+
 def test_odd_rows(cleaned):
     whole = " ".join(SHARED)
     assert [cleaned[doc_id] for doc_id in (20, 21, 22, 23, None)] == [
