@@ -73,11 +73,33 @@ def _domain_totals(scored: DataFrame, mixture: Mixture) -> np.ndarray:
     return np.reshape(totals, (3, domains))
 
 
+def _descended(
+    scored: DataFrame,
+    mixture: Mixture,
+    natural: np.ndarray,
+    wanted: np.ndarray,
+    allowed: float,
+    max_steps: int,
+) -> tuple[Mixture, np.ndarray]:
+    """Step from even rates towards the ``wanted`` totals. Also returns the totals reached."""
+    expected = ahead = mixture.first_rate * natural
+    for _ in range(max_steps):
+        if np.abs(expected - wanted).max() <= allowed:
+            break
+        # Gaps count relative to a domain's size, which makes 1 the longest safe step.
+        step = (ahead - wanted) / np.maximum(natural, 1)
+        mixture, before = replace(mixture, steps=(*mixture.steps, step)), expected
+        _, expected, ahead = _domain_totals(scored, mixture)
+        if np.abs(expected - before).max() <= allowed / 50:
+            break
+    return mixture, expected
+
+
 def fit_mixture(
     documents: DataFrame,
     classifier: DomainClassifier,
     targets: Mapping[str, float],
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
     max_steps: int = 200,
@@ -88,27 +110,39 @@ def fit_mixture(
     the classifier does not know is shared among the others; if it knows none, the corpus keeps
     its proportions. The fit ends when every domain is within ``tolerance`` of its share. Targets
     that no rates can meet give the nearest mixture, and a warning.
+
+    A ``budget`` of None stands for the largest at which the targets can be met. If there is none,
+    it is the one that uses up the scarcest domain.
     """
-    if min(targets.values(), default=0) < 0 or budget < 0:
+    if min(targets.values(), default=0) < 0 or (budget or 0) < 0:
         raise ValueError("Targets and the budget cannot be negative.")
-    mixture = Mixture(classifier, float(min(budget, max_rate)), max_rate)
-    scored = documents.select(per_text(mixture.rated, _RATED).alias("rated"))
+    unfitted = Mixture(classifier, 1.0, max_rate)
+    scored = documents.select(per_text(unfitted.rated, _RATED).alias("rated"))
     with spilled(documents.sparkSession, scored.select("rated.*").drop("rate")) as scored:
-        natural, expected, ahead = _domain_totals(scored, mixture)
+        natural = _domain_totals(scored, unfitted)[0]
+        present = natural / max(natural.sum(), 1)
         weights = np.array([targets.get(domain, 0.0) for domain in classifier.domains])
-        shares = weights / weights.sum() if weights.any() else natural / max(natural.sum(), 1)
-        wanted = budget * natural.sum() * shares
-        allowed = tolerance * wanted.sum()
-        for _ in range(max_steps):
-            if np.abs(expected - wanted).max() <= allowed:
-                break
-            # Gaps count relative to a domain's size, which makes 1 the longest safe step.
-            step = (ahead - wanted) / np.maximum(natural, 1)
-            mixture, before = replace(mixture, steps=(*mixture.steps, step)), expected
-            _, expected, ahead = _domain_totals(scored, mixture)
-            if np.abs(expected - before).max() <= allowed / 50:
+        shares = weights / weights.sum() if weights.any() else present
+
+        def fit(budget: float) -> tuple[Mixture, np.ndarray, np.ndarray]:
+            wanted = budget * natural.sum() * shares
+            even = replace(unfitted, first_rate=float(min(budget, max_rate)))
+            allowed = tolerance * wanted.sum()
+            return *_descended(scored, even, natural, wanted, allowed, max_steps), wanted
+
+        scarcest = max_rate * min(present[shares > 0] / shares[shares > 0], default=0) or max_rate
+        mixture, expected, wanted = nearest = fit(scarcest if budget is None else budget)
+        # The scarcest domain's documents bring other domains along, which can leave less room. No
+        # rates get past the plane that touches the nearest mixture, so the budget drops to it.
+        while budget is None and np.abs(expected - wanted).max() > tolerance * wanted.sum():
+            normal = (wanted - expected) / np.maximum(natural, 1)
+            reached, asked = normal @ expected, normal @ wanted
+            lower = reached / asked * wanted.sum() / natural.sum() if 0 < reached < asked else 0
+            if lower <= tolerance * scarcest:
+                mixture, expected, wanted = nearest
                 break
-    if (gap := np.abs(expected - wanted).max()) > allowed:
+            mixture, expected, wanted = fit(lower)
+    if (gap := np.abs(expected - wanted).max()) > tolerance * wanted.sum():
         _log.warning("The nearest mixture misses a target by %.0f tokens.", gap)
     wanted, expected = (dict(zip(classifier.domains, each.tolist())) for each in (wanted, expected))
     return replace(mixture, wanted=wanted, expected=expected)

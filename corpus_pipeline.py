@@ -22,10 +22,6 @@ from candlelake.llm.tokens import load_tokenizer
 from candlelake.llm.toxicity import drop_toxic
 from candlelake.workspace import pin, temporary_pins
 
-# The share of the tokens that mixing keeps. It only leaves documents out, as repeating one would
-# undo the stages before it, so the scarcest domain limits this share.
-MIXED_SHARE = 0.6
-
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts stay."""
@@ -44,9 +40,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that the domains have their target weights; evenly if none is labelled."""
+    """Keep as many tokens as leave the domains their target weights; all if none is labelled.
+
+    No document is repeated, as that would undo the stages before this one.
+    """
     classifier = language_and_quality(docs, read_table(spark, sf_dir, "labels"))
-    mixture = fit_mixture(docs, classifier, DOMAIN_TARGETS, MIXED_SHARE, max_rate=1.0)
+    mixture = fit_mixture(docs, classifier, DOMAIN_TARGETS, budget=None, max_rate=1.0)
     return mix_documents(docs, mixture)
 
 

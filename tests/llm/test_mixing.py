@@ -65,6 +65,22 @@ def test_an_unreachable_target_gives_the_nearest_mixture(corpus, classifier, cap
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+@pytest.mark.parametrize("sharpness", [1, 0.3])
+def test_the_largest_budget_meets_the_targets_and_a_larger_one_does_not(
+    corpus, classifier, caplog, sharpness
+):
+    model = DomainClassifier(classifier.domains, sharpness * classifier.weights)
+    mixture = fit_mixture(corpus, model, TARGETS, budget=None, max_rate=1)
+    rows = document_rates(corpus, mixture).collect()
+    kept = totals(rows, "rate")
+    assert kept / kept.sum() == approx([0.3, 0.4, 0.3], abs=0.002)
+    assert max(row.rate for row in rows) <= 1 and "misses a target" not in caplog.text
+
+    budget = kept.sum() / sum(row.tokens for row in rows)
+    fit_mixture(corpus, model, TARGETS, budget=1.05 * budget, max_rate=1)
+    assert "misses a target" in caplog.text
+
+
 def test_without_labels_every_document_gets_the_same_rate(corpus):
     unlabelled = fit_domain_classifier(corpus, corpus.selectExpr("doc_id", "NULL AS domain"))
     mixture = fit_mixture(corpus, unlabelled, TARGETS, budget=2)

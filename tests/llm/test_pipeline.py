@@ -50,6 +50,13 @@ def test_every_mixed_document_is_packed(stages):
     assert tuples(first_pieces, "doc_id") == tuples(stages["mixing"], "doc_id")
 
 
+def test_mixing_keeps_all_of_an_unlabelled_corpus(spark, tmp_path):
+    labels = frame(spark, "doc_id long, quality int, toxic int", [])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    corpus = documents(spark, [(number, f"text {number}") for number in range(200)])
+    assert tuples(corpus_pipeline.mixed(spark, corpus, str(tmp_path))) == tuples(corpus)
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     labels = frame(spark, "doc_id long, quality int, toxic int", [])
