@@ -31,12 +31,21 @@ from candlelake.workspace import pin
 BACKGROUND_CORRELATION = 0.2
 BUCKET_SYMBOLS = 256
 
+# Tiles are dealt out by a hash, so it takes more of them than cores to keep every core busy.
+TILES_PER_CORE = 2
+
 # The random hyperplanes whose sides make up a symbol's signature.
 SIGNATURE_BITS = 512
 
 
 def _all_tiles(vectors: DataFrame, block_vectors: int) -> DataFrame:
-    return assign_tiles(vectors.withColumn("group_size", F.lit(vectors.count())), block_vectors)
+    """Tiles of all pairs: several per core, and more where ``block_vectors`` demands it."""
+    symbols, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(math.sqrt(2 * TILES_PER_CORE * cores)), -(-symbols // block_vectors))
+    members = vectors.withColumn("group_size", F.lit(symbols))
+    tiles = assign_tiles(members, max(-(-symbols // blocks), 1))
+    # A fixed task count, as Spark would merge tiles that have few bytes but much arithmetic.
+    return tiles.repartition(blocks * (blocks + 1) // 2, "tile_row", "tile_column")
 
 
 def correlated_peers(

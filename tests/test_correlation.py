@@ -85,6 +85,21 @@ def test_many_small_tiles_handle_a_chain_and_a_crowd_of_copies(spark, monkeypatc
     check(tuples(operator(vectors, block_vectors=16)), matrix)
 
 
+def test_a_small_market_is_multiplied_in_several_tasks(spark, monkeypatch):
+    multiply, spread = correlation.reduce_tiles, []
+
+    def counting(assigned, *rest):
+        placed = assigned.selectExpr("tile_row", "tile_column", "spark_partition_id() AS task")
+        spread.extend(row.task for row in placed.distinct().collect())
+        return multiply(assigned, *rest)
+
+    monkeypatch.setattr(correlation, "reduce_tiles", counting)
+    vectors = frame(spark, VECTORS, [(f"S{number}", [0.6, 0.8]) for number in range(400)])
+    assert correlation.correlated_peers(vectors).count() == 5 * 400
+    cores = spark.sparkContext.defaultParallelism
+    assert len(spread) > cores and len(set(spread)) > cores / 2
+
+
 def test_hashing_compares_an_ever_smaller_share_of_a_growing_market():
     def compared_share(symbols):
         bands, bits = correlation.hash_shape(symbols, threshold=0.8, recall=0.999)
