@@ -184,7 +184,8 @@ def _contracted(batches: Batches) -> Batches:
 
 def _components(links: DataFrame) -> DataFrame:
     """The components of stored links. Contracting each task's share first saves whole passes."""
-    shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    shares = links.repartition(max(cores, links.count() // _LINKS_PER_TASK + 1))
     return connected_components(shares.mapInArrow(_contracted, _LINKS))
 
 

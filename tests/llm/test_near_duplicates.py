@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 
-from candlelake.llm import queries
+from candlelake.llm import near_duplicates, queries
 from candlelake.llm.near_duplicates import (
     Forest,
     drop_near_duplicates,
@@ -33,6 +33,21 @@ def test_the_query_equals_comparing_every_pair(spark, data_folder):
     assert tuples(found) == brute_force(zip(table["doc_id"], table["text"]), 85)
 
 
+def test_few_links_are_contracted_on_every_core_and_joined_across_tasks(spark, monkeypatch):
+    join, tasks = near_duplicates.connected_components, []
+
+    def counting(shares):
+        tasks.append(shares.selectExpr("spark_partition_id()").distinct().count())
+        return join(shares)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counting)
+    cores = spark.sparkContext.defaultParallelism
+    nodes = spark.range(40 * cores).where("id % 10 > 0")
+    found = near_duplicates._components(nodes.selectExpr("id AS doc_id", "id - 1 AS other_id"))
+    assert tuples(found) == tuples(nodes.selectExpr("id", "id - id % 10 AS least"))
+    assert tasks == [cores]
+
+
 def test_crowds_chains_and_odd_texts_lose_no_link_even_with_tiny_leaves(spark):
     chance = random.Random(1)
     base, boilerplate, long, chain = (prose(chance, n) for n in (150, 100, 60_000, 400))
