@@ -1,12 +1,20 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stores rows like ``pin`` does, for as long as some block lasts.
+Hold = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writes_per_session, _writes_lock = Counter(), threading.Lock()
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach. For markers, not for data."""
@@ -85,8 +93,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(SharedPath(spark, shared_folder(spark)).session_folder(f"candlelake-{purpose}"))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files when it ends, unless the session says otherwise.
+
+    Nothing reads the shuffles behind a stored table again, but by default they fill the executors'
+    disks until the driver happens to collect its garbage. The last thread out undoes the setting.
+    """
+    with _writes_lock:
+        is_ours = spark in _writes_per_session or spark.conf.get(_RELEASE_SHUFFLES, None) is None
+        if is_ours:
+            _writes_per_session[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if is_ours:
+                _writes_per_session[spark] -= 1
+                if not _writes_per_session[spark]:
+                    del _writes_per_session[spark]
+                    spark.conf.unset(_RELEASE_SHUFFLES)
+
+
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -100,7 +132,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_pins(spark: SparkSession) -> Iterator[Hold]:
     """Yield a function like ``pin`` whose tables last for the length of the block only."""
     with SharedPath(spark, shared_folder(spark)).work_folder("candlelake-spill") as folder:
         yield lambda rows: _copy(spark, rows, str(folder / uuid.uuid4().hex))
