@@ -13,24 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlelake.llm.frames import ranges, reduce_in_buckets, run_starts
-from candlelake.llm.words import Hashes, odd_multipliers, scrambled, shingle_hashes
+from candlelake.llm.frames import ranges, run_starts, sliding_minima
+from candlelake.llm.shared_records import shared_records
+from candlelake.llm.words import Hashes, odd_multipliers, shingle_hashes
 
 _COLUMNS = dict(min_hash="<i8", doc_id="<i8", pivot="<i4", first="<i4", last="<i4", tied="?")
-_WINDOW = np.dtype([*_COLUMNS.items(), ("shared", "?")])
 
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = np.minimum(values[:-step], values[step:])
-        reach += step
-    return values
-
-
 def _nearest_smaller(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """The index of the nearest earlier and smaller value of the same text, or -1."""
     nearest = np.arange(len(values)) - 1
@@ -52,7 +43,7 @@ def wide_subtrees(tokens: Hashes, width: int) -> tuple[np.ndarray, ...]:
     """
     priorities = tokens.values & ~_POSITION | np.arange(len(tokens.values), dtype=np.uint64)
     starts = ranges(tokens.offsets[:-1], np.maximum(tokens.counts - width + 1, 0))
-    roots = _sliding_minima(priorities, width)[starts]
+    roots = sliding_minima(priorities, width)[starts]
     roots = roots[run_starts(roots)]
     pivots = (roots & _POSITION).astype(np.int64)
     texts = np.searchsorted(tokens.offsets, pivots, "right") - 1
@@ -65,7 +56,7 @@ def wide_subtrees(tokens: Hashes, width: int) -> tuple[np.ndarray, ...]:
     return texts, left - begin, pivots - begin, right - begin
 
 
-def _windows(batch: pa.RecordBatch, words: int, width: int, multipliers: np.ndarray) -> np.ndarray:
+def _windows(batch: pa.RecordBatch, words: int, width: int, multipliers: np.ndarray) -> list:
     shingles, ids, found = shingle_hashes(batch["text"], words), batch["doc_id"].to_numpy(), []
     for multiplier in multipliers:
         tokens = Hashes(shingles.values * multiplier, shingles.offsets)
@@ -76,29 +67,8 @@ def _windows(batch: pa.RecordBatch, words: int, width: int, multipliers: np.ndar
         heads = run_starts(min_hashes + texts)
         tails = np.append(heads, len(texts))[1:] - 1
         reach = low[heads] - pivot[heads], high[tails] - pivot[heads]
-        columns = [min_hashes[heads], ids[texts[heads]], pivot[heads], *reach, tails > heads]
-        found.append(np.rec.fromarrays([*columns, np.zeros(len(heads), bool)], _WINDOW))
-    return np.concatenate(found)
-
-
-def _mark_shared(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by min-hash and mark those that occur twice. Also says which are not the first."""
-    windows = windows.take(np.argsort(windows["min_hash"]))
-    later = np.append(False, windows["min_hash"][1:] == windows["min_hash"][:-1])
-    windows["shared"] |= later | np.roll(later, -1)
-    return windows, later
-
-
-def _salted(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Only a task's first window of a min-hash must meet the others; the rest are shared."""
-    windows, later = _mark_shared(windows)
-    salt = later * (windows["doc_id"] + windows["pivot"])
-    return windows, scrambled((windows["min_hash"] + salt).view(np.uint64))
-
-
-def _only_shared(windows: np.ndarray) -> pa.Table:
-    windows, _ = _mark_shared(windows)
-    return pa.table({name: windows[name][windows["shared"]] for name in _COLUMNS})
+        found.append([min_hashes[heads], ids[texts[heads]], pivot[heads], *reach, tails > heads])
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def shared_windows(texts: DataFrame, words: int, width: int, hashes: int, seed: int) -> DataFrame:
@@ -109,5 +79,4 @@ def shared_windows(texts: DataFrame, words: int, width: int, hashes: int, seed:
     pivots. Most windows are unique and never become rows.
     """
     extract = partial(_windows, words=words, width=width, multipliers=odd_multipliers(hashes, seed))
-    schema = "min_hash long, doc_id long, pivot int, first int, last int, tied boolean"
-    return reduce_in_buckets(texts, _WINDOW, extract, _salted, _only_shared, schema)
+    return shared_records(texts, _COLUMNS, extract)

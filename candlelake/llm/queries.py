@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.functions.evaluation import evaluated_once
+from candlelake.llm import whitening
+from candlelake.llm.byte_repeats import remove_byte_repeats
 from candlelake.llm.domains import DomainClassifier, fit_domain_classifier
 from candlelake.llm.lexicon import Lexicon
 from candlelake.llm.main_text import extract_main_text
@@ -165,3 +168,55 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings that hashing finds for every 20th embedding."""
     rows = read_table(spark, folder, "embeddings")
     return approximate_neighbours(rows.where("vec_id % 20 = 0"), rows, k=20)
+
+
+def byte_repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """What every text loses with all repeated strings of 200 bytes, and a digest of the rest."""
+    return remove_byte_repeats(read_table(spark, folder, "documents"), min_bytes=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (bytes, span) -> bytes + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, each distinct one counting once.
+
+    Entries are quantized to 1/64 and moved to a million, where only centring before multiplying
+    keeps the covariance precise. ``deviation`` is the exact squared distance from the mean times
+    ``n`` squared, or null if a long cannot hold it.
+    """
+    quantized = F.expr("transform(embedding, c -> try_add(floor(64 * double(c)), 1000000))")
+    rows = (
+        read_table(spark, folder, "embeddings")
+        .where("forall(embedding, c -> abs(c) < double('inf'))")
+        .select("vec_id", evaluated_once(quantized.alias("embedding")))
+    )
+    distinct = whitening.distinct_vectors(rows)
+    fit = whitening.fit_whitening(distinct, components=16, count_copies=False)
+    whitened = whitening.whiten_distinct(distinct, fit)
+
+    n, sums = F.lit(fit.moments.weight).cast("long"), ", ".join(map(str, fit.moments.sums))
+    gaps = F.zip_with(
+        "embedding",
+        F.expr(f"try_cast(array({sums}) AS array<long>)"),
+        lambda x, total: F.try_subtract(F.try_multiply(n, F.coalesce(x, F.lit(0))), total),
+    )
+    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
+    deviation = F.aggregate(squares, F.expr("0L"), F.try_add)
+    explained = F.lit(fit.explained.tolist()).cast("array<double>")
+    return (
+        whitening.join_back(rows.withColumn("deviation", deviation), whitened)
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, whitened)")
+        .select(
+            "vec_id",
+            F.expr("axis + 1 AS component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "axis").alias("explained"),
+            F.lit(whitening.identity_error(whitened, count_copies=False)).alias("identity_error"),
+        )
+    )
