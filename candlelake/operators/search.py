@@ -1,53 +1,59 @@
 """Substring search for a whole table of search terms, through an index of short substrings.
 
-Testing every term against every symbol would be a cross join. Instead both get *keys*:
+Testing every term against every symbol would be a cross join. Instead a term gets one *key* that
+each of its matches must have:
 
-- a gram is a short substring, with ``_`` in the places where some term has that wildcard;
+- a gram is a short substring, with ``_`` in the places where the term has that wildcard;
 - a pair is two letters in their order, any distance apart;
 - a length is one that the symbol reaches.
 
-Most terms are a single key, which a symbol has exactly if it matches. They are answered by the
-first symbols of that key, so the work grows with terms plus symbols. A term with ``%`` inside or
-longer than a gram is tested against the symbols that have its rarest key.
+For most terms the key is *decisive*: a symbol has it exactly if it matches, so the key's first
+symbols are the answer. The other terms, with ``%`` inside or longer than a gram, meet the symbols
+of their key as sorted posting lists, and intersect those only as far as their last answer.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.text import normalize_symbol, wildcard_regex
+from candlelake.functions.text import normalize_symbol
 from candlelake.operators.joins import look_up
+from candlelake.operators.postings import PostingLists
 from candlelake.operators.ranking import top_rows
-from candlelake.operators.requests import ENTRY_COLUMNS, distinct_requests, public_entries
+from candlelake.operators.requests import ENTRY_COLUMNS, public_entries
 from candlelake.schemas import INDEX_KEY
-from candlelake.workspace import pin
 
 # Entries in the answer to one search.
 SEARCH_RESULTS = 20
 
-# The longest substring in the index, and the tests of one task. Both affect speed only.
+# The longest substring in the index, and the symbols and the terms that meet in one tile. Both
+# affect speed only.
 GRAM_LENGTH = 8
-TESTS_PER_SALT = 1_000_000
+TILE_ROWS = 50_000
+
+_MATCHES = pa.schema({"term": pa.string(), "symbol": pa.string()})
 
 
 def _term_keys(terms: DataFrame) -> DataFrame:
-    """The keys that a match of each term must have, and whether one of them is ``decisive``."""
-    grams = f"""flatten(transform(split(core, '%+'), piece ->
-        transform(sequence(1, greatest(length(piece) - {GRAM_LENGTH - 1}, 1)), start ->
-            'gram ' || substr(piece, start, {GRAM_LENGTH}))))"""
-    pairs = "transform(sequence(1, length(letters) - 1), at -> 'pair ' || substr(letters, at, 2))"
-    keys = f"""CASE WHEN letters = '' THEN array('length ' || length(replace(core, '%')))
-                    WHEN decisive OR length(letters) = 1 THEN {grams}
-                    ELSE {grams} || {pairs} END"""
+    """Each term's ``key``: its gram with the most letters, or a pair if no gram has two."""
+    grams = f"""transform(split(core, '%+'), piece -> struct(
+        length(replace(left(piece, {GRAM_LENGTH}), '_')) AS letters,
+        left(piece, {GRAM_LENGTH}) AS text))"""
+    key = """CASE WHEN letters = '' THEN 'length ' || length(replace(core, '%'))
+                  WHEN gram.letters > 1 OR length(letters) = 1 THEN 'gram ' || gram.text
+                  ELSE 'pair ' || left(letters, 2) END AS key"""
     decisive = f"letters = '' OR (length(core) <= {GRAM_LENGTH} AND NOT contains(core, '%'))"
     return (
         terms.selectExpr("term", "btrim(term, '%') AS core", "translate(term, '%_', '') AS letters")
-        .withColumn("decisive", F.expr(decisive))
-        .selectExpr("term", "decisive", f"explode(array_distinct({keys})) AS key")
+        .selectExpr("*", f"array_max({grams}) AS gram")
+        .selectExpr("term", key, f"{decisive} AS decisive")
     )
 
 
 def _symbol_keys(index: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each symbol with those of its keys that are ``asked`` for."""
+    """Each symbol with all its keys, of the grams those whose shape is ``asked`` for."""
     # Which places of a gram are wildcards. There are at most 2 ** (GRAM_LENGTH + 1) such shapes.
     shape = F.expr("regexp_replace(substr(key, 6), '[^_]', 'x')")
     shapes = asked.where("startswith(key, 'gram ')").agg(F.collect_set(F.split(shape, "")))
@@ -60,44 +66,65 @@ def _symbol_keys(index: DataFrame, asked: DataFrame) -> DataFrame:
         second -> 'pair ' || first || second)))"""
     lengths = "transform(sequence(0, length(folded)), size -> 'length ' || size)"
     letters = "array_distinct(regexp_extract_all(upper(symbol), '(?s).', 0)) AS letters"
-    keys = (
+    return (
         index.select("symbol")
         .distinct()
         .selectExpr("symbol", "upper(symbol) AS folded", letters)
         .withColumn("shapes", F.explode(F.array(shapes.scalar())))
         .selectExpr("symbol", f"explode(array_distinct({grams} || {pairs} || {lengths})) AS key")
     )
-    return look_up(keys, asked.select("key").distinct(), "key", how="left_semi")
 
 
-def candidate_symbols(
-    terms: DataFrame, index: DataFrame, count: int, tests_per_salt: int = TESTS_PER_SALT
-) -> DataFrame:
-    """Pairs of a distinct, upper-case ``term`` and a ``symbol``, its first ``count`` matches too.
+def _intersected(asked: DataFrame, held: DataFrame, count: int, tile_rows: int) -> DataFrame:
+    """The first ``count`` matches of each term in each tile of its key.
 
-    A key with many terms and many symbols is salted by the size of their product, which adaptive
-    execution cannot see.
+    Both sides of a crowded key are dealt into parts, and every two parts make a tile.
     """
-    asked = pin(_term_keys(terms))
-    held = pin(_symbol_keys(index, asked))
-    first_symbols = top_rows(held, ["key"], ["symbol"], count)
-    decided = look_up(asked.where("decisive"), first_symbols, "key")
-
-    frequencies = held.groupBy("key").agg(F.count("*").alias("symbols"))
-    rarest = (
-        look_up(asked.where("NOT decisive"), frequencies, "key", how="left")
-        .groupBy("term")
-        .agg(F.expr("min(struct(coalesce(symbols, 0) AS symbols, key)) AS rarest"))
-        .select("term", "rarest.*")
-        .where("symbols > 0")
-    )
-    salts = rarest.groupBy("key").agg(
-        F.expr(f"least(ceil(sum(symbols) / {tests_per_salt}), max(symbols)) AS salts")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            found = []
+            for *tile, term, symbol, folded in zip(*batch.to_pydict().values()):
+                if tile != current:
+                    current, symbols, postings = tile, [], PostingLists()
+                if term is None:
+                    symbols.append(symbol)
+                    postings.add(folded)
+                else:
+                    numbers = postings.first_matches(term, count)
+                    found += ({"term": term, "symbol": symbols[number]} for number in numbers)
+            yield pa.RecordBatch.from_pylist(found, _MATCHES)
+
+    sides = ("term", "symbol")
+    rows = asked.select("key", "term").unionByName(held, allowMissingColumns=True)
+    parts = (F.ceil(F.count(side) / tile_rows).alias(f"{side}s") for side in sides)
+    rows = look_up(rows, rows.groupBy("key").agg(*parts).where("terms > 0 AND symbols > 0"), "key")
+    for side in sides:
+        own, every = f"array(pmod(xxhash64({side}), {side}s))", f"sequence(0, {side}s - 1)"
+        rows = rows.selectExpr("*", f"explode(if({side} IS NULL, {every}, {own})) AS {side}_part")
+    tile = ["key", "term_part", "symbol_part"]
+    return (
+        rows.select(*tile, *sides)
+        .repartition(*tile)
+        # Null sorts first, so a tile's symbols come in their order and before its terms.
+        .sortWithinPartitions(*tile, *sides)
+        .withColumn("folded", F.upper("symbol"))
+        .mapInArrow(search, "term string, symbol string")
     )
-    copies = look_up(rarest, salts, "key").selectExpr("*", "explode(sequence(0, salts - 1)) salt")
-    dealt = look_up(held, salts, "key").selectExpr("*", "pmod(xxhash64(symbol), salts) AS salt")
-    tested = copies.join(dealt, ["key", "salt"])
-    return decided.select("term", "symbol").union(tested.select("term", "symbol"))
+
+
+def matching_symbols(
+    terms: DataFrame, index: DataFrame, count: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Pairs of an upper-case ``term`` and a ``symbol`` that matches: at least its first ``count``.
+
+    A term has more only if its key is spread over several tiles, and then that many per tile.
+    """
+    held, asked = _symbol_keys(index, _term_keys(terms)), _term_keys(terms.distinct())
+    decided = look_up(asked.where("decisive"), top_rows(held, ["key"], ["symbol"], count), "key")
+    others = _intersected(asked.where("NOT decisive"), held, count, tile_rows)
+    return decided.select("term", "symbol").union(others)
 
 
 def answer_searches(
@@ -109,14 +136,13 @@ def answer_searches(
     distinct term is searched once, however many requests ask for it.
     """
     searches = (
-        distinct_requests(requests, "search", "term")
-        .withColumn("term", normalize_symbol("term"))
+        requests.where("endpoint = 'search'")
+        .select("request_id", normalize_symbol("term").alias("term"))
         .where("term IS NOT NULL")
     )
-    candidates = candidate_symbols(searches.select("term").distinct(), index, results)
-    matches = candidates.where(F.regexp_like(F.upper("symbol"), wildcard_regex("term")))
+    symbols = matching_symbols(searches.select("term"), index, results)
     # The first entries overall are among the first entries of the first symbols.
-    symbols = top_rows(matches, ["term"], ["symbol"], results).drop("position")
     entries = top_rows(public_entries(index), ["symbol"], ["file_path"], results).drop("position")
     found = top_rows(look_up(symbols, entries, "symbol"), ["term"], INDEX_KEY, results)
-    return look_up(searches, found, "term").select("request_id", "position", *ENTRY_COLUMNS)
+    answers = look_up(searches.distinct(), found, "term")
+    return answers.select("request_id", "position", *ENTRY_COLUMNS)

@@ -4,40 +4,63 @@ import random
 import re
 from itertools import product
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlelake.operators.search import candidate_symbols
+from candlelake.operators.postings import PostingLists, intersection
+from candlelake.operators.search import matching_symbols
 from tests.support.bars import frame, tuples
 
 
-def candidates(spark, terms, symbols, count=3, **options):
+def matches(spark, terms, symbols, count=3, **options):
     terms = frame(spark, "term string", [(term,) for term in terms])
     index = frame(spark, "symbol string", [(symbol,) for symbol in symbols])
-    return candidate_symbols(terms, index, count, **options)
+    return matching_symbols(terms, index, count, **options)
 
 
 def words(letters, length):
     return ["".join(word) for word in product(letters, repeat=length)]
 
 
-def test_the_first_matches_of_any_term_are_among_its_candidates(spark):
+@pytest.mark.parametrize("tile_rows", [7, 1000])
+def test_any_term_gets_its_first_matches_and_only_matches(spark, tile_rows):
     chance = random.Random(1)
-    terms = {"".join(chance.choices("AB😀%_", k=chance.randint(1, 11))) for _ in range(400)}
-    symbols = {"".join(chance.choices("AaB😀%_", k=chance.randrange(14))) for _ in range(300)}
-    found = set(tuples(candidates(spark, terms, symbols)))
+    terms = {"".join(chance.choices("AAB😀%%_\\", k=chance.randint(1, 11))) for _ in range(600)}
+    symbols = {"".join(chance.choices("AaB😀%_\\\n", k=chance.randrange(14))) for _ in range(300)}
+    found = {term: [] for term in terms}
+    for term, symbol in tuples(matches(spark, terms, symbols, tile_rows=tile_rows)):
+        found[term].append(symbol)
     for term in terms:
-        pattern = re.compile(term.replace("%", ".*").replace("_", "."))
-        first = [symbol for symbol in sorted(symbols) if pattern.search(symbol.upper())][:3]
-        assert found.issuperset((term, symbol) for symbol in first), term
+        pattern = re.compile(re.escape(term).replace("%", ".*").replace("_", "."), re.DOTALL)
+        matching = [symbol for symbol in sorted(symbols) if pattern.search(symbol.upper())]
+        assert found[term][:3] == matching[:3] and set(found[term]) <= set(matching), term
 
 
-def test_terms_without_an_inner_percent_sign_get_no_more_candidates_than_answers(spark):
-    terms = ["A", "%AB%", "A_B", "A_B_C", "%", "_%_", "__"]
-    assert candidates(spark, terms, words("ABC", 7)).count() == 3 * len(terms)
+def test_no_term_gets_more_rows_than_answers(spark):
+    terms = ["A", "%AB%", "A_B", "A_B_C", "%", "_%_", "__", "A%B", "AB%C_%A"]
+    assert matches(spark, terms, words("ABC", 7)).count() == 3 * len(terms)
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, many_tasks):
     terms = [f"A%{'_' * count}" for count in range(1, 6)]
-    tested = candidates(spark, terms, words("AB", 10), tests_per_salt=100)
-    sizes = [size for _, size in tested.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 5 * 1023 and max(sizes) < sum(sizes) / 3
+    found = matches(spark, terms, words("AB", 10), tile_rows=25)
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(terms) * 3 * 41 and max(sizes) < sum(sizes) / 3
+
+
+@given(st.lists(st.sets(st.integers(0, 12)), min_size=1, max_size=4))
+def test_leaping_through_sorted_lists_gives_their_intersection(sets):
+    assert list(intersection([sorted(each) for each in sets])) == sorted(set.intersection(*sets))
+
+
+@pytest.mark.parametrize(("term", "answers"), [("A%B", 20), ("AB%C%D", 20), ("A%B%C%D%E%F", 1)])
+def test_a_term_with_an_inner_percent_sign_tests_hardly_more_symbols_than_it_answers(term, answers):
+    postings, tested = PostingLists(), []
+    for symbol in words("ABCDEF", 6):
+        postings.add(symbol)
+    candidates = postings.candidates
+    postings.candidates = lambda term: (tested.append(n) or n for n in candidates(term))
+    assert len(list(postings.first_matches(term, 20))) == answers
+    assert len(tested) <= answers + 5
