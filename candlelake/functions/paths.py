@@ -7,6 +7,7 @@ from candlelake.functions.dates import parse_day_first_date
 
 # Words that mark a CSV file as holding price history rather than a single day.
 HISTORY_MARKERS = ("Upto", "Historical", "historical")
+HISTORY_GLOB = f"*{{{','.join(HISTORY_MARKERS)}}}*.csv"
 SNAPSHOT_DATE = r"Upto([0-9]{2}\.[0-9]{2}\.[0-9]{4})"
 
 # Names that end in ".parquet" in any case.
@@ -58,6 +59,11 @@ def is_data_file(path: Column | str) -> Column:
     return name.rlike(r"(?i)\.parquet\z") & ~name.startswith(".")
 
 
+def is_hidden(path: Column | str) -> Column:
+    """Whether Spark's readers pass over a relative path, as they do over their own work folders."""
+    return F.regexp_like(path, F.lit(r"(\A|/)(\.|_[^/=]*+(/|\z))"))
+
+
 def partition_path(symbol: Column | str, year: Column | str) -> Column:
     """The catalog's name for one year of a symbol, whatever the lake's physical layout."""
     return F.concat(F.lit("symbol="), symbol, F.lit("/year="), year)

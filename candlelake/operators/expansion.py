@@ -14,14 +14,18 @@ BATCH_ROWS = 10_000
 
 def expand(
     rows: DataFrame,
-    unpack: Callable[[dict], Iterable[dict]],
+    unpack: Callable[[dict], Iterable[dict | pa.RecordBatch]],
     added: pa.Schema,
     dropped: Sequence[str] = (),
 ) -> DataFrame:
-    """Repeat each row, without the ``dropped`` columns, beside each row that ``unpack`` makes."""
+    """Repeat each row, without the ``dropped`` columns, beside each row that ``unpack`` makes.
 
-    def extend(kept: pa.RecordBatch, parents: list[int], made: list[dict]) -> pa.RecordBatch:
-        left, right = kept.take(parents), pa.RecordBatch.from_pylist(made, added)
+    It may make them one by one or in batches.
+    """
+
+    def extend(kept: pa.RecordBatch, parents: list[int], made: list | pa.RecordBatch):
+        left = kept.take(pa.array(parents, pa.int32()))
+        right = pa.RecordBatch.from_pylist(made, added) if isinstance(made, list) else made
         return pa.record_batch(left.columns + right.columns, left.schema.names + added.names)
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,6 +33,9 @@ def expand(
             kept, parents, made, size = batch.drop_columns(dropped), [], [], 0
             for parent in range(len(batch)):
                 for row in unpack(batch.slice(parent, 1).to_pylist()[0]):
+                    if isinstance(row, pa.RecordBatch):
+                        yield extend(kept, [parent] * len(row), row)
+                        continue
                     parents.append(parent)
                     made.append(row)
                     size += sum(len(part) for part in row.values() if isinstance(part, str | bytes))

@@ -9,6 +9,14 @@ from candlelake.functions.evaluation import evaluated_once
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
+# The most rows of a few short values each that are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a side that was counted to hold few ``rows``; a larger one is shuffled."""
+    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow
+
 
 def look_up(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``details`` that are few per key.
