@@ -14,7 +14,7 @@ from candlelake.schemas import INDEX_KEY, PLAIN_BARS, SYMBOL_INDEX, Columns
 from candlelake.sources.lake_files import examine_lake
 from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
 from candlelake.sources.table import ParquetTable
-from candlelake.workspace import SharedPath, pin, spilled
+from candlelake.workspace import SharedPath, pin, spilled, temporary_pins
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def folder_exchange_map(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
     with (
         spilled(spark, list_snapshots(spark, folder)) as files,
-        parsed_snapshots(files, folder) as (_, splits, records),
+        parsed_snapshots(files, folder, is_whole_folder=True) as (_, splits, records),
     ):
         tickers = records.selectExpr("split AS file_id", "symbol AS ticker")
         return pin(symbol_exchange_map(tickers, splits.selectExpr("split AS file_id", "path")))
@@ -74,10 +74,13 @@ def refresh_index(
     """Upsert an entry per symbol and year of the bars under ``folder``, and summarise the index.
 
     Entries whose bars have vanished stay. Without a map, every exchange is ``UNKNOWN``. The summary
-    and the list of skipped files are stored beside the catalog.
+    and the skipped files, leftovers of interrupted writes too, are listed beside the catalog.
     """
     skipped, summary = skipped_files_table(index), summary_table(index)
-    with spilled(index.spark, examine_lake(index.spark, folder, symbol_column=True)) as findings:
+    with temporary_pins(index.spark) as hold:
+        findings = examine_lake(
+            index.spark, folder, symbol_column=True, skip_hidden=True, hold=hold
+        )
         status = F.expr("if(status = 'indexed' AND first_date IS NULL, 'no_date', status)")
         findings = findings.withColumn("status", status)
         statistics = summed_statistics(findings.where("status = 'indexed'"))

@@ -1,4 +1,7 @@
-"""Examining a lake's data files one by one, so that a damaged file is named and stops nothing."""
+"""Examining a lake's data files, so that a damaged file is named and stops nothing.
+
+Spark's scan sums up the sound files. What it leaves out or breaks off is opened one by one.
+"""
 
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -6,12 +9,21 @@ from typing import BinaryIO
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.labels import first_label
-from candlelake.functions.paths import is_data_file, partition_value, partition_year
+from candlelake.functions.paths import (
+    PARQUET_GLOB,
+    is_data_file,
+    is_hidden,
+    partition_value,
+    partition_year,
+)
+from candlelake.operators.keyed import union_all
 from candlelake.sources.files import list_files, read_files
+from candlelake.sources.scans import location_in, scan_folder
+from candlelake.workspace import Hold, pin
 
 _FINDINGS = pa.schema(
     {
@@ -49,31 +61,65 @@ def _named_symbol(path: str) -> Column:
     return F.nullif(partition_value(path, "symbol"), F.lit(""))
 
 
-def examine_lake(spark: SparkSession, folder: str, symbol_column: bool = False) -> DataFrame:
+def scanned_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Date range and rows per ``location``, symbol and year, of the files that Spark reads whole.
+
+    The scan breaks a file off silently where it is damaged. A second one reads no column, only the
+    number of rows that each footer promises, and so shows which files came in full.
+    """
+    reader = spark.read.format("parquet").schema("symbol string, date date")
+    rows = scan_folder(reader.option("ignoreCorruptFiles", True), folder, PARQUET_GLOB)
+    rows = rows.select("symbol", "date", "_metadata.file_path")
+    promised = rows.groupBy("file_path").count()
+    return (
+        rows.groupBy("file_path", "symbol", F.year("date"))
+        .agg(*map(F.expr, ["min(date) first_date", "max(date) last_date", "count(*) record_count"]))
+        .withColumn("read", F.sum("record_count").over(Window.partitionBy("file_path")))
+        .join(promised, "file_path")
+        .where("read = count")
+        .select(location_in(spark, folder, "file_path"), *_FINDINGS.names[1:])
+    )
+
+
+def examine_lake(
+    spark: SparkSession,
+    folder: str,
+    symbol_column: bool = False,
+    skip_hidden: bool = False,
+    hold: Hold = pin,
+) -> DataFrame:
     """What each data file under ``folder`` holds per ``symbol`` and year, with a ``status``.
 
-    Files count at any depth unless their own name starts with a dot. The status is
-    ``unreadable``, ``empty``, ``no_symbol`` or ``indexed``. The symbol is the one that the path
-    names; with ``symbol_column``, files of many symbols may name them in that column instead.
+    Files count at any depth unless their own name starts with a dot. The status is ``unreadable``
+    (damaged, gone or forbidden), ``empty``, ``no_symbol`` or ``indexed``. With ``skip_hidden``, the
+    files that no reader of the lake sees, such as those of an interrupted write, are ``hidden``
+    instead. The symbol is the one that the path names; with ``symbol_column``, files of many
+    symbols may name them in that column.
     """
-    files = list_files(spark, folder).where(is_data_file("path")).selectExpr("path AS location")
+    listed = list_files(spark, folder).where(is_data_file("path"))
+    listed = listed.selectExpr("path AS location", "length")
+    files = hold(listed.join(scanned_statistics(spark, folder), "location", "left"))
+    is_skipped = F.lit(skip_hidden) & is_hidden("location")
+    is_open = F.isnull("record_count") & ~is_skipped
+    opened = read_files(files.where(is_open).select(listed.columns), folder, _findings, _FINDINGS)
     named = _named_symbol("location")
     statuses = {
-        "unreadable": "NOT readable",
+        "hidden": is_skipped,
+        "unreadable": "NOT readable OR error IS NOT NULL",
         "empty": "record_count IS NULL",
         "no_symbol": "symbol IS NULL",
         "indexed": "true",
     }
     return (
-        read_files(files, folder, _findings, _FINDINGS)
+        union_all(files.where(~is_open), hold(opened))
         .withColumn("symbol", F.coalesce(named, F.when(F.lit(symbol_column), F.col("symbol"))))
         .select(F.col("location").alias("path"), first_label(statuses).alias("status"), "*")
-        .drop("location", "readable")
+        .drop("location", "length", "readable", "error")
     )
 
 
 def lake_file_report(findings: DataFrame) -> DataFrame:
-    """One row per file of ``examine_lake``, with the symbol that its path names and then its year."""
+    """One row per file of ``examine_lake``, with the symbol that its path names, and its year."""
     symbol = _named_symbol("path")
     indexed = "FILTER (WHERE status = 'indexed')"
     return findings.groupBy(
