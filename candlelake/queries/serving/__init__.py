@@ -53,7 +53,7 @@ def search_symbols(spark: SparkSession, folder: str) -> DataFrame:
 def scan_symbol_partition(spark: SparkSession, folder: str) -> DataFrame:
     """The part of the lake that the history requests need, such as a cache would hold."""
     wanted = pin(history.answerable_requests(*_requests_and_index(spark, folder)))
-    return history.requested_bars(wanted, _written_lake(spark, folder).buckets_of(wanted))
+    return history.requested_bars(wanted, _written_lake(spark, folder).rows_of(wanted))
 
 
 def symbol_history(spark: SparkSession, folder: str) -> DataFrame:

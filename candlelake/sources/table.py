@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,19 @@ DEFAULT_BUCKETS = 8
 # Indicators hardly ever repeat a value, so building dictionaries for them only costs time.
 _PLAIN_ENCODING = {f"parquet.enable.dictionary#{name}": "false" for name in INDICATORS}
 
+# Files are sorted by key and cut finely, so that a reader of a few keys can skip nearly all rows:
+# row groups by their dictionaries, and pages by their least and greatest keys.
+PAGE_ROWS, ROW_GROUP_ROWS = 1024, 65_536
+_FINE_CUT = {
+    "parquet.page.row.count.limit": PAGE_ROWS,
+    "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+}
+
+# The most keys that a reader names to Parquet as a set, and one by one.
+LISTED_KEYS, SINGLE_KEYS = 10_000, 100
+# Spark hands a list of up to this many values over one by one.
+_KEYS_PER_LIST = 10
+
 _PENDING, _READY, _PUBLISHED = "_pending", "_READY", "_PUBLISHED"
 
 
@@ -71,11 +85,24 @@ class ParquetTable:
         """The stored rows of every partition that can hold one of the first keys of ``rows``."""
         return self._pruned(rows, [n for n in self.partition_by if n in (BUCKET, self.keys[0])])
 
-    def rows_of(self, key: str) -> DataFrame:
-        """The stored rows with one value of the first key, read from its bucket alone."""
-        stored = self.scan().where(F.col(self.keys[0]) == key)
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose first key, a text, is among those of ``wanted``.
+
+        Few enough keys become a filter, by which the scan skips buckets, row groups and pages. More
+        than ``LISTED_KEYS`` are joined to their buckets.
+        """
+        key = self.keys[0]
+        keys = wanted.select(key).dropna().distinct()
+        listed = keys.select(F.hex(key), self.bucket_of(key)).limit(LISTED_KEYS + 1).collect()
+        if len(listed) > LISTED_KEYS:
+            return self.buckets_of(keys).join(keys, key, "left_semi").select(*self.columns)
+        # Spelled in hexadecimal, a key stays data whatever characters it holds.
+        texts = [f"string(X'{digits}')" for digits, _ in listed]
+        lists = batched(texts, _KEYS_PER_LIST if len(texts) <= SINGLE_KEYS else len(texts))
+        is_wanted = " OR ".join(f"`{key}` IN ({', '.join(each)})" for each in lists)
+        stored = self.scan().where(is_wanted or "false")
         if BUCKET in self.partition_by:
-            stored = stored.where(F.col(BUCKET) == self.bucket_of(F.lit(key)))
+            stored = stored.where(F.col(BUCKET).isin({bucket for _, bucket in listed}))
         return stored.select(*self.columns)
 
     def write(self, rows: DataFrame, shuffle: bool = True) -> None:
@@ -97,7 +124,7 @@ class ParquetTable:
         (
             rows.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.keys))
             .write.partitionBy(*self.partition_by)
-            .options(partitionOverwriteMode="dynamic", **_PLAIN_ENCODING)
+            .options(partitionOverwriteMode="dynamic", **_PLAIN_ENCODING, **_FINE_CUT)
             .parquet(self.path, mode=mode)
         )
 

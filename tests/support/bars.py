@@ -45,6 +45,12 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(rows: DataFrame, name: str) -> int:
+    """A figure of the file scan under ``rows``, which need no shuffle and have been collected."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, by default all, as sorted tuples."""
     chosen = columns or rows.columns
