@@ -25,6 +25,8 @@ VERSION_ORDER = ("snapshot_date", "path", "line_no")
 # 2^14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_STRETCH = 64
+
 
 def history_files(files: DataFrame) -> DataFrame:
     """The history snapshots among ``files``, with the exchange and date from their names."""
@@ -67,12 +69,13 @@ def winning_bars(records: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def changes(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The ``new`` bars that tell something about a table of ``old`` ones, both unique.
+    """The ``new`` bars that change a table of ``old`` ones, both unique.
 
-    Their ``outcome`` is ``inserted``, ``updated``, or ``unchanged`` if only the origin differs. A
-    bar that is older by the ``order`` columns, or the very same as the old one, is left out.
+    Their ``outcome`` is ``inserted`` or ``updated``. A bar that is older by the ``order`` columns,
+    or that differs from the old one in its origin at most, is left out.
     """
     payload = [name for name in old.columns if name not in BAR_KEY]
+    values = [name for name in payload if name not in ORIGIN]
 
     def compared(operator: str, names: Sequence[str]) -> str:
         old_names = ", ".join(f"old.{name}" for name in names)
@@ -80,14 +83,12 @@ def changes(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
 
     outcomes = {
         "inserted": "old IS NULL",
-        "none": f"{compared('<', order)} OR {compared('=', payload)}",
-        "unchanged": compared("=", [name for name in payload if name not in ORIGIN]),
-        "updated": "true",
+        "updated": f"{compared('>=', order)} AND {compared('!=', values)}",
     }
     return (
         new.join(old.select(*BAR_KEY, F.struct(*payload).alias("old")), list(BAR_KEY), "left")
         .select(*old.columns, first_label(outcomes).alias("outcome"))
-        .where("outcome != 'none'")
+        .where("outcome IS NOT NULL")
     )
 
 
@@ -95,21 +96,33 @@ def withdrawn_bars(records: DataFrame, files: DataFrame) -> DataFrame:
     """The winning bars that later snapshots leave out between two dates that they do mention.
 
     A symbol's dates are numbered once. A file's omissions are then the numbers that it skips, so
-    nothing is made for the many files that merely start later or end earlier.
+    nothing is made for the many files that merely start later or end earlier. Nor is anything made
+    for a stretch of days in which no winner precedes the file.
     """
     ranked = ranked_files(files)
     mentions = pin(parse_records(records).select(*BAR_KEY, "file_id").dropna().distinct())
     day_no = F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
     days = mentions.select(*BAR_KEY).distinct().withColumn("day_no", day_no)
     previous = F.lag("day_no").over(Window.partitionBy("symbol", "file_id").orderBy("day_no"))
-    omissions = (
+    winners = pin(winning_bars(records, ranked).join(days, list(BAR_KEY)))
+    oldest = winners.groupBy("symbol", F.expr(f"day_no div {_STRETCH} AS stretch")).agg(
+        F.min("position").alias("oldest")
+    )
+    stretches = f"sequence((previous + 1) div {_STRETCH}, (day_no - 1) div {_STRETCH})"
+    gaps = (
         look_up(mentions, days, *BAR_KEY)
         .withColumn("previous", previous)
         .where("day_no > previous + 1")
         .join(ranked.selectExpr("file_id", "struct(position, file_id) AS omitter"), "file_id")
-        .selectExpr("symbol", "omitter", "explode(sequence(previous + 1, day_no - 1)) AS day_no")
+        .withColumn("stretch", F.explode(F.expr(stretches)))
+    )
+    first = f"greatest(previous + 1, stretch * {_STRETCH})"
+    last = f"least(day_no, (stretch + 1) * {_STRETCH}) - 1"
+    omissions = (
+        look_up(gaps, oldest, "symbol", "stretch")
+        .where("omitter.position > oldest")
+        .selectExpr("symbol", "omitter", f"explode(sequence({first}, {last})) AS day_no")
     )
-    winners = winning_bars(records, ranked).join(days, list(BAR_KEY))
     return (
         look_up(omissions, winners, "symbol", "day_no")
         .where("omitter.position > position")
@@ -173,18 +186,17 @@ def bar_revisions(versions: DataFrame) -> DataFrame:
     )
 
 
-def file_status(files: DataFrame, parsed: DataFrame, newest: DataFrame, key: str) -> DataFrame:
+def file_status(files: DataFrame, parsed: DataFrame, won: DataFrame, key: str) -> DataFrame:
     """Per file: records read, records valid, bars that reach the lake, and unreadable dates.
 
-    ``key`` names the file in the parsed records and in the winning bars. A file with an
-    unreadable date is not ``ok``, though its valid records still load.
+    ``key`` names the file in the parsed records and in the ``count`` of bars that it ``won`` per
+    symbol. A file with an unreadable date is not ``ok``, though its valid records still load.
     """
     read = parsed.groupBy(key).agg(
         F.count("*").alias("rows_in"),
         F.count_if(F.isnull("reason")).alias("rows_clean"),
         F.count_if("bad_date").alias("bad_dates"),
     )
-    won = newest.groupBy("symbol", key).count()
     sized = won.withColumn("series_bars", F.sum("count").over(Window.partitionBy("symbol")))
     stored = filter_min_history(sized).groupBy(key).agg(F.sum("count").alias("rows_out"))
     counts = ["rows_in", "rows_clean", "rows_out", "bad_dates"]

@@ -1,15 +1,20 @@
 """The lake: plain bars as the record of truth, and enriched bars derived from them."""
 
+import datetime as dt
+import math
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import replace
+from contextlib import contextmanager, nullcontext
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlelake.operators import confirmations
+from candlelake.operators.confirmations import CONFIRMATIONS, SOURCE, SYMBOL_YEAR
 from candlelake.operators.enrichment import enrich
-from candlelake.operators.keyed import keep_last, upsert
+from candlelake.operators.joins import broadcast_if_few
+from candlelake.operators.keyed import upsert
 from candlelake.operators.series import MIN_HISTORY, with_year
 from candlelake.operators.snapshots import changes
 from candlelake.schemas import BAR_KEY, BARS, ENRICHED_BARS, FILE_ORIGIN, ORIGIN, Columns
@@ -26,6 +31,9 @@ LAYOUTS = {
 }
 DEFAULT_LAYOUT = "year_bucket"
 
+# A year of this many symbols is two million bars, or some 400 MB with their indicators.
+SYMBOLS_PER_BUCKET = 8192
+
 EXTRAS: Columns = {
     "symbol": "string",
     "date": "date",
@@ -50,35 +58,33 @@ def with_origin(bars: DataFrame, columns: Columns = BARS | ORIGIN) -> DataFrame:
     return with_year(bars).withColumns(unknown).select(*columns)
 
 
-def _confirmations(table: ParquetTable) -> ParquetTable:
-    """A log of the newer origins that repeated a stored bar's values.
+def buckets_for(bars: DataFrame) -> int:
+    """The buckets that the symbols of ``bars`` need, however few of their days have come so far."""
+    return math.ceil(bars.agg(F.approx_count_distinct("symbol")).first()[0] / SYMBOLS_PER_BUCKET)
 
-    A cumulative snapshot confirms nearly every bar. Logging that spares rewriting them all, and an
-    older snapshot that lands late still loses to it.
-    """
-    columns = {name: table.columns[name] for name in (*BAR_KEY, "year", *ORIGIN)}
-    return replace(table, path=f"{table.path}/_confirmed", columns=columns)
+
+def confirmation_table(table: ParquetTable) -> ParquetTable:
+    """Which files have repeated the years of a table's symbols. Rows are only ever appended."""
+    return ParquetTable(table.spark, f"{table.path}/_confirmations", CONFIRMATIONS, SYMBOL_YEAR, ())
+
+
+def oldest_snapshot() -> Column:
+    """The least ``snapshot_date``, where an unknown one is the least of all."""
+    return F.min(F.struct("snapshot_date"))["snapshot_date"]
 
 
-def latest_versions(
-    table: ParquetTable, part: Callable[[ParquetTable], DataFrame] = ParquetTable.read
-) -> DataFrame:
-    """A table, or some ``part`` of it, with the origin that last delivered each bar's values."""
-    stored, log = part(table), _confirmations(table)
-    if not log.exists():
-        return stored
-    confirmed = part(log).groupBy(*BAR_KEY).agg(F.max(F.struct(*ORIGIN)).alias("confirmed"))
-    latest = F.greatest(F.struct(*ORIGIN), "confirmed").alias("latest")
-    joined = stored.join(confirmed, list(BAR_KEY), "left").select("*", latest)
-    return joined.select(*(f"latest.{name}" if name in ORIGIN else name for name in stored.columns))
+def confirmed_since(table: ParquetTable, oldest: dt.date | None = None) -> DataFrame:
+    """The confirmations that can outrank a snapshot of that date. The newest reads none."""
+    confirmed = confirmation_table(table).read_or_empty()
+    return confirmed if oldest is None else confirmed.where(F.col("snapshot_date") >= oldest)
 
 
-def shorten_log(table: ParquetTable) -> None:
-    """Reduce a table's log of confirmations to the latest one per bar."""
-    if (log := _confirmations(table)).exists():
-        log.recover()
-        with log.rewriting(keep_last(log.read(), BAR_KEY, [*ORIGIN])):
-            pass
+class Merge(NamedTuple):
+    """The bars that were ``offered``, and the ``changed`` ones with their ``outcome``."""
+
+    offered: DataFrame
+    changed: DataFrame
+    has_changes: bool
 
 
 @contextmanager
@@ -87,35 +93,48 @@ def merging(
     bars: DataFrame,
     whole_files: bool = False,
     repair: Callable[[], None] = lambda: None,
-) -> Iterator[DataFrame]:
+    keep_lines: bool = False,
+) -> Iterator[Merge]:
     """Merge unique bars into a table with origins, where the newer origin wins.
 
-    Yields the bars that were ``inserted``, ``updated`` or confirmed as ``unchanged``, with that
-    ``outcome``. Only partitions with an inserted or updated bar are rewritten. The block brings
-    dependent tables up to date; if it is interrupted, the next merge calls ``repair`` first.
+    Only the years of a symbol whose digests differ are compared bar by bar, and only partitions
+    with an ``inserted`` or ``updated`` bar are rewritten. The block brings dependent tables up to
+    date; if it is interrupted, the next merge calls ``repair`` first.
 
-    Set ``whole_files`` if the bars come from files that were read in full: a file then supersedes
-    an earlier reading of itself, wherever its lines have moved.
+    Set ``whole_files`` if the bars come from files that were read in full. A file then supersedes
+    an earlier reading of itself, wherever its lines have moved, so the lines of a mere repeat are
+    not remembered, unless ``keep_lines`` asks for that.
     """
-    bars, log = with_origin(bars, table.columns), _confirmations(table)
+    bars, order = with_origin(bars, table.columns), [*(FILE_ORIGIN if whole_files else ORIGIN)]
     if not table.exists():
         table.write(bars.limit(0))
     table.recover(repair)
-    log.recover()
     with temporary_pins(table.spark) as hold:
-        new = hold(bars)
-        old = latest_versions(table, lambda stored: stored.partitions_of(new))
-        news = hold(changes(old, new, [*(FILE_ORIGIN if whole_files else ORIGIN)]))
-        is_same = F.col("outcome") == "unchanged"
-        any_same, any_changed = news.agg(F.bool_or(is_same), F.bool_or(~is_same)).first()
-        if any_same:
-            log.append(news.where(is_same))
-        if not any_changed:
-            yield news
-            return
-        changed = news.where(~is_same).drop("outcome")
-        with table.rewriting(upsert(table.partitions_of(changed), changed, BAR_KEY)):
-            yield news
+        offered = hold(bars)
+        stored = table.partitions_of(offered)
+        years = hold(confirmations.compare_years(offered, stored, keep_lines or not whole_files))
+        count, touched, any_confirms, oldest = years.agg(
+            F.count_if("differs"),
+            F.expr("collect_set(year) FILTER (WHERE differs)"),
+            F.bool_or("confirms"),
+            oldest_snapshot(),
+        ).first()
+        differing = broadcast_if_few(years.where("differs").select(*SYMBOL_YEAR), count)
+        old, new = (
+            side.where(F.col("year").isin(touched)).join(differing, [*SYMBOL_YEAR], "left_semi")
+            for side in (stored, offered)
+        )
+        confirmed = confirmed_since(table, oldest)
+        changed = hold(confirmations.not_outdated(changes(old, new, order), confirmed, order))
+        has_changes, rows = not changed.isEmpty(), changed.drop("outcome")
+        rewritten = upsert(table.partitions_of(rows), rows, BAR_KEY) if has_changes else None
+        with table.rewriting(rewritten) if has_changes else nullcontext():
+            yield Merge(offered, changed, has_changes)
+        if any_confirms:
+            notes = years.where("confirms").join(confirmed, [*SYMBOL_YEAR, "digest"], "left_anti")
+            if not notes.isEmpty():
+                notes = notes.select(*CONFIRMATIONS)
+                notes.write.parquet(confirmation_table(table).path, mode="append")
 
 
 def write_enriched(table: ParquetTable, bars: DataFrame) -> None:
@@ -129,28 +148,41 @@ class Lake:
     ``plain`` holds the newest version of every bar with its origin, short series included.
     ``enriched`` holds the series of at least 20 bars with their indicators, and can always be
     rebuilt from ``plain``. ``extras`` holds the further CSV columns of loads that keep them. The
-    first load fixes the layout and its number of buckets.
+    first load fixes the layout and its number of ``buckets``, by default from its symbols.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        layout: str | None = None,
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, path: str, layout: str | None = None, buckets: int | None = None
     ):
-        self.spark, self.path = spark, path
-        root = SharedPath(spark, path)
-        for child in root.children():
-            if stored := re.search(r"/_LAYOUT\.(\w+)\.(\d+)$", str(child)):
-                if layout not in (None, stored[1]):
-                    raise ValueError(f"The lake in {path} has the layout {stored[1]!r}.")
-                layout, buckets = stored[1], int(stored[2])
-        layout = layout or DEFAULT_LAYOUT
-        self._loaded = root / f"_LAYOUT.{layout}.{buckets}"
-        self.plain = bar_table(spark, f"{path}/plain", BARS | ORIGIN, layout, buckets)
-        self.enriched = bar_table(spark, f"{path}/enriched", ENRICHED_BARS, layout, buckets)
-        self.extras = bar_table(spark, f"{path}/extras", EXTRAS | ORIGIN, layout, buckets)
+        self.spark, self.path, self._root = spark, path, SharedPath(spark, path)
+        self.layout, self.buckets = layout or DEFAULT_LAYOUT, buckets
+        self._adopt_stored_layout()
+        if layout not in (None, self.layout):
+            raise ValueError(f"The lake in {path} has the layout {self.layout!r}.")
+
+    def _adopt_stored_layout(self) -> None:
+        for child in self._root.children():
+            if stored := re.search(r"/_(?:PLANNED|LAYOUT)\.(\w+)\.(\d+)$", str(child)):
+                self.layout, self.buckets = stored[1], int(stored[2])
+
+    def _marker(self, kind: str) -> SharedPath:
+        return self._root / f"_{kind}.{self.layout}.{self.buckets}"
+
+    def table(self, name: str, columns: Columns) -> ParquetTable:
+        """A table of bars in the lake's folder and layout."""
+        return bar_table(self.spark, f"{self.path}/{name}", columns, self.layout, self.buckets or 1)
+
+    @property
+    def plain(self) -> ParquetTable:
+        return self.table("plain", BARS | ORIGIN)
+
+    @property
+    def enriched(self) -> ParquetTable:
+        return self.table("enriched", ENRICHED_BARS)
+
+    @property
+    def extras(self) -> ParquetTable:
+        return self.table("extras", EXTRAS | ORIGIN)
 
     def merge(self, bars: DataFrame, whole_files: bool = False) -> None:
         """Merge unique bars and bring every affected indicator up to date.
@@ -158,35 +190,42 @@ class Lake:
         A bar replaces the stored one unless its origin is older, and nothing is ever deleted. So
         files can be merged in any order, and again after an interruption. See ``merging``.
         """
-        if not self._loaded.exists():
-            self.plain.write(with_origin(bars))
-            self.rebuild()
-            self._loaded.touch()
+        self._adopt_stored_layout()
+        if not self._marker("LAYOUT").exists():
+            self._load_first(bars)
             return
-        with merging(self.plain, bars, whole_files, repair=self.rebuild) as news:
-            changed = news.where("outcome != 'unchanged'")
-            if not changed.isEmpty():
-                series = self.plain.buckets_of(changed)
-                with spilled(self.spark, self._stale_years(changed, series)) as stale:
+        with merging(self.plain, bars, whole_files, repair=self.rebuild) as merge:
+            if merge.has_changes:
+                series = self.plain.rows_of(merge.changed)
+                with spilled(self.spark, self._stale_years(merge.changed, series)) as stale:
                     self._refresh(stale, series)
 
+    def _load_first(self, bars: DataFrame) -> None:
+        """Write both tables. A load without bars makes them empty and fixes nothing."""
+        with spilled(self.spark, with_origin(bars)) as first:
+            if needed := buckets_for(first):
+                self.buckets = self.buckets or needed
+                self._marker("PLANNED").touch()
+            self.plain.write(first)
+            write_enriched(self.enriched, first.select(*BARS))
+        if needed:
+            self._marker("LAYOUT").touch()
+
     def rebuild(self) -> None:
         """Compute all indicators anew."""
         write_enriched(self.enriched, self.plain.read().select(*BARS))
 
-    def tidy(self) -> None:
-        """Shorten the logs that grow with every cumulative snapshot. No bar changes."""
-        shorten_log(self.plain)
-        shorten_log(self.extras)
-
     def extra_columns(self) -> DataFrame:
         """One row per enriched bar and further column of the record that it came from."""
-        version = [*BAR_KEY, F.struct(*ORIGIN).alias("origin")]
+        extras, plain = (
+            confirmations.with_latest_origin(table.read(), confirmed_since(table))
+            for table in (self.extras, self.plain)
+        )
+        version = [*BAR_KEY, F.struct(*SOURCE).alias("source")]
         record = ("archive_id", "member_no", "line_no")
         fields = (
-            latest_versions(self.extras)
-            .select(*version, *record, F.posexplode("extras").alias("at", "extra"))
-            .join(latest_versions(self.plain).select(*version), [*BAR_KEY, "origin"], "left_semi")
+            extras.select(*version, *record, F.posexplode("extras").alias("at", "extra"))
+            .join(plain.select(*version), [*BAR_KEY, "source"], "left_semi")
             .join(self.enriched.read().select("symbol").distinct(), "symbol", "left_semi")
         )
         extra = ("at + 1 AS position", "extra.name AS name", "nullif(extra.value, '') AS value")

@@ -9,12 +9,12 @@ from candlelake.operators import keyed, quality, series
 from candlelake.operators.cleaning import clean_bars
 from candlelake.plans import ingest, layouts
 from candlelake.plans.indexing import readable_bars
-from candlelake.plans.lake import Lake, bar_table, merging, with_origin
+from candlelake.plans.lake import Lake, bar_table, buckets_for, merging, with_origin
 from candlelake.queries.common import delivered_bars, snapshot_tables, stored_bars
 from candlelake.schemas import BAR_FIELDS, BAR_KEY, STORED_BARS
 from candlelake.sources import landing
 from candlelake.sources.inputs import read_input
-from candlelake.workspace import pin, scratch_folder
+from candlelake.workspace import pin, scratch_folder, spilled
 
 
 def ingest_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,16 +46,19 @@ def merge_snapshots_into_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Start a lake from the stored bars, merge the snapshots into it and return its bars."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
     lake.merge(stored_bars(spark, folder))
-    lake.merge(delivered_bars(spark, folder))
+    lake.merge(delivered_bars(spark, folder), whole_files=True)
     return lake.enriched.read()
 
 
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the snapshots into a table of the stored bars, and show what became of each bar."""
-    table = bar_table(spark, scratch_folder(spark, "bars"))
-    table.write(with_origin(stored_bars(spark, folder)))
-    with merging(table, delivered_bars(spark, folder)) as news:
-        outcomes = pin(news.select(*BAR_KEY, "outcome"))
+    with spilled(spark, with_origin(stored_bars(spark, folder))) as old:
+        table = bar_table(spark, scratch_folder(spark, "bars"), buckets=buckets_for(old) or 1)
+        table.write(old)
+    with merging(table, delivered_bars(spark, folder), whole_files=True) as merge:
+        changes = merge.changed.select(*BAR_KEY, "outcome")
+        offered = merge.offered.select(*BAR_KEY).join(changes, list(BAR_KEY), "left")
+        outcomes = pin(offered.fillna("unchanged", ["outcome"]))
     stored = table.read().join(outcomes, list(BAR_KEY), "left")
     return stored.select(*BAR_FIELDS, "outcome").fillna("kept", ["outcome"])
 

@@ -64,7 +64,7 @@ def track_totals(
         tables.add_up(tables.bars.read())
 
     def update(batch: DataFrame) -> None:
-        with merging(tables.bars, newest_bars(bar_versions(batch, files)), repair=repair) as news:
-            tables.add_up(tables.bars.partitions_of(news.where("outcome != 'unchanged'")))
+        with merging(tables.bars, newest_bars(bar_versions(batch, files)), repair=repair) as merge:
+            tables.add_up(tables.bars.partitions_of(merge.changed))
 
     return for_each_batch(records, update, checkpoint, every)

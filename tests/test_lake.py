@@ -59,7 +59,7 @@ def test_a_series_enters_whole_once_long_enough_and_a_repeat_changes_nothing(
 
 
 def test_a_corrected_bar_in_a_full_snapshot_rewrites_only_its_bucket(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
+    lake = Lake(spark, str(tmp_path), buckets=8)
     market = bars(spark, **dict.fromkeys("ABCDEFGH", range(1, 26)))
     lake.merge(market)
     before = data_files(tmp_path, "*/year=*/bucket=*")
@@ -75,10 +75,18 @@ def test_a_late_snapshot_loses_even_to_a_newer_one_that_changed_nothing(spark, t
     lake = Lake(spark, str(tmp_path))
     for day, closes in [(1, [10]), (3, [10]), (2, [20, 21]), (5, [10]), (4, [40])]:
         lake.merge(bars(spark, A=closes).withColumn("snapshot_date", F.lit(at(day).date())))
-        if day == 5:
-            lake.tidy()
     assert tuples(lake.plain.read(), "close") == [(10,), (21,)]
-    assert [pq.read_metadata(f).num_rows for f in data_files(tmp_path, "*/_confirmed/**")] == [1]
+
+
+def test_the_first_load_with_bars_sizes_the_buckets_by_its_symbols(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("candlelake.plans.lake.SYMBOLS_PER_BUCKET", 2)
+    lake, opened_early = Lake(spark, str(tmp_path)), Lake(spark, str(tmp_path))
+    lake.merge(bars(spark))
+    assert lake.enriched.read().isEmpty()
+    lake.merge(bars(spark, **dict.fromkeys("ABCDE", [1])))
+    opened_early.merge(bars(spark, F=[1]))
+    assert Lake(spark, str(tmp_path)).plain.buckets == opened_early.plain.buckets == 3
+    assert lake.plain.read().count() == 6
 
 
 @pytest.mark.parametrize("table", ["plain", "enriched"])
