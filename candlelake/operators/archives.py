@@ -32,7 +32,7 @@ _LISTING = pa.schema(
 )
 _DIGEST = pa.struct({"member": pa.string(), "size": pa.int64(), "sha256": pa.string()})
 _PARTS = pa.schema({"member_no": pa.int32(), "part_no": pa.int32(), "content": pa.binary()})
-_BLOCKS = pa.schema(
+BLOCKS = pa.schema(
     {
         "ok": pa.bool_(),
         "member_no": pa.int32(),
@@ -76,7 +76,7 @@ def _listing(content: bytes) -> Iterator[dict]:
         yield {"ok": True, "members": names, "members_count": len(names)}
 
 
-def _member_blocks(member: io.BufferedIOBase) -> Iterator[dict]:
+def member_blocks(member: io.BufferedIOBase) -> Iterator[dict]:
     """Whole lines joined by line feeds, each block with the member's first line as its header."""
     header, line_no = None, 1
     while data := member.read(BLOCK_BYTES) + member.readline():
@@ -94,7 +94,7 @@ def _blocks(content: bytes) -> Iterator[dict]:
     for member_no, (info, open_member) in enumerate((members or {}).items(), start=1):
         if not info.is_dir():
             with open_member() as member:
-                for block in _member_blocks(member):
+                for block in member_blocks(member):
                     yield {"ok": True, "member_no": member_no, "member": info.filename, **block}
 
 
@@ -146,7 +146,7 @@ def text_blocks(archives: DataFrame, mark_sound: bool = False) -> DataFrame:
     That row is member 0, and with ``mark_sound`` every archive gets one. The blocks are spread
     anew, so that one huge archive is not also parsed by a single task.
     """
-    blocks = _expand(archives, _blocks, _BLOCKS)
+    blocks = _expand(archives, _blocks, BLOCKS)
     return blocks.where(F.expr("member_no > 0 OR NOT ok") | F.lit(mark_sound)).hint("rebalance")
 
 
@@ -183,13 +183,14 @@ def with_checksum(archives: DataFrame) -> DataFrame:
     return archives.withColumns({"sha256": F.sha2("content", 256), "size": size})
 
 
-def find_copies(archives: DataFrame) -> DataFrame:
-    """Each file's digest, the number of files with its bytes, and the first of them to land."""
-    digests = pin(with_checksum(archives).drop("content"))
+def find_copies(digests: DataFrame, name: str = "archive_id") -> DataFrame:
+    """Add to files with a ``sha256`` their ``copies``, and the ``name`` of the first to land.
+
+    Of files that landed at the same time, that with the least name is the first.
+    """
+    digests = pin(digests)
     copies = digests.groupBy("sha256").agg(
         F.count("*").alias("copies"),
-        F.expr("min(struct(landed_at, archive_id)).archive_id AS first_archive_id"),
-    )
-    return look_up(digests, copies, "sha256").select(
-        "archive_id", "path", "sha256", "size", "copies", "first_archive_id"
+        F.min(F.struct("landed_at", name))[name].alias(f"first_{name}"),
     )
+    return look_up(digests, copies, "sha256", how="left")

@@ -41,4 +41,7 @@ def scan_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every landed file, and which files were delivered more than once."""
-    return archives.find_copies(read_input(spark, folder, "archives"))
+    digests = archives.with_checksum(read_input(spark, folder, "archives")).drop("content")
+    return archives.find_copies(digests).select(
+        "archive_id", "path", "sha256", "size", "copies", "first_archive_id"
+    )

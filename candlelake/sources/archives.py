@@ -1,31 +1,137 @@
-"""Folders of downloaded ZIP archives."""
+"""Folders of downloaded ZIP archives, of any size.
+
+No archive is ever held whole. The directory at the end of a large one says where its members lie,
+so each of them is inflated as a stream by a task of its own, while another task hashes the file.
+"""
+
+import hashlib
+import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.sources.files import list_files, read_files
-from candlelake.workspace import SharedPath
+from candlelake.operators.archives import BLOCKS, member_blocks
+from candlelake.operators.keyed import union_all
+from candlelake.sources.files import StorageError, list_files, read_files
+from candlelake.workspace import Hold, SharedPath, pin
+
+# Members are read together until they have this many compressed bytes.
+SHARE_BYTES = 8 * 1024 * 1024
+
+_DIGEST = pa.schema({"sha256": pa.string(), "size": pa.int64()})
+_SHARES = pa.schema({"first": pa.int32(), "end": pa.int32(), "share_length": pa.int64()})
 
 
-def read_archives(
+def list_landed(
     spark: SparkSession, folder: str, use_file_times: bool = True, names: DataFrame | None = None
 ) -> DataFrame:
-    """The ``.zip`` files at any depth under ``folder``, hidden and empty ones too.
+    """The files at any depth under ``folder``, hidden and empty ones too, with their arrival.
 
-    A file's modification time is its arrival. Turn ``use_file_times`` off for a copied folder,
-    whose file times mean nothing; the paths then decide which archive is the later. Restored
-    archives take their id, path and arrival from ``names`` instead, by their ``location``.
+    That is a file's modification time. Turn ``use_file_times`` off for a copied folder, whose file
+    times mean nothing; the paths then decide which file is the later. Restored archives take their
+    id, path and arrival from ``names`` instead, by their ``location``.
     """
-    found = list_files(spark, folder, spread_levels=1).where("endswith(path, '.zip')")
-    files = found.select(
+    files = list_files(spark, folder).select(
         F.col("path").alias("location"),
+        "length",
         F.expr("bigint(NULL) AS archive_id"),
         F.concat(F.lit(f"{SharedPath(spark, folder)}/"), "path").alias("path"),
         F.when(F.lit(use_file_times), F.col("modified_at")).alias("landed_at"),
     )
-    if names is not None:
-        files = files.select("location").join(names, "location")
-    content = pa.schema({"content": pa.binary()})
-    archives = read_files(files, folder, lambda file, _: [{"content": file.read()}], content)
-    return archives.drop("location")
+    if names is None:
+        return files
+    return files.select("location", "length").join(names, "location", "right")
+
+
+def list_archives(
+    spark: SparkSession, folder: str, use_file_times: bool = True, names: DataFrame | None = None
+) -> DataFrame:
+    """The ``.zip`` files of ``list_landed``."""
+    return list_landed(spark, folder, use_file_times, names).where("endswith(location, '.zip')")
+
+
+def _digest(file: BinaryIO) -> dict:
+    return {"sha256": hashlib.file_digest(file, "sha256").hexdigest(), "size": file.tell()}
+
+
+def with_streamed_checksum(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``sha256`` and ``size`` to a stored listing, or the ``error`` of opening a file."""
+    return read_files(files, folder, lambda file, _: [_digest(file)], _DIGEST)
+
+
+@contextmanager
+def _until_damage() -> Iterator[None]:
+    """End the block quietly where the bytes make no sense, which each codec says in its own way."""
+    try:
+        yield
+    except (MemoryError, StorageError):
+        raise
+    except Exception:
+        return
+
+
+def _shares(file: BinaryIO, archive: dict, share_bytes: int) -> Iterator[dict]:
+    """One share without members, for the digest, and then runs of members from the directory."""
+    yield {"first": None, "end": 0, "share_length": archive["length"]}
+    sizes, first, length = [], 0, 0
+    with _until_damage():
+        sizes = [info.compress_size for info in zipfile.ZipFile(file).infolist()]
+    for end, size in enumerate(sizes, start=1):
+        length += size
+        if length >= share_bytes or end == len(sizes):
+            yield {"first": first, "end": end, "share_length": length}
+            first, length = end, 0
+
+
+def read_share(file: BinaryIO, share: dict) -> Iterator[dict]:
+    """The text of the members from ``first`` to ``end``, and last whether all of them were ``ok``.
+
+    The share without a ``first`` member also takes the file's digest.
+    """
+    verdict = {"ok": False, "member_no": 0} | (_digest(file) if share["first"] is None else {})
+    with _until_damage():
+        archive = zipfile.ZipFile(file)
+        numbered = list(enumerate(archive.infolist(), start=1))
+        for member_no, info in numbered[share["first"] : share["end"]]:
+            with archive.open(info) as member:
+                for block in member_blocks(member):
+                    if not info.is_dir():
+                        yield {"ok": True, "member_no": member_no, "member": info.filename, **block}
+        verdict["ok"] = True
+    yield verdict
+
+
+def archive_blocks(
+    archives: DataFrame, folder: str, hold: Hold = pin, share_bytes: int = SHARE_BYTES
+) -> DataFrame:
+    """The text of the sound ones of some listed archives in blocks, as ``text_blocks`` gives it.
+
+    Every archive also gets a row for member 0, with ``ok``, its ``sha256`` and ``size``, and the
+    ``error`` if it could not be opened. Members are inflated once: their text is stored as it
+    comes, and left out afterwards if any task found the archive damaged.
+    """
+    archives, named = hold(archives), ["archive_id", "path", "landed_at"]
+    is_large = F.expr(f"(length > {share_bytes}) IS TRUE")
+    shares = archives.where(~is_large).selectExpr("*", "int(NULL) AS first", "int(NULL) AS end")
+    if not archives.where(is_large).isEmpty():
+        plan = partial(_shares, share_bytes=share_bytes)
+        planned = read_files(archives.where(is_large), folder, plan, _SHARES)
+        planned = planned.withColumn("length", F.col("share_length")).select(shares.columns)
+        shares = hold(shares.union(planned))
+
+    read = read_files(shares, folder, read_share, pa.schema([*BLOCKS, *_DIGEST]))
+    read = hold(read.drop("location", "length", "first", "end"))
+    findings = [F.max(name).alias(name) for name in (*_DIGEST.names, "error")]
+    verdicts = read.where("member_no = 0 OR error IS NOT NULL")
+    unsound = hold(verdicts.where("ok IS NOT TRUE").select("path"))
+    return union_all(
+        read.where("member_no > 0").join(unsound, "path", "left_anti"),
+        verdicts.groupBy(*named)
+        .agg(F.expr("bool_and(ok IS TRUE) AS ok"), *findings)
+        .selectExpr("*", "0 AS member_no", "0L AS first_line_no"),
+    )

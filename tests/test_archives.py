@@ -1,11 +1,24 @@
 """Unpacking archives of any size. Their content, damage included, is made up."""
 
+import hashlib
 import io
+import random
+import tracemalloc
 import zipfile
 
-from candlelake.operators.archives import HELD_BYTES, block_lines, text_blocks
+import pyarrow as pa
+import pytest
+
+from candlelake.operators.archives import HELD_BYTES, block_lines, text_blocks, with_checksum
+from candlelake.sources.archives import archive_blocks, list_archives, read_share
+from candlelake.sources.files import StoredFile
+from candlelake.sources.inputs import read_input
+from candlelake.sources.landing import restore_archives
+from candlelake.workspace import pin
+from tests.support import brute_force
 from tests.support.awkward import zipped
-from tests.support.bars import frame, tuples
+from tests.support.bars import frame, put, tuples
+from tests.support.compare import assert_same_rows
 
 
 def test_a_member_too_large_to_hold_is_tested_and_read_like_the_others(spark):
@@ -21,3 +34,51 @@ def test_a_member_too_large_to_hold_is_tested_and_read_like_the_others(spark):
         (1, True, "b", 1),
         (2, False, None, 1),
     }
+
+
+@pytest.mark.parametrize("share_bytes", [1, 10**9])
+def test_files_give_the_lines_and_digests_of_their_table_however_members_are_shared_out(
+    spark, tables, tmp_path, share_bytes
+):
+    table, folder = read_input(spark, tables.folder, "archives"), str(tmp_path)
+    files = list_archives(spark, folder, names=restore_archives(table, folder))
+    blocks = archive_blocks(files, folder, share_bytes=share_bytes)
+    lines = block_lines(blocks.where("member_no > 0 OR NOT ok"))
+    lines = lines.select("archive_id", "member_no", "line_no", "member", "line", "ok")
+    assert_same_rows(lines, brute_force.unzip_archives(tables))
+    digest = ("archive_id", "sha256", "size")
+    assert tuples(blocks.where("member_no = 0"), *digest) == tuples(with_checksum(table), *digest)
+
+
+def test_the_members_of_one_archive_run_in_several_tasks_and_a_lost_archive_stops_none(
+    spark, tmp_path
+):
+    put(tmp_path, "large.zip", zipped(*((f"member {n}", f"line of {n}") for n in range(16))))
+    lost = put(tmp_path, "lost.zip", zipped(("a", "b")))
+    files = pin(list_archives(spark, str(tmp_path)))
+    lost.unlink()
+    stored = []
+
+    def hold(rows):
+        stored.append(pin(rows))
+        return stored[-1]
+
+    blocks = archive_blocks(files, str(tmp_path), hold, share_bytes=1)
+    counts = tuples(blocks.groupBy("ok", "error").count())
+    assert counts == [(False, "missing", 1), (True, None, 17)]
+    # Each task has written a file of its own.
+    (texts,) = (rows.where("member_no > 0") for rows in stored if "text" in rows.columns)
+    assert texts.select("_metadata.file_name").distinct().count() > 4
+
+
+def test_memory_does_not_grow_with_the_archive(tmp_path):
+    path, size = tmp_path / "large.zip", 64 * 1024 * 1024
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("large", random.Random(1).randbytes(size))
+    file = io.BufferedReader(StoredFile(pa.OSFile(str(path))))
+    tracemalloc.start()
+    (verdict,) = (row for row in read_share(file, {"first": None, "end": None}) if "size" in row)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert verdict["ok"] and verdict["sha256"] == hashlib.sha256(path.read_bytes()).hexdigest()
+    assert peak < size / 10
