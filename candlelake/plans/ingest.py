@@ -1,30 +1,43 @@
 """Loading snapshot CSV files and ZIP archives into the lake."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.labels import first_label
-from candlelake.operators.archives import member_headers, member_records, text_blocks
+from candlelake.operators.archives import member_headers, member_records, text_blocks, with_checksum
 from candlelake.operators.cleaning import accepted, parse_records
+from candlelake.operators.confirmations import winning_counts
 from candlelake.operators.keyed import keep_greatest, union_all
 from candlelake.operators.snapshots import file_status, newest_bars
-from candlelake.plans.lake import Lake, latest_versions, merging
+from candlelake.plans.lake import Lake, confirmed_since, merging, oldest_snapshot
 from candlelake.schemas import BAR_FIELDS, BAR_KEY, ORIGIN, Columns, ddl
-from candlelake.sources.archives import read_archives
+from candlelake.sources.archives import archive_blocks, list_archives
 from candlelake.sources.snapshots import Snapshots, list_snapshots, parsed_snapshots
 from candlelake.sources.table import ParquetTable
-from candlelake.workspace import spilled
+from candlelake.workspace import spilled, temporary_pins
+
+_COUNTS = ("rows_in", "rows_clean", "rows_out")
 
 FILE_REPORT: Columns = {
     "path": "string",
     "exchange": "string",
     "usable": "boolean",
-    "rows_in": "bigint",
-    "rows_clean": "bigint",
-    "rows_out": "bigint",
+    **dict.fromkeys(_COUNTS, "bigint"),
     "bad_dates": "bigint",
     "ok": "boolean",
     "file_id": "bigint",
+    "error": "string",
+}
+
+INGEST_LOG: Columns = {
+    "file_id": "bigint",
+    "path": "string",
+    "status": "string",
+    "processed_at": "timestamp",
+    **dict.fromkeys(_COUNTS, "bigint"),
+    "error": "string",
 }
 
 ARCHIVE_PROBLEM: Columns = {
@@ -40,20 +53,29 @@ class LoadFailed(RuntimeError):
 
 
 def file_report(lake: Lake) -> ParquetTable:
-    """Per CSV file, the rows that were read, valid and stored when it was last loaded."""
+    """Per CSV file, the rows that were read, valid and stored when it was last loaded.
+
+    A file that could not be opened has the ``error`` ``missing`` or ``forbidden``.
+    """
     path = f"{lake.path}/file_report"
     return ParquetTable(lake.spark, path, FILE_REPORT, ("path",), ("exchange",))
 
 
-def _archive_report(lake: Lake) -> ParquetTable:
-    """Every archive with its problems, also if it has none, so that a repair clears them."""
-    columns = {"path": "string", "problems": f"array<struct<{ddl(ARCHIVE_PROBLEM)}>>"}
+def ingest_log(spark: SparkSession, path: str) -> ParquetTable:
+    """Per CSV file, when it was last tried and whether it is ``loaded`` or has ``failed``."""
+    return ParquetTable(spark, path, INGEST_LOG, ("path",))
+
+
+def archive_report(lake: Lake) -> ParquetTable:
+    """Every archive with its digest and its problems, if any, so that a repair clears them."""
+    problems = f"array<struct<{ddl(ARCHIVE_PROBLEM)}>>"
+    columns = {"path": "string", "sha256": "string", "size": "bigint", "problems": problems}
     return ParquetTable(lake.spark, f"{lake.path}/archive_report", columns, ("path",))
 
 
 def archive_problems(lake: Lake) -> DataFrame:
     """The archives that could not be read, and the members whose header lacks a column."""
-    return _archive_report(lake).read().select("path", F.inline("problems"))
+    return archive_report(lake).read().select("path", F.inline("problems"))
 
 
 def _merge(bars: DataFrame, lake: Lake) -> None:
@@ -61,16 +83,19 @@ def _merge(bars: DataFrame, lake: Lake) -> None:
     if "extras" not in bars.columns:
         lake.merge(bars, whole_files=True)
         return
-    with spilled(lake.spark, bars) as saved, merging(lake.extras, saved, whole_files=True):
+    with spilled(lake.spark, bars) as saved:
         lake.merge(saved, whole_files=True)
+        with merging(lake.extras, saved, whole_files=True, keep_lines=True):
+            pass
 
 
 def load_snapshots(snapshots: Snapshots, lake: Lake) -> None:
     """Merge the valid records of parsed snapshot files into the lake and report on each file."""
     valid = accepted(snapshots.records)
     _merge(snapshots.with_origin(keep_greatest(valid, BAR_KEY, "precedence")), lake)
-    stored = latest_versions(lake.plain, lambda table: table.buckets_of(valid))
-    report = file_status(snapshots.files, snapshots.with_origin(snapshots.records), stored, "path")
+    confirmed = confirmed_since(lake.plain, snapshots.splits.agg(oldest_snapshot()).first()[0])
+    won = winning_counts(lake.plain.buckets_of(valid), confirmed)
+    report = file_status(snapshots.files, snapshots.with_origin(snapshots.records), won, "path")
     file_report(lake).upsert(report.withColumn("ok", F.expr("ok AND usable")))
 
 
@@ -90,7 +115,7 @@ def ingest_folder(
     with spilled(lake.spark, list_snapshots(lake.spark, folder, names)) as files:
         if files.isEmpty():
             raise LoadFailed(f"There is no history file under {folder}.")
-        with parsed_snapshots(files, folder, keep_extras) as snapshots:
+        with parsed_snapshots(files, folder, keep_extras, is_whole_folder=True) as snapshots:
             if accepted(snapshots.records).isEmpty():
                 raise LoadFailed(f"No history file under {folder} holds a valid bar.")
             undated = snapshots.with_origin(snapshots.records.where("bad_date"))
@@ -100,18 +125,50 @@ def ingest_folder(
     return file_report(lake).read()
 
 
+def ingest_new_files(
+    folder: str, lake: Lake, log: ParquetTable, as_of: dt.datetime, names: DataFrame | None = None
+) -> DataFrame:
+    """Load the history files that ``log`` does not call loaded, and return its rows of ``as_of``.
+
+    A file that cannot be opened is logged as ``failed``, without counts, and the next run tries it
+    again; however late it comes, it overrides no newer snapshot. The log is written last, so after
+    a stop the same files are tried again, which is harmless. Finding nothing new is no error.
+    """
+    log.recover()
+    loaded = log.read_or_empty().where("status = 'loaded'")
+    waiting = list_snapshots(lake.spark, folder, names).join(loaded, "path", "left_anti")
+    with spilled(lake.spark, waiting) as files:
+        if not files.isEmpty():
+            with parsed_snapshots(files, folder) as snapshots:
+                load_snapshots(snapshots, lake)
+            outcome = {name: F.expr(f"if(error IS NULL, {name}, NULL)") for name in _COUNTS} | {
+                "status": F.expr("if(error IS NULL, 'loaded', 'failed')"),
+                "processed_at": F.lit(as_of),
+            }
+            tried = file_report(lake).read().join(files, "path", "left_semi")
+            log.upsert(tried.withColumns(outcome))
+    return log.read_or_empty().where(F.col("processed_at") == as_of)
+
+
+def _load_blocks(blocks: DataFrame, lake: Lake, keep_extras: bool) -> None:
+    """Merge stored blocks of archive text, and report on each archive by its row for member 0."""
+    blocks = blocks.withColumnRenamed("landed_at", "archive_landed_at")
+    records = member_records(blocks).select(*ORIGIN, *BAR_FIELDS, *["extras"] * keep_extras)
+    _merge(newest_bars(accepted(parse_records(records))), lake)
+    findings = union_all(blocks.where("member_no = 0"), member_headers(blocks).where("NOT usable"))
+    found = first_label({"unreadable_archive": "NOT ok", "missing_columns": "NOT usable"})
+    problem = F.coalesce(F.expr("error || '_archive'"), found)
+    problems = F.collect_set(F.when(F.isnotnull("problem"), F.struct(*ARCHIVE_PROBLEM)))
+    digest = [F.max(name).alias(name) for name in ("sha256", "size")]
+    per_archive = findings.withColumn("problem", problem).groupBy("path")
+    archive_report(lake).upsert(per_archive.agg(*digest, problems.alias("problems")))
+
+
 def load_archives(archives: DataFrame, lake: Lake, keep_extras: bool = False) -> None:
     """Merge the history members of a table of archives into the lake and record the problems."""
-    origins = archives.selectExpr("archive_id", "path", "landed_at AS archive_landed_at", "content")
+    origins = with_checksum(archives.select("archive_id", "path", "landed_at", "content"))
     with spilled(lake.spark, text_blocks(origins, mark_sound=True)) as blocks:
-        records = member_records(blocks).select(*ORIGIN, *BAR_FIELDS, *["extras"] * keep_extras)
-        _merge(newest_bars(accepted(parse_records(records))), lake)
-        unusable = member_headers(blocks).where("NOT usable")
-        findings = union_all(blocks.where("member_no = 0"), unusable)
-        problem = first_label({"unreadable_archive": "NOT ok", "missing_columns": "NOT usable"})
-        problems = F.collect_set(F.when(F.isnotnull("problem"), F.struct(*ARCHIVE_PROBLEM)))
-        per_archive = findings.withColumn("problem", problem).groupBy("path")
-        _archive_report(lake).upsert(per_archive.agg(problems.alias("problems")))
+        _load_blocks(blocks.withColumn("error", F.expr("string(NULL)")), lake, keep_extras)
 
 
 def ingest_archives(
@@ -122,5 +179,7 @@ def ingest_archives(
     names: DataFrame | None = None,
 ) -> DataFrame:
     """Load every ZIP archive under ``folder`` into the lake and return the problem report."""
-    load_archives(read_archives(lake.spark, folder, use_file_times, names), lake, keep_extras)
+    archives = list_archives(lake.spark, folder, use_file_times, names)
+    with temporary_pins(lake.spark) as hold:
+        _load_blocks(archive_blocks(archives, folder, hold), lake, keep_extras)
     return archive_problems(lake)

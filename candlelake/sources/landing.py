@@ -7,7 +7,7 @@ followed by the words of its name that mean something.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions.csv import join_csv
@@ -37,27 +37,45 @@ def _with_serial(files: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_position(files, [], order).withColumn("serial", serial)
 
 
-def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Write the recorded snapshots as CSV files with their records in line order.
+def _with_section(records: DataFrame) -> DataFrame:
+    return records.withColumn("section", F.expr(f"line_no div {LINES_PER_SECTION}"))
+
+
+def name_snapshot_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Give the recorded ``files`` a ``location``, by which a load finds their other columns.
 
-    A file has a single writer, so a long snapshot is written in consecutive sections. Returns the
-    ``location`` of each with its ``file_id`` and ``path``, by which a load reads them as one file.
+    A file has a single writer, so a long snapshot gets one for each of its consecutive sections.
     """
-    key = ["file_id", "section"]
-    records = records.withColumn("section", F.expr(f"line_no div {LINES_PER_SECTION}"))
-    sections = files.join(records.select(key).distinct(), "file_id", "left").select(*key, "path")
+    sections = _with_section(records).select("file_id", "section").distinct()
+    numbered = _with_serial(files.join(sections, "file_id", "left"), ["path", "section"])
     words = F.array_distinct(F.regexp_extract_all(file_name("path"), F.lit(_MEANINGFUL_WORDS), 0))
-    name = F.concat_ws(".", "serial", words).alias("name")
-    names = pin(_with_serial(sections, ["path", "section"]).select(*key, "path", name))
+    location = F.concat_ws(".", "serial", words).alias("location")
+    return pin(numbered.select(location, "section", *files.columns))
+
+
+def write_snapshot_files(
+    records: DataFrame, names: DataFrame, folder: str, line_end: Column | None = None
+) -> None:
+    """Write some named sections as CSV files with their records in line order.
 
-    headers = names.select("name", F.lit(SNAPSHOT_HEADER).alias("line"))
-    lines = look_up(records, names.drop("path"), *key).select(
-        "name", F.col("line_no").alias("part_no"), join_csv(*RAW_FIELDS).alias("line")
+    ``line_end`` may depend on the columns of ``names``, and is a line feed by default.
+    """
+    line_end = (F.lit("\n") if line_end is None else line_end).alias("line_end")
+    names = names.select("file_id", "section", F.col("location").alias("name"), line_end)
+    headers = names.select("name", "line_end", F.lit(SNAPSHOT_HEADER).alias("line"))
+    lines = look_up(_with_section(records), names, "file_id", "section").select(
+        "name", "line_end", F.col("line_no").alias("part_no"), join_csv(*RAW_FIELDS).alias("line")
     )
     # A header has no part number, and null sorts first.
-    parts = union_all(headers, lines).withColumn("content", F.expr(r"binary(line || '\n')"))
-    write_files(parts.drop("line"), folder)
-    return names.selectExpr("name AS location", "file_id", "path")
+    parts = union_all(headers, lines)
+    write_files(parts.selectExpr("name", "part_no", "binary(line || line_end) AS content"), folder)
+
+
+def restore_snapshot_files(records: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Write all recorded snapshots as CSV files, and return their ``name_snapshot_files``."""
+    names = name_snapshot_files(records, files)
+    write_snapshot_files(records, names, folder)
+    return names
 
 
 def restore_archives(archives: DataFrame, folder: str) -> DataFrame:

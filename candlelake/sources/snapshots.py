@@ -1,38 +1,44 @@
-"""Folders of snapshot CSV files, read in splits so that a huge file spreads over many tasks.
+"""Folders of snapshot CSV files, read by Spark's text source and bound by each file's own header.
 
-The files come from a full listing, because Spark's own readers pass over empty files and over
-names that start with ``.`` or ``_``. Python only fetches blocks of whole lines; Spark parses them.
+That source splits large files and knows LF, CRLF and CR, but it passes over hidden and empty files
+and says nothing of those that have vanished. A full listing shows which files it left out, and only
+those are opened one by one.
 """
 
+import io
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from candlelake.operators.archives import BLOCK_BYTES, block_lines
+from candlelake.functions.paths import HISTORY_GLOB, file_name, is_hidden
+from candlelake.operators.archives import BLOCK_BYTES
 from candlelake.operators.cleaning import parse_records
 from candlelake.operators.headers import bind_fields, describe_headers
-from candlelake.operators.joins import look_up
+from candlelake.operators.joins import broadcast_if_few, look_up
 from candlelake.operators.ranking import with_position
 from candlelake.operators.snapshots import history_files
 from candlelake.schemas import BAR_FIELDS
 from candlelake.sources.files import list_files, read_files
-from candlelake.workspace import temporary_pins
+from candlelake.sources.scans import location_in, scan_folder, skip_files
+from candlelake.workspace import Hold, temporary_pins
 
-# The bytes of a file that one task reads.
-SPLIT_BYTES = 32 * 1024 * 1024
+_BLOCKS = pa.schema({"first_row": pa.int64(), "text": pa.string()})
 
-_BLOCKS = pa.schema({"header": pa.string(), "first_line_no": pa.int64(), "text": pa.string()})
+# Spark numbers the rows of one task below this bound.
+_ROWS_PER_SPLIT = 1 << 33
 
 
 class Snapshots(NamedTuple):
-    """The ``files`` that were read, their ``splits``, and all ``records`` as parsed.
+    """The ``files`` that were tried, the ``splits`` in which they were read, and all ``records``.
 
-    A record names its ``split`` and its ``line_no`` there. Splits are numbered from the oldest
-    version of a bar to the newest, so the greatest ``precedence`` wins.
+    A file has an ``error`` if it could not be opened. A record names its ``split`` and its
+    ``line_no`` in the file, and of the versions of a bar the greatest ``precedence`` wins.
     """
 
     files: DataFrame
@@ -40,74 +46,157 @@ class Snapshots(NamedTuple):
     records: DataFrame
 
     def with_origin(self, rows: DataFrame) -> DataFrame:
-        """Replace ``split`` by the file's path and date, and count ``line_no`` within the file."""
-        origins = self.splits.select("split", "snapshot_date", "path", "lines_before")
-        located = look_up(rows, origins, "split")
-        return located.withColumn("line_no", F.expr("line_no + lines_before")).drop(
-            "split", "lines_before"
-        )
-
+        """Replace ``split`` by the file's path and date."""
+        origins = self.splits.select("split", "snapshot_date", "path")
+        return look_up(rows, origins, "split").drop("split")
 
-def list_snapshots(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
-    """The history files at any depth under ``folder``, each with its relative ``location``.
 
-    That is also the file's ``path``, unless ``names`` gives the location another path and a
-    ``file_id``. Locations that share a path are, in their order, the sections of one file.
-    """
-    found = list_files(spark, folder, spread_levels=1).selectExpr("path AS location", "length")
+def _history_files(found: DataFrame, names: DataFrame | None, how: str) -> DataFrame:
     if names is None:
         return history_files(found.selectExpr("*", "location AS path", "bigint(NULL) AS file_id"))
-    return history_files(found.join(names, "location"))
+    return history_files(found.join(names.select("location", "path", "file_id"), "location", how))
 
 
-def _split_blocks(file: BinaryIO, split: dict) -> Iterator[dict]:
-    """The lines that begin within a split, numbered from 1, each block with the file's first line.
+def list_snapshots(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
+    """The history files at any depth under ``folder``, each with its relative ``location``.
 
-    Line 0 is blank and stands for the header, so that even an empty file yields a block.
+    That is also the file's ``path``, unless ``names`` gives the locations other paths and a
+    ``file_id``. Then exactly the named files count, also those that the folder lacks. Locations
+    that share a path are, in their order, the sections of one file.
     """
-    header = file.readline().decode("utf-8-sig", "replace").rstrip("\r\n")
-    if split["start"]:
-        file.seek(split["start"] - 1)
-        file.readline()
-    yield {"header": header, "first_line_no": 0, "text": ""}
-    line_no = 1
-    while (left := split["end"] - file.tell()) > 0:
-        if not (data := file.read(min(left, BLOCK_BYTES) - 1) + file.readline()):
-            break
-        text = data.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
-        yield {"header": header, "first_line_no": line_no, "text": text}
-        line_no += text.count("\n") + 1
-
-
-def _numbered_splits(files: DataFrame, split_bytes: int) -> DataFrame:
-    starts = f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes})) AS start"
-    splits = files.selectExpr("*", starts).withColumn("end", F.col("start") + split_bytes)
-    ranked = with_position(splits, [], ["snapshot_date", "path", "location", "start"])
-    return ranked.withColumnRenamed("position", "split")
+    found = list_files(spark, folder).selectExpr("path AS location", "length")
+    return _history_files(found, names, "right")
+
+
+def is_overlooked() -> Column:
+    """Whether ``scan_lines`` never yields the listed file with this ``location`` and ``length``."""
+    return is_hidden("location") | _has_colon() | (F.col("length") == 0)
+
+
+def _has_colon() -> Column:
+    """Hadoop takes a colon in a file's name for the end of a scheme, and cannot open the file."""
+    return file_name("location").contains(":")
+
+
+def scan_lines(
+    spark: SparkSession, folder: str, stream: DataStreamReader | None = None
+) -> DataFrame:
+    """Each ``line`` of the history files, with its ``location`` and the ``start`` of its split."""
+    lines = scan_folder((stream or spark.read).format("text"), folder, HISTORY_GLOB).select(
+        location_in(spark, folder),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    return lines.where(~_has_colon())
+
+
+def _blocks(file: BinaryIO, _: dict) -> Iterator[dict]:
+    """Whole lines, however they end, joined by line feeds."""
+    text, first_row = io.TextIOWrapper(file, "utf-8-sig", "replace"), 0
+    while lines := text.readlines(BLOCK_BYTES):
+        yield {"first_row": first_row, "text": "".join(lines).removesuffix("\n")}
+        first_row += len(lines)
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """A task reads a split from start to end, so there the ``row`` numbers are consecutive."""
+    return scanned.withColumn("row", F.monotonically_increasing_id())
+
+
+def _extents(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("location", "start").agg(
+        F.min("row").alias("first_row"), F.max("row").alias("last_row")
+    )
+
+
+def _stored_scan(scan: DataFrame, files: DataFrame, folder: str, hold: Hold) -> DataFrame:
+    """Some storage fails a whole scan for one forbidden file. It is then repeated without those."""
+    try:
+        return hold(_numbered(scan))
+    except Py4JJavaError:
+        refused = hold(read_files(files, folder, lambda *_: (), pa.schema([])))
+        if refused.isEmpty():
+            raise
+        return hold(_numbered(skip_files(scan, refused)))
+
+
+def _parsed(
+    files: DataFrame, lines: DataFrame, extents: DataFrame, extras: bool, hold: Hold
+) -> Snapshots:
+    """Bind and type the stored ``lines`` of those ``files`` that have no ``error``."""
+    count = extents.count()
+    firsts = extents.where("start = 0").selectExpr("location", "first_row AS row")
+    headers = lines.join(broadcast_if_few(firsts, count), ["row", "location"], "left_semi")
+    layouts = describe_headers(headers.selectExpr("location", "line AS header")).selectExpr(
+        "location", "if(usable, layout, NULL) AS layout"
+    )
+    whole_file = Window.partitionBy("path")
+    sections = hold(
+        files.join(layouts, "location", "left").withColumn("error", F.max("error").over(whole_file))
+    )
+    # Every section has a header, but only the first one is a line of the file.
+    through = F.expr("sum(last_row - first_row + 1)").over(whole_file.orderBy("location", "start"))
+    splits = (
+        sections.where("error IS NULL")
+        .join(extents, "location")
+        .withColumn("first_row", F.expr("first_row + int(start = 0)"))
+        .withColumn("shift", 1 + through - F.col("last_row"))
+    )
+    splits = with_position(splits, [], ["snapshot_date", "path", "location", "start"])
+    splits = hold(splits.withColumnRenamed("position", "split"))
+
+    places = splits.select("location", "start", "split", "first_row", "shift", "layout")
+    placed = (
+        lines.join(broadcast_if_few(places, count), ["location", "start"])
+        .where("row >= first_row AND line != ''")
+        .selectExpr(
+            *("split", "line", "layout", "row + shift AS line_no"),
+            f"split * {_ROWS_PER_SPLIT} + row - first_row AS precedence",
+        )
+    )
+    kept = ["split", "line_no", "precedence", *BAR_FIELDS, "bad_date", "reason"]
+    records = hold(parse_records(bind_fields(placed)).select(*kept, *["extras"] * extras))
+    usable = F.expr("bool_and(layout IS NOT NULL) AS usable")
+    tried = sections.groupBy("path", "exchange", "snapshot_date", "file_id", "error").agg(usable)
+    return Snapshots(tried, splits, records)
 
 
 @contextmanager
 def parsed_snapshots(
-    files: DataFrame, folder: str, extras: bool = False, split_bytes: int = SPLIT_BYTES
+    files: DataFrame, folder: str, extras: bool = False, is_whole_folder: bool = False
 ) -> Iterator[Snapshots]:
-    """Read and parse the ``files`` of ``list_snapshots`` once, for the length of a block.
+    """Read and parse some stored ``files`` of ``list_snapshots`` once, for the length of a block.
 
     Line 1 is the header, whatever it holds. If it lacks a required column, the file is not
     ``usable`` and none of its records is valid. With ``extras``, records keep their other columns.
     """
-    with temporary_pins(files.sparkSession) as hold:
-        splits = _numbered_splits(files, split_bytes)
-        places = splits.select("split", "location", "start", "end")
-        blocks = describe_headers(read_files(places, folder, _split_blocks, _BLOCKS))
-        lines = block_lines(blocks.select("split", "usable", "layout", "first_line_no", "text"))
-        parsed = parse_records(bind_fields(lines.withColumn("is_blank", F.expr("line = ''"))))
-        record = ["split", "line_no", *BAR_FIELDS, "bad_date", "reason", *["extras"] * extras]
-        rows = hold(parsed.select(*record, "usable", "is_blank"))
-
-        counts = rows.groupBy("split", "usable").agg(F.max("line_no").alias("lines"))
-        lines_through = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-        lines_before = 1 + lines_through - F.col("lines")
-        splits = hold(splits.join(counts, "split").withColumn("lines_before", lines_before))
-        read = splits.groupBy("path", "exchange", "file_id").agg(F.expr("bool_and(usable) usable"))
-        precedence = f"split * {split_bytes + 1} + line_no AS precedence"
-        yield Snapshots(read, splits, rows.where("NOT is_blank").selectExpr(*record, precedence))
+    spark = files.sparkSession
+    scan = scan_lines(spark, folder)
+    scan = scan if is_whole_folder else skip_files(scan, files, others=True)
+    with temporary_pins(spark) as hold:
+        with temporary_pins(spark) as briefly:
+            lines = _stored_scan(scan, files, folder, briefly)
+            extents = briefly(_extents(lines))
+            left_out = files.join(extents, "location", "left_anti")
+            if left_out.isEmpty():
+                files = files.withColumn("error", F.expr("string(NULL)"))
+            else:
+                blocks = briefly(read_files(left_out, folder, _blocks, _BLOCKS))
+                further = blocks.selectExpr("*", r"posexplode(split(text, '\n')) AS (at, line)")
+                further = further.selectExpr("location", "0L start", "line", "first_row + at row")
+                lines, extents = lines.union(further), extents.union(briefly(_extents(further)))
+                errors = blocks.where("error IS NOT NULL").select("location", "error")
+                files = files.join(errors, "location", "left")
+            snapshots = _parsed(files, lines, extents, extras, hold)
+        yield snapshots
+
+
+@contextmanager
+def parsed_batch(scanned: DataFrame, names: DataFrame | None = None) -> Iterator[Snapshots]:
+    """Like ``parsed_snapshots``, for the files in one batch of a stream from ``scan_lines``."""
+    with temporary_pins(scanned.sparkSession) as hold:
+        lines = hold(_numbered(scanned))
+        extents = hold(_extents(lines))
+        files = _history_files(extents.where("start = 0").select("location"), names, "inner")
+        files = files.withColumn("error", F.expr("string(NULL)"))
+        yield _parsed(files, lines, extents, extras=False, hold=hold)

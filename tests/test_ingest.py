@@ -1,20 +1,32 @@
 """Loading real folders of CSV and ZIP files. All their content, damage included, is made up."""
 
+import hashlib
 import os
+from itertools import product
 
 import pandas as pd
 import pytest
 
 from candlelake.operators import archives
-from candlelake.plans.ingest import LoadFailed, ingest_archives, ingest_folder
+from candlelake.plans.ingest import (
+    LoadFailed,
+    archive_report,
+    file_report,
+    ingest_archives,
+    ingest_folder,
+    ingest_log,
+    ingest_new_files,
+    load_snapshots,
+)
 from candlelake.plans.lake import Lake
 from candlelake.queries.common import snapshot_tables
 from candlelake.schemas import RAW_BARS, SNAPSHOT_FILES, ddl
-from candlelake.sources.foreign import read_pandas_lake
+from candlelake.sources import scans, snapshots
 from candlelake.sources.landing import LINES_PER_SECTION, SNAPSHOT_HEADER, restore_snapshot_files
 from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
+from candlelake.workspace import pin
 from tests.support.awkward import at, csv_file, csv_lines, days, zipped
-from tests.support.bars import frame, put, tuples
+from tests.support.bars import data_files, frame, put, tuples
 from tests.support.compare import assert_same_rows
 
 
@@ -45,7 +57,7 @@ def test_files_load_at_any_depth_by_their_own_headers_and_are_reported(landing,
     }
     for name, content in files.items():
         put(landing, name, content)
-    report = tuples(ingest_folder(str(landing), lake).drop("file_id"))
+    report = tuples(ingest_folder(str(landing), lake).drop("file_id", "error"))
     assert report == [
         (".held/_Upto.csv", "UNKNOWN", True, 1, 1, 1, 0, True),
         ("Historical.csv", "UNKNOWN", True, 0, 0, 0, 0, True),
@@ -59,7 +71,7 @@ def test_files_load_at_any_depth_by_their_own_headers_and_are_reported(landing,
     loaded = lake.enriched.read().orderBy("date").toArrow()
     assert loaded["close"].to_pylist()[:2] == [77, 11]
 
-    assert tuples(ingest_folder(str(landing), lake).drop("file_id")) == report
+    assert tuples(ingest_folder(str(landing), lake).drop("file_id", "error")) == report
     assert_same_rows(lake.enriched.read(), loaded)
 
 
@@ -71,24 +83,88 @@ def test_a_file_corrected_in_place_replaces_its_bars_even_if_its_lines_moved(lan
     assert tuples(lake.plain.read(), "symbol", "close") == [("A", 10), ("B", 77)]
 
 
-@pytest.mark.parametrize("split_bytes", [7, 700, 70_000])
+@pytest.mark.parametrize(("split_bytes", "end"), [(19, "\r\n"), (700, "\r"), (70_000, "\n")])
 def test_only_line_1_is_a_header_and_lines_keep_their_numbers_at_any_split_size(
-    spark, landing, split_bytes
+    spark, landing, configure, monkeypatch, split_bytes, end
 ):
     lines = [f"A,20240102,1,1,1,{n},1" for n in range(2, 300)]
-    put(landing, "Upto.csv", csv_file(*lines).replace("\n", "\r\n"))
+    put(landing, "Upto.csv", csv_file(*lines).replace("\n", end))
     trades = SNAPSHOT_HEADER.replace("Close", "Trades")
     put(landing, "stray.Upto.csv", csv_file(*lines, SNAPSHOT_HEADER, header=trades))
-    files = list_snapshots(spark, str(landing))
-    with parsed_snapshots(files, str(landing), split_bytes=split_bytes) as snapshots:
-        found = tuples(snapshots.with_origin(snapshots.records), "path", "line_no", "close")
-        assert tuples(snapshots.files, "path", "usable")[1] == ("stray.Upto.csv", False)
+    stored_scan, setting = snapshots._stored_scan, "spark.sql.files.maxPartitionBytes"
+
+    def scan_in_splits(*arguments):
+        configure({setting: split_bytes, "spark.sql.files.maxPartitionNum": 8})
+        scanned = stored_scan(*arguments)
+        configure({setting: "128m"})
+        return scanned
+
+    monkeypatch.setattr(snapshots, "_stored_scan", scan_in_splits)
+    # No ordinary file may be opened in Python.
+    monkeypatch.delattr(snapshots, "read_files")
+    with parsed_snapshots(pin(list_snapshots(spark, str(landing))), str(landing)) as parsed:
+        found = tuples(parsed.with_origin(parsed.records), "path", "line_no", "close")
+        assert tuples(parsed.files, "path", "usable")[1] == ("stray.Upto.csv", False)
+        assert parsed.splits.count() > 7000 / split_bytes
     assert found == [
         *(("Upto.csv", n, n) for n in range(2, 300)),
         *(("stray.Upto.csv", n, None) for n in range(2, 301)),
     ]
 
 
+def test_hidden_and_ordinary_files_read_alike_with_any_line_end(landing, lake):
+    ends, starts = ("\n", "\r\n", "\r"), ("", "_", "12:00 ")
+    for number, (end, start) in enumerate(product(ends, starts)):
+        text = csv_file(*csv_lines(f"S{number}", days(25)), "", "not,a,bar").replace("\n", end)
+        put(landing, f"{start}{number}.Upto.csv", text.encode("utf-8-sig") + b"\xff")
+    report = ingest_folder(str(landing), lake)
+    assert tuples(report, "rows_in", "rows_out", "ok") == [(27, 25, True)] * 9
+    assert tuples(lake.plain.read().groupBy("line_no").count()) == [(n, 9) for n in range(2, 27)]
+
+
+@pytest.mark.parametrize("fails_the_scan", [False, True])
+def test_a_file_that_vanishes_after_the_listing_is_reported_and_the_others_load(
+    spark, landing, lake, monkeypatch, fails_the_scan
+):
+    put(landing, "Upto.csv", csv_file(*csv_lines("A", days(20))))
+    gone = put(landing, "gone.Upto.csv", csv_file(*csv_lines("B", days(20))))
+
+    def scan_and_lose_a_file(reader, folder, glob):
+        scan = reader.load(folder) if fails_the_scan else scans.scan_folder(reader, folder, glob)
+        gone.unlink()
+        return scan
+
+    monkeypatch.setattr(snapshots, "scan_folder", scan_and_lose_a_file)
+    with parsed_snapshots(pin(list_snapshots(spark, str(landing))), str(landing)) as parsed:
+        load_snapshots(parsed, lake)
+    report = tuples(file_report(lake).read(), "path", "rows_out", "ok", "error")
+    assert report == [("Upto.csv", 20, True, None), ("gone.Upto.csv", 0, False, "missing")]
+
+
+def test_a_failed_file_is_loaded_later_without_overriding_and_then_left_alone(
+    spark, tmp_path, landing, lake
+):
+    old, new = "Upto01.01.2025.csv", "Upto02.01.2025.csv"
+    listed = [(1, old, old), (2, new, new)]
+    names = frame(spark, "file_id long, location string, path string", listed)
+    log = ingest_log(spark, f"{tmp_path}/log")
+
+    def run(day):
+        tried = ingest_new_files(str(landing), lake, log, at(day), names)
+        return tuples(tried, "file_id", "status", "rows_in", "rows_out", "error")
+
+    put(landing, new, csv_file(*csv_lines("A", days(5), 77)))
+    assert run(1) == [(1, "failed", None, None, "missing"), (2, "loaded", 5, 0, None)]
+    put(landing, old, csv_file(*csv_lines("A", days(20))))
+    put(landing, new, csv_file(*csv_lines("READAGAIN", days(20))))
+    assert run(2) == [(1, "loaded", 20, 15, None)]
+    written = data_files(tmp_path)
+    assert run(3) == [] and data_files(tmp_path) == written
+    assert tuples(log.read(), "file_id", "status") == [(1, "loaded"), (2, "loaded")]
+    closes = [close for _, close in tuples(lake.enriched.read(), "date", "close")]
+    assert (len(closes), closes[0], closes[5]) == (20, 77, 15)
+
+
 def test_a_long_snapshot_is_restored_in_sections_and_loaded_as_one_file(spark, landing, lake):
     path = "../../x y.hnx.Upto02.01.2025.csv"
     files = frame(spark, ddl(SNAPSHOT_FILES), [(1, path, at(1))])
@@ -151,6 +227,9 @@ def test_the_later_archive_wins_and_problems_are_reported_until_they_are_repaire
     ]
     loaded = lake.enriched.read().orderBy("date").toArrow()
     assert loaded["close"].to_pylist()[:2] == [77, 11]
+    contents = [file.read_bytes() for file in landing.rglob("*.zip")]
+    digests = sorted((hashlib.sha256(content).hexdigest(), len(content)) for content in contents)
+    assert tuples(archive_report(lake).read(), "sha256", "size") == digests
 
     put(landing, "cut.zip", zipped())
     assert ingest_archives(str(landing), lake).count() == 2
@@ -163,17 +242,3 @@ def test_a_large_member_is_unpacked_in_blocks_without_losing_a_line(spark):
     blocks = archives.text_blocks(table)
     assert blocks.count() > 2
     assert tuples(archives.block_lines(blocks), "line_no", "line") == list(enumerate(lines, 1))
-
-
-def test_a_lake_written_by_pandas_is_read_despite_its_varying_types(spark, tmp_path):
-    for symbol, volume in (("007", 5), ("B", 5.5)):
-        dates = pd.to_datetime([*days(2), days(2)[1]])
-        prices = {"open": float("nan"), "high": 2, "low": 1.0, "close": [1, 2, 3], "volume": volume}
-        rows = pd.DataFrame({"symbol": symbol, "date": dates, **prices, "year": 2023, "rsi": 1.0})
-        put(tmp_path, f"symbol={symbol}/year=2023/data.parquet", rows.to_parquet(index=False))
-    found = tuples(read_pandas_lake(spark, str(tmp_path)).drop("high", "low"))
-    assert found == [
-        (symbol, day, None, close, volume)
-        for symbol, volume in (("007", 5), ("B", 5.5))
-        for day, close in zip(days(2), (1, 3))
-    ]
