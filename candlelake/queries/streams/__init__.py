@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.plans.lake import Lake
 from candlelake.queries.common import snapshot_tables
+from candlelake.sources import landing
 from candlelake.sources.inputs import read_input
 from candlelake.streaming import health, indicators, ingest, intake, quotes, totals
 from candlelake.streaming.replay import (
@@ -24,9 +25,14 @@ def _replay_snapshots(spark: SparkSession, folder: str, job: partial) -> None:
 
 
 def stream_ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake that results from merging the snapshots as they land."""
+    """The lake that results from watching a folder in which the snapshots land as CSV files."""
+    records, files = snapshot_tables(spark, folder)
+    watched, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+    names = landing.name_snapshot_files(records, files)
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    _replay_snapshots(spark, folder, partial(ingest.ingest_records, lake=lake))
+    for arrivals in split_by_arrival(names):
+        landing.write_snapshot_files(records, arrivals, watched)
+        ingest.watch_folder(watched, checkpoint, lake, names=names).awaitTermination()
     return lake.enriched.read()
 
 

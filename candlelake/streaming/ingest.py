@@ -5,14 +5,13 @@ overriding a newer one, and a repeated batch changes nothing.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlelake.operators.snapshots import bar_versions, newest_bars
 from candlelake.plans.ingest import file_report, load_snapshots
 from candlelake.plans.lake import Lake
-from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
-from candlelake.streaming.runner import for_each_batch
+from candlelake.sources import snapshots
+from candlelake.streaming.runner import file_stream, for_each_batch
 from candlelake.workspace import spilled
 
 
@@ -27,31 +26,41 @@ def ingest_records(
     return for_each_batch(records, merge, checkpoint, every)
 
 
+def sweep_overlooked(folder: str, lake: Lake, names: DataFrame | None = None) -> None:
+    """Load the hidden and empty history files, which a file stream never shows, once each."""
+    file_report(lake).recover()
+    loaded = file_report(lake).read_or_empty().where("error IS NULL")
+    listed = snapshots.list_snapshots(lake.spark, folder, names).where(snapshots.is_overlooked())
+    with spilled(lake.spark, listed.join(loaded, "path", "left_anti")) as files:
+        if not files.isEmpty():
+            with snapshots.parsed_snapshots(files, folder) as parsed:
+                load_snapshots(parsed, lake)
+
+
 def watch_folder(
     folder: str,
     checkpoint: str,
     lake: Lake,
     every: str | None = None,
     batch_bytes: int | None = None,
+    names: DataFrame | None = None,
 ) -> StreamingQuery:
     """Load history CSV files as they appear under ``folder``. A re-issue needs a new path.
 
-    Spark's file streams overlook hidden names, so the stream only sets the pace. Each trigger
-    lists the folder and loads what the lake's file report lacks; a file enters that report last.
-    With ``batch_bytes``, a backlog is worked off in loads of about that size.
+    This is Spark's file stream: ``checkpoint`` records the files that it has seen, so a restart
+    reads none of them again. Those that it overlooks are swept up at the start and, while the
+    stream runs continuously, after each batch. With ``batch_bytes``, a backlog is worked off in
+    loads of about that size. Restored files go by their ``names``; see ``list_snapshots``.
     """
+    if names is not None and (batch_bytes or every):
+        raise ValueError("The sections of a restored file must be loaded in one batch.")
+
+    def load(batch: DataFrame) -> None:
+        with snapshots.parsed_batch(batch, names) as parsed:
+            load_snapshots(parsed, lake)
+        if every:
+            sweep_overlooked(folder, lake)
 
-    def load_new_files(_: DataFrame) -> None:
-        file_report(lake).recover()
-        loaded = file_report(lake).read_or_empty()
-        waiting = list_snapshots(lake.spark, folder).join(loaded, "path", "left_anti")
-        with spilled(lake.spark, waiting) as files:
-            count, size = files.agg(F.count("*"), F.sum("length")).first()
-            loads = min(count, size // batch_bytes + 1 if count and batch_bytes else 1)
-            for number in range(loads):
-                share = files.where(F.pmod(F.hash("path"), F.lit(loads)) == number)
-                with parsed_snapshots(share, folder) as snapshots:
-                    load_snapshots(snapshots, lake)
-
-    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return for_each_batch(ticks, load_new_files, checkpoint, every)
+    sweep_overlooked(folder, lake, names)
+    lines = snapshots.scan_lines(lake.spark, folder, file_stream(lake.spark, batch_bytes))
+    return for_each_batch(lines, load, checkpoint, every)

@@ -7,24 +7,24 @@ would lose that correction.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from candlelake.schemas import Columns, ddl
 from candlelake.session import stream_settings
 
 
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once. With ``batch_bytes``, a batch has about that size."""
+    # By default Spark would ignore files with an old file time.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 def landing_stream(
     spark: SparkSession, folder: str, columns: Columns, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``. Each file is read once.
-
-    With ``batch_bytes``, a backlog is worked off in batches of about that size.
-    """
-    # By default Spark would ignore files with an old file time.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.schema(ddl(columns)).parquet(folder)
+    """The rows of the Parquet files that land in ``folder``; see ``file_stream``."""
+    return file_stream(spark, batch_bytes).schema(ddl(columns)).parquet(folder)
 
 
 def start(

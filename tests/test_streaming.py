@@ -1,6 +1,7 @@
 """Streams must not depend on how their input is cut, nor on a batch being repeated."""
 
 import os
+import shutil
 import time
 from functools import partial
 from pathlib import Path
@@ -93,12 +94,20 @@ def test_a_watched_folder_is_read_once_whether_run_once_or_continuously(spark, t
     landing, lake = tmp_path / "landing", Lake(spark, f"{tmp_path}/lake")
     watch = partial(ingest.watch_folder, str(landing), f"{tmp_path}/checkpoint", lake)
     finished = put(landing, "x.Upto02.01.2025.csv", csv_file(*csv_lines("A", days(1), 77)))
-    watch().awaitTermination()
+    first_run = watch()
+    first_run.awaitTermination()
+    assert first_run.lastProgress.sources[0].description.startswith("FileStreamSource")
 
+    # The checkpoint alone says what has been read.
+    shutil.rmtree(tmp_path / "lake/file_report")
     finished.write_text(csv_file(*csv_lines("READAGAIN", days(20))))
     late = put(landing, "_late/x.Upto01.01.2025.csv", csv_file(*csv_lines("A", days(20))))
-    os.utime(late, (0, 0))
-    watch(batch_bytes=1).awaitTermination()
+    backlog = [put(landing, f"{s}/Upto.csv", csv_file(*csv_lines(s, days(1)))) for s in "BC"]
+    for file in (late, *backlog):
+        os.utime(file, (0, 0))
+    second_run = watch(batch_bytes=1)
+    second_run.awaitTermination()
+    assert [progress.numInputRows for progress in second_run.recentProgress] == [2, 2]
     put(landing, "x.Upto03.01.2025.csv", csv_file(*csv_lines("A", days(21))[20:]))
     continuous = watch(every="1 hour")
     while continuous.isActive and not continuous.lastProgress:
