@@ -11,22 +11,26 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.operators import catalog, lookup
+from candlelake.operators import archives, catalog, lookup
 from candlelake.operators.housekeeping import LOG_DAYS
 from candlelake.operators.ledger import URL_TEMPLATE, DownloadPolicy
 from candlelake.operators.requests import DEFAULT_LIMIT
-from candlelake.plans import downloads, indexing, ingest, layouts
+from candlelake.plans import downloads, indexing, ingest, layouts, migration
 from candlelake.plans.cleanup import plan_cleanup
 from candlelake.plans.histories import export_histories
 from candlelake.plans.lake import LAYOUTS, Lake
 from candlelake.plans.staging import StagingArea
 from candlelake.queries.registry import QUERIES
 from candlelake.session import build_session
+from candlelake.sources.archives import (
+    archive_blocks,
+    list_archives,
+    list_landed,
+    with_streamed_checksum,
+)
 from candlelake.sources.files import list_files
-from candlelake.sources.foreign import read_pandas_lake
 from candlelake.sources.inputs import read_input
 from candlelake.sources.lake_files import examine_lake, lake_file_report
-from candlelake.sources.table import DEFAULT_BUCKETS
 from candlelake.streaming.ingest import watch_folder
 from candlelake.workspace import pin
 
@@ -42,13 +46,14 @@ ARGUMENTS = {
     "tables": {"help": "the folder of the input tables"},
     "records": {"help": "the folder of the download ledger and manifests"},
     "checkpoint": {"help": "the folder in which the stream remembers its progress"},
+    "log": {"help": "the folder of the ingest log"},
     "target": {"help": "the folder to write"},
     "symbol": {"help": "a symbol, exactly as in the catalog"},
     "exchange": {"help": "an exchange, in any case"},
     "text": {"help": "part of a symbol; %% stands for any characters and _ for one"},
     "name": {"help": "the query; see the command 'queries'", "choices": QUERIES, "metavar": "name"},
     "--layout": {"help": "how a new lake is partitioned", "choices": LAYOUTS},
-    "--buckets": {"help": "buckets per year, if any", "type": int, "default": DEFAULT_BUCKETS},
+    "--buckets": {"help": "buckets per year; by default they follow the symbols", "type": int},
     "--fail-on-bad-dates": {"help": "load nothing if any date cannot be read", **_FLAG},
     "--ignore-file-times": {"help": "order archives by path instead of by time", **_FLAG},
     "--keep-extras": {"help": "store further CSV columns in a side table of the lake", **_FLAG},
@@ -83,15 +88,36 @@ def ingest_folder(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest_folder(args.folder, lake, args.fail_on_bad_dates, args.keep_extras)
 
 
+def ingest_new(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the snapshot CSV files that are new or could not be opened before, and log each."""
+    lake, log = _new_or_stored_lake(spark, args), ingest.ingest_log(spark, args.log)
+    return ingest.ingest_new_files(args.folder, lake, log, dt.datetime.now(dt.UTC))
+
+
 def ingest_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load ZIP archives into the lake and report those that could not be used."""
     lake = _new_or_stored_lake(spark, args)
     return ingest.ingest_archives(args.folder, lake, not args.ignore_file_times, args.keep_extras)
 
 
-def import_lake(spark: SparkSession, args: Namespace) -> None:
-    """Take over the bars of symbol=<symbol>/year=<year> folders that pandas wrote."""
-    _new_or_stored_lake(spark, args).merge(read_pandas_lake(spark, args.folder))
+def unzip(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show every line of the ZIP archives in a folder, and the archives that cannot be read."""
+    blocks = archive_blocks(list_archives(spark, args.folder), args.folder)
+    lines = archives.block_lines(blocks.where("member_no > 0 OR NOT ok"))
+    return lines.select("path", "member_no", "line_no", "member", "line", "ok")
+
+
+def checksums(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fingerprint the files of a folder, of any size, and find those delivered more than once."""
+    digests = with_streamed_checksum(pin(list_landed(spark, args.folder)), args.folder)
+    copies = archives.find_copies(digests, "path")
+    return copies.select("path", "sha256", "size", "copies", "first_path", "error")
+
+
+def import_lake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take over symbol=<symbol>/year=<year> folders that pandas wrote, and count the repairs."""
+    migrated = migration.migrate_lake(args.folder, _new_or_stored_lake(spark, args))
+    return migrated.select(F.explode("repaired").alias("indicator")).groupBy("indicator").count()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -145,11 +171,6 @@ def extras(spark: SparkSession, args: Namespace) -> DataFrame:
     return Lake(spark, args.lake).extra_columns()
 
 
-def tidy(spark: SparkSession, args: Namespace) -> None:
-    """Shorten the lake's log of confirmed bars, which grows with every snapshot."""
-    Lake(spark, args.lake).tidy()
-
-
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the enriched bars to one file per symbol and year."""
     layouts.publish_by_symbol(Lake(spark, args.lake).enriched.read(), args.target)
@@ -194,7 +215,8 @@ def exchange(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one symbol's bars with their indicators."""
-    bars, entries = Lake(spark, args.lake).enriched.rows_of(args.symbol), _catalog(spark, args)
+    wanted = spark.range(1).select(F.lit(args.symbol).alias("symbol"))
+    bars, entries = Lake(spark, args.lake).enriched.rows_of(wanted), _catalog(spark, args)
     indicators = not args.no_indicators
     return lookup.price_history(bars, entries, args.symbol, args.start, args.end, indicators)
 
@@ -218,7 +240,10 @@ def queries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     ingest_folder: "folder lake --layout --buckets --fail-on-bad-dates --keep-extras --output",
+    ingest_new: "folder lake log --layout --buckets --output",
     ingest_archives: "folder lake --layout --buckets --ignore-file-times --keep-extras --output",
+    unzip: "folder --output",
+    checksums: "folder --output",
     import_lake: "folder lake --layout --buckets",
     watch: "folder lake checkpoint --layout --buckets --every --batch-bytes",
     import_manifest: "file feed records",
@@ -227,7 +252,6 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     index: "lake index --snapshots",
     examine: "folder --symbol-column --output",
     extras: "lake --output",
-    tidy: "lake",
     publish: "lake target",
     compact: "folder target",
     cleanup: "folder --deep --log-days --output",

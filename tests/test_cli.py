@@ -11,7 +11,7 @@ from candlelake.plans.downloads import DownloadRecords
 from candlelake.plans.indexing import index_table
 from candlelake.plans.lake import Lake
 from candlelake.schemas import API_REQUESTS, ddl
-from tests.support.awkward import at, csv_file, csv_lines, days
+from tests.support.awkward import at, csv_file, csv_lines, days, zipped
 from tests.support.bars import data_files, frame, plan, put
 
 
@@ -111,6 +111,23 @@ def test_an_adopted_manifest_stays_in_the_ledger_beside_new_runs(spark, tables,
     assert not ledger.where("url LIKE 'https://mirror.example/____2025.zip'").isEmpty()
 
 
+def test_landed_files_can_be_fingerprinted_and_unzipped(tmp_path, ask):
+    content = zipped(("notes", "one\ntwo"))
+    os.utime(put(tmp_path, "b.zip", content), (0, 0))
+    put(tmp_path, "_a/a.copy", content)
+    put(tmp_path, "empty.zip", b"")
+    digests = sorted(ask("checksums", tmp_path, show="size copies first_path"))
+    copy = f"{len(content)} 2 file:{tmp_path}/b.zip"
+    assert digests == [f"0 1 file:{tmp_path}/empty.zip", copy, copy]
+    assert sorted(ask("unzip", tmp_path, show="line ok")) == ["None False", "one True", "two True"]
+
+
+def test_new_files_are_loaded_once(root, tmp_path, ask):
+    command = ("ingest-new", root / "csv", tmp_path / "lake", tmp_path / "log")
+    assert sorted(ask(*command, show="status rows_in")) == ["loaded 50", "loaded 75"]
+    assert ask(*command, show="status") == []
+
+
 @pytest.mark.parametrize("command", [run.__name__.replace("_", "-") for run in COMMANDS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
