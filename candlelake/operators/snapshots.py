@@ -186,17 +186,21 @@ def bar_revisions(versions: DataFrame) -> DataFrame:
     )
 
 
-def file_status(files: DataFrame, parsed: DataFrame, won: DataFrame, key: str) -> DataFrame:
-    """Per file: records read, records valid, bars that reach the lake, and unreadable dates.
-
-    ``key`` names the file in the parsed records and in the ``count`` of bars that it ``won`` per
-    symbol. A file with an unreadable date is not ``ok``, though its valid records still load.
-    """
-    read = parsed.groupBy(key).agg(
+def record_counts(parsed: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: the records that were read, those that are valid, and the unreadable dates."""
+    return parsed.groupBy(key).agg(
         F.count("*").alias("rows_in"),
         F.count_if(F.isnull("reason")).alias("rows_clean"),
         F.count_if("bad_date").alias("bad_dates"),
     )
+
+
+def file_status(files: DataFrame, read: DataFrame, won: DataFrame, key: str) -> DataFrame:
+    """Per file its ``record_counts``, which are in ``read``, and the bars that reach the lake.
+
+    ``key`` names the file there and in the ``count`` of bars that it ``won`` per symbol. A file
+    with an unreadable date is not ``ok``, though its valid records still load.
+    """
     sized = won.withColumn("series_bars", F.sum("count").over(Window.partitionBy("symbol")))
     stored = filter_min_history(sized).groupBy(key).agg(F.sum("count").alias("rows_out"))
     counts = ["rows_in", "rows_clean", "rows_out", "bad_dates"]

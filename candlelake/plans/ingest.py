@@ -10,7 +10,7 @@ from candlelake.operators.archives import member_headers, member_records, text_b
 from candlelake.operators.cleaning import accepted, parse_records
 from candlelake.operators.confirmations import winning_counts
 from candlelake.operators.keyed import keep_greatest, union_all
-from candlelake.operators.snapshots import file_status, newest_bars
+from candlelake.operators.snapshots import file_status, newest_bars, record_counts
 from candlelake.plans.lake import Lake, confirmed_since, merging, oldest_snapshot
 from candlelake.schemas import BAR_FIELDS, BAR_KEY, ORIGIN, Columns, ddl
 from candlelake.sources.archives import archive_blocks, list_archives
@@ -95,7 +95,10 @@ def load_snapshots(snapshots: Snapshots, lake: Lake) -> None:
     _merge(snapshots.with_origin(keep_greatest(valid, BAR_KEY, "precedence")), lake)
     confirmed = confirmed_since(lake.plain, snapshots.splits.agg(oldest_snapshot()).first()[0])
     won = winning_counts(lake.plain.buckets_of(valid), confirmed)
-    report = file_status(snapshots.files, snapshots.with_origin(snapshots.records), won, "path")
+    per_split = record_counts(snapshots.records, "split")
+    sums = (F.sum(name).alias(name) for name in per_split.columns if name != "split")
+    read = snapshots.with_origin(per_split).groupBy("path").agg(*sums)
+    report = file_status(snapshots.files, read, won, "path")
     file_report(lake).upsert(report.withColumn("ok", F.expr("ok AND usable")))
 
 

@@ -86,8 +86,9 @@ def ingest_file_status(spark: SparkSession, folder: str) -> DataFrame:
     records, files = snapshot_tables(spark, folder)
     listed = snapshots.history_files(files).select("file_id", "path", "exchange")
     winners = snapshots.winning_bars(records, snapshots.ranked_files(files))
+    read = snapshots.record_counts(cleaning.parse_records(records), "file_id")
     won = winners.groupBy("symbol", "file_id").count()
-    return snapshots.file_status(listed, cleaning.parse_records(records), won, "file_id")
+    return snapshots.file_status(listed, read, won, "file_id")
 
 
 def ingest_row_counts(spark: SparkSession, folder: str) -> DataFrame:

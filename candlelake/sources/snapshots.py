@@ -81,19 +81,21 @@ def _has_colon() -> Column:
 def scan_lines(
     spark: SparkSession, folder: str, stream: DataStreamReader | None = None
 ) -> DataFrame:
-    """Each ``line`` of the history files, with its ``location`` and the ``start`` of its split."""
+    """Each ``line`` of the history files, with its file's ``location`` and its split's extent."""
     lines = scan_folder((stream or spark.read).format("text"), folder, HISTORY_GLOB).select(
         location_in(spark, folder),
+        F.col("_metadata.file_size").alias("length"),
         F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("bytes"),
         F.make_valid_utf8("value").alias("line"),
     )
     return lines.where(~_has_colon())
 
 
-def _blocks(file: BinaryIO, _: dict) -> Iterator[dict]:
-    """Whole lines, however they end, joined by line feeds."""
+def _blocks(file: BinaryIO, place: dict) -> Iterator[dict]:
+    """Whole lines, however they end, joined by line feeds; none if the scan has read the file."""
     text, first_row = io.TextIOWrapper(file, "utf-8-sig", "replace"), 0
-    while lines := text.readlines(BLOCK_BYTES):
+    while not place["scanned"] and (lines := text.readlines(BLOCK_BYTES)):
         yield {"first_row": first_row, "text": "".join(lines).removesuffix("\n")}
         first_row += len(lines)
 
@@ -104,9 +106,8 @@ def _numbered(scanned: DataFrame) -> DataFrame:
 
 
 def _extents(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("location", "start").agg(
-        F.min("row").alias("first_row"), F.max("row").alias("last_row")
-    )
+    split = [name for name in lines.columns if name not in ("line", "row")]
+    return lines.groupBy(split).agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
 
 
 def _stored_scan(scan: DataFrame, files: DataFrame, folder: str, hold: Hold) -> DataFrame:
@@ -120,6 +121,27 @@ def _stored_scan(scan: DataFrame, files: DataFrame, folder: str, hold: Hold) ->
         return hold(_numbered(skip_files(scan, refused)))
 
 
+def _completed(
+    files: DataFrame, lines: DataFrame, extents: DataFrame, folder: str, hold: Hold
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Open the files whose bytes the scan does not account for, and give all files an ``error``.
+
+    Those that it passed over are read. One that it read in part may have vanished meanwhile, or
+    just have a split in which no line begins.
+    """
+    scanned = extents.groupBy("location").agg(F.sum("bytes").alias("scanned"))
+    left_out = files.join(scanned, "location", "left").where("(scanned >= length) IS NOT TRUE")
+    lines, extents = (each.drop("length", "bytes") for each in (lines, extents))
+    if left_out.isEmpty():
+        return files.withColumn("error", F.expr("string(NULL)")), lines, extents
+    blocks = hold(read_files(left_out, folder, _blocks, _BLOCKS))
+    further = blocks.selectExpr("*", r"posexplode(split(text, '\n')) AS (at, line)")
+    further = further.selectExpr("location", "0L AS start", "line", "first_row + at AS row")
+    errors = blocks.where("error IS NOT NULL").select("location", "error")
+    files = files.join(errors, "location", "left")
+    return files, lines.union(further), extents.union(hold(_extents(further)))
+
+
 def _parsed(
     files: DataFrame, lines: DataFrame, extents: DataFrame, extras: bool, hold: Hold
 ) -> Snapshots:
@@ -176,27 +198,18 @@ def parsed_snapshots(
     with temporary_pins(spark) as hold:
         with temporary_pins(spark) as briefly:
             lines = _stored_scan(scan, files, folder, briefly)
-            extents = briefly(_extents(lines))
-            left_out = files.join(extents, "location", "left_anti")
-            if left_out.isEmpty():
-                files = files.withColumn("error", F.expr("string(NULL)"))
-            else:
-                blocks = briefly(read_files(left_out, folder, _blocks, _BLOCKS))
-                further = blocks.selectExpr("*", r"posexplode(split(text, '\n')) AS (at, line)")
-                further = further.selectExpr("location", "0L start", "line", "first_row + at row")
-                lines, extents = lines.union(further), extents.union(briefly(_extents(further)))
-                errors = blocks.where("error IS NOT NULL").select("location", "error")
-                files = files.join(errors, "location", "left")
-            snapshots = _parsed(files, lines, extents, extras, hold)
+            read = _completed(files, lines, briefly(_extents(lines)), folder, briefly)
+            snapshots = _parsed(*read, extras, hold)
         yield snapshots
 
 
 @contextmanager
-def parsed_batch(scanned: DataFrame, names: DataFrame | None = None) -> Iterator[Snapshots]:
+def parsed_batch(
+    scanned: DataFrame, folder: str, names: DataFrame | None = None
+) -> Iterator[Snapshots]:
     """Like ``parsed_snapshots``, for the files in one batch of a stream from ``scan_lines``."""
     with temporary_pins(scanned.sparkSession) as hold:
         lines = hold(_numbered(scanned))
         extents = hold(_extents(lines))
-        files = _history_files(extents.where("start = 0").select("location"), names, "inner")
-        files = files.withColumn("error", F.expr("string(NULL)"))
-        yield _parsed(files, lines, extents, extras=False, hold=hold)
+        files = _history_files(extents.select("location", "length").distinct(), names, "inner")
+        yield _parsed(*_completed(files, lines, extents, folder, hold), extras=False, hold=hold)

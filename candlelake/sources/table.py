@@ -189,7 +189,8 @@ class ParquetTable:
         A partition column that is the first key can have any number of values and is joined.
         """
         stored, touched = self.scan(), self._with_bucket(rows).select(*columns)
-        if few := [name for name in columns if name != self.keys[0]]:
+        unfiltered = (self.keys[0], BUCKET) if self.buckets == 1 else (self.keys[0],)
+        if few := [name for name in columns if name not in unfiltered]:
             folder = F.concat_ws("/", *few)
             stored = stored.where(folder.isin(touched.agg(F.collect_set(folder)).first()[0]))
         if self.keys[0] in columns:

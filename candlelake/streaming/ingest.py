@@ -56,7 +56,7 @@ def watch_folder(
         raise ValueError("The sections of a restored file must be loaded in one batch.")
 
     def load(batch: DataFrame) -> None:
-        with snapshots.parsed_batch(batch, names) as parsed:
+        with snapshots.parsed_batch(batch, folder, names) as parsed:
             load_snapshots(parsed, lake)
         if every:
             sweep_overlooked(folder, lake)

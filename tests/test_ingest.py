@@ -100,8 +100,9 @@ def test_only_line_1_is_a_header_and_lines_keep_their_numbers_at_any_split_size(
         return scanned
 
     monkeypatch.setattr(snapshots, "_stored_scan", scan_in_splits)
-    # No ordinary file may be opened in Python.
-    monkeypatch.delattr(snapshots, "read_files")
+    if split_bytes > len(SNAPSHOT_HEADER):
+        # Every split then has lines, and no file may be opened in Python.
+        monkeypatch.delattr(snapshots, "read_files")
     with parsed_snapshots(pin(list_snapshots(spark, str(landing))), str(landing)) as parsed:
         found = tuples(parsed.with_origin(parsed.records), "path", "line_no", "close")
         assert tuples(parsed.files, "path", "usable")[1] == ("stray.Upto.csv", False)
@@ -141,6 +142,22 @@ def test_a_file_that_vanishes_after_the_listing_is_reported_and_the_others_load(
     assert report == [("Upto.csv", 20, True, None), ("gone.Upto.csv", 0, False, "missing")]
 
 
+def test_a_file_that_vanishes_between_two_of_its_splits_loads_nothing(
+    spark, landing, configure, monkeypatch
+):
+    file = put(landing, "Upto.csv", csv_file(*csv_lines("A", days(4000))))
+    configure({"spark.sql.files.maxPartitionBytes": file.stat().st_size // 2})
+
+    def scan_the_first_split(scan, files, folder, hold):
+        lines = hold(snapshots._numbered(scan.where("start = 0")))
+        file.unlink()
+        return lines
+
+    monkeypatch.setattr(snapshots, "_stored_scan", scan_the_first_split)
+    with parsed_snapshots(pin(list_snapshots(spark, str(landing))), str(landing)) as parsed:
+        assert tuples(parsed.files, "error") == [("missing",)] and parsed.records.isEmpty()
+
+
 def test_a_failed_file_is_loaded_later_without_overriding_and_then_left_alone(
     spark, tmp_path, landing, lake
 ):
