@@ -9,15 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of a few numbers each that are sent to every executor.
-BROADCAST_ROWS = 500_000
+from candlelake.operators.joins import broadcast_if_few
 
 # Texts are worked on in runs of about this size, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
-# A task sends on its records when it has this many; a bucket gets those of this much text.
+# A task sends on its records when it has this many.
 _RECORDS_PER_SEND = 1 << 18
-_TEXT_BYTES_PER_BUCKET = 4 << 20
+# A bucket gets the records of this much text, or this many if their number is known.
+_TEXT_BYTES_PER_BUCKET, _RECORDS_PER_BUCKET = 4 << 20, 1 << 19
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,11 +27,6 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
-def broadcast_if_few(numbers: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a side that was counted to hold few ``rows``; a larger one is shuffled."""
-    return F.broadcast(numbers) if rows <= BROADCAST_ROWS else numbers
-
-
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Of the rows that share a ``doc_id``, the one with the greatest text. Null ids all stay."""
     known = documents.where("doc_id IS NOT NULL")
@@ -70,13 +65,24 @@ def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return ids_and_texts(documents).join(broadcast_if_few(ids, ids.count()), "doc_id", "left_semi")
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Batches:
+    """Cut a batch into runs of whole rows whose ``sizes`` add up to about ``SLICE_BYTES``."""
+    runs = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    for first, end in pairwise([*run_starts(runs), len(runs)]):
+        yield batch.slice(first, end - first)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of text, which is not null."""
+    """The ``slices`` of batches by the bytes of a text, which is not null."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
-        runs = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
-        for first, end in pairwise([*run_starts(runs), len(runs)]):
-            yield batch.slice(first, end - first)
+        yield from slices(batch, pc.binary_length(batch[column]).to_numpy())
+
+
+def flat_fields(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row of every struct in some lists, and the structs' fields by name."""
+    structs = lists.flatten()
+    fields = (field.to_numpy(zero_copy_only=False) for field in structs.flatten())
+    return lists.value_parent_indices().to_numpy(), dict(zip(structs.type.names, fields))
 
 
 def per_text(function: Callable[..., pa.Array], result_type: str, *further: str) -> Column:
@@ -107,6 +113,17 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def span_depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, how many of the spans from ``starts`` up to ``ends`` hold it."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:size]
+
+
+def within_any(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which places lie in at least one span."""
+    return span_depths(starts, ends, size) > 0
+
+
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
     reach = 1
@@ -134,6 +151,7 @@ def reduce_in_buckets(
     combine: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
     reduce: Callable[[np.ndarray], pa.Table],
     schema: str,
+    expected_records: int | None = None,
 ) -> DataFrame:
     """Group small records, of which every text has hundreds, without making a row of each.
 
@@ -141,9 +159,12 @@ def reduce_in_buckets(
     64-bit hash. Spark shuffles one array per task and bucket of hashes, and every bucket is
     ``reduce``d at once. The number of buckets grows with the text, so that each fits in memory.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(4 * cores, text_bytes // _TEXT_BYTES_PER_BUCKET)
+    if expected_records is None:
+        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = text_bytes // _TEXT_BYTES_PER_BUCKET
+    else:
+        buckets = expected_records // _RECORDS_PER_BUCKET
+    buckets = max(buckets, 4 * texts.sparkSession.sparkContext.defaultParallelism)
 
     def in_buckets(waiting: list[np.ndarray]) -> pa.RecordBatch:
         records, hashes = combine(np.concatenate(waiting))

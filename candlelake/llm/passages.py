@@ -7,9 +7,10 @@
 4. The earliest window of a min-hash may lie in a mere fragment of a passage, and then hides the
    whole copies from each other; in repetitive text, windows cannot be aligned. Passages to which
    either can have happened are grouped by an exact fingerprint, so no exact repeat is missed.
-5. A fragment or a looser variant hides the source of a near repeat too. Windows with passages that
-   are still open meet the other earlier windows of their min-hash, until these cover them or none
-   is left.
+5. A fragment or a looser variant hides the source of a near repeat too. One linear pass finds the
+   shingles that any earlier document holds, which rules out all but a few of the passages that are
+   still open. Their windows, merged with their neighbours, meet the other earlier windows of their
+   min-hashes, until these cover them or none is left.
 
 A passage is named by its first shingle, its *start*. Intervals of starts include both ends.
 """
@@ -19,18 +20,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.evaluation import evaluated_once
 from candlelake.llm import frames
+from candlelake.llm.aligned_runs import is_among, similar_runs, similar_starts, trimmed_runs
 from candlelake.llm.compact_windows import shared_windows
 from candlelake.llm.frames import Batches
+from candlelake.llm.held_shingles import held_shingles, possible_places
 from candlelake.llm.words import rolled, shingle_hashes, word_bounds
-from candlelake.operators.joins import look_up
-from candlelake.workspace import pin, temporary_pins
+from candlelake.operators.joins import broadcast_if_few, look_up
+from candlelake.workspace import Hold, pin, spilled, temporary_pins
 
+_WINDOW = ["crowd", "doc_id", "pivot"]
 _INTERVALS = "array<struct<low: int, high: int>>"
 _PASSAGE = pa.struct({"first_word": pa.int32(), "end_word": pa.int32(), "source_id": pa.int64()})
 _FINDINGS = pa.schema(
@@ -47,11 +50,15 @@ _FINDINGS = pa.schema(
 _SHORT_HASH = np.uint32
 
 _REQUESTS_PER_ROW = 256
-_STARTS_PER_STEP = 4096
 _PARTNERS_PER_STEP = 64
 
+# Windows are merged if their earliest windows lie within one segment of this many shingles.
+_SEGMENT_SHINGLES = 512
+
 # The excerpts of a block of windows hold about this many shingles.
 _BLOCK_SHINGLES = 1 << 19
+# An open window takes the time, so it counts this many times in a block of open ones.
+_OPEN_WEIGHT = 4
 
 
 @dataclass(frozen=True)
@@ -74,28 +81,42 @@ class PassageRule:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """The shingles on either side of a window in which a run can gain the length it needs."""
+        return self.width + self.width * (100 - self.percent) // 100
+
 
 def _matches(windows: DataFrame) -> DataFrame:
     """Per document, earliest ``source_id`` and ``shift`` between the two, the matched windows.
 
     ``own`` are the starts that have such a window's min-hash, and ``both`` those for which the
     shifted passage of the source has it too. An earliest window matches itself only if a tied
-    window shares its min-hash.
+    window shares its min-hash. ``crowded`` are the starts of all windows whose min-hash has three
+    or more, with the ``segment`` of the source in which the earliest lies.
     """
     firsts = windows.groupBy("min_hash").agg(
         F.min(F.struct("doc_id", "pivot", "first", "last")).alias("earliest"),
         F.bool_or("tied").alias("any_tied"),
+        F.expr("count(*) > 2 AS is_crowded"),
     )
+
+    def listed(fields: str, condition: str) -> Column:
+        return F.expr(f"collect_list(struct({fields})) FILTER (WHERE {condition})")
+
+    own = "pivot + first AS low, pivot + last AS high"
     low, high = "pivot + greatest(first, earliest.first)", "pivot + least(last, earliest.last)"
-    both = f"collect_list(struct({low} AS low, {high} AS high)) FILTER (WHERE {low} <= {high})"
+    segment = f"earliest.pivot - earliest.pivot % {_SEGMENT_SHINGLES} AS segment"
     return (
         look_up(windows, firsts, "min_hash")
         .withColumn("shift", F.expr("earliest.pivot - pivot"))
-        .where("doc_id != earliest.doc_id OR shift != 0 OR any_tied")
+        .withColumn("is_match", F.expr("doc_id != earliest.doc_id OR shift != 0 OR any_tied"))
+        .where("is_match OR is_crowded")
         .groupBy("doc_id", F.col("earliest.doc_id").alias("source_id"), "shift")
         .agg(
-            F.expr("collect_list(struct(pivot + first AS low, pivot + last AS high)) AS own"),
-            F.expr(both).alias("both"),
+            listed(own, "is_match").alias("own"),
+            listed(f"{low} AS low, {high} AS high", f"is_match AND {low} <= {high}").alias("both"),
+            listed(f"{segment}, {own}", "is_crowded").alias("crowded"),
         )
     )
 
@@ -111,9 +132,10 @@ def covered(intervals: str, depth: int) -> Column:
     return F.expr(f"filter({paired}, each -> each.low <= each.high)")
 
 
-def _points(intervals: list[dict]) -> np.ndarray:
-    lows, highs = (np.array([each[end] for each in intervals], int) for end in ("low", "high"))
-    return np.flatnonzero(np.bincount(frames.ranges(lows, highs - lows + 1)))
+def _points(intervals: dict) -> np.ndarray:
+    """All points of the intervals whose ends are listed under ``low`` and ``high``."""
+    lows, highs = (np.array(intervals[end] or [], int) for end in ("low", "high"))
+    return np.flatnonzero(frames.within_any(lows, highs + 1, highs.max(initial=-1) + 1))
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -147,45 +169,11 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
     )
 
 
-def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
-
-
-def similar_runs(
-    own: np.ndarray, other: np.ndarray, starts: np.ndarray, width: int, percent: int
-) -> list[tuple[int, int]]:
-    """Of two aligned shingle sequences, the runs of ``own`` that similar passages cover.
-
-    The passages at ``starts`` are compared as sets. A run is trimmed to its first and last shared
-    shingle, must then still be ``width`` long, and is returned as its first index and its end.
-    """
-    equal = frames.offsets_of(own == other)
-    similar = equal[starts + width] - equal[starts] == width
-    unsure = np.flatnonzero(~similar)
-    for step in range(0, len(unsure), _STARTS_PER_STEP):
-        chosen = unsure[step : step + _STARTS_PER_STEP]
-        sides = [sliding_window_view(side, width)[starts[chosen]] for side in (own, other)]
-        union = _distinct_per_row(np.hstack(sides))
-        similar[chosen] = 100 * (sum(map(_distinct_per_row, sides)) - union) >= percent * union
-
-    accepted, runs = starts[similar], []
-    if len(accepted):
-        for run in np.split(accepted, np.flatnonzero(np.diff(accepted) > width) + 1):
-            span = slice(run[0], run[-1] + width)
-            faced = np.sort(other[span])
-            found = faced.take(faced.searchsorted(own[span]), mode="clip") == own[span]
-            first, last = run[0] + np.flatnonzero(found)[[0, -1]]
-            if last + 1 - first >= width:
-                runs.append((first, last + 1))
-    return runs
-
-
-def _finding(own: np.ndarray, candidates: list[dict], doubtful: list[dict], rule: PassageRule):
+def _finding(own: np.ndarray, candidates: list[dict], doubtful: dict, rule: PassageRule):
     """A document's verified passages, and the fingerprints of its doubtful ones outside these."""
     passages, open_starts = [], _points(doubtful)
     for candidate in candidates:
-        starts = _points(candidate["starts"])
+        starts = _points(candidate)
         other = np.frombuffer(candidate["excerpt"], _SHORT_HASH)
         origin = starts[0]
         faced = own[origin : origin + len(other)].astype(_SHORT_HASH)
@@ -211,15 +199,17 @@ def _findings(
         for batch in frames.text_slices(batches):
             shingles = shingle_hashes(batch["text"], rule.shingle_words).each()
             cases = zip(shingles, batch["candidates"].to_pylist(), batch["doubtful"].to_pylist())
-            findings = [_finding(own, found or [], rest or [], rule) for own, found, rest in cases]
+            findings = [_finding(own, found or [], rest, rule) for own, found, rest in cases]
             yield pa.record_batch([batch["doc_id"], *map(list, zip(*findings))], schema=_FINDINGS)
 
+    # Lists of numbers reach Python many times faster than lists of intervals.
     candidates = excerpts.groupBy("doc_id").agg(
-        F.expr("collect_list(struct(source_id, starts, excerpt)) AS candidates")
+        F.expr("collect_list(struct(source_id, starts.low, starts.high, excerpt)) AS candidates")
     )
     return (
         candidates.join(doubtful, "doc_id", "full")
         .join(texts, "doc_id")
+        .withColumn("doubtful", F.expr("struct(doubtful.low AS low, doubtful.high AS high)"))
         .mapInArrow(
             verify,
             "doc_id long, passages array<struct<first_word: int, end_word: int, source_id: long>>, "
@@ -244,51 +234,80 @@ def _exact_repeats(findings: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _contested_windows(
-    windows: DataFrame, matches: DataFrame, found: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """The windows of each min-hash that has more partners to offer than its earliest window.
-
-    A window is ``open`` if enough hashes of one of its passages occur in earlier documents, and
-    that passage is not within those ``found``. Its excerpt, from ``origin`` to ``end``, has a
-    margin in which a run can gain the length that it needs.
-    """
+def _contested(matches: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document the merged ``windows`` that have more partners than the earliest of a min-hash.
 
-    def uncut(low: str, high: str) -> str:
-        holds = f"cut[0] <= {low} AND {high} + {rule.min_words} <= cut[1]"
-        return f"{low} <= {high} AND exists(cuts, cut -> {holds}) IS NOT TRUE"
+    Windows with one min-hash lie in one ``crowd``, a segment of their source, and face each other
+    when both face that source. So a document's windows with one crowd and shift become one, with an
+    excerpt from ``origin`` to ``end`` and a ``pivot`` that faces the start of the segment.
 
-    cuts = found.groupBy("doc_id").agg(F.expr("collect_set(array(first_word, end_word)) AS cuts"))
+    ``cuts`` are the shingles of the passages already ``found``, and ``suspect`` the starts of other
+    passages of which enough hashes occur in earlier documents.
+    """
+    cut = f"struct(first_word AS origin, end_word - {rule.shingle_words - 1} AS end)"
+    cuts = found.groupBy("doc_id").agg(F.expr(f"collect_set({cut}) AS cuts"))
+    is_cut = f"exists(cuts, cut -> cut.origin <= at.low AND at.high + {rule.width} <= cut.end)"
     suspects = (
         matches.where("source_id != doc_id")
         .groupBy("doc_id")
         .agg(F.expr("flatten(collect_list(own)) AS own"))
         .select("doc_id", covered("own", rule.agreeing).alias("suspect"))
         .join(cuts, "doc_id", "left")
-        .withColumn("suspect", F.expr(f"filter(suspect, at -> {uncut('at.low', 'at.high')})"))
+        .withColumn("suspect", F.expr(f"filter(suspect, at -> {is_cut} IS NOT TRUE)"))
     )
-    crowds = windows.groupBy("min_hash").agg(F.expr("min(doc_id) first_id"), F.expr("count(*) n"))
-    low, high = "greatest(each.low, pivot + first)", "least(each.high, pivot + last)"
-    is_open = f"exists(suspect, each -> {uncut(low, high)})"
-    margin = rule.width + rule.width * (100 - rule.percent) // 100
+    window = f"""struct(
+        xxhash64(source_id, segment) AS crowd, segment - shift AS pivot, low, high,
+        doc_id != source_id AS later, greatest(low - {rule.margin}, 0) AS origin,
+        high + {rule.width + rule.margin} AS end)"""
     return (
-        look_up(windows, crowds.where("n > 2"), "min_hash")
+        matches.selectExpr("doc_id", "source_id", "shift", "inline(crowded)")
+        .groupBy("doc_id", "source_id", "shift", "segment")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .groupBy("doc_id")
+        .agg(F.expr(f"collect_list({window}) AS windows"))
         .join(suspects, "doc_id", "left")
-        .selectExpr(
-            *("min_hash", "doc_id", "pivot", "first", "last"),
-            f"greatest(pivot + first - {margin}, 0) AS origin",
-            f"pivot + last + {rule.width + margin} AS end",
-            f"(doc_id != first_id AND {is_open}) IS TRUE AS open",
-            "if(open, filter(cuts, cut -> cut[0] < end AND cut[1] > origin), NULL) AS cuts",
-        )
     )
 
 
-def _tiles(windows: DataFrame, documents: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stored ``windows`` that share a min-hash with an open one, with ``excerpt`` and ``tile``.
+def _promising_windows(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    zeros, could_go = possible_places(batch, rule.width, rule.percent)
+    rows, suspect = frames.flat_fields(batch["suspect"])
+    edges = suspect["low"], suspect["high"] + 1
+    lows, ends = (np.minimum(zeros[rows] + edge, zeros[rows + 1]) for edge in edges)
+    suspects, gains = map(frames.offsets_of, (frames.within_any(lows, ends, zeros[-1]), could_go))
 
-    Rare min-hashes share a tile. A common one is cut into blocks, and every two of these meet in a
-    tile of their own, so that no task grows with it.
+    rows, window = frames.flat_fields(batch["windows"])
+    low, high = zeros[rows] + window["low"], zeros[rows] + window["high"]
+    is_open = (suspects[high + 1] > suspects[low]) & (gains[high + rule.width] > gains[low])
+    windows = pa.record_batch({"doc_id": batch["doc_id"].take(rows), **window})
+    return windows.select(_WINDOW).filter(is_open & window["later"])
+
+
+def _open_windows(contested: DataFrame, documents: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows of the stored ``_contested`` through which a document could still lose words.
+
+    They have a suspect start and an uncut shingle that earlier documents could possibly cover. That
+    leaves out, in linear time, the documents that share nothing but a common line.
+    """
+
+    def choose(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in frames.slices(batch, batch["extent"].to_numpy()):
+                yield _promising_windows(part, rule)
+
+    return (
+        contested.where("size(suspect) > 0")
+        .join(held_shingles(contested, documents, rule.shingle_words), "doc_id", "left")
+        .withColumn("extent", F.array_max("windows.end"))
+        .mapInArrow(choose, "crowd long, doc_id long, pivot int")
+    )
+
+
+def _tiles(contested: DataFrame, documents: DataFrame, rule: PassageRule, hold: Hold) -> DataFrame:
+    """The ``_open_windows`` and their crowds' earlier ones, with ``excerpt`` and ``tile``.
+
+    Small crowds share a tile. Of a large one, the open windows are dealt into blocks and so are
+    all windows, and every two such blocks meet in a tile, so that no task grows with it.
     """
 
     def excerpt(batches: Batches) -> Batches:
@@ -301,39 +320,58 @@ def _tiles(windows: DataFrame, documents: DataFrame, rule: PassageRule) -> DataF
             cut = [texts[row][origin:end].tobytes() for row, origin, end in spans]
             yield rows.append_column("excerpt", pa.array(cut))
 
+    opened = hold(_open_windows(contested, documents, rule))
+    count = opened.count()
+    lasts = opened.groupBy("crowd").agg(F.max("doc_id").alias("last_id"))
+    nearby_cuts = "if(open, filter(cuts, cut -> cut.origin < end AND cut.end > origin), NULL)"
+    windows = hold(
+        contested.selectExpr("doc_id", "inline(windows)")
+        .join(broadcast_if_few(lasts, count), "crowd")
+        .where("doc_id <= last_id")
+        .join(broadcast_if_few(opened.withColumn("open", F.lit(True)), count), _WINDOW, "left")
+        .join(contested.select("doc_id", "cuts"), "doc_id")
+        .withColumn("cuts", F.expr(nearby_cuts))
+        .drop("later", "last_id")
+    )
+
     shingles = windows.selectExpr("coalesce(sum(end - origin), 0)").first()[0]
     shares = max(windows.sparkSession.sparkContext.defaultParallelism, shingles // _BLOCK_SHINGLES)
-    sizes = windows.groupBy("min_hash").agg(
+    open_shingles = f"if(open, {_OPEN_WEIGHT}L * (end - origin), 0)"
+    sizes = windows.groupBy("crowd").agg(
         F.expr(f"ceil(sum(end - origin) / {_BLOCK_SHINGLES}) AS blocks"),
-        F.bool_or("open").alias("any_open"),
+        F.expr(f"ceil(sum({open_shingles}) / {_BLOCK_SHINGLES}) AS open_blocks"),
     )
-    needed = look_up(windows, sizes.where("any_open").drop("any_open"), "min_hash")
-    block = "pmod(xxhash64(doc_id, pivot), blocks)"
-    share = f"if(blocks = 1, pmod(xxhash64(min_hash), {shares}), min_hash)"
+    needed = look_up(windows, sizes, "crowd")
+    block, open_block = (f"pmod(xxhash64(doc_id, pivot), {n})" for n in ("blocks", "open_blocks"))
+    as_partner = f"transform(sequence(0, open_blocks - 1), other -> array(other, {block}))"
+    as_open = f"transform(sequence(0, blocks - 1), other -> array({open_block}, other))"
+    pairs = f"array_union({as_partner}, if(open, {as_open}, array()))"
+    share = f"if(blocks * open_blocks = 1, pmod(xxhash64(crowd), {shares}), crowd)"
     return (
         needed.groupBy("doc_id")
         .agg(F.collect_list(F.struct(*needed.columns)).alias("windows"))
         .join(frames.texts_of(documents, windows), "doc_id")
         .select("text", "windows")
         .mapInArrow(excerpt, f"{needed.schema.toNullable().toDDL()}, excerpt binary")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        .withColumn("tile", F.expr(f"xxhash64({share}, array_sort(array({block}, other)))"))
-        .drop("end", "blocks", "other")
+        .selectExpr("*", f"explode({pairs}) AS pair")
+        .withColumn("tile", F.expr(f"xxhash64({share}, pair)"))
+        .withColumn("open", F.expr(f"(open AND pair[0] = {open_block}) IS TRUE"))
+        .drop("end", "blocks", "open_blocks", "pair")
     )
 
 
 class _Tile:
-    """Windows with their excerpts, indexed by shingle within each min-hash.
+    """Windows with their excerpts, indexed by shingle within each crowd.
 
     A *place* counts the shingles of all excerpts laid end to end. Partners are passed over only
     where a bound shows that they cannot verify.
     """
 
     def __init__(self, windows: pa.Table, rule: PassageRule):
-        windows = windows.sort_by([(name, "ascending") for name in ("min_hash", "doc_id", "pivot")])
+        windows = windows.sort_by([(name, "ascending") for name in ("crowd", "doc_id", "pivot")])
         self.windows, self.rule = windows, rule
-        min_hashes, self.ids, pivots, origins = (
-            windows[name].to_numpy() for name in ("min_hash", "doc_id", "pivot", "origin")
+        crowd_ids, self.ids, pivots, origins = (
+            windows[name].to_numpy() for name in ("crowd", "doc_id", "pivot", "origin")
         )
         excerpts = windows["excerpt"].to_pylist()
         self.shingles = np.frombuffer(b"".join(excerpts), _SHORT_HASH)
@@ -344,10 +382,10 @@ class _Tile:
 
         # Of equal windows, the earliest stands for all as a partner.
         earliest = {}
-        kinds = enumerate(zip(min_hashes.tolist(), (pivots - origins).tolist(), excerpts))
+        kinds = enumerate(zip(crowd_ids.tolist(), (pivots - origins).tolist(), excerpts))
         self.stands = np.array([earliest.setdefault(kind, row) == row for row, kind in kinds])
 
-        crowds = np.unique(min_hashes, return_inverse=True)[1].astype(np.int32)
+        crowds = np.unique(crowd_ids, return_inverse=True)[1].astype(np.int32)
         owners = np.repeat(np.arange(len(windows), dtype=np.int32), np.diff(self.offsets))
         keys = np.sort(self.shingles.astype(np.int64) << 31 | np.arange(len(owners)))
         order = keys & (1 << 31) - 1
@@ -390,6 +428,8 @@ class _Tile:
 
         Its two ends are shared and span a whole passage. They do not lie on one side of the gap.
         """
+        around = self.rule.width + self.rule.margin
+        first, end = max(first, gap[0] - around), min(end, gap[-1] + 1 + around)
         places, reach = np.arange(first, end), self.rule.width - 1
         sums = frames.offsets_of(self.earlier[first:end])
         common = (sums[reach:] - sums[: len(sums) - reach]).argmax()
@@ -406,13 +446,31 @@ class _Tile:
             max(gap[0] + 1 - width, self.offsets[row]), min(gap[-1] + width, self.offsets[row + 1])
         )
         faced = own + (self.pivots[partners] - self.pivots[row])[:, None]
-        held, other = np.sort(self.shingles[own]), self.shingles.take(faced, mode="clip")
-        hits = held.take(held.searchsorted(other), mode="clip") == other
+        hits = is_among(self.shingles.take(faced, mode="clip"), self.shingles[own])
         sums, starts = np.cumsum(hits, axis=1), len(own) + 1 - width
         shared = sums[:, width - 1 :] - (sums - hits)[:, :starts]
         sizes = self.distinct[own[:starts]] + self.distinct.take(faced[:, :starts], mode="clip")
         return partners[(100 * shared >= self.rule.percent * (sizes - shared)).any(axis=1)]
 
+    def _gaining(self, row: int, partners: np.ndarray, gap: np.ndarray) -> np.ndarray:
+        """The ``partners`` whose similar passages form a long enough run into ``gap``."""
+        if len(partners) < 2:
+            return partners
+        width, around = self.rule.width, self.rule.width + self.rule.margin
+        begin = max(gap[0] - around, self.offsets[row])
+        own = np.arange(begin, min(gap[-1] + 1 + around, self.offsets[row + 1]))
+        faced = own + (self.pivots[partners] - self.pivots[row])[:, None]
+        own, others = self.shingles[own], self.shingles.take(faced, mode="clip")
+        numbers, starts = np.nonzero(similar_starts(own, others, width, self.rule.percent))
+
+        # The partners are laid end to end, one place apart.
+        tags, stride = np.arange(len(partners))[:, None] << 32, len(own) + 1
+        shared = np.zeros((len(partners), stride), bool)
+        shared[:, :-1] = is_among(tags | own, (tags | others).ravel())
+        firsts, ends = trimmed_runs(numbers * stride + starts, shared.ravel(), width)
+        reaches = (begin + firsts % stride <= gap[-1]) & (begin + ends % stride > gap[0])
+        return partners[firsts[reaches] // stride]
+
     def _partners(self, row: int, anchors: np.ndarray, gap: np.ndarray) -> Iterator[int]:
         """Each promising earlier holder of the ``anchors`` once, those of the rarest first."""
         untried = self.stands.copy()
@@ -420,8 +478,13 @@ class _Tile:
             holders = self.holders[frames.ranges(self.heads[chosen], self.earlier[chosen])]
             holders = np.flatnonzero(np.bincount(holders[untried[holders]]))
             untried[holders] = False
+            # Merged windows of one crowd need not overlap.
+            shifts = self.pivots[holders] - self.pivots[row]
+            begins, ends = self.offsets[holders] - shifts, self.offsets[holders + 1] - shifts
+            holders = holders[(begins <= gap[-1]) & (ends > gap[0])]
             for step in range(0, len(holders), _PARTNERS_PER_STEP):
-                yield from self._promising(row, holders[step : step + _PARTNERS_PER_STEP], gap)
+                promising = self._promising(row, holders[step : step + _PARTNERS_PER_STEP], gap)
+                yield from self._gaining(row, promising, gap)
 
     def _runs(self, row: int, partner: int) -> list[tuple[int, int]]:
         """The ``similar_runs`` of two excerpts that are aligned at their pivots, as places."""
@@ -438,8 +501,8 @@ class _Tile:
         zero, tail = self.zeros[row], self.rule.shingle_words - 1
         for first, end in self._possible_runs(row):
             wanted = np.arange(max(first, low), min(end, high))
-            for first_word, end_word in cuts:
-                wanted = wanted[(wanted < zero + first_word) | (wanted >= zero + end_word - tail)]
+            for cut in cuts:
+                wanted = wanted[(wanted < zero + cut["origin"]) | (wanted >= zero + cut["end"])]
             while len(wanted):
                 gap = wanted[wanted - wanted[0] == np.arange(len(wanted))]
                 for partner in self._partners(row, self._anchors(first, end, gap), gap):
@@ -456,7 +519,7 @@ class _Tile:
 
     def passages(self) -> pa.Table:
         """The passages that the tile's open windows repeat from its earlier documents."""
-        lows, highs = (self.pivots + self.windows[end].to_numpy() for end in ("first", "last"))
+        lows, highs = (self.zeros + self.windows[end].to_numpy() for end in ("low", "high"))
         sums = frames.offsets_of(self.possible)
         rows = np.flatnonzero(self.windows["open"].to_numpy() & (sums[highs + 1] > sums[lows]))
         found = {
@@ -468,11 +531,36 @@ class _Tile:
         return pa.table(list(columns), schema=pa.schema([_FINDINGS.field("doc_id"), *_PASSAGE]))
 
 
-def _hidden_repeats(windows: DataFrame, documents: DataFrame, rule: PassageRule) -> DataFrame:
-    """The passages of the ``_contested_windows`` that any earlier window of theirs verifies."""
+def _hidden_repeats(tiles: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages of the open windows that any earlier window of their crowd verifies."""
     schema = "doc_id long, first_word int, end_word int, source_id long"
-    tiles = _tiles(windows, documents, rule).groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _Tile(tile, rule).passages(), schema).distinct()
+    found = tiles.groupBy("tile").applyInArrow(lambda tile: _Tile(tile, rule).passages(), schema)
+    return found.distinct()
+
+
+def _plain_repeats(
+    matches: DataFrame, documents: DataFrame, rule: PassageRule, hold: Hold
+) -> DataFrame:
+    """The passages that the earliest windows verify, and all exact repeats."""
+    candidates = hold(
+        matches.where(f"source_id != doc_id AND size(both) >= {rule.agreeing}")
+        .select("doc_id", "source_id", "shift", covered("both", rule.agreeing).alias("starts"))
+        .where("size(starts) > 0")
+    )
+    # A passage with fewer earlier windows than this is itself the source of its later copies.
+    hidden = rule.hashes - rule.agreeing + 1
+    doubtful = hold(
+        matches.groupBy("doc_id")
+        .agg(F.expr("flatten(collect_list(own)) AS own"))
+        .select("doc_id", covered("own", hidden).alias("doubtful"))
+        .where("size(doubtful) > 0")
+    )
+    involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+    # Both joins with these texts use one and the same shuffle of them.
+    texts = frames.texts_of(documents, involved.union(doubtful.select("doc_id")))
+    findings = hold(_findings(_with_excerpts(candidates, texts, rule), doubtful, texts, rule))
+    verified = findings.selectExpr("doc_id", "inline(passages)")
+    return verified.unionByName(_exact_repeats(findings, rule))
 
 
 def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -483,34 +571,19 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
 
     Null, empty and short texts hold no passage, and long ones are searched whole. Rows that share
     an id are one document, with the greatest of their texts. Rows without an id take no part.
-    Other columns are ignored.
+    A similarity of exactly ``percent`` counts. No rows give no result; other columns are ignored.
     """
+    spark = documents.sparkSession
     documents = frames.one_row_per_id(frames.ids_and_texts(documents).where("doc_id IS NOT NULL"))
-    with temporary_pins(documents.sparkSession) as hold:
-        windows = shared_windows(documents, rule.shingle_words, rule.width, rule.hashes, rule.seed)
-        windows = hold(windows)
-        matches = hold(_matches(windows))
-        candidates = hold(
-            matches.where(f"source_id != doc_id AND size(both) >= {rule.agreeing}")
-            .select("doc_id", "source_id", "shift", covered("both", rule.agreeing).alias("starts"))
-            .where("size(starts) > 0")
-        )
-        # A passage with fewer earlier windows than this is itself the source of its later copies.
-        hidden = rule.hashes - rule.agreeing + 1
-        doubtful = hold(
-            matches.groupBy("doc_id")
-            .agg(F.expr("flatten(collect_list(own)) AS own"))
-            .select("doc_id", covered("own", hidden).alias("doubtful"))
-            .where("size(doubtful) > 0")
-        )
-        involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-        # Both joins with these texts use one and the same shuffle of them.
-        texts = frames.texts_of(documents, involved.union(doubtful.select("doc_id")))
-        findings = hold(_findings(_with_excerpts(candidates, texts, rule), doubtful, texts, rule))
-        verified = findings.selectExpr("doc_id", "inline(passages)")
-        found = hold(verified.unionByName(_exact_repeats(findings, rule)))
-        contested = hold(_contested_windows(windows, matches, found, rule))
-        return pin(found.unionByName(_hidden_repeats(contested, documents, rule)))
+    with temporary_pins(spark) as hold:
+        with temporary_pins(spark) as briefly:
+            hashing = rule.shingle_words, rule.width, rule.hashes, rule.seed
+            with spilled(spark, shared_windows(documents, *hashing)) as windows:
+                matches = briefly(_matches(windows))
+            found = hold(_plain_repeats(matches, documents, rule, briefly))
+            contested = hold(_contested(matches, found, rule))
+        hidden = _hidden_repeats(_tiles(contested, documents, rule, hold), rule)
+        return pin(found.unionByName(hidden))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
@@ -549,7 +622,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
         row = row.withField("n_chars", F.coalesce(n_chars, "row.n_chars"))
     return (
         documents.select("doc_id", F.struct("*").alias("row"))
-        .join(frames.broadcast_if_few(cuts, passages.count()), "doc_id", "left")
+        .join(broadcast_if_few(cuts, passages.count()), "doc_id", "left")
         .withColumn("text", F.when(F.isnotnull("spans"), F.col("row.text")))
         .withColumn("cut", frames.per_text(cut, "text string, words long", "spans"))
         .select(evaluated_once("row", "cut"))

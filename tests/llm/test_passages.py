@@ -2,16 +2,18 @@
 
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from candlelake.llm import passages, queries
 from candlelake.llm.passages import (
     covered,
     cut_words,
     remove_repeated_passages,
     repeated_passages,
 )
-from tests.llm.samples import documents, prose, shingles_of, with_clashing_columns, words_of
+from tests.llm.samples import documents, edited, prose, shingles_of, with_clashing_columns, words_of
 from tests.support.bars import frame, tuples
 
 chance = random.Random(2)
@@ -83,6 +85,83 @@ def test_near_copies_behind_fragments_and_looser_variants_go(spark, monkeypatch,
     assert found == [(doc_id, 80 * (doc_id % 5 == 4)) for doc_id, _ in rows]
 
 
+def aligned_repeats(texts: list[list[str]], width: int = 46) -> list[set[int]]:
+    """Per text the words that some earlier text repeats, by trying every alignment of the two."""
+    shingles, removed = [shingles_of(" ".join(text)) for text in texts], [set() for _ in texts]
+    for number, own in enumerate(shingles):
+        for other in (other for other in shingles[:number] if not set(own).isdisjoint(other)):
+            for shift in {other.index(each) - at for at, each in enumerate(own) if each in other}:
+                runs = []
+                for at in range(max(-shift, 0), min(len(own), len(other) - shift) - width + 1):
+                    one, two = set(own[at : at + width]), set(other[at + shift :][:width])
+                    if 100 * len(one & two) >= 80 * len(one | two):
+                        first = runs.pop()[0] if runs and runs[-1][1] >= at else at
+                        runs.append((first, at + width))
+                for first, end in runs:
+                    faced = other[first + shift : end + shift]
+                    shared = [at for at in range(first, end) if own[at] in faced]
+                    if shared[-1] + 1 - shared[0] >= width:
+                        removed[number].update(range(shared[0], shared[-1] + 5))
+    return removed
+
+
+def test_fragments_and_variants_lose_what_comparing_all_alignments_finds(spark):
+    chance, texts = random.Random(3), []
+    for _ in range(25):
+        whole = prose(chance, 160)
+        for _ in range(14):
+            part = whole[chance.randrange(90) :][: chance.randint(30, 160)]
+            part = edited(chance, part, chance.choice([0, 0, 1, 2, 6]))
+            texts.append([*prose(chance, chance.randrange(20)), *part, *prose(chance, 10)])
+    expected, found = aligned_repeats(texts), [set() for _ in texts]
+    for doc_id, first, end, _ in repeated_passages(documents(spark, [*enumerate(texts)])).collect():
+        found[doc_id].update(range(first, end))
+    assert sum(map(len, expected)) > 10_000
+    assert all(words <= due for words, due in zip(found, expected))
+    # Hashing may miss a near repeat on which too few of the hashes agree.
+    assert sum(map(len, found)) >= 0.998 * sum(map(len, expected))
+
+
+def test_windows_of_one_crowd_meet_only_where_their_excerpts_overlap():
+    same = {"crowd": 1, "origin": 0, "low": 0, "high": 54, "excerpt": bytes(400), "cuts": []}
+    pivots = {1: -150, 2: 150, 3: 0, 4: 20}
+    windows = [same | {"doc_id": n, "pivot": pivot, "open": n > 2} for n, pivot in pivots.items()]
+    found = passages._Tile(pa.Table.from_pylist(windows), passages.PassageRule()).passages()
+    assert found.to_pylist() == [{"doc_id": 4, "first_word": 20, "end_word": 104, "source_id": 3}]
+
+
+def test_documents_that_share_only_a_short_line_ship_no_excerpts(spark, monkeypatch):
+    chance, shipped, hidden_repeats = random.Random(4), [], passages._hidden_repeats
+    line, own = prose(chance, 30), [[f"{n}.{at}" for at in range(80)] for n in range(4000)]
+    rows = [(number, [*words[:40], *line, *words[40:]]) for number, words in enumerate(own)]
+
+    def counting(tiles, rule):
+        shipped.append(tiles.count())
+        return hidden_repeats(tiles, rule)
+
+    monkeypatch.setattr(passages, "_hidden_repeats", counting)
+    assert repeated_passages(documents(spark, rows)).isEmpty() and shipped == [0]
+
+
+def test_a_similarity_of_exactly_the_bound_counts(spark):
+    whole = prose(random.Random(5), 49)
+    # Of 45 shingles, 40 are shared: 40 in a union of 50.
+    table = documents(spark, [(1, whole), (2, [*whole[:20], "changed", *whole[21:]])])
+    found = repeated_passages(table, passages.PassageRule(min_words=49))
+    assert tuples(found) == [(2, 0, 49, 1)]
+
+
+def test_no_rows_give_no_result_and_the_query_returns_every_document(spark, data_folder):
+    assert remove_repeated_passages(documents(spark, [])).isEmpty()
+    folder = f"{data_folder}/sf0.001"
+    before = dict(tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text"))
+    after = tuples(queries.texts_without_repeats(spark, folder))
+    assert [(n, len(words_of(text)) + removed) for n, text, removed in after] == [
+        (doc_id, len(words_of(text))) for doc_id, text in before.items()
+    ]
+    assert any(removed for *_, removed in after)
+
+
 def test_odd_rows(cleaned):
     whole = " ".join(SHARED)
     assert [cleaned[doc_id] for doc_id in (20, 21, 22, 23, None)] == [
