@@ -6,8 +6,8 @@ is one leaf. A crowded one goes deeper: its sorted order is cut where the common
 neighbours is shortest, so that each document meets those with which it shares the longest prefix.
 Leaves are verified on full shingle sets and give spanning links, never all pairs.
 
-Going deeper can part two similar documents. So whatever a crowded region still holds in separate
-components is settled exactly afterwards.
+Going deeper can part two similar documents. So whatever crowded regions still hold in separate
+components is settled exactly afterwards, once for all the trees in which a crowd has a region.
 """
 
 import hashlib
@@ -15,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.llm import frames
 from candlelake.llm.frames import Batches
 from candlelake.llm.words import shingle_hashes
 from candlelake.operators.components import connected_components
-from candlelake.operators.joins import look_up
+from candlelake.operators.joins import broadcast_if_few, look_up
 from candlelake.workspace import pin, temporary_pins
 
 _LINKS = "doc_id long, other_id long"
@@ -32,7 +32,7 @@ _LABEL = np.dtype(">u2")
 _HOLDERS = np.dtype([("shingle", "<u8"), ("first", "<i8", 2), ("last", "<i8", 2)])
 
 # A block holds about this many shingles, and a short document counts as the second figure.
-_BLOCK_SHINGLES, _LEAST_SHINGLES = 1 << 17, 1 << 10
+_BLOCK_SHINGLES, _LEAST_SHINGLES = 1 << 18, 1 << 9
 _SHINGLES_PER_PRODUCT = 4096
 _LINKS_PER_TASK = 1 << 20
 
@@ -41,13 +41,15 @@ _LINKS_PER_TASK = 1 << 20
 class Forest:
     """Two documents of similarity ``s`` share no region with chance ``(1 - s**depth)**trees``.
 
-    With the defaults that is 7e-5 at 0.8, 8e-7 at 0.85 and 5e-10 at 0.9.
+    With the defaults that is 7e-5 at 0.8, 8e-7 at 0.85 and 5e-10 at 0.9. A document goes deeper in
+    the ``deep_trees`` trees where its region is most crowded, which affects speed only.
     """
 
     trees: int = 24
     depth: int = 5
     leaf_size: int = 32
     seed: int = 0
+    deep_trees: int = 3
 
 
 def _sketches(documents: DataFrame, words: int, forest: Forest) -> DataFrame:
@@ -118,8 +120,11 @@ def _deep_leaves(crowded: DataFrame, signed: DataFrame, forest: Forest) -> DataF
     start = f"tree * {forest.depth * _LABEL.itemsize} + 1"
     path = f"substr(signature || signature, {start}, length(signature)) AS path"
     order = ["region", "path", "doc_id"]
+    fullest_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), "tree")
     return (
-        crowded.join(signed, "doc_id")
+        crowded.withColumn("rank", F.row_number().over(fullest_first))
+        .where(F.col("rank") <= forest.deep_trees)
+        .join(signed, "doc_id")
         .selectExpr("region", path, "doc_id")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -241,18 +246,14 @@ def _open_members(crowded: DataFrame, texts: DataFrame, percent: int, words: int
     return (
         crowded.join(facts, "doc_id")
         .where(f"100 * (n_shingles - private) >= {percent} * {least_union}")
-        .select("region", "doc_id", "component_id", "n_shingles")
+        .select("region", "members", "doc_id", "component_id", "n_shingles")
     )
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Pairs of blocks in which the strays of each region meet all of its members.
-
-    A stray lies outside the region's largest component. Blocks of that component need not meet
-    each other, so a crowd of near copies with few strays costs no more than its size.
-    """
+def _strays(members: DataFrame) -> DataFrame:
+    """For each region with members outside its ``largest`` component, the blocks on either side."""
     blocks = f"sum(greatest(n_shingles, {_LEAST_SHINGLES})) / {_BLOCK_SHINGLES} AS blocks"
-    regions = (
+    return (
         members.groupBy("region", "component_id")
         .agg(F.expr(blocks))
         .groupBy("region")
@@ -261,10 +262,31 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
             F.expr("ceil(max(blocks)) AS settled"),
             F.expr("ceil(sum(blocks) - max(blocks)) AS strays"),
         )
+        .where("strays > 0")
     )
+
+
+def _merged_regions(members: DataFrame) -> DataFrame:
+    """The regions with strays, each as part of the fullest one that any of its members is in."""
+    members = look_up(members, _strays(members), "region", how="left_semi")
+    fullest = F.max(F.struct("members", "region")).over(Window.partitionBy("doc_id"))
+    wholes = members.withColumn("fullest", fullest).groupBy("region").agg(F.max("fullest"))
+    return (
+        look_up(members, wholes.toDF("region", "whole"), "region")
+        .select("whole.region", "doc_id", "component_id", "n_shingles")
+        .distinct()
+    )
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Pairs of blocks in which the strays of each region meet all of its members.
+
+    A stray lies outside the region's largest component. Blocks of that component need not meet
+    each other, so a crowd of near copies with few strays costs no more than its size.
+    """
     dealt = "if(component_id = largest, strays + pmod(hash, settled), pmod(hash, strays)) AS block"
     return (
-        look_up(members, regions.where("strays > 0"), "region")
+        look_up(members, _strays(members), "region")
         .selectExpr("*", "xxhash64(doc_id) AS hash", dealt)
         .selectExpr("*", "explode(sequence(0, strays - 1 + if(block < strays, settled, 0))) other")
         .selectExpr("doc_id", "region", "least(block, other) AS low", "greatest(block, other) high")
@@ -282,7 +304,8 @@ def near_duplicate_components(
 
     A null, empty or blank text has no shingles and no link. A text of any length is read whole,
     and a similarity of exactly ``percent`` links. Rows that share an id are one document, with the
-    greatest of their texts. Rows without an id get no result. Other columns are ignored.
+    greatest of their texts. Rows without an id get no result, and neither does an empty table.
+    Other columns are ignored.
     """
     documents = frames.one_row_per_id(documents.select("doc_id", "text"))
     with temporary_pins(documents.sparkSession) as hold:
@@ -305,7 +328,8 @@ def near_duplicate_components(
         if not crowded.isEmpty():
             crowd = texts.join(crowded, "doc_id", "left_semi")
             crowd = hold(_with_component(crowd, components, "doc_id"))
-            tiles = _remaining_tiles(hold(_open_members(crowded, crowd, percent, words)))
+            still_open = hold(_open_members(crowded, crowd, percent, words))
+            tiles = _remaining_tiles(hold(_merged_regions(still_open)))
             remaining = hold(_verified(tiles, crowd, percent, words))
             components = _components(components.union(remaining))
 
@@ -324,10 +348,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The smallest id of each of the ``near_duplicate_components``, once, with all its columns.
 
-    Rows without an id stay.
+    Rows without an id stay, and no rows give no result.
     """
     components = near_duplicate_components(documents, percent, words, forest)
     dropped = components.where("NOT kept").select("doc_id")
-    dropped = frames.broadcast_if_few(dropped, dropped.count())
+    dropped = broadcast_if_few(dropped, dropped.count())
     unique = frames.one_row_per_id(documents)
     return unique.join(dropped, unique["doc_id"] == dropped["doc_id"], "left_anti")

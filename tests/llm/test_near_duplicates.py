@@ -18,7 +18,7 @@ from tests.support.bars import tuples
 
 
 def brute_force(rows, percent):
-    sets = {doc_id: set(shingles_of(text)) for doc_id, text in rows}
+    sets = {doc_id: set(map(hash, shingles_of(text))) for doc_id, text in rows}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, first), (b, second) in combinations(sets.items(), 2):
         if first and 100 * len(first & second) >= percent * len(first | second):
@@ -67,6 +67,31 @@ def test_crowds_chains_and_odd_texts_lose_no_link_even_with_tiny_leaves(spark):
     assert tuples(found) == brute_force(tuples(table, "doc_id", "text"), 85)
 
 
+def test_a_templated_crowd_is_settled_with_a_few_copies_of_each_text(spark, monkeypatch):
+    chance, copies, verified = random.Random(2), [], near_duplicates._verified
+    template, slots = prose(chance, 260), {at: prose(chance, 4) for at in range(10, 260, 25)}
+    texts = [
+        [chance.choice(slots.get(at, [word])) for at, word in enumerate(template)]
+        for _ in range(700)
+    ]
+
+    def counting(members, *others):
+        copies.append(members.count())
+        return verified(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    table = documents(spark, list(enumerate(texts)))
+    found = tuples(near_duplicate_components(table, 90))
+    assert found == brute_force(tuples(table, "doc_id", "text"), 90)
+    assert 100 < sum(kept for *_, kept in found) < 690
+    in_leaves, in_tiles = (count / len(texts) for count in copies)
+    assert in_leaves < 8 and in_tiles < 3
+
+
+def test_no_rows_give_no_result(spark):
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_dropping_keeps_all_columns_null_ids_and_one_of_repeated_rows(spark):
     rows = [(3, "a b"), (3, "a b"), (4, "A B"), (None, "a b"), (5, "a b"), (5, "z"), (6, None)]
     table = with_clashing_columns(documents(spark, rows))
