@@ -17,6 +17,7 @@ Short hashes only decide where a piece goes; suffixes are compared byte by byte.
 import hashlib
 from collections.abc import Callable
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from candlelake.llm import frames
 from candlelake.llm.frames import Batches
 from candlelake.llm.interval_tree import EnhancedSuffixArray, enhanced_suffix_array, gram_hashes
 from candlelake.llm.shared_records import shared_records
-from candlelake.operators.joins import look_up
+from candlelake.operators.joins import broadcast_if_few, look_up
 from candlelake.operators.keyed import union_all
 from candlelake.workspace import Hold, pin, temporary_pins
 
@@ -130,7 +131,7 @@ def _keyed_pieces(documents: DataFrame, min_bytes: int, limit: int, hold: Hold)
         crowded = hold(kinds.where(F.col("kinds") > limit).select("key"))
         if not (count := crowded.count()):
             return union_all(*settled, pieces)
-        crowded = frames.broadcast_if_few(crowded, count)
+        crowded = broadcast_if_few(crowded, count)
         settled.append(pieces.join(crowded, "key", "left_anti"))
         pieces, band = pieces.join(crowded, "key", "left_semi"), -(-band // _SPLIT_FACTOR)
 
@@ -198,15 +199,63 @@ def _with_run(spans: DataFrame, *group: str) -> DataFrame:
     return gaps.withColumn("run", F.count_if("after_gap").over(in_order)).drop("after_gap")
 
 
+def _joined_parts(found: DataFrame) -> DataFrame:
+    """Join the repeats of neighbouring pieces while their occurrences form the same ``pattern``.
+
+    A repeat is then named by its pattern and the ``origin``, the least start of an occurrence.
+    """
+    found = look_up(found, found.groupBy("part").agg(F.min("place").alias("start")), "part")
+    parts = found.groupBy("part", "start", F.expr("start + length AS end")).agg(
+        F.count("*").alias("occurrences"),
+        F.expr("bit_xor(xxhash64(doc_id, place - start)) AS pattern"),
+    )
+    runs = _with_run(parts, "pattern").groupBy("pattern", "run", "occurrences")
+    repeats = runs.agg(
+        F.expr("min(start) AS origin"),
+        F.expr("min_by(part, start) AS part"),
+        F.expr("max(end) - min(start) AS length"),
+    )
+    places = found.selectExpr("part", "doc_id", "place AS start")
+    return look_up(places, repeats, "part").drop("part", "run")
+
+
+def _grown(repeats: DataFrame, documents: DataFrame, reach: int) -> DataFrame:
+    """Grow stored repeats by up to ``reach`` bytes each way, as far as all occurrences agree.
+
+    They agree on just what the least and the greatest of their flanks do.
+    """
+
+    @F.arrow_udf("long")
+    def common_bytes(least: pa.Array, greatest: pa.Array) -> pa.Array:
+        pairs = zip(least.to_pylist(), greatest.to_pylist())
+        return pa.array([len(commonprefix(pair)) // 2 for pair in pairs], pa.int64())
+
+    before = f"substr(binary(text), greatest(start - {reach}, 0) + 1, least(start, {reach}))"
+    after = f"substr(binary(text), start + length + 1, {reach})"
+    flanks = {"back": F.reverse(F.hex(F.expr(before))), "ahead": F.hex(F.expr(after))}
+    growth = (
+        repeats.join(frames.texts_of(documents, repeats), "doc_id")
+        .groupBy("pattern", "origin", "length")
+        .agg(*(common_bytes(F.min(side), F.max(side)).alias(name) for name, side in flanks.items()))
+    )
+    return look_up(repeats, growth, "pattern", "origin", "length").selectExpr(
+        *("pattern", "origin - back AS origin", "occurrences", "doc_id", "start - back AS start"),
+        *("length + back + ahead AS length", f"{reach} IN (back, ahead) AS may_grow"),
+    )
+
+
 def maximal_repeats(
     documents: DataFrame, min_bytes: int = 200, bucket_pieces: int = BUCKET_PIECES
 ) -> DataFrame:
-    """Groups of equal strings of ``min_bytes`` or more, with a row for every occurrence.
+    """Maximal repeats of ``min_bytes`` or more, as groups with a row for every occurrence.
 
     Returns ``repeat_id``, ``length``, the number of ``occurrences``, ``doc_id`` and ``start`` (in
-    UTF-8 bytes, from 0). The repeats of neighbouring pieces are joined while they have the same
-    occurrences. So a passage comes as one group, or as overlapping ones where further documents
-    share only part of it. Rows are treated as in ``repeated_spans``.
+    UTF-8 bytes, from 0). The repeats within pieces are joined and grown until their occurrences
+    disagree, so every repeated window has the group of exactly its occurrences. What can be missing
+    is a mere chain of overlapping groups that each occur more often than the whole.
+
+    A crowd of near copies has very many groups. ``repeated_spans`` gives just what they cover, and
+    says how rows are treated.
     """
     documents = frames.one_row_per_id(frames.ids_and_texts(documents))
     with temporary_pins(documents.sparkSession) as hold:
@@ -214,20 +263,15 @@ def maximal_repeats(
         in_pieces = _per_bucket(pieces, min_bytes, bucket_pieces, _occurrences, "part binary")
         found = pieces.join(in_pieces, "digest")
         found = hold(found.selectExpr("part", "length", "doc_id", "start + offset AS place"))
-        starts = found.groupBy("part").agg(F.min("place").alias("start"))
-        found = look_up(found, starts, "part")
-        parts = found.groupBy("part", "start", F.expr("start + length AS end")).agg(
-            F.count("*").alias("occurrences"),
-            F.expr("bit_xor(xxhash64(doc_id, place - start)) AS pattern"),
-        )
-        runs = _with_run(parts, "pattern").groupBy("pattern", "run", "occurrences")
-        repeats = runs.agg(
-            F.expr("xxhash64(pattern, min(start)) AS repeat_id"),
-            F.expr("min_by(part, start) AS part"),
-            F.expr("max(end) - min(start) AS length"),
+        growing, finished, reach = hold(_joined_parts(found)), [], min_bytes
+        while not finished or not growing.isEmpty():
+            grown = hold(_grown(growing, documents, reach))
+            finished.append(grown.where("NOT may_grow"))
+            growing, reach = grown.where("may_grow"), 8 * reach
+        repeats = union_all(*finished).selectExpr(
+            "xxhash64(pattern, origin) AS repeat_id", "length", "occurrences", "doc_id", "start"
         )
-        listed = look_up(found.selectExpr("part", "doc_id", "place AS start"), repeats, "part")
-        return pin(listed.select("repeat_id", "length", "occurrences", "doc_id", "start"))
+        return pin(repeats.distinct())
 
 
 def _spans(documents: DataFrame, min_bytes: int, bucket_pieces: int) -> DataFrame:
@@ -284,7 +328,7 @@ def remove_byte_repeats(
     in_order = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
     listed = spans.groupBy("doc_id").agg(in_order)
     return (
-        documents.join(frames.broadcast_if_few(listed, spans.count()), "doc_id", "left")
+        documents.join(broadcast_if_few(listed, spans.count()), "doc_id", "left")
         .withColumn("whole", F.col("text").cast("binary"))
         # Only the texts that lose something pass through Python.
         .withColumn("text", F.when(F.isnotnull("spans"), F.col("text")))

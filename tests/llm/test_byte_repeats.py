@@ -82,30 +82,28 @@ def test_removal_equals_counting_all_windows_however_anchors_are_split(spark, wi
     ]
 
 
-def test_a_group_lists_every_occurrence_of_its_string_and_the_groups_cover_all_repeats(spark):
-    texts = mixed_corpus()
-    data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    groups, covered = defaultdict(list), set()
+def test_the_groups_are_maximal_in_one_suffix_array_over_all_texts_and_miss_no_window(spark):
+    passage = " ".join(prose(random.Random(2), 900))
+    texts = mixed_corpus() | {-1: f"1{passage}", -2: f"22{passage}2", -3: passage[1000:4000]}
+    groups = defaultdict(list)
     for row in maximal_repeats(documents(spark, list(texts.items()))).collect():
         groups[row.repeat_id, row.length, row.occurrences].append((row.doc_id, row.start))
-        covered |= {(row.doc_id, at) for at in range(row.start, row.start + row.length)}
-    starts = defaultdict(list)
-    for doc_id, text in data.items():
-        for at in range(len(text)):
-            starts[text[at : at + 200]].append((doc_id, at))
-    for (_, length, count), places in groups.items():
-        (string,) = {data[doc_id][at : at + length] for doc_id, at in places}
-        everywhere = [(i, at) for i, at in starts[string[:200]] if data[i].startswith(string, at)]
-        assert sorted(places) == everywhere and count == len(places) > 1
-    spans = counted_spans(texts, 200).items()
-    assert covered == {(i, at) for i, found in spans for span in found for at in range(*span)}
-
-
-def test_a_long_passage_is_one_group(spark):
-    passage = " ".join(prose(random.Random(2), 500))
-    table = documents(spark, [(n, f"{str(n) * n}{passage}{n}") for n in range(1, 5)])
-    found = tuples(maximal_repeats(table), "doc_id", "start", "length", "occurrences")
-    assert found == [(n, n, len(passage), 4) for n in range(1, 5)]
+    found = sorted((length, count, sorted(places)) for (_, length, count), places in groups.items())
+    assert (len(passage), 2, [(-2, 2), (-1, 1)]) in found
+    assert (3000, 3, [(-3, 0), (-2, 1002), (-1, 1001)]) in found
+
+    data = {n: text.encode() for n, text in texts.items() if text and len(text.encode()) >= 200}
+    suffixes = enhanced_suffix_array(list(data.values()), np.zeros(len(data), bool), 200)
+    places = list(zip(np.array(list(data))[suffixes.strings], suffixes.starts))
+    windows = Counter(text[at : at + 200] for text in data.values() for at in range(len(text)))
+    for size, first, end in suffixes.maximal_repeats(200):
+        group, (doc_id, start) = (size, end - first, sorted(places[first:end])), places[first]
+        if group in found:
+            found.remove(group)
+        else:
+            inside = (data[doc_id][at : at + 200] for at in range(start, start + size - 199))
+            assert min(map(windows.get, inside)) > end - first
+    assert not found
 
 
 def test_repeated_rows_are_one_document_and_rows_without_an_id_take_no_part(spark):
