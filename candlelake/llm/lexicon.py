@@ -9,6 +9,8 @@ import numpy as np
 
 # Cyrillic and Greek letters that pass for Latin ones, in either case, and the Latin ones.
 HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁһ" "αβεικνορτυχ", "abekmhopctyxsijdh" "abeikvoptux"))
+# Greek capitals that pass for other Latin letters than their small forms do.
+CAPITAL_HOMOGLYPHS = dict(zip("ΖΗΜΝΥ", "ZHMNY"))
 # Digits and signs that stand for letters.
 SUBSTITUTES = dict(zip("0134578@$", "oieastbas"))
 # "I", "l" and "1" look alike, so all three fold to the same letter.
@@ -24,7 +26,7 @@ _EXCEPTION = -1
 
 
 def _folded_code(code: int) -> int:
-    character = chr(code).lower()[0]
+    character = CAPITAL_HOMOGLYPHS.get(chr(code), chr(code)).lower()[0]
     category = unicodedata.category(character)
     if category == "Cf" or "\u0300" <= character <= "\u036f":
         return _DROPPED

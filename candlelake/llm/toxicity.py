@@ -90,7 +90,7 @@ def _originals(examples: DataFrame) -> DataFrame:
 
 
 def _toxic_ratio(examples: DataFrame) -> Column:
-    """How many times more frequent, per word, something in ``toxic`` and ``clean`` texts is there."""
+    """How many times more frequent per word something is in ``toxic`` texts than in ``clean``."""
     words = f"size({_DISTINCT_WORDS})"
     toxic_words, clean_words = examples.selectExpr(
         *(f"1 + zeroifnull(sum({words}) FILTER (WHERE label = {kind}))" for kind in (True, False))
@@ -98,10 +98,10 @@ def _toxic_ratio(examples: DataFrame) -> Column:
     return F.col("toxic") / (F.col("clean") + 0.5) * (clean_words / toxic_words)
 
 
-def _candidate_terms(examples: DataFrame, ratio: Column, count: int) -> list[str]:
-    """The words and stems that are most clearly more frequent in toxic texts."""
+def _candidate_terms(examples: DataFrame, ratio: Column) -> list[str]:
+    """All words and stems that are clearly more frequent in toxic texts."""
     stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
-    best = (
+    candidates = (
         examples.selectExpr("label", f"explode({_DISTINCT_WORDS}) AS word")
         .groupBy("word")
         .agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
@@ -112,10 +112,8 @@ def _candidate_terms(examples: DataFrame, ratio: Column, count: int) -> list[str
         .withColumn("ratio", ratio)
         .where(f"toxic > 1 AND ratio >= {LEAST_RATIO}")
         .where(f"words >= {STEM_WORDS} OR NOT endswith(term, '*')")
-        .orderBy(F.expr("toxic * ln(ratio)").desc(), "term")
-        .limit(count)
     )
-    return [row.term for row in best.collect()]
+    return sorted(row.term for row in candidates.select("term").collect())
 
 
 @dataclass(frozen=True)
@@ -192,9 +190,7 @@ def _evidence(examples: DataFrame, terms: list[str], exceptions: tuple[str, ...]
     return _Evidence(*map(np.asarray, columns), np.array(chains))
 
 
-def _harmless_phrases(
-    examples: DataFrame, terms: list[str], ratio: Column, count: int
-) -> tuple[str, ...]:
+def _harmless_phrases(examples: DataFrame, terms: list[str], ratio: Column) -> tuple[str, ...]:
     """Pairs of words that hold one of ``terms`` but would not qualify as a term themselves."""
     automaton = build_automaton(terms)
 
@@ -215,10 +211,8 @@ def _harmless_phrases(
         .agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
         .where(f"clean >= {CLEAN_USES}")
         .where(ratio < LEAST_RATIO)
-        .orderBy(F.desc("clean"), "phrase")
-        .limit(count)
     )
-    return tuple(row.phrase for row in harmless.collect())
+    return tuple(sorted(row.phrase for row in harmless.select("phrase").collect()))
 
 
 def learn_lexicon(
@@ -226,14 +220,15 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: tuple[str, ...] = (),
     max_examples: int = 30_000,
-    max_terms: int = 5000,
     seed: int = 0,
 ) -> Lexicon:
     """Learn terms, weights, exception phrases and the threshold from ``labels.toxic``.
 
-    At most ``max_examples`` labelled documents are used, and only their counts of at most
-    ``max_terms`` candidates are gathered in one place. Terms come out in folded form, and the
-    given ``exceptions`` are kept. Null labels are passed over; without toxic examples the
+    At most ``max_examples`` labelled documents are used, and only their counts of the candidate
+    terms are gathered in one place. Every term and phrase that they support is kept, in folded
+    form, and so are the given ``exceptions``. Null labels and ids are passed over. Repeated rows
+    and near copies are one example, an id with both labels is toxic, and examples with tied
+    densities fall on one side of the threshold. Without toxic examples, as for empty tables, the
     lexicon is empty and scores everything 0.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
@@ -241,9 +236,9 @@ def learn_lexicon(
         sample = hold(_folded_examples(labelled_sample(documents, labels, max_examples, seed)))
         examples = sample.join(F.broadcast(hold(_originals(sample))), "doc_id")
         ratio = _toxic_ratio(examples)
-        if not (terms := _candidate_terms(examples, ratio, max_terms)):
+        if not (terms := _candidate_terms(examples, ratio)):
             return Lexicon({}, exceptions)
-        exceptions += _harmless_phrases(examples, terms, ratio, max_terms)
+        exceptions += _harmless_phrases(examples, terms, ratio)
         evidence = _evidence(examples, terms, exceptions)
     weights = evidence.weights(np.ones(len(evidence.toxic), bool)).tolist()
     kept = {term: weight for term, weight in zip(terms, weights) if weight >= LEAST_WEIGHT}

@@ -1,6 +1,7 @@
 """Lexicon matching and learning. All insults and disguises are made up for these tests."""
 
 import random
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,6 +25,47 @@ def test_disguises_fold_to_the_plain_word(disguise):
     assert fold([f"a {disguise}!"]) == fold(["a slob"])
 
 
+def test_capitals_fold_to_the_letters_that_they_look_like():
+    assert fold(["ΗΥΜΝ ΖΟΝΕ", "ТОМАТО"]) == fold(["hymn zone", "tomato"])
+
+
+def test_the_automaton_finds_what_comparing_word_by_word_finds(spark):
+    chance = random.Random(6)
+    vocabulary = ["slob", "slobs", "ice", "toad", "toady", "toadstool", "face", "calm"]
+    texts = [chance.choices(vocabulary, k=chance.randrange(30)) for _ in range(200)]
+
+    def weight(word, following):
+        if word == "toadstool" or (word, following) == ("slob", "ice"):
+            return 0
+        is_phrase = (word, following) == ("toad", "face")
+        return 2 if is_phrase else 0.5 * word.startswith("toad") + (word == "slob")
+
+    expected = [sum(map(weight, text, [*text[1:], ""])) / (len(text) + 100) for text in texts]
+    scored = score_toxicity(documents(spark, [*enumerate(texts)]), LEXICON)
+    scores = [score for _, score in tuples(scored, "doc_id", "score")]
+    assert scores == approx(LEXICON.score(expected))
+
+
+def test_a_score_of_exactly_a_half_is_toxic_and_no_rows_give_no_result(spark):
+    table, lexicon = documents(spark, [(1, "slob")]), Lexicon({"slob": 1}, threshold=1 / 101)
+    assert tuples(score_toxicity(table, lexicon)) == [(1, 0.5, 1)]
+    assert drop_toxic(table, lexicon).isEmpty()
+    assert score_toxicity(documents(spark, []), lexicon).isEmpty()
+
+
+def test_a_lexicon_takes_every_term_that_the_examples_support(spark):
+    chance = random.Random(7)
+    # Words of three letters share no stem.
+    insults, vocabulary = map("".join, product("hjkmnopqrstuvwxyzäö", repeat=3)), prose(chance, 300)
+    texts = [chance.choices(vocabulary, k=20) for _ in range(6000)]
+    for insult in insults:
+        for text in chance.sample(texts[::2], 3):
+            text.append(insult)
+    labels = frame(spark, "doc_id long, toxic int", [(n, 1 - n % 2) for n in range(len(texts))])
+    lexicon = learn_lexicon(documents(spark, [*enumerate(texts)]), labels)
+    assert len(lexicon.weights) > 5000
+
+
 def test_numbers_accents_and_empty_texts_stay_what_they_are():
     assert fold(["", "5108", "né,\n ne", "!"]) == [" ", " 5108 ", " né ne ", " "]
 
@@ -78,8 +120,7 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, data_folder
     hits = (held_out["predicted"] & held_out["toxic"]).sum()
     assert hits / held_out["predicted"].sum() > 0.95 and hits / held_out["toxic"].sum() > 0.9
 
-    texts, known = (
-        queries.read_table(spark, f"{data_folder}/sf0.001", name) for name in ("documents", "labels")
-    )
+    smallest = f"{data_folder}/sf0.001"
+    texts, known = (queries.read_table(spark, smallest, name) for name in ("documents", "labels"))
     flipped = known.withColumn("toxic", F.expr(f"if({queries.HELD_OUT}, 1 - toxic, toxic)"))
     assert queries.toxicity_lexicon(texts, flipped) == queries.toxicity_lexicon(texts, known)
