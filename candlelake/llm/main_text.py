@@ -2,51 +2,19 @@
 
 An article's paragraphs share a path from the root, and that path holds more text and more
 punctuation per node than those of menus and notices (Wu et al., "Web News Extraction via Path
-Ratios", CIKM 2013). Pages are independent of each other, so nothing is shuffled.
+Ratios", CIKM 2013). Tags and names only weigh these ratios. Pages are independent of each other, so
+nothing is shuffled.
 """
 
-import re
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.frames import Batches, text_or_empty, text_slices
+from candlelake.llm.tag_paths import HEADING_TAGS, HINTED, NAMED, Page, TagPath
 
-# HTML elements: those that begin a block of text, have no content, or show none to a reader.
-BLOCK_TAGS = set(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre "
-    "section summary table td th tr ul".split()
-)
-VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD_TAGS = set(
-    "button iframe label noscript object script select style svg template textarea title".split()
-)
-# The open elements that a start tag closes, in turn. Any block also closes a paragraph.
-IMPLIED_ENDS = {
-    "li": ["li"],
-    "dd": ["dd", "dt"],
-    "dt": ["dd", "dt"],
-    "td": ["td", "th"],
-    "th": ["td", "th"],
-    "tr": ["td", "th", "tr"],
-}
-# Tags, roles and words in class names with which pages mark what surrounds the article.
-FRAME_WORDS = set(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog foot footer form masthead menu modal "
-    "nav navbar navigation newsletter notice popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
-)
-# Those with which they mark the article, and the part of the page that holds it.
-ARTICLE_WORDS = {"article", "entry", "post", "story"}
-MAIN_WORDS = {"content", "main"}
 # Elements that, standing alone, hold a text of their own instead of one paragraph of a text.
 BOX_TAGS = {"article", "center", "div", "main", "section", "td"}
-HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # The factors on the ratios of a marked article, a marked main part, and a heading.
 ARTICLE_WEIGHT, MAIN_WEIGHT, HEADING_WEIGHT = 10.0, 3.0, 1.75
@@ -55,123 +23,53 @@ UPWARD, DOWNWARD = 0.3, 0.8
 # A path with more than this share of its text in links is a list of links.
 LINK_SHARE = 0.7
 
-_PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAMES = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BLOCK = pa.struct(
     {"text": pa.string(), "length": pa.float64(), "marks": pa.float64(), "heading": pa.bool_()}
 )
 
+_PerPath = dict[TagPath, float]
 
-@dataclass(eq=False)
-class _Path:
-    """A path of block elements from the root, with the sums of the text directly under it."""
 
-    parent: "_Path | None" = None
-    tag: str = ""
-    frames: int = 0
-    in_article: bool = False
-    in_main: bool = False
-    elements: int = 0
-    blocks: int = 0
-    characters: int = 0
-    linked: int = 0
-    marks: int = 0
-    children: dict = field(default_factory=dict)
+def _ratio(path: TagPath, total: float) -> float:
+    """The geometric mean of a path's total and its total per block."""
+    return ARTICLE_WEIGHT**path.in_article * MAIN_WEIGHT**path.in_main * total / path.blocks**0.5
 
 
-def _name_words(attributes: dict) -> list[str]:
-    """The words of an element's class, id and role. Numbers and states tell no paths apart."""
-    if not attributes:
-        return []
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return [word.lower() for word in _NAME_WORDS.findall(_STATE_NAMES.sub("", names))]
-
-
-class _Page(HTMLParser):
-    """Splits a page into blocks of text and adds each to its path. Inline tags split nothing."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.paths, self.blocks = [_Path()], []
-        self._open, self._depths = [("", self.paths[0], False)], {}
-        self._parts, self._linked = [], 0
-        self.feed(html)
-        self.close()
-        self._end_block()
-
-    def handle_starttag(self, tag, attrs):
-        if tag in VOID_TAGS:
-            if tag in ("br", "hr"):
-                self._end_block()
-            return
-        if tag in BLOCK_TAGS:
-            self._end_block()
-            self.handle_endtag("p")
-            for closed in IMPLIED_ENDS.get(tag, ()):
-                if self._open[-1][0] == closed:
-                    self.handle_endtag(closed)
-        elif tag == "a":
-            self.handle_endtag("a")
-        _, path, unread = self._open[-1]
-        attributes = dict(attrs)
-        step = (tag, *_name_words(attributes))
-        if tag in BLOCK_TAGS:
-            path = self._extended(path, step)
-        elif attributes and tag not in ("html", "body"):
-            unread = unread or not FRAME_WORDS.isdisjoint(step)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append((tag, path, unread or tag in UNREAD_TAGS or bool(hidden)))
-
-    def handle_endtag(self, tag):
-        if depths := self._depths.get(tag):
-            depth = depths[-1]
-            if self._open[depth - 1][1] is not self._open[-1][1]:
-                self._end_block()
-            while len(self._open) > depth:
-                self._depths[self._open.pop()[0]].pop()
-
-    def handle_data(self, data):
-        if not self._open[-1][2]:
-            self._parts.append(data)
-            if self._depths.get("a"):
-                self._linked += len(" ".join(data.split()))
-
-    def _extended(self, parent: _Path, step: tuple[str, ...]) -> _Path:
-        if step not in parent.children:
-            framing = not FRAME_WORDS.isdisjoint(step) or "header" in step and not parent.in_article
-            frames = 0 if step[0] == "main" else parent.frames + framing
-            in_article = parent.in_article or not ARTICLE_WORDS.isdisjoint(step)
-            in_main = parent.in_main or not MAIN_WORDS.isdisjoint(step)
-            parent.children[step] = _Path(parent, step[0], frames, in_article, in_main)
-            self.paths.append(parent.children[step])
-        parent.children[step].elements += 1
-        return parent.children[step]
-
-    def _end_block(self):
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            path = self._open[-1][1]
-            path.blocks += 1
-            path.characters += len(text)
-            path.linked += self._linked
-            path.marks += len(_PUNCTUATION.findall(text))
-            self.blocks.append((text, path))
-        self._parts, self._linked = [], 0
-
-
-def _smoothed(paths: list[_Path], totals: dict[_Path, float]) -> dict[_Path, float]:
-    """Each path's ratio, shared with the paths near it in the tree.
-
-    The ratio is the geometric mean of a path's total and its total per block. Sharing lifts an
-    article's headings, lists and quotes to the level of its paragraphs. The root passes nothing on
-    to the boxes into which the page is divided.
+def _wrappers(paths: list[TagPath]) -> set[TagPath]:
+    """Paths with a name such as "sidebar" or "form" that lay out the page instead of framing it.
+
+    They hold a declared article or, where the page marks none, most of its text.
     """
-    own = dict.fromkeys(paths, 0.0)
-    for path, total in totals.items():
-        weight = ARTICLE_WEIGHT**path.in_article * MAIN_WEIGHT**path.in_main
-        own[path] = weight * total / path.blocks**0.5
+    articles = {path: path.tag in ("article", "main") for path in paths}
+    text = {path: path.characters - path.linked for path in paths}
+    for path in reversed(paths[1:]):
+        articles[path.parent] |= articles[path] or path.in_article and not path.parent.in_article
+        text[path.parent] += text[path]
+    return {
+        path
+        for path in paths
+        if path.may_be_layout
+        and (articles[path] if articles[paths[0]] else 2 * text[path] > text[paths[0]])
+        and sum(child.elements for child in path.children.values()) + articles[path] > 1
+    }
+
+
+def _weights(paths: list[TagPath], layout: set[TagPath]) -> _PerPath:
+    """The least weight on the way to each path, not counting ``layout`` or what encloses a main."""
+    weights = {None: 1.0}
+    for path in paths:
+        own = 1.0 if path in layout else path.weight
+        weights[path] = 1.0 if path.tag == "main" else min(weights[path.parent], own)
+    return weights
+
+
+def _smoothed(paths: list[TagPath], ratios: _PerPath, weights: _PerPath) -> _PerPath:
+    """Each path's weighted ratio, shared with the paths near it in the tree.
+
+    Sharing lifts an article's headings, lists and quotes to the level of its paragraphs. The root
+    passes nothing on to the boxes into which the page is divided.
+    """
+    own = {path: ratios.get(path, 0.0) * weights[path] for path in paths}
     smooth = own.copy()
     for path in reversed(paths[1:]):
         share = 1.0 if path.parent.in_article else UPWARD
@@ -181,26 +79,36 @@ def _smoothed(paths: list[_Path], totals: dict[_Path, float]) -> dict[_Path, flo
     for path in paths[1:]:
         if path.parent is not paths[0] or path.tag not in BOX_TAGS:
             share = 1.0 if path.parent.in_article else DOWNWARD
+            share = min(share, weights[path] / weights[path.parent])
             smooth[path] = max(smooth[path], share * smooth[path.parent])
     return smooth
 
 
 def _measured_blocks(html: str) -> list[tuple[str, float, float, bool]]:
-    """The blocks that could be content, with their paths' smoothed text and punctuation ratios."""
-    page = _Page(html)
+    """The blocks of prose and the headings, with their smoothed text and punctuation ratios."""
+    page = Page(html)
     prose = [path for path in page.paths if path.linked < LINK_SHARE * path.characters]
-    # A frame around all of a page's text, such as a form, is the page's layout and no border.
-    layout = page.paths[0]
-    while not layout.blocks and len(layout.children) == 1:
-        (layout,) = layout.children.values()
-    allowed = layout.frames if len(layout.children) > 1 else 0
-    prose = {path for path in prose if path.frames <= allowed}
-    length = _smoothed(page.paths, {path: path.characters - path.linked for path in prose})
-    marks = _smoothed(page.paths, {path: path.marks + 1 for path in prose})
+    if not prose:
+        return []
+    length = {path: _ratio(path, path.characters - path.linked) for path in prose}
+    marks = {path: _ratio(path, path.marks + 1) for path in prose}
+    layout = _wrappers(page.paths)
+    weights = _weights(page.paths, layout)
+    best = max(prose, key=lambda path: weights[path] ** 2 * length[path] * marks[path])
+    # A page whose best text is a frame has no article.
+    if weights[best] < (NAMED if best.in_article else HINTED):
+        return []
+
+    # Whatever encloses the best path is the page's layout, however it is named.
+    while best:
+        layout.add(best)
+        best = best.parent
+    weights = _weights(page.paths, layout)
+    smooth = [_smoothed(page.paths, ratios, weights) for ratios in (length, marks)]
     return [
-        (text, length[path], marks[path], path.tag in HEADING_TAGS)
+        (text, smooth[0][path], smooth[1][path], path.tag in HEADING_TAGS)
         for text, path in page.blocks
-        if path in prose
+        if path in length or path.tag in HEADING_TAGS
     ]
 
 
@@ -219,9 +127,10 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     paths all stay. Its blocks are joined in page order by line feeds, with character references
     decoded and white space reduced to single spaces. A ``br`` ends a block.
 
-    Null or empty ``html``, or a page without content, gives the empty text. Broken markup is read
-    as far as it goes, and pages of any length or depth are read whole. Null ids and addresses and
-    repeated rows pass through; other columns are ignored.
+    Null or empty ``html``, or a page without content, gives the empty text. Broken markup never
+    fails: an unknown declaration is a comment, a reference beyond Unicode is U+FFFD, and reading
+    goes on after both. Pages of any length or depth are read whole. Null ids and addresses and
+    repeated rows pass through, no rows give no result, and other columns are ignored.
     """
 
     def measure(batches: Batches) -> Batches:

@@ -4,8 +4,10 @@ import html
 import re
 
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from candlelake.llm import queries
+from candlelake.llm import main_text, queries, tag_paths
 from candlelake.llm.main_text import extract_main_text
 from tests.llm.samples import with_clashing_columns
 from tests.support.bars import frame, plan, tuples
@@ -67,8 +69,52 @@ CASES = {
     "long": (STORY * 10_000, "\n".join([TEXT] * 10_000)),
     "empty": ("", ""),
     "null": (None, ""),
+    "empty article": (f"<div class=ad>{CHATTER}</div><article></article><footer>Bye.</footer>", ""),
+    "tied paths": (f"<div class=a>{FIRST}</div><div class=b>{FIRST}</div>", f"{FIRST}\n{FIRST}"),
+    "broken declarations and references": (
+        f"<![foo bar]><![><p>one<![if x]> &#{'9' * 5000};&#{'0' * 5000}65; two<p>three",
+        "one \ufffdA two\nthree",
+    ),
+    "frame words inside the article": (
+        f"<article><h1><a href=/>Flood</a></h1>{STORY}<h2 id=market-share>Shares</h2>"
+        "<section id=related-work><h2 id=related>Before</h2><p>It is <span class=ad>Buy</span>old."
+        "</section><pre><code>x <span class=hljs-comment># y</span> <i class=comment>z</i></code>"
+        f"</pre><div class=share-buttons>Share it.</div><div class=comments>{CHATTER}</div>",
+        f"Flood\n{TEXT}\nShares\nBefore\nIt is old.\nx # y z",
+    ),
 }
 
+WRAPPED = [
+    f"<div class=content-sidebar-wrap><article>{STORY}</article><aside>{CHATTER}</aside></div>",
+    f"<div class='layout sidebar-right'><article>{STORY}</article><p class=sidebar>More.</div>",
+    f"<div class='layout sidebar-right'>{STORY}</div>",
+    f"<div class='widget Blog'><div class=post>{STORY}</div></div><div class=widget>{CHATTER}",
+    f"<main><article class='post comments-open'>{STORY}</article></main>",
+    f"<main><article class='post topic-social'>{STORY}</article></main>",
+    f"<article class='post sponsored'>{STORY}</article>",
+    f"<form><div>{MENU}</div><div>{STORY}</div></form>",
+    f"<form><article>{STORY}</article></form><div>Since 1999</div>",
+]
+CASES |= {body: (f"<nav>{MENU}</nav>{body}<footer>Bye.</footer>", TEXT) for body in WRAPPED}
+
+DEBRIS = "<![ <! <? </ < > ]]> <!-- --> &# &#x ; ' \" = 99999999999 \0 CDATA[ if x <p <div <a <svg"
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*DEBRIS.split(" "), " ", " class=ad", "</article>"]), max_size=25))
+def test_broken_markup_never_fails_nor_loses_the_text_before_it(debris):
+    blocks = main_text._measured_blocks(f"<article>{STORY}{''.join(debris)}")
+    assert [text for text, *_ in blocks[:2]] == [FIRST, SECOND]
+
+
+def test_the_ratios_find_the_article_without_any_list_of_frames(monkeypatch):
+    for name in ("FRAME_WORDS", "FRAME_TAGS", "ARTICLE_WORDS"):
+        monkeypatch.setattr(tag_paths, name, set())
+    page = f"<nav>{MENU}</nav><div class=ad>Buy.</div><article>{STORY}</article><footer>Bye."
+    blocks = main_text._measured_blocks(page)
+    fused = {text: (length * marks) ** 0.5 for text, length, marks, _ in blocks}
+    assert [text for text in fused if fused[text] >= 0.4 * max(fused.values())] == [FIRST, SECOND]
+
 
 def test_layouts_and_odd_rows(spark):
     rows = [(None, name, page) for name, (page, _) in CASES.items()] + [(1, None, "x")] * 2
