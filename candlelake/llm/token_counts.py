@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm.frames import broadcast_if_few, per_text
+from candlelake.llm.frames import per_text
 from candlelake.llm.tokens import Tokenizer
+from candlelake.operators.joins import broadcast_if_few
 from candlelake.workspace import SharedPath, spilled
 
 GROUP = ("source", "lang", "tokenizer")
@@ -143,3 +144,18 @@ class TokenRollup:
         _summed(self.totals().union(written), *GROUP).write.parquet(f"{self._folder}/totals/{name}")
         (self._markers / name).touch()
         return True
+
+    def apply_feed(self, feed: DataFrame, tokenizers: Sequence[Tokenizer]) -> list[int]:
+        """Commit the batches of a change feed in the order of their ids; returns the new ones.
+
+        A row has a ``batch_id`` and is a document as it now reads or, if ``deleted`` is true, the
+        id of one that goes. Batches that were committed before are not even tokenized, and rows
+        without a batch id are passed over. See ``commit`` for all other cases.
+        """
+        listed = feed.select("batch_id").dropna().distinct().collect()
+        waiting = sorted({batch_id for (batch_id,) in listed} - set(self.batches()))
+        for batch_id in waiting:
+            batch = feed.where(F.col("batch_id") == batch_id)
+            counts = count_tokens(batch.where("deleted IS NOT TRUE"), tokenizers)
+            self.commit(batch_id, counts, batch.where("deleted"))
+        return waiting

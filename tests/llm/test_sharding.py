@@ -1,10 +1,12 @@
 """Shuffled shards: an exact round trip, equal sizes, and an order that is random but repeatable."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 
+from candlelake.llm import queries
 from candlelake.llm.sharding import shuffle_into_shards, write_shards
 from tests.llm.samples import documents, with_clashing_columns
 from tests.support.bars import tuples
@@ -60,3 +62,26 @@ def test_fewer_rows_than_shards_and_none(spark, tmp_path):
     placed = tuples(shuffle_into_shards(spark.range(3), shards=5), "shard", "slot")
     assert len(set(placed)) == 3 and {slot for _, slot in placed} == {0}
     assert write_shards(spark.range(0), f"{tmp_path}/shards", shards=2).isEmpty()
+
+
+def test_the_order_is_that_of_a_plain_two_pass_shuffle(spark):
+    rows, buckets = spark.range(300), [[] for _ in range(4)]
+    for value, row in tuples(rows.selectExpr("xxhash64(5, string(id), false) AS hash", "id")):
+        buckets[value % 4].append(row)
+    for number, bucket in enumerate(buckets):
+        np.random.default_rng([5, number]).shuffle(bucket)
+    expected = [(*divmod(place, 75), row) for place, row in enumerate(sum(buckets, []))]
+    assert tuples(shuffle_into_shards(rows, shards=4, seed=5), "shard", "slot", "id") == expected
+
+
+def test_the_query_lists_every_document_in_shards_of_equal_counts(spark, data_folder):
+    folder = f"{data_folder}/sf0.001"
+    texts = tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text")
+    manifest = queries.shard_manifest(spark, folder)
+    assert tuples(manifest, "doc_id", "size", "text_crc32", "law", "grown_shard") == [
+        (n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for n, text in texts
+    ]
+    places = tuples(manifest, "shard", "slot")
+    counts = Counter(shard for shard, _ in places)
+    assert places == [(shard, slot) for shard in range(16) for slot in range(counts[shard])]
+    assert len(counts) == 16 and max(counts.values()) - min(counts.values()) <= 1

@@ -12,6 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candlelake.llm import queries
 from candlelake.llm.packing import pack_documents, packed_sequences, plan_packs
 from candlelake.llm.token_counts import TokenRollup, count_tokens
 from candlelake.llm.tokens import DEFAULT_VOCABULARY, load_tokenizer
@@ -67,6 +68,52 @@ def test_a_plan_places_every_rank_once_without_gaps(histogram):
     assert sorted(filled) == list(range(len(filled)))
 
 
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 40)))
+def test_a_plan_fills_packs_as_placing_pieces_one_by_one_does(histogram):
+    packs = []
+    for length in sorted(histogram, reverse=True):
+        for waiting in range(histogram[length], 0, -1):
+            if not packs or min(packs) + length > 32:
+                packs += [0] * -(-waiting // (32 // length))
+            packs[packs.index(min(packs))] += length
+    planned = Counter()
+    for length, _, count, first, _ in plan_packs(histogram, 32):
+        planned.update(dict.fromkeys(range(first, first + count), length))
+    assert sorted(planned.values()) == sorted(packs)
+
+
+def test_the_packing_query_holds_every_id_and_no_rows_give_no_sequences(
+    spark, data_folder, tokenizer, true_ids
+):
+    folder, expected = f"{data_folder}/sf0.001", []
+    for doc_id, text in tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text"):
+        ids = np.array([*true_ids(text), 0], "<u4")
+        for start in range(0, len(ids), 1024):
+            expected.append((doc_id, start, zlib.crc32(ids[start : start + 1024]), len(ids)))
+    pieces = queries.packed_pieces(spark, folder)
+    assert tuples(pieces, "doc_id", "start", "ids_crc32", "doc_tokens") == expected
+    assert packed_sequences(documents(spark, []), tokenizer).isEmpty()
+
+
+def test_a_change_feed_leaves_the_totals_of_its_last_state_and_counts_once(
+    spark, tmp_path, tokenizer, true_ids
+):
+    changes = [
+        (7, 1, "revised and longer", "en", "books", None),
+        (7, 2, None, None, None, True),
+        (3, 1, "draft", "en", "web", False),
+        (3, 2, "withdrawn", "en", "web", False),
+        (3, 3, None, None, "web", False),
+        (None, 4, "never committed", "en", "web", False),
+    ]
+    columns = "batch_id int, doc_id long, text string, lang string, source string, deleted boolean"
+    feed = frame(spark, columns, changes)
+    totals = queries.feed_totals(feed).where(f"tokenizer = '{tokenizer.version}'").drop("tokenizer")
+    assert tuples(totals) == [("books", "en", 1, len(true_ids(changes[0][2]))), ("web", None, 1, 0)]
+    rollup = TokenRollup(spark, str(tmp_path))
+    assert [rollup.apply_feed(feed.limit(2), [tokenizer]) for _ in range(2)] == [[7], []]
+
+
 def test_many_pieces_of_one_short_length_share_their_sequences():
     assert max(p.first_sequence + p.packs for p in plan_packs({4: 10**12}, 16)) == 10**12 // 4
 
