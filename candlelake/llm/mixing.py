@@ -1,9 +1,10 @@
 """Mixing a corpus to target domain weights when documents belong to domains only by degree.
 
 A document with ``t`` tokens, posteriors ``p`` and sampling rate ``r`` adds ``r t p`` to the
-domains' expected totals. The rates, one per document, minimise the squared gap between those totals
-and the targets within ``0 <= r <= max_rate``, by accelerated projected gradient descent (Beck and
-Teboulle's FISTA, 2009). Each step is one aggregation over all documents.
+domains' expected totals. The rates, one per document, minimise the squared gaps between those
+totals and the targets, each relative to its domain's size, within ``0 <= r <= max_rate``. They are
+fitted by projected gradient descent. Each step is one aggregation over all documents, which tries
+the gradient in several lengths and scalings at once and also bounds the loss from below.
 
 A step moves a rate by the document's posteriors times one small vector. So the list of those
 vectors reproduces every rate wherever it is needed, and no rate is stored or joined.
@@ -12,87 +13,175 @@ vectors reproduces every rate wherever it is needed, and no rate is stored or jo
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.domains import DomainClassifier
 from candlelake.llm.frames import Batches, per_text, to_lists, to_matrix
+from candlelake.llm.tokens import Tokenizer
 from candlelake.llm.words import word_bounds
-from candlelake.workspace import spilled
+from candlelake.workspace import pin, spilled
 
-_RATED = "tokens long, posteriors array<double>, rate double"
+# A gradient step of length 1 always lowers the loss; the longer ones mostly lower it more.
+_LENGTHS = 4.0 ** np.arange(9)
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the ``wanted`` and the ``expected`` tokens of each domain."""
+    """Fitted rates, with the ``wanted`` and the ``expected`` tokens of each domain.
+
+    Tokens are those of the ``tokenizer``, or words if there is none.
+    """
 
     classifier: DomainClassifier
-    first_rate: float
+    tokenizer: Tokenizer | None
     max_rate: float
+    first_rate: float = 1.0
     steps: tuple[np.ndarray, ...] = ()
     wanted: Mapping[str, float] | None = None
     expected: Mapping[str, float] | None = None
 
-    def rates(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after all steps, and the points ahead of them at which the next is taken."""
-        rates = ahead = np.full(len(posteriors), self.first_rate)
-        for done, step in enumerate(self.steps):
-            moved = np.clip(ahead - np.einsum("td,d->t", posteriors, step), 0, self.max_rate)
-            rates, ahead = moved, moved + done / (done + 3) * (moved - rates)
-        return rates, ahead
+    def moved(self, rates: np.ndarray, posteriors: np.ndarray, step: np.ndarray) -> np.ndarray:
+        """The ``rates`` after one more step, projected onto their bounds."""
+        return np.clip(rates - np.einsum("td,d->t", posteriors, step), 0, self.max_rate)
+
+    def rates(self, posteriors: np.ndarray) -> np.ndarray:
+        """The rates after all steps."""
+        rates = np.full(len(posteriors), self.first_rate)
+        for step in self.steps:
+            rates = self.moved(rates, posteriors, step)
+        return rates
+
+
+def _chance(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**52)) / 2**52
+
+
+def _scored(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+    """``doc_id``, a random ``chance``, ``tokens`` and ``posteriors`` of every row."""
+    classifier = mixture.classifier
+    encode = mixture.tokenizer and mixture.tokenizer.encoder(documents.sparkSession)
+
+    def score(texts: pa.Array) -> pa.Array:
+        split = encode or (lambda text: word_bounds(text.encode())[0])
+        tokens = pa.array([len(split(text)) for text in texts.to_pylist()], pa.int64())
+        columns = [tokens, to_lists(classifier.posteriors(texts))]
+        return pa.StructArray.from_arrays(columns, ["tokens", "posteriors"])
+
+    scored = per_text(score, "tokens long, posteriors array<double>").alias("scored")
+    rows = documents.select("doc_id", _chance(seed).alias("chance"), scored)
+    return rows.select("doc_id", "chance", "scored.*")
+
+
+class _Trials(NamedTuple):
+    """Per step tried, the domains' ``totals`` and the ``grams`` of the posteriors of free rates.
 
-    def rated(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's tokens, which are its words, its posteriors and its rate."""
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        tokens = pa.array([len(word_bounds(text)[0]) for text in encoded], pa.int64())
-        posteriors = self.classifier.posteriors(texts)
-        columns = [tokens, to_lists(posteriors), pa.array(self.rates(posteriors)[0])]
-        return pa.StructArray.from_arrays(columns, ["tokens", "posteriors", "rate"])
+    No rates give totals whose product with the first step is below ``least``.
+    """
+
+    totals: np.ndarray
+    grams: np.ndarray
+    least: float
 
 
-def _domain_totals(scored: DataFrame, mixture: Mixture) -> np.ndarray:
-    """Tokens per domain in three rows: unweighted, at the rates, and at the points ahead."""
-    domains = len(mixture.classifier.domains)
+def _try_steps(scored: DataFrame, mixture: Mixture, steps: list[np.ndarray]) -> _Trials:
+    domains, mixture = len(mixture.classifier.domains), replace(mixture, tokenizer=None)
 
     def add_up(batches: Batches) -> Batches:
-        totals = np.zeros((3, domains))
+        sums, least = np.zeros((len(steps), 1 + domains, domains)), 0.0
         for batch in batches:
             posteriors = to_matrix(batch["posteriors"])
-            rates = np.stack([np.ones(len(batch)), *mixture.rates(posteriors)])
-            totals += np.einsum("rt,td->rd", rates * batch["tokens"].to_numpy(), posteriors)
-        yield pa.record_batch({"totals": to_lists(totals.reshape(1, -1))})
+            tokens, rates = posteriors * np.c_[batch["tokens"]], mixture.rates(posteriors)
+            least += mixture.max_rate * np.minimum(tokens @ steps[0], 0).sum()
+            for total, step in zip(sums, steps):
+                moved = mixture.moved(rates, posteriors, step)
+                is_free = (moved > 0) & (moved < mixture.max_rate)
+                total += np.vstack([moved, posteriors.T * is_free]) @ tokens
+        yield pa.record_batch({"cell": np.arange(sums.size + 1), "part": np.append(sums, least)})
 
-    sums = (f"coalesce(sum(totals[{index}]), 0)" for index in range(3 * domains))
-    totals = scored.mapInArrow(add_up, "totals array<double>").selectExpr(*sums).first()
-    return np.reshape(totals, (3, domains))
+    rows = scored.select("tokens", "posteriors").mapInArrow(add_up, "cell long, part double")
+    cells = rows.groupBy("cell").sum("part").toArrow().sort_by("cell").column(1).to_numpy()
+    sums = cells[:-1].reshape(len(steps), 1 + domains, domains)
+    return _Trials(sums[:, 0], sums[:, 1:], cells[-1])
 
 
 def _descended(
     scored: DataFrame,
     mixture: Mixture,
-    natural: np.ndarray,
+    gram: np.ndarray,
     wanted: np.ndarray,
-    allowed: float,
-    max_steps: int,
-) -> tuple[Mixture, np.ndarray]:
-    """Step from even rates towards the ``wanted`` totals. Also returns the totals reached."""
-    expected = ahead = mixture.first_rate * natural
-    for _ in range(max_steps):
-        if np.abs(expected - wanted).max() <= allowed:
+    tolerance: float,
+    may_shrink: bool = False,
+) -> tuple[Mixture, np.ndarray, np.ndarray] | None:
+    """Step from even rates until the totals are near the ``wanted`` ones, or provably the nearest.
+
+    Returns the mixture, its totals and the wanted ones. If those ``may_shrink``, they do so in
+    proportion whenever they prove to be out of reach, and the result is None if nothing is left.
+    """
+    natural, asked = gram.sum(axis=0), wanted.sum()
+    sizes, floor = np.maximum(natural, 1), 0.0
+    expected = mixture.first_rate * natural
+
+    def loss(totals: np.ndarray) -> np.ndarray:
+        return ((totals - wanted) ** 2 / sizes).sum(axis=-1)
+
+    while np.abs(expected - wanted).max() > tolerance * wanted.sum():
+        # The duality gap bounds the squared distance to the best totals that any rates can give.
+        if (loss(expected) - floor) * sizes.max() <= (tolerance * wanted.sum()) ** 2:
             break
-        # Gaps count relative to a domain's size, which makes 1 the longest safe step.
-        step = (ahead - wanted) / np.maximum(natural, 1)
-        mixture, before = replace(mixture, steps=(*mixture.steps, step)), expected
-        _, expected, ahead = _domain_totals(scored, mixture)
-        if np.abs(expected - before).max() <= allowed / 50:
+        gap = expected - wanted
+        gradient = gap / sizes
+        scaled = [np.linalg.solve(gram + np.diag(sizes) / length, gap) for length in _LENGTHS]
+        steps = [*(length * gradient for length in _LENGTHS), *scaled]
+        trials = _try_steps(scored, mixture, steps)
+        best = loss(trials.totals).argmin()
+        if is_lower := loss(trials.totals[best]) < loss(expected):
+            mixture = replace(mixture, steps=(*mixture.steps, steps[best]))
+            expected, gram = trials.totals[best], trials.grams[best]
+        beyond_reach = max(trials.least - gradient @ wanted, 0)
+        if may_shrink and beyond_reach and (is_lower or beyond_reach > gradient @ gap / 2):
+            wanted = wanted * trials.least / (gradient @ wanted)
+            if wanted.sum() <= tolerance * asked:
+                return None
+        elif is_lower:
+            floor = max(floor, beyond_reach**2 / (gradient @ gap))
+        else:
+            # Not even the safe step helps, so the projected gradient is zero.
             break
-    return mixture, expected
+    return mixture, expected, wanted
+
+
+def _fitted(
+    scored: DataFrame,
+    mixture: Mixture,
+    targets: Mapping[str, float],
+    budget: float | None,
+    tolerance: float,
+) -> Mixture:
+    if min([*targets.values(), budget or 0]) < 0 or min(mixture.max_rate, tolerance) <= 0:
+        raise ValueError("Targets and the budget cannot be negative, nor the bounds zero.")
+    domains, max_rate = mixture.classifier.domains, mixture.max_rate
+    all_free = replace(mixture, first_rate=max_rate / 2)
+    gram = _try_steps(scored, all_free, [np.zeros(len(domains))]).grams[0]
+    present = gram.sum(axis=0) / max(gram.sum(), 1)
+    weights = np.array([targets.get(domain, 0.0) for domain in domains])
+    shares = weights / weights.sum() if weights.any() else present
+    scarcest = max_rate * min(present[shares > 0] / shares[shares > 0], default=0) or max_rate
+
+    size = scarcest if budget is None else budget
+    even = replace(mixture, first_rate=float(min(size, max_rate)))
+    start = scored, even, gram, size * gram.sum() * shares, tolerance
+    mixture, expected, wanted = _descended(*start, may_shrink=budget is None) or _descended(*start)
+    if (gap := np.abs(expected - wanted).max()) > tolerance * wanted.sum():
+        _log.warning("The nearest mixture misses a target by %.0f tokens.", gap)
+    wanted, expected = (dict(zip(domains, each.tolist())) for each in (wanted, expected))
+    return replace(mixture, wanted=wanted, expected=expected)
 
 
 def fit_mixture(
@@ -102,82 +191,76 @@ def fit_mixture(
     budget: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
-    max_steps: int = 200,
+    tokenizer: Tokenizer | None = None,
 ) -> Mixture:
     """Fit rates that share ``budget`` times the corpus's tokens among domains as ``targets`` do.
 
     Targets are relative weights. A domain without one gets none, and a target for a domain that
     the classifier does not know is shared among the others; if it knows none, the corpus keeps
-    its proportions. The fit ends when every domain is within ``tolerance`` of its share. Targets
-    that no rates can meet give the nearest mixture, and a warning.
+    its proportions. The fit ends when every domain is within ``tolerance`` of its share, however
+    many steps that takes. Targets that no rates can meet give the nearest mixture, and a warning.
+    Name the ``tokenizer`` with which the corpus will be packed; without one, words are counted.
 
     A ``budget`` of None stands for the largest at which the targets can be met. If there is none,
     it is the one that uses up the scarcest domain.
+
+    Null and empty texts have no tokens, repeated rows all count, and other columns are ignored. A
+    corpus without tokens or without rows gets even rates.
     """
-    if min(targets.values(), default=0) < 0 or (budget or 0) < 0:
-        raise ValueError("Targets and the budget cannot be negative.")
-    unfitted = Mixture(classifier, 1.0, max_rate)
-    scored = documents.select(per_text(unfitted.rated, _RATED).alias("rated"))
-    with spilled(documents.sparkSession, scored.select("rated.*").drop("rate")) as scored:
-        natural = _domain_totals(scored, unfitted)[0]
-        present = natural / max(natural.sum(), 1)
-        weights = np.array([targets.get(domain, 0.0) for domain in classifier.domains])
-        shares = weights / weights.sum() if weights.any() else present
-
-        def fit(budget: float) -> tuple[Mixture, np.ndarray, np.ndarray]:
-            wanted = budget * natural.sum() * shares
-            even = replace(unfitted, first_rate=float(min(budget, max_rate)))
-            allowed = tolerance * wanted.sum()
-            return *_descended(scored, even, natural, wanted, allowed, max_steps), wanted
-
-        scarcest = max_rate * min(present[shares > 0] / shares[shares > 0], default=0) or max_rate
-        mixture, expected, wanted = nearest = fit(scarcest if budget is None else budget)
-        # The scarcest domain's documents bring other domains along, which can leave less room. No
-        # rates get past the plane that touches the nearest mixture, so the budget drops to it.
-        while budget is None and np.abs(expected - wanted).max() > tolerance * wanted.sum():
-            normal = (wanted - expected) / np.maximum(natural, 1)
-            reached, asked = normal @ expected, normal @ wanted
-            lower = reached / asked * wanted.sum() / natural.sum() if 0 < reached < asked else 0
-            if lower <= tolerance * scarcest:
-                mixture, expected, wanted = nearest
-                break
-            mixture, expected, wanted = fit(lower)
-    if (gap := np.abs(expected - wanted).max()) > tolerance * wanted.sum():
-        _log.warning("The nearest mixture misses a target by %.0f tokens.", gap)
-    wanted, expected = (dict(zip(classifier.domains, each.tolist())) for each in (wanted, expected))
-    return replace(mixture, wanted=wanted, expected=expected)
+    unfitted = Mixture(classifier, tokenizer, max_rate)
+    scored = _scored(documents, unfitted).select("tokens", "posteriors")
+    with spilled(documents.sparkSession, scored) as scored:
+        return _fitted(scored, unfitted, targets, budget, tolerance)
 
 
-def _drawn(documents: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
-    """Each ``row`` with how it is ``rated`` and its ``copies``, the rate rounded at random."""
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**52)) / 2**52
-    rated = per_text(mixture.rated, _RATED)
-    return documents.select(
-        F.struct("*").alias("row"), rated.alias("rated"), chance.alias("chance")
-    ).withColumn("copies", F.expr("int(floor(rated.rate + chance))"))
+def _rated(scored: DataFrame, mixture: Mixture) -> DataFrame:
+    rates = replace(mixture, tokenizer=None).rates
+
+    @F.arrow_udf("double")
+    def rate(posteriors: pa.Array) -> pa.Array:
+        return pa.array(rates(to_matrix(posteriors)))
+
+    likeliest = F.expr("int(array_position(posteriors, array_max(posteriors)))")
+    return scored.withColumn("rate", rate("posteriors")).select(
+        "doc_id",
+        "tokens",
+        F.element_at(F.lit(list(mixture.classifier.domains)), likeliest).alias("domain"),
+        "posteriors",
+        "rate",
+        F.expr("int(floor(rate + chance)) AS copies"),
+    )
 
 
 def document_rates(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """``doc_id``, ``tokens``, the likeliest ``domain``, ``posteriors``, ``rate`` and ``copies``.
 
-    Every row gets a result, whatever is null in it. Texts of any length are read whole; a null or
-    empty one has no tokens, so its rate affects no total. Equal texts get equal rates, repeated
-    rows equal copies, and of tied domains the first by name is the likeliest. No rows give no
-    result, and other columns are ignored.
+    The copies are the rate, rounded at random. Every row gets a result, whatever is null in it.
+    Texts of any length are read whole; a null or empty one has no tokens, so its rate affects no
+    total. Equal texts get equal rates, repeated rows equal copies, and of tied domains the first by
+    name is the likeliest. No rows give no result, and other columns are ignored.
     """
-    domains, posteriors = F.lit(list(mixture.classifier.domains)), F.col("rated.posteriors")
-    likeliest = F.array_position(posteriors, F.array_max(posteriors)).cast("int")
-    return _drawn(documents, mixture, seed).select(
-        "row.doc_id",
-        "rated.tokens",
-        F.element_at(domains, likeliest).alias("domain"),
-        posteriors,
-        "rated.rate",
-        "copies",
-    )
+    return _rated(_scored(documents, mixture, seed), mixture)
+
+
+def fitted_rates(
+    documents: DataFrame,
+    classifier: DomainClassifier,
+    targets: Mapping[str, float],
+    budget: float | None = 1.0,
+    max_rate: float = 4.0,
+    tolerance: float = 1e-3,
+    tokenizer: Tokenizer | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The ``document_rates`` after ``fit_mixture``, for which the texts are read only once."""
+    unfitted = Mixture(classifier, tokenizer, max_rate)
+    scored = pin(_scored(documents, unfitted, seed))
+    return _rated(scored, _fitted(scored, unfitted, targets, budget, tolerance))
 
 
 def mix_documents(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Each row of ``documents``, unchanged, as often as ``document_rates`` gives it copies."""
-    drawn = _drawn(documents, mixture, seed)
-    return drawn.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
+    rates, classifier = replace(mixture, tokenizer=None).rates, mixture.classifier
+    rate = per_text(lambda texts: pa.array(rates(classifier.posteriors(texts))), "double")
+    drawn = documents.select(F.struct("*").alias("row"), F.floor(rate + _chance(seed)).alias("n"))
+    return drawn.selectExpr("row", "explode(array_repeat(0, int(n)))").select("row.*")

@@ -9,13 +9,14 @@ from candlelake.llm.byte_repeats import remove_byte_repeats
 from candlelake.llm.domains import DomainClassifier, fit_domain_classifier
 from candlelake.llm.lexicon import Lexicon
 from candlelake.llm.main_text import extract_main_text
-from candlelake.llm.mixing import document_rates, fit_mixture
+from candlelake.llm.mixing import fitted_rates
 from candlelake.llm.multiprobe import approximate_neighbours
 from candlelake.llm.near_duplicates import near_duplicate_components
 from candlelake.llm.packing import pack_documents
 from candlelake.llm.passages import remove_repeated_passages
 from candlelake.llm.pivot_search import exact_top_k
 from candlelake.llm.sharding import write_shards
+from candlelake.llm.token_counts import TokenRollup
 from candlelake.llm.tokens import load_tokenizer
 from candlelake.llm.toxicity import learn_lexicon, score_toxicity
 from candlelake.llm.vectors import usable_vectors
@@ -31,6 +32,9 @@ TABLES = {
 # A fifth of the labels is never learned from, so that it can measure the models.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
+# The tokenizer versions under which totals are kept.
+VOCABULARIES = ("byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken")
+
 # The wanted share of tokens for good text in each language, and for poor text in any.
 LOW_QUALITY = "low_quality"
 DOMAIN_TARGETS = {"en": 0.42, "de": 0.2, "fr": 0.2, "es": 0.13, LOW_QUALITY: 0.05}
@@ -115,11 +119,18 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def feed_totals(feed: DataFrame) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version after a whole change feed."""
+    rollup = TokenRollup(feed.sparkSession, scratch_folder(feed.sparkSession, "token-rollup"))
+    rollup.apply_feed(feed, [load_tokenizer(name) for name in VOCABULARIES])
+    return rollup.totals()
+
+
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to take each document for a corpus of the same size with the target weights."""
     documents = read_table(spark, folder, "documents")
     classifier = language_and_quality(documents, read_table(spark, folder, "labels"))
-    return document_rates(documents, fit_mixture(documents, classifier, DOMAIN_TARGETS))
+    return fitted_rates(documents, classifier, DOMAIN_TARGETS, tokenizer=load_tokenizer())
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

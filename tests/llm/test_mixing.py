@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from candlelake.llm import queries
 from candlelake.llm.domains import DomainClassifier, fit_domain_classifier
-from candlelake.llm.mixing import document_rates, fit_mixture, mix_documents
+from candlelake.llm.mixing import document_rates, fit_mixture, fitted_rates, mix_documents
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.support.bars import tuples
 
@@ -85,3 +86,34 @@ def test_without_labels_every_document_gets_the_same_rate(corpus):
     unlabelled = fit_domain_classifier(corpus, corpus.selectExpr("doc_id", "NULL AS domain"))
     mixture = fit_mixture(corpus, unlabelled, TARGETS, budget=2)
     assert set(tuples(document_rates(corpus, mixture), "rate", "copies")) == {(2, 2)}
+
+
+def test_the_nearest_mixture_is_that_of_coordinate_descent(corpus, classifier):
+    vague = DomainClassifier(classifier.domains, 0.1 * classifier.weights)
+    rows = fitted_rates(corpus, vague, TARGETS, budget=0.9, max_rate=1).collect()
+    tokens = np.array([row.tokens * np.array(row.posteriors) for row in rows if row.tokens])
+    sizes, wanted = tokens.sum(axis=0), 0.9 * tokens.sum() * np.array([0.3, 0.4, 0.3])
+    rates, gap = np.zeros(len(tokens)), -wanted
+    for _ in range(100):
+        for number, added in enumerate(tokens):
+            best = rates[number] - (gap / sizes) @ added / ((added / sizes) @ added)
+            best = min(max(best, 0), 1)
+            gap, rates[number] = gap + (best - rates[number]) * added, best
+    assert np.abs(gap).max() > 0.01 * wanted.sum()
+    assert totals(rows, "rate") == approx(wanted + gap, abs=0.001 * wanted.sum())
+
+
+def test_tied_domains_go_to_the_first_and_no_rows_give_no_result(corpus, classifier):
+    tied = DomainClassifier(classifier.domains, 0 * classifier.weights)
+    mixture = fit_mixture(corpus.limit(0), tied, TARGETS)
+    assert document_rates(corpus.limit(0), mixture).isEmpty()
+    assert set(tuples(document_rates(corpus, mixture), "domain", "rate")) == {("de", 1)}
+
+
+def test_the_query_meets_the_targets_in_the_tokens_that_packing_counts(spark, data_folder):
+    folder = f"{data_folder}/sf0.01"
+    rows = queries.mixing_rates(spark, folder).collect()
+    packed = tuples(queries.packed_pieces(spark, folder).where("start = 0"), "doc_id", "doc_tokens")
+    assert sorted((row.doc_id, row.tokens + 1) for row in rows) == packed
+    shares = [share for _, share in sorted(queries.DOMAIN_TARGETS.items())]
+    assert totals(rows, "rate") / sum(row.tokens for row in rows) == approx(shares, abs=0.001)
