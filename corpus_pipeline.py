@@ -42,10 +42,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep as many tokens as leave the domains their target weights; all if none is labelled.
 
-    No document is repeated, as that would undo the stages before this one.
+    Tokens are those that packing counts. No document is repeated, as that would undo the stages
+    before this one.
     """
     classifier = language_and_quality(docs, read_table(spark, sf_dir, "labels"))
-    mixture = fit_mixture(docs, classifier, DOMAIN_TARGETS, budget=None, max_rate=1.0)
+    mixture = fit_mixture(
+        docs, classifier, DOMAIN_TARGETS, budget=None, max_rate=1.0, tokenizer=load_tokenizer()
+    )
     return mix_documents(docs, mixture)
 
 
