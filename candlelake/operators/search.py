@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlelake.functions.evaluation import evaluated_once
 from candlelake.functions.text import normalize_symbol
 from candlelake.operators.joins import look_up
 from candlelake.operators.postings import PostingLists
@@ -37,23 +38,22 @@ _MATCHES = pa.schema({"term": pa.string(), "symbol": pa.string()})
 
 
 def _term_keys(terms: DataFrame) -> DataFrame:
-    """Each term's ``key``: its gram with the most letters, or a pair if no gram has two."""
-    grams = f"""transform(split(core, '%+'), piece -> struct(
-        length(replace(left(piece, {GRAM_LENGTH}), '_')) AS letters,
-        left(piece, {GRAM_LENGTH}) AS text))"""
-    key = """CASE WHEN letters = '' THEN 'length ' || length(replace(core, '%'))
-                  WHEN gram.letters > 1 OR length(letters) = 1 THEN 'gram ' || gram.text
-                  ELSE 'pair ' || left(letters, 2) END AS key"""
+    """Each term's ``key``: itself if that is ``decisive``, else its longest run or first pair."""
+    runs = "transform(split(term, '[%_]+'), run -> struct(length(run) AS size, run AS text))"
+    key = f"""CASE WHEN letters = '' THEN 'length ' || length(replace(core, '%'))
+                   WHEN decisive THEN 'gram ' || core
+                   WHEN run.size = 1 AND length(letters) > 1 THEN 'pair ' || left(letters, 2)
+                   ELSE 'gram ' || left(run.text, {GRAM_LENGTH}) END AS key"""
     decisive = f"letters = '' OR (length(core) <= {GRAM_LENGTH} AND NOT contains(core, '%'))"
     return (
         terms.selectExpr("term", "btrim(term, '%') AS core", "translate(term, '%_', '') AS letters")
-        .selectExpr("*", f"array_max({grams}) AS gram")
-        .selectExpr("term", key, f"{decisive} AS decisive")
+        .selectExpr("*", f"array_max({runs}) AS run", f"{decisive} AS decisive")
+        .selectExpr("term", key, "decisive")
     )
 
 
-def _symbol_keys(index: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each symbol with all its keys, of the grams those whose shape is ``asked`` for."""
+def _decisive_keys(symbols: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each symbol with its lengths, and with those of its grams whose shape is ``asked`` for."""
     # Which places of a gram are wildcards. There are at most 2 ** (GRAM_LENGTH + 1) such shapes.
     shape = F.expr("regexp_replace(substr(key, 6), '[^_]', 'x')")
     shapes = asked.where("startswith(key, 'gram ')").agg(F.collect_set(F.split(shape, "")))
@@ -61,18 +61,20 @@ def _symbol_keys(index: DataFrame, asked: DataFrame) -> DataFrame:
         transform(sequence(1, length(folded) - size(shape) + 1), start -> 'gram ' || array_join(
             transform(shape, (place, at) -> if(place = '_', '_', substr(folded, start + at, 1))),
             ''))))"""
+    lengths = "transform(sequence(0, length(folded)), size -> 'length ' || size)"
+    shaped = symbols.withColumn("shapes", F.explode(F.array(shapes.scalar())))
+    return shaped.selectExpr("symbol", f"explode(array_distinct({grams} || {lengths})) AS key")
+
+
+def _other_keys(symbols: DataFrame) -> DataFrame:
+    """Each symbol with its pairs, and with its grams that have no wildcard."""
+    grams = f"""flatten(transform(sequence(1, length(folded)), start ->
+        transform(sequence(1, {GRAM_LENGTH}), size -> 'gram ' || substr(folded, start, size))))"""
     pairs = """flatten(transform(letters, first -> transform(
         filter(letters, second -> locate(second, folded, instr(folded, first) + 1) > 0),
         second -> 'pair ' || first || second)))"""
-    lengths = "transform(sequence(0, length(folded)), size -> 'length ' || size)"
-    letters = "array_distinct(regexp_extract_all(upper(symbol), '(?s).', 0)) AS letters"
-    return (
-        index.select("symbol")
-        .distinct()
-        .selectExpr("symbol", "upper(symbol) AS folded", letters)
-        .withColumn("shapes", F.explode(F.array(shapes.scalar())))
-        .selectExpr("symbol", f"explode(array_distinct({grams} || {pairs} || {lengths})) AS key")
-    )
+    spelled = symbols.selectExpr("*", "array_distinct(split(folded, '')) AS letters")
+    return spelled.selectExpr("symbol", f"explode(array_distinct({grams} || {pairs})) AS key")
 
 
 def _intersected(asked: DataFrame, held: DataFrame, count: int, tile_rows: int) -> DataFrame:
@@ -121,9 +123,11 @@ def matching_symbols(
 
     A term has more only if its key is spread over several tiles, and then that many per tile.
     """
-    held, asked = _symbol_keys(index, _term_keys(terms)), _term_keys(terms.distinct())
-    decided = look_up(asked.where("decisive"), top_rows(held, ["key"], ["symbol"], count), "key")
-    others = _intersected(asked.where("NOT decisive"), held, count, tile_rows)
+    symbols = index.select("symbol").distinct().withColumn("folded", F.upper("symbol"))
+    asked = _term_keys(terms.distinct())
+    firsts = top_rows(_decisive_keys(symbols, _term_keys(terms)), ["key"], ["symbol"], count)
+    decided = look_up(asked.where("decisive"), firsts, "key")
+    others = _intersected(asked.where("NOT decisive"), _other_keys(symbols), count, tile_rows)
     return decided.select("term", "symbol").union(others)
 
 
@@ -137,7 +141,7 @@ def answer_searches(
     """
     searches = (
         requests.where("endpoint = 'search'")
-        .select("request_id", normalize_symbol("term").alias("term"))
+        .select("request_id", evaluated_once(normalize_symbol("term").alias("term")))
         .where("term IS NOT NULL")
     )
     symbols = matching_symbols(searches.select("term"), index, results)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions import paths
-from candlelake.functions.labels import differing_fields, first_label
+from candlelake.functions.labels import differing_fields
 from candlelake.operators.cleaning import accepted, parse_records
 from candlelake.operators.joins import look_up
 from candlelake.operators.keyed import keep_greatest, keep_last
@@ -74,21 +74,13 @@ def changes(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
     Their ``outcome`` is ``inserted`` or ``updated``. A bar that is older by the ``order`` columns,
     or that differs from the old one in its origin at most, is left out.
     """
-    payload = [name for name in old.columns if name not in BAR_KEY]
-    values = [name for name in payload if name not in ORIGIN]
-
-    def compared(operator: str, names: Sequence[str]) -> str:
-        old_names = ", ".join(f"old.{name}" for name in names)
-        return f"struct({', '.join(names)}) {operator} struct({old_names})"
-
-    outcomes = {
-        "inserted": "old IS NULL",
-        "updated": f"{compared('>=', order)} AND {compared('!=', values)}",
-    }
+    values = F.struct(*(name for name in old.columns if name not in (*BAR_KEY, *ORIGIN)))
+    known = old.select(*BAR_KEY, values.alias("old_values"), F.struct(*order).alias("old_origin"))
+    is_update = (values != F.col("old_values")) & (F.struct(*order) >= F.col("old_origin"))
     return (
-        new.join(old.select(*BAR_KEY, F.struct(*payload).alias("old")), list(BAR_KEY), "left")
-        .select(*old.columns, first_label(outcomes).alias("outcome"))
-        .where("outcome IS NOT NULL")
+        new.join(known, list(BAR_KEY), "left")
+        .where(F.isnull("old_values") | is_update)
+        .selectExpr(*old.columns, "if(old_values IS NULL, 'inserted', 'updated') AS outcome")
     )
 
 

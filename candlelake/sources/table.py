@@ -75,7 +75,7 @@ class ParquetTable:
         if self.exists():
             return self.read()
         nulls = [f"cast(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        return self.spark.range(0).selectExpr(*nulls)
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the partitions in which ``rows`` fall."""
