@@ -127,7 +127,8 @@ def packed_sequences(
     """The sequences of ``pack_documents``, ready for a trainer.
 
     Returns ``sequence_id``, the padded ``ids`` as little-endian 32-bit numbers, and the ``doc_ids``
-    and ``lengths`` of its pieces in order, from which attention masks are made.
+    and ``lengths`` of its pieces in order, from which attention masks are made. Nulls, empty and
+    long texts, repeated rows and other columns are treated as there; no rows give no sequences.
     """
     piece = ["doc_id", *_PIECE_NUMBERS]
     placed = pack_documents(documents, tokenizer, capacity, end_id)
