@@ -32,6 +32,10 @@ from candlelake.operators.indicators import (
 from candlelake.operators.series import MIN_HISTORY, with_year
 from candlelake.schemas import BAR_KEY, ENRICHED_BARS, INDICATORS, ddl
 
+# The indicators that depend on a series' whole past, and the most bars that the others look at.
+RECURSIVE = ("ema_12", "ema_26", "macd_signal")
+LONGEST_FRAME = max(MEAN_BARS)
+
 
 def _series_ends(bars: pa.RecordBatch) -> np.ndarray:
     return pc.run_end_encode(bars["symbol"]).run_ends.to_numpy()
@@ -58,14 +62,18 @@ def _indicators(bars: pa.RecordBatch, bar_no: np.ndarray) -> dict[str, np.ndarra
     def mean(values: np.ndarray, count: int) -> np.ndarray:
         return trailing_means(values, bar_no, count)
 
-    def smooth(values: np.ndarray, span: int) -> np.ndarray:
-        decay = span_decay(span)
-        return discounted_sums(values, bar_no, decay) / total_weights(bar_no, decay)
+    def smooth(values: np.ndarray, span: int, name: str) -> np.ndarray:
+        decay, skipped = span_decay(span), 0
+        sums = discounted_sums(values, bar_no, decay)
+        if "skipped" in bars.schema.names:
+            skipped, last = (np.asarray(bars[each]) for each in ("skipped", f"last_{name}"))
+            sums += np.where(skipped, last * total_weights(skipped, decay) * decay**bar_no, 0)
+        return sums / total_weights(skipped + bar_no, decay)
 
     previous = np.where(bar_no > 1, np.roll(closes, 1), np.nan)
     gains, moves = np.fmax(closes - previous, 0), np.fmax(np.abs(closes - previous), 0)
-    fast, slow = (smooth(closes, span) for span in EMA_SPANS)
-    signal = smooth(fast - slow, SIGNAL_SPAN)
+    fast, slow = (smooth(closes, span, f"ema_{span}") for span in EMA_SPANS)
+    signal = smooth(fast - slow, SIGNAL_SPAN, "macd_signal")
     middle = mean(closes, BAND_BARS)
     width = BAND_DEVIATIONS * frames(closes, BAND_BARS).std(axis=1, ddof=1)
     usual_volume = mean(volumes, VOLUME_BARS)
@@ -93,6 +101,10 @@ def enrich(bars: DataFrame, min_bars: int = MIN_HISTORY, tasks: int | None = Non
     Undefined values are null, never NaN or infinite. Further input columns follow at the end.
     Spark cannot push a later filter through this step, so choose symbols before it. Symbols are
     hashed into ``tasks`` parts, by default as many as Spark sees fit.
+
+    A series can be resumed. Its bars then say how many earlier ones are ``skipped`` and, in
+    ``last_ema_12`` and so on, the ``RECURSIVE`` indicators of the last of those. All indicators are
+    then right from the ``LONGEST_FRAME``-th given bar on.
     """
 
     def add_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlelake.operators import confirmations
 from candlelake.operators.confirmations import CONFIRMATIONS, SOURCE, SYMBOL_YEAR
-from candlelake.operators.enrichment import enrich
+from candlelake.operators.enrichment import LONGEST_FRAME, RECURSIVE, enrich
 from candlelake.operators.joins import broadcast_if_few
 from candlelake.operators.keyed import upsert
 from candlelake.operators.series import MIN_HISTORY, with_year
@@ -236,28 +236,54 @@ class Lake:
         """Per symbol, the ``years`` whose enriched bars a merge has made wrong or missing.
 
         Indicators only look back, so years before a symbol's first real change stay as they are,
-        unless the series has only now become long enough to be published.
+        unless the series has only now become long enough to be published. The bars through the year
+        ``skipped_to`` lie before every frame of a stale bar, and are ``skipped``.
         """
         firsts = changed.groupBy("symbol").agg(
             F.expr("min(year) AS since"), F.expr("count_if(outcome = 'inserted') AS added")
         )
+        by_year = Window.partitionBy("symbol").orderBy("year")
+        later = by_year.rowsBetween(1, Window.unboundedFollowing)
+        is_skipped = F.expr("sum(if(year < since, count, 0))").over(later) >= LONGEST_FRAME
         is_stale = f"year >= since OR bars - added < {MIN_HISTORY}"
         return (
             series.groupBy("symbol", "year")
             .count()
             .join(firsts, "symbol")
+            .withColumn("is_skipped", is_skipped)
             .groupBy("symbol", "since", "added")
-            .agg(F.sum("count").alias("bars"), F.collect_list("year").alias("years"))
+            .agg(
+                F.expr("sum(count) AS bars"),
+                F.expr("collect_list(year) AS years"),
+                F.expr("sum(if(is_skipped, count, 0)) AS skipped"),
+                F.expr("max(if(is_skipped, year, NULL)) AS skipped_to"),
+            )
             .where(F.col("bars") >= MIN_HISTORY)
-            .selectExpr("symbol", f"filter(years, year -> {is_stale}) AS years")
+            .withColumn("years", F.expr(f"filter(years, year -> {is_stale})"))
+            .select("symbol", "years", "skipped", "skipped_to")
         )
 
+    def _resumed(self, stale: DataFrame, series: DataFrame) -> DataFrame:
+        """The bars after the skipped ones, with what ``enrich`` needs to know of those."""
+        skipped_to = F.col("skipped_to")
+        ends = {end for (end,) in stale.select(skipped_to).distinct().collect()}
+        last_years = self.enriched.buckets_of(stale).where(F.col("year").isin(ends - {None}))
+        last_bars = (
+            last_years.join(stale.select("symbol", skipped_to.alias("year")), [*SYMBOL_YEAR])
+            .groupBy("symbol")
+            .agg(*(F.max_by(name, "date").alias(f"last_{name}") for name in RECURSIVE))
+        )
+        if ends and None not in ends:
+            series = series.where(F.col("year") > min(ends))
+        bars = series.join(stale.join(last_bars, "symbol", "left"), "symbol")
+        return bars.where(skipped_to.isNull() | (F.col("year") > skipped_to)).drop("skipped_to")
+
     def _refresh(self, stale: DataFrame, series: DataFrame) -> None:
         """Rewrite the enriched partitions that hold stale years, carrying other rows over."""
-        is_stale = "array_contains(years, year) AS is_stale"
-        marked = series.join(stale, "symbol").selectExpr(*BARS, is_stale)
-        fresh = enrich(marked).where("is_stale").drop("is_stale")
+        is_stale = F.expr("array_contains(years, year)")
+        marked = self._resumed(stale, series).withColumn("is_stale", is_stale).drop("years")
+        fresh = enrich(marked).where("is_stale").select(*ENRICHED_BARS)
         symbol_years = stale.selectExpr("symbol", "explode(years) AS year")
         touched = self.enriched.partitions_of(symbol_years)
-        carried = touched.join(symbol_years, ["symbol", "year"], "left_anti")
+        carried = touched.join(symbol_years, [*SYMBOL_YEAR], "left_anti")
         self.enriched.write(fresh.unionByName(carried))

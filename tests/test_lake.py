@@ -1,6 +1,7 @@
 """Merging into the lake: what is rewritten, what is kept, and what a stop leaves behind."""
 
 import datetime as dt
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -78,6 +79,26 @@ def test_a_late_snapshot_loses_even_to_a_newer_one_that_changed_nothing(spark, t
     assert tuples(lake.plain.read(), "close") == [(10,), (21,)]
 
 
+def test_new_bars_resume_their_series_instead_of_going_through_all_of_it(
+    spark, tmp_path, monkeypatch
+):
+    chance, lake, enriched = random.Random(1), Lake(spark, str(tmp_path)), []
+    # Prices fall so steeply that even the oldest bars still weigh in the exponential means.
+    closes = [chance.uniform(1, 2) * 0.9**day for day in range(-1500, 0)]
+    market = bars(spark, dt.date(2020, 1, 1), A=closes, B=closes[::-1], YOUNG=closes[-400:])
+    is_new = F.expr("date >= '2024-02-01' OR symbol = 'YOUNG' AND date >= '2021-02-01'")
+    lake.merge(market.where(~is_new))
+
+    def counting(series):
+        enriched.extend(tuples(series.groupBy("symbol").agg(F.min("year").alias("since"))))
+        return enrich(series)
+
+    monkeypatch.setattr("candlelake.plans.lake.enrich", counting)
+    lake.merge(market)
+    assert enriched == [("A", 2023), ("B", 2023), ("YOUNG", 2020)]
+    assert_same_rows(lake.enriched.read(), enrich(market))
+
+
 def test_the_first_load_with_bars_sizes_the_buckets_by_its_symbols(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("candlelake.plans.lake.SYMBOLS_PER_BUCKET", 2)
     lake, opened_early = Lake(spark, str(tmp_path)), Lake(spark, str(tmp_path))
