@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from candlelake.llm.frames import span_depths
+from candlelake.llm.frames import offsets_of, span_depths
 
 _PLACE_BITS = 31
 
@@ -57,7 +57,14 @@ def similar_runs(
     """
     equal, runs = own == other, []
     if len(starts) and not equal.all():
-        starts = starts[similar_starts(own, other[None], width, percent)[0, starts]]
+        ordered = np.sort(np.append(own, other[~equal]))
+        if (ordered[1:] == ordered[:-1]).any():
+            starts = starts[similar_starts(own, other[None], width, percent)[0, starts]]
+        else:
+            # No shingle occurs in two places, so the sets share just what the sequences do.
+            sums = offsets_of(equal)
+            same = sums[starts + width] - sums[starts]
+            starts = starts[100 * same >= percent * (2 * width - same)]
     for first, end in zip(*_merged(starts, width)):
         if not (equal[first] and equal[end - 1]):
             shared = first + np.flatnonzero(is_among(own[first:end], other[first:end]))
