@@ -54,11 +54,7 @@ def _answers(mentions: np.ndarray) -> pa.Table:
     unheld = np.where(mentions["held"], _UNASKED, mentions["position"])
     echoes = unheld > _least_of_run(unheld, heads)
     answers = mentions[(mentions["held"] | echoes) & (mentions["position"] != _UNASKED)]
-    answers = answers.take(np.argsort(answers["doc_id"]))
-    firsts = frames.run_starts(answers["doc_id"])
-    found = pa.StructArray.from_arrays([answers["position"], answers["held"]], ["position", "held"])
-    lists = pa.ListArray.from_arrays(np.append(firsts, len(answers)), found)
-    return pa.table({"doc_id": answers["doc_id"][firsts], "known": lists})
+    return pa.table({name: answers[name] for name in ("doc_id", "position", "held")})
 
 
 def held_shingles(contested: DataFrame, documents: DataFrame, words: int) -> DataFrame:
@@ -85,11 +81,13 @@ def held_shingles(contested: DataFrame, documents: DataFrame, words: int) -> Dat
     texts = texts.join(frames.texts_of(documents, contested), "doc_id")
     extent = F.array_max("windows.end") - F.array_min("windows.origin")
     expected = contested.agg(F.zeroifnull(F.sum(extent))).first()[0]
-    schema = "doc_id long, known array<struct<position: int, held: boolean>>"
+    schema = "doc_id long, position int, held boolean"
     answers = frames.reduce_in_buckets(
         texts, _MENTION, mentions_of, _combined, _answers, schema, expected
     )
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("known")).alias("known"))
+    # A bucket has few of each document's shingles, so nothing is gathered before the shuffle.
+    known = F.expr("collect_list(struct(position, held)) AS known")
+    return answers.repartition("doc_id").groupBy("doc_id").agg(known)
 
 
 def possible_places(batch: pa.RecordBatch, width: int, percent: int) -> tuple[np.ndarray, ...]:
