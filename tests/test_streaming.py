@@ -109,9 +109,10 @@ def test_a_watched_folder_is_read_once_whether_run_once_or_continuously(spark, t
     second_run.awaitTermination()
     assert [progress.numInputRows for progress in second_run.recentProgress] == [2, 2]
     put(landing, "x.Upto03.01.2025.csv", csv_file(*csv_lines("A", days(21))[20:]))
-    continuous = watch(every="1 hour")
-    while continuous.isActive and not continuous.lastProgress:
+    continuous, deadline = watch(every="1 hour"), time.monotonic() + 300
+    while continuous.isActive and not continuous.lastProgress and time.monotonic() < deadline:
         time.sleep(0.1)
     continuous.stop()
+    assert continuous.lastProgress
     closes = [close for _, close in tuples(lake.enriched.read(), "date", "close")]
     assert (len(closes), closes[:2]) == (21, [77, 11])
