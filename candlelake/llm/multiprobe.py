@@ -4,10 +4,15 @@ A table's bucket is ``floor((a.x + b) / width)`` for several Gaussian ``a`` (Dat
 2004). A query also visits the buckets one step away, those beyond its nearest walls first (Lv et
 al., "Multi-Probe LSH", VLDB 2007). One more coordinate gives all rows the same length, which turns
 the largest inner product into the smallest distance.
+
+The tables' candidates are merged before they are reranked, and without a shuffle. A query visits
+just the buckets within its *reach*, so from that one number per table a task can tell which of its
+rows an earlier table has offered already.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -30,6 +35,9 @@ _TOGETHER = 0.6
 _MOST_PROBES = 1024
 _PROBES_PER_STEP = 1 << 18
 
+# A row this near the edge of a query's reach is scored again, as rounding must never lose one.
+_SLACK = 1e-4
+
 _log = logging.getLogger(__name__)
 
 
@@ -58,30 +66,41 @@ class HashTables:
     def _keys(self, positions: np.ndarray) -> np.ndarray:
         return (np.floor(positions).astype(np.int64) * self.multipliers).sum(axis=2)
 
+    def row_positions(self, rows: np.ndarray) -> np.ndarray:
+        """Per row, table and hash, where the row lies in units of the bucket width."""
+        scaled = rows / self.longest
+        return self._positions(scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0)))
+
+    def query_positions(self, queries: np.ndarray) -> np.ndarray:
+        """The same for queries, of which only the direction counts."""
+        unit = queries / np.abs(queries).max(axis=1, keepdims=True)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        return self._positions(unit, np.zeros(len(unit)))
+
     def buckets(self, rows: np.ndarray) -> np.ndarray:
         """Each row's bucket in each table."""
-        scaled = rows / self.longest
-        rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-        return self._keys(self._positions(scaled, rest))
+        return self._keys(self.row_positions(rows))
 
     def visits(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and table the buckets to visit, the likeliest to hold a neighbour first.
+        """Per query and table the buckets to visit, the likeliest to hold a neighbour first."""
+        return self.visits_and_reach(queries)[0]
 
-        That chance falls with the sum of the squared distances to the walls that are crossed. The
-        sum grows one coordinate at a time, so keeping the best beginnings gives the exact order.
+    def visits_and_reach(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``visits``, and per query and table the cost of the first bucket that is left out.
+
+        A bucket's cost is the sum of the squared distances to the walls that are crossed. The sum
+        grows one coordinate at a time, so keeping the best beginnings gives the exact order.
         """
-        unit = queries / np.abs(queries).max(axis=1, keepdims=True)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        positions = self._positions(unit, np.zeros(len(unit)))
+        positions = self.query_positions(queries)
         keys = self._keys(positions)[..., None]
         costs = np.zeros(keys.shape)
         for inside, step in zip(np.moveaxis(positions % 1, 2, 0), self.multipliers.T):
             inside, step = inside[..., None], step[:, None]
             costs = np.concatenate([costs, costs + inside**2, costs + (1 - inside) ** 2], axis=2)
             keys = np.concatenate([keys, keys - step, keys + step], axis=2)
-            best = np.argsort(costs, axis=2, kind="stable")[..., : self.probes]
+            best = np.argsort(costs, axis=2, kind="stable")[..., : self.probes + 1]
             costs, keys = (np.take_along_axis(each, best, axis=2) for each in (costs, keys))
-        return keys
+        return keys[..., : self.probes], costs[..., self.probes :].min(axis=2, initial=np.inf)
 
 
 def calibrated(
@@ -117,16 +136,23 @@ def _true_neighbours(
 
 
 def _in_cells(vectors: DataFrame, hashing: HashTables, cells: int, probing: bool) -> DataFrame:
-    """Send each vector once to every cell, a share of one table, in which it has ``buckets``."""
+    """Send each vector once to every cell, a share of one table, in which it has ``buckets``.
+
+    A query takes along its ``reach`` in all tables.
+    """
     tables = len(hashing.shifts)
     step = max(_PROBES_PER_STEP // (tables * hashing.probes), 1)
+    columns = dict(vectors.dtypes) | ({"reach": "array<double>"} if probing else {})
 
     def route(batches: Batches) -> Batches:
         for whole in batches:
             for first in range(0, len(whole), step):
                 batch = whole.slice(first, step)
-                matrix = V.vector_matrix(batch)
-                keys = hashing.visits(matrix) if probing else hashing.buckets(matrix)[..., None]
+                if probing:
+                    keys, reach = hashing.visits_and_reach(V.vector_matrix(batch))
+                    batch = batch.append_column("reach", pa.array(reach.tolist()))
+                else:
+                    keys = hashing.buckets(V.vector_matrix(batch))[..., None]
                 row_and_table = np.arange(len(batch) * tables).reshape(-1, tables, 1)
                 places = (row_and_table * cells + (keys >> 16) % cells).ravel()
                 order = np.argsort(places, kind="stable")
@@ -136,24 +162,52 @@ def _in_cells(vectors: DataFrame, hashing: HashTables, cells: int, probing: bool
                 routed = batch.take(row).append_column("cell", pa.array(cell))
                 yield routed.append_column("buckets", lists)
 
-    return vectors.mapInArrow(route, ddl(dict(vectors.dtypes, cell="long", buckets="array<long>")))
+    return vectors.mapInArrow(route, ddl(dict(columns, cell="long", buckets="array<long>")))
 
 
-def _rerank(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
-    """Score, on the original vectors, the rows in the buckets that each query visits."""
-    keys = to_matrix(held["buckets"])[:, 0]
-    order = np.argsort(keys)
-    keys, held = keys[order], held.take(order)
-    ids, rows = held["vec_id"].to_numpy(), V.vector_matrix(held)
+def _out_of_reach(offsets: np.ndarray, reach: float) -> np.ndarray:
+    """Which buckets a query does not visit, from the ``offsets`` between it and their centres."""
+    gaps = np.maximum(np.abs(offsets) - 0.5, 0)
+    # No probe takes two steps along one hash.
+    gaps[gaps > 1 - _SLACK] = np.inf
+    return np.einsum("ij,ij->i", gaps, gaps) >= max(math.sqrt(reach) - _SLACK, 0) ** 2
+
 
-    def visit(own: int, query: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def new_candidates(
+    hashing: HashTables,
+    table: int,
+    rows: np.ndarray,
+    queries: np.ndarray,
+    visits: np.ndarray,
+    reaches: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """Per query the numbers of the ``rows`` that it ``visits`` in ``table`` and no earlier one."""
+    keys = hashing.buckets(rows)[:, table]
+    order = np.argsort(keys)
+    corners = np.floor(hashing.row_positions(rows)[order, :table]).swapaxes(0, 1)
+    keys, centres = keys[order], np.ascontiguousarray(corners + 0.5, np.float32)
+    positions = hashing.query_positions(queries).astype(np.float32)
+    for buckets, in_tables, reach_in_tables in zip(visits, positions, reaches):
         starts = keys.searchsorted(buckets)
         met = ranges(starts, keys.searchsorted(buckets, "right") - starts)
+        for earlier, position, reach in zip(centres, in_tables, reach_in_tables):
+            met = met[_out_of_reach(earlier.take(met, axis=0) - position, reach)]
+        yield order[met]
+
+
+def _rerank(asked: pa.Table, held: pa.Table, hashing: HashTables, cells: int, k: int) -> pa.Table:
+    """Score each query's ``new_candidates`` in one cell on the original vectors."""
+    # The rows of a bucket are read together, which is faster where they also lie together.
+    held = held.take(np.argsort(to_matrix(held["buckets"])[:, 0]))
+    ids, rows, queries = held["vec_id"].to_numpy(), V.vector_matrix(held), V.vector_matrix(asked)
+
+    def score(own: int, query: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         met = met[ids[met] != own]
         return V.best_of(ids[met], V.inner_products(rows.take(met, axis=0), query), k)
 
-    columns = asked["vec_id"].to_numpy(), V.vector_matrix(asked), asked["buckets"].to_numpy()
-    return V.matches_table(asked, map(visit, *columns))
+    probes = asked["buckets"].to_numpy(), to_matrix(asked["reach"])
+    candidates = new_candidates(hashing, held["cell"][0].as_py() // cells, rows, queries, *probes)
+    return V.matches_table(asked, map(score, asked["vec_id"].to_numpy(), queries, candidates))
 
 
 def approximate_neighbours(
@@ -169,8 +223,9 @@ def approximate_neighbours(
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
     Every row is indexed. At most ``calibration_queries`` queries are first answered by brute force,
-    and the number of probes is set so that they reach ``recall``. A query that meets fewer than
-    ``k`` rows is compared with all rows. Crowded buckets are split over tasks, never cut.
+    and the number of probes is set so that they reach ``recall``. A row that several tables offer
+    is scored once. A query that meets fewer than ``k`` rows is compared with all rows, and the log
+    says how many do. Crowded buckets are split over tasks, never cut.
 
     A query never matches its own id and ties go to the smaller id. Null ids and vectors that are
     null, empty, zero or hold a null or non-finite component take no part; shorter vectors are
@@ -195,11 +250,13 @@ def approximate_neighbours(
         cells = count // tile_rows + 1
         index = hold(_in_cells(rows, hashing, cells, probing=False))
         probes = hold(_in_cells(queries, hashing, cells, probing=True))
-        matches = V.in_tiles(probes, index, partial(_rerank, k=k), 4 * V.TILE_QUERIES, tile_rows)
+        rerank = partial(_rerank, hashing=hashing, cells=cells, k=k)
+        matches = V.in_tiles(probes, index, rerank, 4 * V.TILE_QUERIES, tile_rows)
         found = pin(V.merged(matches, k))
         answered = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
         short = hold(queries.join(answered, "vec_id", "left_anti"))
-        if short.isEmpty():
+        if not (unanswered := short.count()):
             return found
+        _log.warning("%d queries met under %d rows and are compared with all.", unanswered, k)
         rest = V.merged(V.exhaustive_matches(short, rows, k), k)
         return pin(found.join(answered.toDF("query_id"), "query_id", "left_semi").union(rest))

@@ -9,7 +9,7 @@ import pytest
 from pytest import approx
 
 from candlelake.llm import queries
-from candlelake.llm.multiprobe import HashTables, approximate_neighbours
+from candlelake.llm.multiprobe import HashTables, approximate_neighbours, new_candidates
 from candlelake.llm.pivot_search import (
     choose_pivots,
     exact_top_k,
@@ -111,3 +111,20 @@ def test_buckets_are_visited_by_the_distance_to_the_walls_crossed():
     )
     keys = (np.floor(position).astype(np.int64) + steps[:20]) @ hashing.multipliers[0]
     assert hashing.visits(query[None]).ravel().tolist() == keys.tolist()
+
+
+@pytest.mark.parametrize(("hashes", "probes"), [(8, 1), (8, 200), (3, 20), (2, 1024)])
+def test_the_tables_offer_every_visited_row_and_none_twice(hashes, probes):
+    rows = np.random.default_rng(9).standard_normal((2000, 16))
+    longest, asked = np.linalg.norm(rows, axis=1).max(), rows[:40]
+    hashing = replace(HashTables.draw(4, hashes, 16, longest, 1), probes=probes, width=hashes / 3)
+    visits, reach = hashing.visits_and_reach(asked)
+    visited, scored = np.zeros((2, len(asked), len(rows)), int)
+    for table, buckets in enumerate(hashing.buckets(rows).T):
+        candidates = new_candidates(hashing, table, rows, asked, visits[:, table], reach)
+        for query, met in enumerate(candidates):
+            visited[query] += np.isin(buckets, visits[query, table])
+            scored[query, met] += 1
+    assert ((scored > 0) == (visited > 0)).all()
+    # Only a row within rounding of a query's reach may come again.
+    assert 100 * (scored > 1).sum() < (visited > 1).sum()
