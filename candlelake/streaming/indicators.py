@@ -16,6 +16,7 @@ from candlelake.functions.arrays import discounted_sums, frames, span_decay, tot
 from candlelake.operators.indicators import EMA_SPANS, RSI_BARS, SIGNAL_SPAN
 from candlelake.operators.series import valid_bars
 from candlelake.schemas import Columns, ddl
+from candlelake.session import task_count
 from candlelake.streaming.runner import start
 
 MEAN_BARS = 20
@@ -52,6 +53,17 @@ def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _latest_writes(held)
 
 
+def without_repeats(bars: DataFrame) -> DataFrame:
+    """Reduce a stream of ``symbol``, ``day`` and ``row_id`` to about one write per bar and batch.
+
+    Each input task drops its own repeats, and those of different tasks meet by symbol and day. So
+    the calendar bounds what a symbol's group receives, however many tasks have read that symbol.
+    """
+    combined = bars.mapInPandas(_combine, bars.schema)
+    by_bar = combined.repartition(task_count(bars.sparkSession), "symbol", "day")
+    return by_bar.mapInPandas(_combine, bars.schema)
+
+
 def _extend_series(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -108,7 +120,7 @@ def extend_indicators(
     bars = valid_bars(stored).selectExpr("symbol", "unix_date(date) AS day", "row_id", "close")
     rows = ddl({"symbol": "string", "day": "int"} | _VALUES | {"outcome": "string"})
     extended = (
-        bars.mapInPandas(_combine, bars.schema)
+        without_repeats(bars)
         .groupBy("symbol")
         .applyInPandasWithState(_extend_series, rows, _STATE, "append", GroupStateTimeout.NoTimeout)
         .selectExpr("symbol", "date_from_unix_date(day) AS date", *_VALUES, "outcome")

@@ -81,6 +81,12 @@ def test_appended_indicators_are_never_revised_and_late_bars_are_set_aside(spark
     assert tuples(refused, "date", "close", "macd") == [(day, 99, None) for day in days(2)]
 
 
+def test_a_symbol_that_every_task_reads_reaches_its_state_once_per_day(spark):
+    writes = spark.range(0, 4000, 1, 8).selectExpr("'HOT' symbol", "int(id % 50) day", "id row_id")
+    latest = [("HOT", day, 3950 + day) for day in range(50)]
+    assert tuples(indicators.without_repeats(writes)) == latest
+
+
 def test_a_backlog_can_be_worked_off_in_batches_of_bounded_size(spark, tmp_path):
     spark.range(0, 30, 1, 3).write.parquet(f"{tmp_path}/landing")
     stream = landing_stream(spark, f"{tmp_path}/landing", {"id": "bigint"}, batch_bytes=1)
