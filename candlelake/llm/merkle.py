@@ -168,11 +168,21 @@ def verify_documents(manifest: DataFrame, documents: DataFrame) -> DataFrame:
     """Add to a manifest the ``folded_root`` that each document now gives, and ``verified``.
 
     A missing document has no folded root and is not verified. Where rows share an id, all must
-    match. Documents that the manifest does not list are not reported.
+    match. No proof speaks of a row that was added; ``miscounted_documents`` finds those.
     """
     return _with_verdict(_with_found_leaf(manifest, documents))
 
 
+def miscounted_documents(manifest: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has more rows than the manifest lists, or fewer, with its ``surplus``.
+
+    This shows inserted documents and added or lost copies, all of which leave every proof valid.
+    Null is an id like any other. Two empty tables give no result, and other columns are ignored.
+    """
+    signed = documents.selectExpr("doc_id", "1 AS sign").union(manifest.selectExpr("doc_id", "-1"))
+    return signed.groupBy("doc_id").agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+
+
 def audit_copy(documents: DataFrame, copy: DataFrame, arity: int = 2) -> DataFrame:
     """``verify_documents`` for a ``copy``, with a manifest that is made on the way.
 

@@ -6,7 +6,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from candlelake.llm.merkle import DOCUMENT_FIELDS, audit_copy, build_manifest, verify_documents
+from candlelake.llm.merkle import (
+    DOCUMENT_FIELDS,
+    audit_copy,
+    build_manifest,
+    miscounted_documents,
+    verify_documents,
+)
 from tests.llm.samples import documents, with_clashing_columns
 from tests.support.bars import plan, tuples
 
@@ -84,3 +90,13 @@ def test_changed_missing_and_contradicted_documents_are_not_verified(spark):
     assert tuples(failed) == [(0, True), (1, False), (2, False)]
     assert tuples(verify_documents(build_manifest(documents(spark, rows)), copy)) == tuples(audit)
     assert audit.count() == len(rows) and "Python" not in plan(audit)
+
+
+def test_inserted_documents_and_lost_copies_leave_proofs_valid_but_are_miscounted(spark):
+    manifest = build_manifest(documents(spark, [(1, "a"), (2, "b"), (2, "b"), (3, None)]))
+    # Made-up tampering: 1 gains a copy, 2 loses one, and two documents are slipped in.
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, None), (4, "new"), (None, "no id")]
+    copy = with_clashing_columns(documents(spark, rows)).withColumn("sign", F.lit(0))
+    assert verify_documents(manifest, copy).where("NOT verified").isEmpty()
+    assert tuples(miscounted_documents(manifest, copy)) == [(None, 1), (1, 1), (2, -1), (4, 1)]
+    assert miscounted_documents(manifest.limit(0), copy.limit(0)).isEmpty()
