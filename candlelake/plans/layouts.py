@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.functions.paths import PARQUET_GLOB
 from candlelake.operators.keyed import keep_last
 from candlelake.operators.series import with_year
-from candlelake.plans.lake import bar_table
+from candlelake.plans.lake import LAYOUTS, bar_table
 from candlelake.schemas import BAR_KEY, PLAIN_BARS, STORED_BARS, Columns
+from candlelake.session import task_count
+from candlelake.sources.scans import literal_path
+from candlelake.sources.small_files import add_files, read_rows, visible_files
 from candlelake.sources.table import ParquetTable
 from candlelake.workspace import SharedPath
 
@@ -22,6 +24,13 @@ def publish_by_symbol(bars: DataFrame, folder: str) -> ParquetTable:
     return table
 
 
+def append_by_symbol(rows: DataFrame, folder: str) -> None:
+    """Add rows, repeats included, to their symbol-year folders. Tasks share a crowded folder."""
+    layout, tasks = LAYOUTS["symbol_year"], task_count(rows.sparkSession, rows.count())
+    spread = with_year(rows).repartitionByRange(tasks, *layout, F.hash(*rows.columns))
+    add_files(spread, folder, layout, "date")
+
+
 def describe_folders(table: ParquetTable) -> DataFrame:
     """What each symbol-year folder holds when it is read back."""
     return (
@@ -38,11 +47,13 @@ def describe_folders(table: ParquetTable) -> DataFrame:
     )
 
 
-def _stored_columns(spark: SparkSession, folder: str) -> Columns:
-    """The declared columns of a bar, and whatever others the files under ``folder`` have."""
-    if bar_table(spark, folder, PLAIN_BARS, "year").read(pathGlobFilter=PARQUET_GLOB).isEmpty():
+def _stored_columns(files: DataFrame, folder: str) -> Columns:
+    """The declared columns of a bar, and whatever others the first of the ``files`` has."""
+    first = files.agg(F.min("location")).first()[0]
+    if first is None:
         return STORED_BARS
-    found = dict(spark.read.parquet(folder, pathGlobFilter=PARQUET_GLOB).dtypes)
+    reader = files.sparkSession.read.option("basePath", folder)
+    found = dict(reader.parquet(literal_path(f"{folder}/{first}")).dtypes)
     declared = STORED_BARS if "row_id" in found else PLAIN_BARS
     return declared | {name: kind for name, kind in found.items() if name not in declared}
 
@@ -56,8 +67,9 @@ def compact(spark: SparkSession, source: str, target: str) -> ParquetTable:
     """
     if str(SharedPath(spark, source)) == str(SharedPath(spark, target)):
         raise ValueError("Compaction leaves its source intact and needs another target.")
-    columns = _stored_columns(spark, source)
-    stored = bar_table(spark, source, columns, "year").read(pathGlobFilter=PARQUET_GLOB)
+    files = visible_files(spark, source)
+    columns = _stored_columns(files, source)
+    stored = read_rows(files, source, columns).select(*columns)
     order = ["row_id"] if "row_id" in columns else []
     bars = with_year(keep_last(stored.withColumn("symbol", F.expr(_SYMBOL)), BAR_KEY, order))
     compacted = bar_table(spark, target, columns, "year")

@@ -77,9 +77,9 @@ def write_bars_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the stored rows from symbol-year folders into yearly files and return the result."""
-    source = bar_table(spark, scratch_folder(spark, "symbols"), STORED_BARS, "symbol_year")
-    source.append(derive_year(spark, folder))
-    return layouts.compact(spark, source.path, scratch_folder(spark, "compacted")).read()
+    source = scratch_folder(spark, "symbols")
+    layouts.append_by_symbol(derive_year(spark, folder), source)
+    return layouts.compact(spark, source, scratch_folder(spark, "compacted")).read()
 
 
 def scan_lake_files(spark: SparkSession, folder: str) -> DataFrame:

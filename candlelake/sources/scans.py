@@ -17,11 +17,15 @@ from candlelake.workspace import SharedPath
 NAMED_FILES = 50_000
 
 
+def literal_path(path: str) -> str:
+    """Spell ``path`` so that a reader takes none of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str, glob: str) -> DataFrame:
     """The files at any depth whose names match ``glob``. One that has vanished gives no rows."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     return reader.load(
-        literal, recursiveFileLookup=True, pathGlobFilter=glob, ignoreMissingFiles=True
+        literal_path(folder), recursiveFileLookup=True, pathGlobFilter=glob, ignoreMissingFiles=True
     )
 
 

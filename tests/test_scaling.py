@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from candlelake import session
 from candlelake.operators.enrichment import enrich
-from candlelake.plans.lake import Lake
+from candlelake.plans import layouts
+from candlelake.plans.lake import Lake, bar_table
 from candlelake.plans.migration import migrate_lake
+from candlelake.schemas import STORED_BARS
 from candlelake.sources.foreign import placed_bars
+from candlelake.sources.table import ParquetTable
 from tests.support.bars import bars, put, tuples
 from tests.support.compare import assert_same_rows
 
@@ -39,3 +42,19 @@ def test_a_migration_shuffles_no_indicators_of_small_files(spark, tmp_path):
     assert_same_rows(migrated.drop("repaired"), market)
     repaired = tuples(migrated.where("size(repaired) > 0"), "symbol", "close", "repaired")
     assert repaired == [(symbol, 25, ["rsi"]) for symbol in "ABC"]
+
+
+ODD_SYMBOLS = ("", "007", "NAN", "A/B=C", "50%41", "..", "a b+c", "[x]:*")
+
+
+def test_compaction_discovers_no_folders_on_the_driver(spark, tmp_path, monkeypatch):
+    market = bars(spark, **dict.fromkeys(ODD_SYMBOLS, range(1, 26)))
+    newest = market.withColumn("row_id", F.lit(2).cast("bigint"))
+    stored = newest.union(newest.withColumns({"row_id": F.lit(1), "close": F.lit(None)}))
+    layouts.append_by_symbol(stored, f"{tmp_path}/source")
+    source = bar_table(spark, f"{tmp_path}/source", STORED_BARS, "symbol_year")
+    assert tuples(source.read().fillna(""), *stored.columns) == tuples(stored)
+    with monkeypatch.context() as patch:
+        patch.delattr(ParquetTable, "scan")
+        compacted = layouts.compact(spark, source.path, f"{tmp_path}/target")
+    assert tuples(compacted.read(), *newest.columns) == tuples(newest)
