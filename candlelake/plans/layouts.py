@@ -20,7 +20,11 @@ _SYMBOL = "coalesce(symbol, '')"
 def publish_by_symbol(bars: DataFrame, folder: str) -> ParquetTable:
     """Write one date-sorted file per symbol and year, replacing any earlier one."""
     table = bar_table(bars.sparkSession, folder, dict(bars.dtypes), "symbol_year")
-    table.write(with_year(bars))
+    rows = with_year(bars)
+    if SharedPath(table.spark, folder).is_empty():
+        add_files(rows.repartition("symbol"), folder, table.partition_by, "date")
+    else:
+        table.write(rows)
     return table
 
 
@@ -34,10 +38,10 @@ def append_by_symbol(rows: DataFrame, folder: str) -> None:
 def describe_folders(table: ParquetTable) -> DataFrame:
     """What each symbol-year folder holds when it is read back."""
     return (
-        table.scan()
+        read_rows(visible_files(table.spark, table.path), table.path, table.columns)
         .groupBy(F.expr(_SYMBOL).alias("symbol"), "year")
         .agg(
-            F.count_distinct("_metadata.file_name").alias("files"),
+            F.count_distinct("file_no").alias("files"),
             F.count("*").alias("bars"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),

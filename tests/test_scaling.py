@@ -3,6 +3,8 @@
 All bars, records and files here are made up.
 """
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -58,3 +60,15 @@ def test_compaction_discovers_no_folders_on_the_driver(spark, tmp_path, monkeypa
         patch.delattr(ParquetTable, "scan")
         compacted = layouts.compact(spark, source.path, f"{tmp_path}/target")
     assert tuples(compacted.read(), *newest.columns) == tuples(newest)
+
+
+def test_a_first_publication_is_written_and_read_back_by_tasks(spark, tmp_path, monkeypatch):
+    market = bars(spark, dt.date(2023, 12, 30), **dict.fromkeys(ODD_SYMBOLS, [1, 2, 3]))
+    monkeypatch.delattr(ParquetTable, "scan")
+    monkeypatch.delattr(ParquetTable, "write")
+    folders = layouts.describe_folders(layouts.publish_by_symbol(market, str(tmp_path)))
+    assert tuples(folders, "symbol", "year", "files", "bars", "last_close") == [
+        (symbol, *year)
+        for symbol in sorted(ODD_SYMBOLS)
+        for year in [(2023, 1, 2, 2), (2024, 1, 1, 3)]
+    ]
