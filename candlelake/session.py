@@ -23,6 +23,7 @@ SETTINGS = {
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Spark sizes tasks by compressed bytes, and in memory a bar takes some twenty times as many.
 _MOST_BYTES = {
@@ -66,7 +67,11 @@ def _in_bytes(size: str) -> int:
 def _bounded_settings(spark: SparkSession) -> dict[str, str | int]:
     cores, own = spark.sparkContext.defaultParallelism, spark.conf.get
     partitions = int(own(_FIRST_PARTITIONS, None) or task_count(spark))
-    settings = {_FIRST_PARTITIONS: max(partitions, _PARTITIONS_PER_CORE * cores)}
+    settings = {
+        _FIRST_PARTITIONS: max(partitions, _PARTITIONS_PER_CORE * cores),
+        # A stream's batch names its files singly, and by default each gets a task to look it up.
+        _LISTING_TASKS: own(_LISTING_TASKS, None) or cores,
+    }
     for name, most in _MOST_BYTES.items():
         settings[name] = min(own(name, None) or most, most, key=_in_bytes)
     return settings

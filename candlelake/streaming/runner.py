@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from candlelake.schemas import Columns, ddl
-from candlelake.session import stream_settings
+from candlelake.session import bounded_tasks, stream_settings
 
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
@@ -47,5 +47,13 @@ def for_each_batch(
 
     After a failure Spark repeats the last batch, so applying one twice must change nothing.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    return start(stream.sparkSession, writer, checkpoint, every)
+    spark = stream.sparkSession
+
+    def bounded(batch: DataFrame, _: int) -> None:
+        with bounded_tasks(spark):
+            apply(batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(bounded)
+    # Batches are read in a copy of the session, which takes its settings when the stream starts.
+    with bounded_tasks(spark):
+        return start(spark, writer, checkpoint, every)

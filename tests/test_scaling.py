@@ -16,6 +16,8 @@ from candlelake.plans.migration import migrate_lake
 from candlelake.schemas import STORED_BARS
 from candlelake.sources.foreign import placed_bars
 from candlelake.sources.table import ParquetTable
+from candlelake.streaming.replay import replay
+from candlelake.streaming.runner import for_each_batch
 from tests.support.bars import bars, put, tuples
 from tests.support.compare import assert_same_rows
 
@@ -72,3 +74,14 @@ def test_a_first_publication_is_written_and_read_back_by_tasks(spark, tmp_path,
         for symbol in sorted(ODD_SYMBOLS)
         for year in [(2023, 1, 2, 2), (2024, 1, 1, 3)]
     ]
+
+
+def test_a_batch_looks_its_files_up_in_one_task_per_core(spark, tmp_path):
+    name, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+
+    def note(batch):
+        seen.append(batch.sparkSession.conf.get(name, None))
+
+    replay([spark.range(3)], str(tmp_path), lambda rows, to: for_each_batch(rows, note, to, None))
+    assert seen == [str(spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(name, None) is None
