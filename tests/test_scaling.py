@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from candlelake import session
 from candlelake.operators.enrichment import enrich
+from candlelake.operators.history import DOCUMENTS
+from candlelake.operators.joins import fan_out_join
 from candlelake.plans import layouts
 from candlelake.plans.lake import Lake, bar_table
 from candlelake.plans.migration import migrate_lake
-from candlelake.schemas import STORED_BARS
+from candlelake.schemas import STORED_BARS, ddl
+from candlelake.sources.documents import read_history_documents, write_history_documents
 from candlelake.sources.foreign import placed_bars
 from candlelake.sources.table import ParquetTable
 from candlelake.streaming.replay import replay
 from candlelake.streaming.runner import for_each_batch
-from tests.support.bars import bars, put, tuples
+from tests.support.awkward import days
+from tests.support.bars import bars, frame, plan, put, tuples
 from tests.support.compare import assert_same_rows
 
 
@@ -85,3 +89,19 @@ def test_a_batch_looks_its_files_up_in_one_task_per_core(spark, tmp_path):
     replay([spark.range(3)], str(tmp_path), lambda rows, to: for_each_batch(rows, note, to, None))
     assert seen == [str(spark.sparkContext.defaultParallelism)]
     assert spark.conf.get(name, None) is None
+
+
+def test_packed_history_documents_are_smaller_and_read_back_the_same(spark, tmp_path):
+    document = '{"data":[' + ",".join(f'{{"close":{close}}}' for close in range(999)) + "]}"
+    documents = frame(spark, ddl(DOCUMENTS), [(1, "A", 999, *days(2), document)])
+    write_history_documents(documents, f"{tmp_path}/out", gzip=True)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("out/*.gz")) < len(document) / 3
+    assert tuples(read_history_documents(spark, f"{tmp_path}/out")) == tuples(documents)
+
+
+def test_answers_are_shuffled_once_if_few_keys_are_popular(spark, many_tasks):
+    requests = spark.range(300).selectExpr("id AS request_id", "if(id < 200, 0, id % 50) AS key")
+    answers = spark.range(120).selectExpr("id AS answer", "id % 60 AS key")
+    joined = fan_out_join(requests, answers, ["key"], few_popular=True)
+    assert plan(joined).count("BroadcastHashJoin") == 1
+    assert_same_rows(joined.drop("salt"), answers.join(requests, "key"))
