@@ -24,6 +24,7 @@ from candlelake.operators.joins import broadcast_if_few, look_up
 from candlelake.operators.ranking import with_position
 from candlelake.operators.snapshots import history_files
 from candlelake.schemas import BAR_FIELDS
+from candlelake.session import bounded_tasks
 from candlelake.sources.files import list_files, read_files
 from candlelake.sources.scans import location_in, scan_folder, skip_files
 from candlelake.workspace import Hold, temporary_pins
@@ -195,7 +196,7 @@ def parsed_snapshots(
     spark = files.sparkSession
     scan = scan_lines(spark, folder)
     scan = scan if is_whole_folder else skip_files(scan, files, others=True)
-    with temporary_pins(spark) as hold:
+    with bounded_tasks(spark), temporary_pins(spark) as hold:
         with temporary_pins(spark) as briefly:
             lines = _stored_scan(scan, files, folder, briefly)
             read = _completed(files, lines, briefly(_extents(lines)), folder, briefly)

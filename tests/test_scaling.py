@@ -18,9 +18,12 @@ from candlelake.plans.migration import migrate_lake
 from candlelake.schemas import STORED_BARS, ddl
 from candlelake.sources.documents import read_history_documents, write_history_documents
 from candlelake.sources.foreign import placed_bars
+from candlelake.sources.landing import SNAPSHOT_HEADER
+from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
 from candlelake.sources.table import ParquetTable
 from candlelake.streaming.replay import replay
 from candlelake.streaming.runner import for_each_batch
+from candlelake.workspace import pin
 from tests.support.awkward import days
 from tests.support.bars import bars, frame, plan, put, tuples
 from tests.support.compare import assert_same_rows
@@ -105,3 +108,13 @@ def test_answers_are_shuffled_once_if_few_keys_are_popular(spark, many_tasks):
     joined = fan_out_join(requests, answers, ["key"], few_popular=True)
     assert plan(joined).count("BroadcastHashJoin") == 1
     assert_same_rows(joined.drop("salt"), answers.join(requests, "key"))
+
+
+def test_many_tiny_snapshots_share_few_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": 2})
+    for number in range(60):
+        lines = f"{SNAPSHOT_HEADER}\nS{number},20240102,1,1,1,1,1\n"
+        put(tmp_path, f"feed{number}.HSX.Upto02.01.2024.csv", lines)
+    with parsed_snapshots(pin(list_snapshots(spark, str(tmp_path))), str(tmp_path)) as parsed:
+        assert parsed.records.count() == 60
+        assert len(parsed.records.inputFiles()) <= 4
