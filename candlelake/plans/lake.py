@@ -110,7 +110,7 @@ def merging(
     if not table.exists():
         table.write(bars.limit(0))
     table.recover(repair)
-    with temporary_pins(table.spark) as hold:
+    with bounded_tasks(table.spark), temporary_pins(table.spark) as hold:
         offered = hold(bars)
         stored = table.partitions_of(offered)
         years = hold(confirmations.compare_years(offered, stored, keep_lines or not whole_files))
@@ -201,7 +201,7 @@ class Lake:
             return
         with merging(self.plain, bars, whole_files, repair=self.rebuild) as merge:
             if merge.has_changes:
-                series = self.plain.rows_of(merge.changed)
+                series = self.plain.rows_of(merge.changed, exact=False)
                 with spilled(self.spark, self._stale_years(merge.changed, series)) as stale:
                     self._refresh(stale, series)
 
@@ -285,11 +285,20 @@ class Lake:
         return bars.where(skipped_to.isNull() | (F.col("year") > skipped_to)).drop("skipped_to")
 
     def _refresh(self, stale: DataFrame, series: DataFrame) -> None:
-        """Rewrite the enriched partitions that hold stale years, carrying other rows over."""
+        """Rewrite the enriched partitions that hold stale years.
+
+        If they hold most bars of their buckets, they are computed whole, as that shuffles only
+        plain bars. Otherwise the stale series are resumed and the other rows carried over.
+        """
+        symbol_years = stale.selectExpr("symbol", "explode(years) AS year")
+        bars = self.plain.buckets_of(stale).select(*BARS)
+        if (count := bars.count()) < 2 * self.plain.partitions_of(symbol_years).count():
+            whole = enrich(bars, tasks=self.enriched.tasks(count))
+            self.enriched.write(self.enriched.in_partitions_of(whole, symbol_years), shuffle=False)
+            return
         is_stale = F.expr("array_contains(years, year)")
         marked = self._resumed(stale, series).withColumn("is_stale", is_stale).drop("years")
         fresh = enrich(marked).where("is_stale").select(*ENRICHED_BARS)
-        symbol_years = stale.selectExpr("symbol", "explode(years) AS year")
         touched = self.enriched.partitions_of(symbol_years)
         carried = touched.join(symbol_years, [*SYMBOL_YEAR], "left_anti")
         self.enriched.write(fresh.unionByName(carried))

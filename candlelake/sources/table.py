@@ -79,23 +79,29 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """All stored rows of the partitions in which ``rows`` fall."""
-        return self._pruned(rows, self.partition_by)
+        return self._pruned(self.scan(), rows, self.partition_by)
+
+    def in_partitions_of(self, candidates: DataFrame, rows: DataFrame) -> DataFrame:
+        """Those ``candidates`` for this table that belong in a partition in which ``rows`` fall."""
+        return self._pruned(self._with_bucket(candidates), rows, self.partition_by)
 
     def buckets_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every partition that can hold one of the first keys of ``rows``."""
-        return self._pruned(rows, [n for n in self.partition_by if n in (BUCKET, self.keys[0])])
+        columns = [name for name in self.partition_by if name in (BUCKET, self.keys[0])]
+        return self._pruned(self.scan(), rows, columns)
 
-    def rows_of(self, wanted: DataFrame) -> DataFrame:
+    def rows_of(self, wanted: DataFrame, exact: bool = True) -> DataFrame:
         """The stored rows whose first key, a text, is among those of ``wanted``.
 
         Few enough keys become a filter, by which the scan skips buckets, row groups and pages. More
-        than ``LISTED_KEYS`` are joined to their buckets.
+        than ``LISTED_KEYS`` are joined to their buckets, or without ``exact`` get these whole.
         """
         key = self.keys[0]
         keys = wanted.select(key).dropna().distinct()
         listed = keys.select(F.hex(key), self.bucket_of(key)).limit(LISTED_KEYS + 1).collect()
         if len(listed) > LISTED_KEYS:
-            return self.buckets_of(keys).join(keys, key, "left_semi").select(*self.columns)
+            stored = self.buckets_of(keys)
+            return stored.join(keys, key, "left_semi").select(*self.columns) if exact else stored
         # Spelled in hexadecimal, a key stays data whatever characters it holds.
         texts = [f"string(X'{digits}')" for digits, _ in listed]
         lists = batched(texts, _KEYS_PER_LIST if len(texts) <= SINGLE_KEYS else len(texts))
@@ -181,13 +187,13 @@ class ParquetTable:
         """
         return -(-task_count(self.spark, rows) // self.buckets) * self.buckets
 
-    def _pruned(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in some partition ``columns``.
+    def _pruned(self, stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The ``stored`` rows that agree with one of ``rows`` in some partition ``columns``.
 
         There are few years and buckets, so those that are touched become a filter on folders.
         A partition column that is the first key can have any number of values and is joined.
         """
-        stored, touched = self.scan(), self._with_bucket(rows).select(*columns)
+        touched = self._with_bucket(rows).select(*columns)
         unfiltered = (self.keys[0], BUCKET) if self.buckets == 1 else (self.keys[0],)
         if few := [name for name in columns if name not in unfiltered]:
             folder = F.concat_ws("/", *few)

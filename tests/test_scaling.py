@@ -6,16 +6,18 @@ All bars, records and files here are made up.
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from candlelake import session
 from candlelake.operators.enrichment import enrich
 from candlelake.operators.history import DOCUMENTS
 from candlelake.operators.joins import fan_out_join
+from candlelake.operators.keyed import upsert
 from candlelake.plans import layouts
-from candlelake.plans.lake import Lake, bar_table
+from candlelake.plans.lake import LAYOUTS, Lake, bar_table
 from candlelake.plans.migration import migrate_lake
-from candlelake.schemas import STORED_BARS, ddl
+from candlelake.schemas import BAR_KEY, STORED_BARS, ddl
 from candlelake.sources.documents import read_history_documents, write_history_documents
 from candlelake.sources.foreign import placed_bars
 from candlelake.sources.landing import SNAPSHOT_HEADER
@@ -25,7 +27,7 @@ from candlelake.streaming.replay import replay
 from candlelake.streaming.runner import for_each_batch
 from candlelake.workspace import pin
 from tests.support.awkward import days
-from tests.support.bars import bars, frame, plan, put, tuples
+from tests.support.bars import bars, data_files, frame, plan, put, tuples
 from tests.support.compare import assert_same_rows
 
 
@@ -118,3 +120,28 @@ def test_many_tiny_snapshots_share_few_tasks(spark, tmp_path, configure):
     with parsed_snapshots(pin(list_snapshots(spark, str(tmp_path))), str(tmp_path)) as parsed:
         assert parsed.records.count() == 60
         assert len(parsed.records.inputFiles()) <= 4
+
+
+@pytest.fixture
+def reshuffled(monkeypatch):
+    """Per table's name, whether its latest write shuffled the rows once more."""
+    write, latest = ParquetTable.write, {}
+
+    def noting(self, rows, shuffle=True):
+        latest[self.path.rpartition("/")[2]] = shuffle
+        write(self, rows, shuffle)
+
+    monkeypatch.setattr(ParquetTable, "write", noting)
+    return latest
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_broad_merge_shuffles_no_indicators(spark, tmp_path, reshuffled, layout):
+    market = bars(spark, dt.date(2023, 12, 27), A=range(1, 31), B=range(2, 32), SHORT=[1])
+    lake, correction = Lake(spark, str(tmp_path), layout), bars(spark, dt.date(2024, 1, 3), A=[50])
+    lake.merge(market)
+    earlier = data_files(tmp_path, "**/year=2023/**")
+    lake.merge(correction)
+    assert not reshuffled["enriched"]
+    assert earlier and earlier == data_files(tmp_path, "**/year=2023/**")
+    assert_same_rows(lake.enriched.read(), enrich(upsert(market, correction, BAR_KEY)))
