@@ -13,6 +13,7 @@ from candlelake.operators.keyed import keep_greatest, union_all
 from candlelake.operators.snapshots import file_status, newest_bars, record_counts
 from candlelake.plans.lake import Lake, confirmed_since, merging, oldest_snapshot
 from candlelake.schemas import BAR_FIELDS, BAR_KEY, ORIGIN, Columns, ddl
+from candlelake.session import bounded_tasks
 from candlelake.sources.archives import archive_blocks, list_archives
 from candlelake.sources.snapshots import Snapshots, list_snapshots, parsed_snapshots
 from candlelake.sources.table import ParquetTable
@@ -170,7 +171,8 @@ def _load_blocks(blocks: DataFrame, lake: Lake, keep_extras: bool) -> None:
 def load_archives(archives: DataFrame, lake: Lake, keep_extras: bool = False) -> None:
     """Merge the history members of a table of archives into the lake and record the problems."""
     origins = with_checksum(archives.select("archive_id", "path", "landed_at", "content"))
-    with spilled(lake.spark, text_blocks(origins, mark_sound=True)) as blocks:
+    unpacked = text_blocks(origins, mark_sound=True)
+    with bounded_tasks(lake.spark), spilled(lake.spark, unpacked) as blocks:
         _load_blocks(blocks.withColumn("error", F.expr("string(NULL)")), lake, keep_extras)
 
 
@@ -183,6 +185,6 @@ def ingest_archives(
 ) -> DataFrame:
     """Load every ZIP archive under ``folder`` into the lake and return the problem report."""
     archives = list_archives(lake.spark, folder, use_file_times, names)
-    with temporary_pins(lake.spark) as hold:
+    with bounded_tasks(lake.spark), temporary_pins(lake.spark) as hold:
         _load_blocks(archive_blocks(archives, folder, hold), lake, keep_extras)
     return archive_problems(lake)

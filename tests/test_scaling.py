@@ -14,7 +14,7 @@ from candlelake.operators.enrichment import enrich
 from candlelake.operators.history import DOCUMENTS
 from candlelake.operators.joins import fan_out_join
 from candlelake.operators.keyed import upsert
-from candlelake.plans import layouts
+from candlelake.plans import ingest, layouts
 from candlelake.plans.lake import LAYOUTS, Lake, bar_table
 from candlelake.plans.migration import migrate_lake
 from candlelake.schemas import BAR_KEY, STORED_BARS, ddl
@@ -26,7 +26,7 @@ from candlelake.sources.table import ParquetTable
 from candlelake.streaming.replay import replay
 from candlelake.streaming.runner import for_each_batch
 from candlelake.workspace import pin
-from tests.support.awkward import days
+from tests.support.awkward import at, days
 from tests.support.bars import bars, data_files, frame, plan, put, tuples
 from tests.support.compare import assert_same_rows
 
@@ -145,3 +145,12 @@ def test_a_broad_merge_shuffles_no_indicators(spark, tmp_path, reshuffled, layou
     assert not reshuffled["enriched"]
     assert earlier and earlier == data_files(tmp_path, "**/year=2023/**")
     assert_same_rows(lake.enriched.read(), enrich(upsert(market, correction, BAR_KEY)))
+
+
+def test_archives_are_loaded_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    name, seen = "spark.sql.files.maxPartitionBytes", []
+    monkeypatch.setattr(ingest, "_load_blocks", lambda *_: seen.append(spark.conf.get(name)))
+    columns = "archive_id bigint, path string, landed_at timestamp, content binary"
+    archives = frame(spark, columns, [(1, "a.zip", at(1), b"no archive")])
+    ingest.load_archives(archives, Lake(spark, str(tmp_path)))
+    assert seen == ["16m"]
