@@ -30,6 +30,8 @@ _MOST_BYTES = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A row can hold a whole file, so a number of rows does not bound what Python is handed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 # Spark merges small shuffle partitions but cannot split those of an aggregation.
 _PARTITIONS_PER_CORE = 64

@@ -19,6 +19,7 @@ from candlelake.plans.lake import LAYOUTS, Lake, bar_table
 from candlelake.plans.migration import migrate_lake
 from candlelake.schemas import BAR_KEY, STORED_BARS, ddl
 from candlelake.sources.documents import read_history_documents, write_history_documents
+from candlelake.sources.files import write_files
 from candlelake.sources.foreign import placed_bars
 from candlelake.sources.landing import SNAPSHOT_HEADER
 from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
@@ -154,3 +155,16 @@ def test_archives_are_loaded_in_bounded_tasks(spark, tmp_path, monkeypatch):
     archives = frame(spark, columns, [(1, "a.zip", at(1), b"no archive")])
     ingest.load_archives(archives, Lake(spark, str(tmp_path)))
     assert seen == ["16m"]
+
+
+def test_python_gets_file_contents_in_batches_of_bounded_bytes(spark, tmp_path):
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 5_000_000:
+                raise MemoryError(batch.nbytes)
+            yield batch
+
+    content = "binary(repeat('x', 200000)) AS content"
+    parts = spark.range(0, 60, 1, 1).selectExpr("string(id) AS name", "0 AS part_no", content)
+    write_files(parts.mapInArrow(checked, parts.schema), str(tmp_path))
+    assert [file.stat().st_size for file in tmp_path.iterdir()] == [200_000] * 60
