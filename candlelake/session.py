@@ -24,6 +24,7 @@ SETTINGS = {
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 # Spark sizes tasks by compressed bytes, and in memory a bar takes some twenty times as many.
 _MOST_BYTES = {
@@ -73,6 +74,7 @@ def _bounded_settings(spark: SparkSession) -> dict[str, str | int]:
         _FIRST_PARTITIONS: max(partitions, _PARTITIONS_PER_CORE * cores),
         # A stream's batch names its files singly, and by default each gets a task to look it up.
         _LISTING_TASKS: own(_LISTING_TASKS, None) or cores,
+        _CODEC: own(_CODEC, None) or "zstd",
     }
     for name, most in _MOST_BYTES.items():
         settings[name] = min(own(name, None) or most, most, key=_in_bytes)
@@ -83,8 +85,9 @@ def _bounded_settings(spark: SparkSession) -> dict[str, str | int]:
 def bounded_tasks(spark: SparkSession) -> Iterator[None]:
     """Give the jobs that run in this block more tasks for more bars, instead of larger ones.
 
-    Their sorts and aggregations then stay in memory. Finer settings of the session are kept, and
-    the last block to end, in whichever thread, puts the session's own settings back.
+    Their sorts and aggregations then stay in memory, and what they store is packed with Zstandard.
+    The session's codec and finer settings are kept, and the last block to end, in whichever
+    thread, puts the session's own settings back.
     """
     with _blocks_lock:
         if not _open_blocks[spark]:

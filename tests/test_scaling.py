@@ -168,3 +168,14 @@ def test_python_gets_file_contents_in_batches_of_bounded_bytes(spark, tmp_path):
     parts = spark.range(0, 60, 1, 1).selectExpr("string(id) AS name", "0 AS part_no", content)
     write_files(parts.mapInArrow(checked, parts.schema), str(tmp_path))
     assert [file.stat().st_size for file in tmp_path.iterdir()] == [200_000] * 60
+
+
+def test_a_lake_is_packed_with_zstandard_unless_the_session_chooses(spark, tmp_path, configure):
+    def codecs(name):
+        Lake(spark, str(tmp_path / name)).merge(bars(spark, A=range(1, 26)))
+        groups = (pq.read_metadata(file).row_group(0) for file in data_files(tmp_path / name))
+        return {group.column(0).compression for group in groups}
+
+    assert codecs("default") == {"ZSTD"}
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    assert codecs("chosen") == {"GZIP"}
