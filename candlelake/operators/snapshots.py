@@ -18,7 +18,7 @@ from candlelake.operators.keyed import keep_greatest, keep_last
 from candlelake.operators.ranking import with_position
 from candlelake.operators.series import filter_min_history
 from candlelake.schemas import BAR_KEY, BAR_VALUES, ORIGIN
-from candlelake.workspace import pin
+from candlelake.workspace import pin, pin_bounded
 
 VERSION_ORDER = ("snapshot_date", "path", "line_no")
 
@@ -130,7 +130,7 @@ def withdrawn_bars(records: DataFrame, files: DataFrame) -> DataFrame:
 def bars_as_known_at(records: DataFrame, files: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """The winning bars among the files landed by ``cutoff``, and whether they changed later."""
     bar = F.struct(*VERSION_ORDER, "file_id", F.struct(*BAR_VALUES).alias("prices"))
-    return (
+    return pin_bounded(
         bar_versions(records, files, "landed_at")
         .groupBy(*BAR_KEY)
         .agg(

@@ -9,6 +9,8 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlelake.session import bounded_tasks
+
 # Stores rows like ``pin`` does, for as long as some block lasts.
 Hold = Callable[[DataFrame], DataFrame]
 
@@ -131,6 +133,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return _copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "pin"))
 
 
+def pin_bounded(rows: DataFrame) -> DataFrame:
+    """``pin`` with ``bounded_tasks``, for an aggregation with nearly as many groups as rows."""
+    with bounded_tasks(rows.sparkSession):
+        return pin(rows)
+
+
 @contextmanager
 def temporary_pins(spark: SparkSession) -> Iterator[Hold]:
     """Yield a function like ``pin`` whose tables last for the length of the block only."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlelake import session
+from candlelake.operators import snapshots
 from candlelake.operators.enrichment import enrich
 from candlelake.operators.history import DOCUMENTS
 from candlelake.operators.joins import fan_out_join
@@ -179,3 +180,38 @@ def test_a_lake_is_packed_with_zstandard_unless_the_session_chooses(spark, tmp_p
     assert codecs("default") == {"ZSTD"}
     configure({"spark.sql.parquet.compression.codec": "gzip"})
     assert codecs("chosen") == {"GZIP"}
+
+
+def deliveries(spark, *dates_per_file):
+    """The records and the files of successive snapshots, which hold these dates of one symbol."""
+    fields = ("ticker", "dtyyyymmdd", "open", "high", "low", "close", "volume")
+    columns = {"file_id": "bigint", "line_no": "bigint"} | dict.fromkeys(fields, "string")
+    records = [
+        (number, line_no, "A", f"{day:%Y%m%d}", *[str(number)] * 5)
+        for number, dates in enumerate(dates_per_file, start=1)
+        for line_no, day in enumerate(dates, start=2)
+    ]
+    files = [
+        (number, f"feed.HSX.Upto0{number}.01.2025.csv", at(number))
+        for number in range(1, len(dates_per_file) + 1)
+    ]
+    listed = "file_id bigint, path string, landed_at timestamp"
+    return frame(spark, ddl(columns), records), frame(spark, listed, files)
+
+
+@pytest.fixture
+def one_small_partition(configure):
+    """A session whose only shuffle partition is too small for a few thousand bars."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+
+def test_past_knowledge_is_aggregated_in_as_many_tasks_as_it_needs(spark, one_small_partition):
+    known = snapshots.bars_as_known_at(*deliveries(spark, days(2000), days(3000)), at(1))
+    assert known.select(F.spark_partition_id()).distinct().count() > 1
+    assert tuples(known.groupBy("close", "final_close").count()) == [(1, 2, 2000)]
