@@ -24,6 +24,11 @@ def with_year(bars: DataFrame) -> DataFrame:
     return bars.withColumn("year", F.year("date"))
 
 
+def by_symbol(bars: DataFrame) -> DataFrame:
+    """Shuffle unique bars as whole series, which compress far better than scattered bars do."""
+    return bars.repartition("symbol")
+
+
 def latest_writes(stored: DataFrame) -> DataFrame:
     """The row with the highest ``row_id`` per symbol and date."""
     return keep_greatest(stored.select(*BAR_KEY, *BAR_VALUES, "row_id"), BAR_KEY, "row_id")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from candlelake.operators import confirmations
 from candlelake.operators.confirmations import CONFIRMATIONS, SOURCE, SYMBOL_YEAR
 from candlelake.operators.enrichment import LONGEST_FRAME, RECURSIVE, enrich
-from candlelake.operators.joins import broadcast_if_few
-from candlelake.operators.keyed import upsert
-from candlelake.operators.series import MIN_HISTORY, with_year
+from candlelake.operators.joins import BROADCAST_ROWS
+from candlelake.operators.keyed import union_all
+from candlelake.operators.series import MIN_HISTORY, by_symbol, with_year
 from candlelake.operators.snapshots import changes
 from candlelake.schemas import BAR_KEY, BARS, ENRICHED_BARS, FILE_ORIGIN, ORIGIN, Columns
 from candlelake.session import bounded_tasks
@@ -88,6 +88,22 @@ class Merge(NamedTuple):
     has_changes: bool
 
 
+def _upserted(table: ParquetTable, bars: DataFrame) -> DataFrame:
+    """The partitions in which ``bars`` fall, with those in place of the stored ones.
+
+    The one shuffle that this takes also spreads the rows as the table's files need them.
+    """
+    sides = enumerate((table.partitions_of(bars), bars))
+    both = union_all(*(side.withColumn("_side", F.lit(number)) for number, side in sides))
+    next_date = F.lead("date").over(Window.partitionBy("symbol").orderBy("date", "_side"))
+    return (
+        both.repartition(table.tasks(both.count()), "symbol")
+        .withColumn("_replaced", (next_date == F.col("date")) & F.isnotnull("symbol"))
+        .where("_replaced IS NOT TRUE")
+        .select(*table.columns)
+    )
+
+
 @contextmanager
 def merging(
     table: ParquetTable,
@@ -120,16 +136,17 @@ def merging(
             F.bool_or("confirms"),
             oldest_snapshot(),
         ).first()
-        differing = broadcast_if_few(years.where("differs").select(*SYMBOL_YEAR), count)
-        old, new = (
-            side.where(F.col("year").isin(touched)).join(differing, [*SYMBOL_YEAR], "left_semi")
-            for side in (stored, offered)
-        )
+        old, new = (side.where(F.col("year").isin(touched)) for side in (stored, offered))
+        # Equal years give no changes, and setting them aside is not worth a shuffle of its own.
+        if count <= BROADCAST_ROWS:
+            differing = F.broadcast(years.where("differs").select(*SYMBOL_YEAR))
+            old, new = (side.join(differing, [*SYMBOL_YEAR], "left_semi") for side in (old, new))
         confirmed = confirmed_since(table, oldest)
-        changed = hold(confirmations.not_outdated(changes(old, new, order), confirmed, order))
+        found = changes(by_symbol(old), by_symbol(new), order)
+        changed = hold(confirmations.not_outdated(found, confirmed, order))
         has_changes, rows = not changed.isEmpty(), changed.drop("outcome")
-        rewritten = upsert(table.partitions_of(rows), rows, BAR_KEY) if has_changes else None
-        with table.rewriting(rewritten) if has_changes else nullcontext():
+        rewritten = _upserted(table, rows) if has_changes else None
+        with table.rewriting(rewritten, shuffle=False) if has_changes else nullcontext():
             yield Merge(offered, changed, has_changes)
         if any_confirms:
             notes = years.where("confirms").join(confirmed, [*SYMBOL_YEAR, "digest"], "left_anti")

@@ -12,6 +12,7 @@ from candlelake.plans.indexing import readable_bars
 from candlelake.plans.lake import Lake, bar_table, buckets_for, merging, with_origin
 from candlelake.queries.common import delivered_bars, snapshot_tables, stored_bars
 from candlelake.schemas import BAR_FIELDS, BAR_KEY, STORED_BARS
+from candlelake.session import bounded_tasks
 from candlelake.sources import landing
 from candlelake.sources.inputs import read_input
 from candlelake.workspace import pin, scratch_folder, spilled
@@ -52,15 +53,15 @@ def merge_snapshots_into_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the snapshots into a table of the stored bars, and show what became of each bar."""
-    with spilled(spark, with_origin(stored_bars(spark, folder))) as old:
+    with bounded_tasks(spark), spilled(spark, with_origin(stored_bars(spark, folder))) as old:
         table = bar_table(spark, scratch_folder(spark, "bars"), buckets=buckets_for(old) or 1)
         table.write(old)
     with merging(table, delivered_bars(spark, folder), whole_files=True) as merge:
-        changes = merge.changed.select(*BAR_KEY, "outcome")
-        offered = merge.offered.select(*BAR_KEY).join(changes, list(BAR_KEY), "left")
-        outcomes = pin(offered.fillna("unchanged", ["outcome"]))
-    stored = table.read().join(outcomes, list(BAR_KEY), "left")
-    return stored.select(*BAR_FIELDS, "outcome").fillna("kept", ["outcome"])
+        changes = series.by_symbol(merge.changed.select(*BAR_KEY, "outcome"))
+        offered = series.by_symbol(merge.offered.select(*BAR_KEY))
+        outcomes = offered.join(changes, list(BAR_KEY), "left").fillna("unchanged", ["outcome"])
+        stored = series.by_symbol(table.read()).join(outcomes, list(BAR_KEY), "left")
+        return pin(stored.select(*BAR_FIELDS, "outcome").fillna("kept", ["outcome"]))
 
 
 def union_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CODEC = "spark.sql.parquet.compression.codec"
+_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 # Spark sizes tasks by compressed bytes, and in memory a bar takes some twenty times as many.
 _MOST_BYTES = {
@@ -75,6 +76,8 @@ def _bounded_settings(spark: SparkSession) -> dict[str, str | int]:
         # A stream's batch names its files singly, and by default each gets a task to look it up.
         _LISTING_TASKS: own(_LISTING_TASKS, None) or cores,
         _CODEC: own(_CODEC, None) or "zstd",
+        # Bars that were shuffled by symbol alone can be joined by symbol and date as they are.
+        _ALL_JOIN_KEYS: own(_ALL_JOIN_KEYS, None) or "false",
     }
     for name, most in _MOST_BYTES.items():
         settings[name] = min(own(name, None) or most, most, key=_in_bytes)

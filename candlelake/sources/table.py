@@ -142,18 +142,19 @@ class ParquetTable:
         rows.write.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
 
     @contextmanager
-    def rewriting(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def rewriting(self, rows: DataFrame, shuffle: bool = True) -> Iterator[DataFrame]:
         """Replace partitions by ``rows``, which may derive from them, and yield the saved copy.
 
         The rewrite counts as unfinished until the block ends, so that the block can bring
-        dependent tables up to date. Extra columns of ``rows`` are in the copy only.
+        dependent tables up to date. Extra columns of ``rows`` are in the copy only. For
+        ``shuffle``, see ``write``.
         """
         with (self._folder / _PENDING).work_folder("rewrite", keep_on_error=True) as folder:
             rows.write.mode("append").parquet(str(folder))
             saved = self.spark.read.schema(rows.schema).parquet(str(folder))
             # The marker goes before the copy does, so a half-removed copy is never published.
             with folder.marker(_READY):
-                self.write(saved)
+                self.write(saved, shuffle)
                 yield saved
 
     def recover(self, repair: Callable[[], None] = lambda: None) -> None:

@@ -16,7 +16,7 @@ from candlelake.operators.history import DOCUMENTS
 from candlelake.operators.joins import fan_out_join
 from candlelake.operators.keyed import upsert
 from candlelake.plans import ingest, layouts
-from candlelake.plans.lake import LAYOUTS, Lake, bar_table
+from candlelake.plans.lake import LAYOUTS, Lake, bar_table, merging, with_origin
 from candlelake.plans.migration import migrate_lake
 from candlelake.schemas import BAR_KEY, STORED_BARS, ddl
 from candlelake.sources.documents import read_history_documents, write_history_documents
@@ -215,3 +215,15 @@ def test_past_knowledge_is_aggregated_in_as_many_tasks_as_it_needs(spark, one_sm
     known = snapshots.bars_as_known_at(*deliveries(spark, days(2000), days(3000)), at(1))
     assert known.select(F.spark_partition_id()).distinct().count() > 1
     assert tuples(known.groupBy("close", "final_close").count()) == [(1, 2, 2000)]
+
+
+@pytest.mark.parametrize("few_years", [0, 100])
+def test_an_upsert_publishes_its_copy_as_it_is(spark, tmp_path, reshuffled, monkeypatch, few_years):
+    monkeypatch.setattr("candlelake.plans.lake.BROADCAST_ROWS", few_years)
+    old, new = bars(spark, A=[1, 2], B=[3], C=[4]), bars(spark, A=[1, 5, 6], B=[3])
+    table = bar_table(spark, f"{tmp_path}/bars")
+    table.write(with_origin(old))
+    with merging(table, new) as merge:
+        assert tuples(merge.changed, "close", "outcome") == [(5, "updated"), (6, "inserted")]
+    assert not reshuffled["bars"]
+    assert_same_rows(table.read().select(old.columns), upsert(old, new, BAR_KEY))
