@@ -25,6 +25,7 @@ from candlelake.sources.foreign import placed_bars
 from candlelake.sources.landing import SNAPSHOT_HEADER
 from candlelake.sources.snapshots import list_snapshots, parsed_snapshots
 from candlelake.sources.table import ParquetTable
+from candlelake.streaming import quotes
 from candlelake.streaming.replay import replay
 from candlelake.streaming.runner import for_each_batch
 from candlelake.workspace import pin
@@ -227,3 +228,17 @@ def test_an_upsert_publishes_its_copy_as_it_is(spark, tmp_path, reshuffled, monk
         assert tuples(merge.changed, "close", "outcome") == [(5, "updated"), (6, "inserted")]
     assert not reshuffled["bars"]
     assert_same_rows(table.read().select(old.columns), upsert(old, new, BAR_KEY))
+
+
+def test_quotes_read_and_reduce_a_batch_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    records, files = deliveries(spark, days(3), days(2))
+    table, seen = quotes.quote_table(spark, f"{tmp_path}/quotes"), []
+
+    def noting(batch, files):
+        seen.append(batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        return snapshots.bar_versions(batch, files)
+
+    monkeypatch.setattr(quotes, "bar_versions", noting)
+    replay([records], str(tmp_path), lambda rows, to: quotes.track_quotes(rows, to, files, table))
+    assert seen == ["16m"]
+    assert tuples(table.read(), "date", "close", "previous_close") == [(days(3)[2], 1, 2)]
