@@ -11,7 +11,7 @@ from candlelake.queries.common import delivered_bars, snapshot_tables, stored_ba
 from candlelake.schemas import BAR_FIELDS, BAR_KEY, BAR_VALUES, RAW_BARS
 from candlelake.sources.inputs import read_input
 from candlelake.sources.table import ParquetTable
-from candlelake.workspace import scratch_folder
+from candlelake.workspace import pin_bounded, scratch_folder
 
 KNOWLEDGE_CUTOFF = dt.datetime(2025, 1, 15, tzinfo=dt.UTC)
 
@@ -73,7 +73,7 @@ def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
     """One bar per symbol and date from the overlapping snapshots, the newest version winning."""
     records, files = snapshot_tables(spark, folder)
     winners = snapshots.winning_bars(records, snapshots.ranked_files(files))
-    return winners.select(*BAR_FIELDS, *_RECORD, "versions")
+    return pin_bounded(winners.select(*BAR_FIELDS, *_RECORD, "versions"))
 
 
 def withdrawn_bars(spark: SparkSession, folder: str) -> DataFrame:

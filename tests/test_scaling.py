@@ -18,6 +18,7 @@ from candlelake.operators.keyed import upsert
 from candlelake.plans import ingest, layouts
 from candlelake.plans.lake import LAYOUTS, Lake, bar_table, merging, with_origin
 from candlelake.plans.migration import migrate_lake
+from candlelake.queries.snapshots import dedup_keep_last
 from candlelake.schemas import BAR_KEY, STORED_BARS, ddl
 from candlelake.sources.documents import read_history_documents, write_history_documents
 from candlelake.sources.files import write_files
@@ -242,3 +243,12 @@ def test_quotes_read_and_reduce_a_batch_in_bounded_tasks(spark, tmp_path, monkey
     replay([records], str(tmp_path), lambda rows, to: quotes.track_quotes(rows, to, files, table))
     assert seen == ["16m"]
     assert tuples(table.read(), "date", "close", "previous_close") == [(days(3)[2], 1, 2)]
+
+
+def test_versions_are_reduced_in_as_many_tasks_as_they_need(spark, tmp_path, one_small_partition):
+    records, files = deliveries(spark, days(3000), days(2000))
+    records.write.parquet(f"{tmp_path}/raw_bars.parquet")
+    files.write.parquet(f"{tmp_path}/snapshot_files.parquet")
+    winners = dedup_keep_last(spark, str(tmp_path))
+    assert winners.select(F.spark_partition_id()).distinct().count() > 1
+    assert tuples(winners.groupBy("file_id", "versions").count()) == [(1, 1, 1000), (2, 2, 2000)]
