@@ -87,36 +87,42 @@ def changes(old: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
 def withdrawn_bars(records: DataFrame, files: DataFrame) -> DataFrame:
     """The winning bars that later snapshots leave out between two dates that they do mention.
 
-    A symbol's dates are numbered once. A file's omissions are then the numbers that it skips, so
-    nothing is made for the many files that merely start later or end earlier. Nor is anything made
-    for a stretch of days in which no winner precedes the file.
+    Dates become bits where they are read, one word per stretch of days. A file omits the winners'
+    bits that it has not set, within its own span of the symbol, so nothing is made for the many
+    files that merely start later or end earlier. Nor is anything made for a stretch in which no
+    winner precedes the file.
     """
-    ranked = ranked_files(files)
-    mentions = pin(parse_records(records).select(*BAR_KEY, "file_id").dropna().distinct())
-    day_no = F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
-    days = mentions.select(*BAR_KEY).distinct().withColumn("day_no", day_no)
-    previous = F.lag("day_no").over(Window.partitionBy("symbol", "file_id").orderBy("day_no"))
-    winners = pin(winning_bars(records, ranked).join(days, list(BAR_KEY)))
-    oldest = winners.groupBy("symbol", F.expr(f"day_no div {_STRETCH} AS stretch")).agg(
-        F.min("position").alias("oldest")
+    ranked, day = ranked_files(files), F.unix_date("date")
+    stretch = F.floor(day / _STRETCH).cast("int").alias("stretch")
+    bits = F.expr(f"bit_or(shiftleft(1L, pmod(unix_date(date), {_STRETCH})))")
+    dated = parse_records(records).select(*BAR_KEY, "file_id").dropna()
+    mentions = pin_bounded(
+        dated.groupBy("symbol", "file_id", stretch).agg(
+            bits.alias("mentioned"), F.min(day).alias("since"), F.max(day).alias("until")
+        )
     )
-    stretches = f"sequence((previous + 1) div {_STRETCH}, (day_no - 1) div {_STRETCH})"
-    gaps = (
-        look_up(mentions, days, *BAR_KEY)
-        .withColumn("previous", previous)
-        .where("day_no > previous + 1")
+    winners = pin_bounded(winning_bars(records, ranked).drop("open", "high", "low", "versions"))
+    won = winners.groupBy("symbol", stretch).agg(bits.alias("won"), F.expr("min(position) oldest"))
+    spans = (
+        mentions.groupBy("symbol", "file_id")
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .where("until > since + 1")
         .join(ranked.selectExpr("file_id", "struct(position, file_id) AS omitter"), "file_id")
-        .withColumn("stretch", F.explode(F.expr(stretches)))
     )
-    first = f"greatest(previous + 1, stretch * {_STRETCH})"
-    last = f"least(day_no, (stretch + 1) * {_STRETCH}) - 1"
+    days = f"sequence(stretch * {_STRETCH}, (stretch + 1) * {_STRETCH} - 1)"
+    is_omitted = f"day > since AND day < until AND bit_get(missing, pmod(day, {_STRETCH})) = 1"
     omissions = (
-        look_up(gaps, oldest, "symbol", "stretch")
+        look_up(spans, won, "symbol")
+        .where(f"stretch BETWEEN floor(since / {_STRETCH}) AND floor(until / {_STRETCH})")
         .where("omitter.position > oldest")
-        .selectExpr("symbol", "omitter", f"explode(sequence({first}, {last})) AS day_no")
+        .join(mentions.drop("since", "until"), ["symbol", "file_id", "stretch"], "left")
+        .withColumn("missing", F.expr("won & ~coalesce(mentioned, 0)"))
+        .where("missing != 0")
+        .selectExpr("symbol", "omitter", f"explode(filter({days}, day -> {is_omitted})) AS day")
+        .withColumn("date", F.date_from_unix_date("day"))
     )
-    return (
-        look_up(omissions, winners, "symbol", "day_no")
+    return pin_bounded(
+        look_up(omissions, winners, *BAR_KEY)
         .where("omitter.position > position")
         .groupBy(*BAR_KEY, "file_id", "line_no", "close", "volume")
         .agg(

@@ -252,3 +252,14 @@ def test_versions_are_reduced_in_as_many_tasks_as_they_need(spark, tmp_path, one
     winners = dedup_keep_last(spark, str(tmp_path))
     assert winners.select(F.spark_partition_id()).distinct().count() > 1
     assert tuples(winners.groupBy("file_id", "versions").count()) == [(1, 1, 1000), (2, 2, 2000)]
+
+
+def test_withdrawals_are_found_from_one_word_per_stretch_of_days(spark, monkeypatch):
+    dates, held = days(300, dt.date(1969, 9, 1)), []
+    gone = [dates[number] for number in (11, 57, 58, 121, 122, *range(180, 260), 288)]
+    later = [day for day in dates[10:290] if day not in gone]
+    monkeypatch.setattr(snapshots, "pin_bounded", lambda rows: held.append(pin(rows)) or held[-1])
+    found = snapshots.withdrawn_bars(*deliveries(spark, dates[::7], dates, later, later))
+    columns = ("date", "file_id", "omissions", "first_omitted_by", "last_omitted_by")
+    assert tuples(found, *columns) == [(day, 2, 2, 3, 4) for day in gone]
+    assert held[0].count() <= 4 * 5
