@@ -127,7 +127,8 @@ def merging(
         table.write(bars.limit(0))
     table.recover(repair)
     with bounded_tasks(table.spark), temporary_pins(table.spark) as hold:
-        offered = hold(bars)
+        # With a symbol's bars side by side, its years become digests where they are read.
+        offered = hold(by_symbol(bars).sortWithinPartitions(*BAR_KEY))
         stored = table.partitions_of(offered)
         years = hold(confirmations.compare_years(offered, stored, keep_lines or not whole_files))
         count, touched, any_confirms, oldest = years.agg(

@@ -4,6 +4,7 @@ All bars, records and files here are made up.
 """
 
 import datetime as dt
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -263,3 +264,11 @@ def test_withdrawals_are_found_from_one_word_per_stretch_of_days(spark, monkeypa
     columns = ("date", "file_id", "omissions", "first_omitted_by", "last_omitted_by")
     assert tuples(found, *columns) == [(day, 2, 2, 3, 4) for day in gone]
     assert held[0].count() <= 4 * 5
+
+
+def test_a_merge_holds_each_symbols_offered_bars_side_by_side(spark, tmp_path):
+    scattered = bars(spark, **dict.fromkeys("ABC", range(1, 31))).repartition(5, "date")
+    with merging(bar_table(spark, f"{tmp_path}/bars"), scattered) as merge:
+        files = [pq.read_table(urlsplit(file).path) for file in merge.offered.inputFiles()]
+    assert sum(len(rows["symbol"].unique()) for rows in files) == 3
+    assert all(rows == rows.sort_by([(key, "ascending") for key in BAR_KEY]) for rows in files)
