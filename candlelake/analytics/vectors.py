@@ -1,5 +1,6 @@
 """A year of returns per symbol as a unit vector, and comparing such vectors tile by tile."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, product
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.operators.series import as_series
-from candlelake.workspace import pin
+from candlelake.workspace import pin_bounded
 
 VECTORS = "symbol string, vector array<double>"
 
@@ -56,7 +57,7 @@ def return_vectors(bars: DataFrame, year: int, min_bars: int = MIN_BARS) -> Data
     returns never vary are left out.
     """
     in_year, day = F.year("date") == year, F.dayofyear("date")
-    return pin(
+    return pin_bounded(
         as_series(bars)
         .where(in_year)
         .groupBy("symbol")
@@ -94,7 +95,7 @@ def reduce_tiles(
 
     ``reduce`` gets the symbols of a product's rows and of its columns, both in order, and the
     matrix. Each pair is in one cell only; the others are minus infinity. Pairs exist only as cells
-    and never as rows.
+    and never as rows. The next product overwrites the matrix, so ``reduce`` keeps no view of it.
     """
 
     def multiply(tile: pa.Table) -> pa.Table:
@@ -102,10 +103,13 @@ def reduce_tiles(
         blocks = [tile[side][0].as_py() for side in ("tile_row", "tile_column")]
         sides = [np.flatnonzero(tile["block"].to_numpy() == block) for block in blocks]
         pieces = ([*map(np.array, batched(side, PIECE_VECTORS))] for side in sides)
+        cells = np.empty(math.prod(min(len(side), PIECE_VECTORS) for side in sides))
         for rows, columns in product(*pieces):
             if blocks[0] != blocks[1] or rows[0] < columns[-1]:
                 left, right = tile.take(rows), tile.take(columns)
-                matrix = np.clip(vectors_of(left) @ vectors_of(right).T, -1, 1)
+                matrix = cells[: len(rows) * len(columns)].reshape(len(rows), len(columns))
+                np.matmul(vectors_of(left), vectors_of(right).T, out=matrix)
+                np.clip(matrix, -1, 1, out=matrix)
                 if blocks[0] == blocks[1]:
                     matrix[rows[:, None] >= columns] = -np.inf
                 reduced.append(reduce(left, right, matrix))

@@ -6,11 +6,13 @@ All bars, records and files here are made up.
 import datetime as dt
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from candlelake import session
+from candlelake.analytics.vectors import assign_tiles, reduce_tiles
 from candlelake.operators import snapshots
 from candlelake.operators.enrichment import enrich
 from candlelake.operators.history import DOCUMENTS
@@ -272,3 +274,14 @@ def test_a_merge_holds_each_symbols_offered_bars_side_by_side(spark, tmp_path):
         files = [pq.read_table(urlsplit(file).path) for file in merge.offered.inputFiles()]
     assert sum(len(rows["symbol"].unique()) for rows in files) == 3
     assert all(rows == rows.sort_by([(key, "ascending") for key in BAR_KEY]) for rows in files)
+
+
+def test_the_products_of_a_tile_share_one_matrix(spark):
+    def place(left, right, matrix):
+        return pa.table({"address": [matrix.ctypes.data], "pairs": [int((matrix == 1).sum())]})
+
+    vectors = spark.range(5000).selectExpr("string(id) AS symbol", "array(1D, 0D) AS vector")
+    tiles = assign_tiles(vectors.withColumn("group_size", F.lit(5000)))
+    products = tuples(reduce_tiles(tiles, place, "address bigint, pairs bigint"))
+    assert len(products) > 1 and len({address for address, _ in products}) == 1
+    assert sum(pairs for _, pairs in products) == 5000 * 4999 // 2
