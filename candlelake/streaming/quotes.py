@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlelake.functions.evaluation import evaluated_once
+from candlelake.operators.joins import broadcast_if_few
 from candlelake.operators.keyed import keep_last
 from candlelake.operators.ranking import top_rows
 from candlelake.operators.snapshots import VERSION_ORDER, bar_versions
 from candlelake.schemas import BAR_KEY, ORIGIN, Columns, ddl
 from candlelake.sources.table import ParquetTable
 from candlelake.streaming.runner import for_each_batch
-from candlelake.workspace import spilled
+from candlelake.workspace import Hold, temporary_pins
 
 QUOTES: Columns = {
     "symbol": "string",
@@ -32,6 +34,23 @@ def quote_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, columns, ("symbol",))
 
 
+def _recent_versions(versions: DataFrame, hold: Hold) -> DataFrame:
+    """All versions of each symbol's two latest dates, without most of the history before them.
+
+    A symbol's last even day and its last odd day are two different dates, so no date before both
+    is among its latest two; if it lacks either, all its dates stay. Finding them takes one row of
+    memory per symbol, whereas ranking the dates would sort all that a task reads.
+    """
+    ends = [
+        F.expr(f"coalesce(max(date) FILTER (WHERE pmod(unix_date(date), 2) = {parity}), min(date))")
+        for parity in (0, 1)
+    ]
+    bounds = hold(versions.groupBy("symbol").agg(F.least(*ends).alias("since")))
+    recent = versions.join(broadcast_if_few(bounds, bounds.count()), "symbol")
+    # Spark splits a hot symbol's share of the join only if no later step relies on its grouping.
+    return recent.where("date >= since").select(evaluated_once("symbol", *_RECENT_BAR))
+
+
 def _last_two_bars(versions: DataFrame) -> DataFrame:
     bars = keep_last(versions.select("symbol", *_RECENT_BAR), BAR_KEY, VERSION_ORDER)
     return top_rows(bars, ["symbol"], [F.desc("date")], 2).drop("position")
@@ -70,7 +89,8 @@ def track_quotes(
 
     def update(batch: DataFrame) -> None:
         quotes.recover()
-        with spilled(quotes.spark, _last_two_bars(bar_versions(batch, files))) as new:
+        with temporary_pins(quotes.spark) as hold:
+            new = hold(_last_two_bars(_recent_versions(bar_versions(batch, files), hold)))
             known = quotes.read_or_empty().join(new, "symbol", "left_semi")
             candidates = known.select("symbol", F.inline("recent")).unionByName(new)
             quotes.upsert(_quotes(_last_two_bars(candidates)))

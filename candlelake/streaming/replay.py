@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlelake.session import bounded_tasks
 from candlelake.streaming.runner import landing_stream
 
 _EPOCH = dt.date(1970, 1, 1)
 
+# Tasks cannot share a row group, so it must be smaller than what one of them is meant to read.
+_ROW_GROUP_BYTES = 4 * 1024**2
+
 
 def split_by_arrival(deliveries: DataFrame) -> list[DataFrame]:
     """The earlier and the later half of some deliveries, by ``landed_at``."""
@@ -48,6 +52,8 @@ def replay(
     """
     landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
     for part in parts:
-        part.write.mode("append").parquet(landing)
-        stream = landing_stream(part.sparkSession, landing, dict(part.dtypes))
-        start(stream, checkpoint).awaitTermination()
+        # A batch's files are cut into tasks by this session's settings, after the stream starts.
+        with bounded_tasks(part.sparkSession):
+            part.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing, "append")
+            stream = landing_stream(part.sparkSession, landing, dict(part.dtypes))
+            start(stream, checkpoint).awaitTermination()

@@ -54,6 +54,6 @@ def for_each_batch(
             apply(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(bounded)
-    # Batches are read in a copy of the session, which takes its settings when the stream starts.
+    # Batches run in a copy of the session, which takes its settings when the stream starts.
     with bounded_tasks(spark):
         return start(spark, writer, checkpoint, every)

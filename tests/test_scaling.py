@@ -4,6 +4,7 @@ All bars, records and files here are made up.
 """
 
 import datetime as dt
+from itertools import combinations
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from candlelake.operators import snapshots
 from candlelake.operators.enrichment import enrich
 from candlelake.operators.history import DOCUMENTS
 from candlelake.operators.joins import fan_out_join
-from candlelake.operators.keyed import upsert
+from candlelake.operators.keyed import keep_last, upsert
 from candlelake.plans import ingest, layouts
 from candlelake.plans.lake import LAYOUTS, Lake, bar_table, merging, with_origin
 from candlelake.plans.migration import migrate_lake
@@ -248,6 +249,57 @@ def test_quotes_read_and_reduce_a_batch_in_bounded_tasks(spark, tmp_path, monkey
     assert tuples(table.read(), "date", "close", "previous_close") == [(days(3)[2], 1, 2)]
 
 
+def test_a_large_replayed_part_is_shared_among_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    noise = [f"xxhash64(id, {seed}) AS noise{seed}" for seed in range(5)]
+    part, shares = spark.range(0, 1_200_000, 1, 1).selectExpr(*noise), []
+
+    def note(batch):
+        shares.extend(rows for _, rows in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    replay([part], str(tmp_path), lambda rows, to: for_each_batch(rows, note, to, None))
+    assert sum(shares) == 1_200_000
+    assert max(shares) < 600_000
+
+
+def test_quotes_sort_only_the_last_days_of_a_long_history(spark, tmp_path, monkeypatch):
+    dates = [dt.date(2015, 1, 1) + dt.timedelta(number) for number in range(2000)]
+    records, files = deliveries(spark, dates, dates[:-1])
+    table, sorted_rows = quotes.quote_table(spark, f"{tmp_path}/quotes"), []
+
+    def noting(rows, keys, order):
+        sorted_rows.append(rows.count())
+        return keep_last(rows, keys, order)
+
+    monkeypatch.setattr(quotes, "keep_last", noting)
+    replay([records], str(tmp_path), lambda rows, to: quotes.track_quotes(rows, to, files, table))
+    assert max(sorted_rows) == 3
+    found = tuples(table.read(), "date", "close", "previous_date", "previous_close")
+    assert found == [(dates[-1], 1, dates[-2], 2)]
+
+
+@pytest.mark.parametrize("few_symbols", [0, 100])
+def test_quotes_reach_back_over_any_gap(spark, tmp_path, monkeypatch, configure, few_symbols):
+    monkeypatch.setattr("candlelake.operators.joins.BROADCAST_ROWS", few_symbols)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    week = [dt.date(1969, 12, 29) + dt.timedelta(number) for number in range(6)]
+    series = [dates for count in range(1, 7) for dates in combinations(week, count)]
+    sample, files = deliveries(spark, week)
+    # Neither a rejected record nor one of an unknown file may push a valid date out.
+    strays = [(1, dt.date(1970, 2, 1), "0"), (2, dt.date(1970, 2, 2), "1")]
+    lines = [
+        (file_id, 10 * number + line_no, f"S{number:02}", f"{day:%Y%m%d}", *[value] * 5)
+        for number, dates in enumerate(series)
+        for line_no, (file_id, day, value) in enumerate([(1, day, "1") for day in dates] + strays)
+    ]
+    records = frame(spark, ddl(dict(sample.dtypes)), lines)
+    table = quotes.quote_table(spark, f"{tmp_path}/quotes")
+    replay([records], str(tmp_path), lambda rows, to: quotes.track_quotes(rows, to, files, table))
+    assert tuples(table.read(), "symbol", "previous_date", "date") == [
+        (f"S{number:02}", *(None, *dates)[-2:]) for number, dates in enumerate(series)
+    ]
+
+
 def test_versions_are_reduced_in_as_many_tasks_as_they_need(spark, tmp_path, one_small_partition):
     records, files = deliveries(spark, days(3000), days(2000))
     records.write.parquet(f"{tmp_path}/raw_bars.parquet")
